@@ -12,28 +12,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from citytrips.schemas import MONEY_SUM
+from citytrips.schemas import MONEY, MONEY_SUM
 
 # The smallest magnitude that rounds to a number too large for decimal(10,2).
 MONEY_LIMIT = 99_999_999.995
 
 
-def fits_money(value: Column | str) -> Column:
-    """Whether a double can be stored as decimal(10,2). False for NaN, null for null."""
-    return F.abs(value) < MONEY_LIMIT
+def fits_money(*values: Column | str) -> Column:
+    """Whether all the doubles can be stored as decimal(10,2), which NaN cannot.
+
+    Nulls are passed over; if there is nothing else, the result is null.
+    """
+    sizes = [F.abs(value) for value in values]
+    return (F.greatest(*sizes) if len(sizes) > 1 else sizes[0]) < MONEY_LIMIT
+
+
+def to_money(value: str) -> Column:
+    """A double as decimal(10,2), with halves away from zero as it is written: 1.005 gives 1.01."""
+    return F.col(value).try_cast(MONEY.simpleString())
 
 
 def round_to_cents(value: Column | str) -> Column:
-    """Cents of a double, with halves away from zero as it is written. Null unless it ``fits_money``.
+    """The cents of ``to_money``, as a double, at a fraction of the cost of building a decimal.
 
-    1.005 is stored as 1.00499..., but so is the half-cent 100.5 / 100 that it is compared with
-    here, and it therefore gives 101.
+    1.005 is stored as 1.00499..., but so is the half-cent 100.5 / 100 that it is compared with.
     """
     size = F.abs(value)
-    below = F.floor(size * 100)
-    past_half = size >= (below + 0.5) / 100
-    rounded = (below + past_half.cast("long")) * F.signum(value).cast("long")
-    return F.when(size < MONEY_LIMIT, rounded)
+    below = F.rint(size * 100 - 0.5)
+    return (below + (size >= (below + 0.5) / 100).cast("double")) * F.signum(value)
 
 
 def cents(amount: str) -> Column:

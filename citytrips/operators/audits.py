@@ -198,12 +198,11 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def total_gaps(raw: DataFrame) -> DataFrame:
     """Per vendor and month: how often, and by how much, totals differ from the sum of charges."""
-    out_of_range = any_of(~money.fits_money(name) for name in ("total_amount", *CHARGES))
-    charged = sum(F.coalesce(money.round_to_cents(name), F.lit(0)) for name in CHARGES)
-    gaps = raw.select(
+    difference = money.round_to_cents("total_amount") - sum(map(money.round_to_cents, CHARGES))
+    gaps = raw.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in CHARGES}).select(
         F.col("vendorid").cast("long").alias("vendorid"),
         month_start("tpep_pickup_datetime").alias("pickup_month"),
-        F.when(~out_of_range, money.round_to_cents("total_amount") - charged).alias("gap"),
+        F.when(money.fits_money("total_amount", *CHARGES), difference).cast("long").alias("gap"),
     )
     gap = F.col("gap")
     return gaps.groupBy("vendorid", "pickup_month").agg(

@@ -49,34 +49,37 @@ def look_up_trip_keys(trips: DataFrame, dimensions: Dimensions) -> DataFrame:
     return trips
 
 
-def _as_stored(name: str) -> Column:
-    if name in MEASURES:
-        return money.as_decimal(money.round_to_cents(name), MONEY).alias(name)
-    return F.col(name).cast("long") if name in TRIP_FOREIGN_KEYS else F.col(name)
-
-
 class CheckedTrips:
     """Flagged silver rows, divided into those that the warehouse takes and those it refuses."""
 
     def __init__(self, silver: DataFrame, dimensions: Dimensions):
-        finite = {name: is_finite(name) for name in MEASURES}
         self._rows = look_up_trip_keys(silver, dimensions)
-        self._rules = {
-            "missing_time": F.isnull("pickup_datetime") | F.isnull("dropoff_datetime"),
-            "integer_overflow": F.col(OVERFLOW_FLAG),
-            "not_finite": any_of(~finite[name] for name in MEASURES),
-            "amount_overflow": any_of(finite[name] & ~money.fits_money(name) for name in MEASURES),
-            **{reason: is_unlisted(column) for column, reason in UNKNOWN_KEY_REASONS.items()},
-        }
-        self._is_refused = any_of(self._rules.values())
+        self._missing_time = F.isnull("pickup_datetime") | F.isnull("dropoff_datetime")
+        self._unknown = {reason: is_unlisted(key) for key, reason in UNKNOWN_KEY_REASONS.items()}
+        # One test covers both rules on amounts. Spelling them out for every row makes the generated
+        # method too long for the JVM to compile, and the load several times slower.
+        bad_amount = ~money.fits_money(*MEASURES)
+        self._is_refused = any_of(
+            [self._missing_time, F.col(OVERFLOW_FLAG), bad_amount, *self._unknown.values()]
+        )
 
     def valid(self) -> DataFrame:
         """The trips that break no rule, in the fact table's types but still without ids."""
-        return self._rows.where(~self._is_refused).select([_as_stored(c) for c in TRIP_COLUMNS])
+        stored = {name: money.to_money(name) for name in MEASURES}
+        stored |= {name: F.col(name).cast("long") for name in TRIP_FOREIGN_KEYS}
+        return self._rows.where(~self._is_refused).select(*TRIP_COLUMNS).withColumns(stored)
 
     def refused(self) -> DataFrame:
         """All other trips, unrounded, with every broken rule in ``reasons``."""
-        reasons = all_broken(self._rules).alias("reasons")
+        amounts = F.array(*MEASURES)
+        rules = {
+            "missing_time": self._missing_time,
+            "integer_overflow": F.col(OVERFLOW_FLAG),
+            "not_finite": F.exists(amounts, lambda v: ~is_finite(v)),
+            "amount_overflow": F.exists(amounts, lambda v: is_finite(v) & ~money.fits_money(v)),
+            **self._unknown,
+        }
+        reasons = all_broken(rules).alias("reasons")
         return self._rows.where(self._is_refused).select(*TRIP_COLUMNS, reasons)
 
 
