@@ -18,33 +18,29 @@ from citytrips.schemas import MONEY, MONEY_SUM
 MONEY_LIMIT = 99_999_999.995
 
 
-def fits_money(*values: Column | str) -> Column:
-    """Whether all the doubles can be stored as decimal(10,2), which NaN cannot.
+def fits_money(*names: str) -> Column:
+    """Whether all the doubles can be stored as decimal(10,2). Null can, NaN cannot."""
+    sizes = ", ".join(f"abs({name})" for name in names)
+    return F.expr(f"greatest(0D, {sizes}) < {MONEY_LIMIT}D")
 
-    Nulls are passed over; if there is nothing else, the result is null.
-    """
-    sizes = [F.abs(value) for value in values]
-    return (F.greatest(*sizes) if len(sizes) > 1 else sizes[0]) < MONEY_LIMIT
-
-
-def to_money(value: str) -> Column:
-    """A double as decimal(10,2), with halves away from zero as it is written: 1.005 gives 1.01."""
-    return F.col(value).try_cast(MONEY.simpleString())
 
+def to_money(name: str) -> Column:
+    """A double that ``fits_money`` as decimal(10,2), with halves away from zero as it is written.
 
-def round_to_cents(value: Column | str) -> Column:
-    """The cents of ``to_money``, as a double, at a fraction of the cost of building a decimal.
+    1.005 gives 1.01: it is stored as 1.00499..., but so is the half-cent 201 / 200. The value is
+    moved to the nearest half-cent, and one millionth back if it was not on it, and that is rounded.
 
-    1.005 is stored as 1.00499..., but so is the half-cent 100.5 / 100 that it is compared with.
+    A plain cast gives the same result but prints and parses each value, at several times the cost
+    of reading it. An interval, in contrast, becomes a decimal by integer arithmetic alone.
     """
-    size = F.abs(value)
-    below = F.rint(size * 100 - 0.5)
-    return (below + (size >= (below + 0.5) / 100).cast("double")) * F.signum(value)
+    half_cents = f"rint({name} * 200)"
+    millionths = f"{half_cents} * 5000 + signum({name} - {half_cents} / 200)"
+    return F.expr(f"CAST(INTERVAL '0.000001' SECOND * ({millionths}) AS {MONEY.simpleString()})")
 
 
-def cents(amount: str) -> Column:
+def cents(name: str) -> Column:
     """Cents of a decimal(10,2) column."""
-    return F.rint(F.col(amount).cast("double") * 100).cast("long")
+    return F.expr(f"bigint(rint(double({name}) * 100))")
 
 
 def as_decimal(in_cents: Column, kind: DecimalType = MONEY_SUM) -> Column:
@@ -58,10 +54,10 @@ def total(in_cents: Column | str) -> Column:
     return as_decimal(F.coalesce(F.sum(in_cents), F.lit(0)))
 
 
-def mean_cents(sum_of_cents: Column, count: Column) -> Column:
+def mean_cents(sum_of_cents: str, count: str) -> Column:
     """The exact mean in whole cents, with halves away from zero."""
-    size = F.call_function("div", F.abs(sum_of_cents) * 2 + count, count * 2)
-    return F.when(sum_of_cents < 0, -size).otherwise(size)
+    half = f"if({sum_of_cents} < 0, -{count}, {count})"
+    return F.expr(f"(2 * {sum_of_cents} + {half}) div (2 * {count})")
 
 
 def dollar_text(amount: Column | str) -> Column:

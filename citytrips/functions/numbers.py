@@ -7,17 +7,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and both infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(value) < math.inf
 
 
-def fits_int(value: Column) -> Column:
-    """Whether an integer fits 32 signed bits."""
-    return value.between(INT_MIN, INT_MAX)
+def fits_int(name: str) -> Column:
+    """Whether an id is given and fits 32 signed bits."""
+    return F.expr(f"try_cast({name} AS INT) IS NOT NULL")
 
 
 def finite_mean(value: Column) -> Column:

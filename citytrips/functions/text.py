@@ -2,13 +2,13 @@
 
 Spark's own casts are too generous for this: they accept ``NaN``, ``1d``, ``2025-1`` or a time with
 a zone. So a pattern decides what is readable, and the cast only converts.
+
+Each function takes a column's name and gives a SQL expression, so that all columns of a delivery
+are typed in one ``selectExpr``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Possessive quantifiers keep matching linear on junk that is thousands of digits long.
 NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 EXPONENT = r"[eE][+-]?[0-9]++"
@@ -17,41 +17,41 @@ CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 SECONDS = r":[0-5][0-9]"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(name: str, pattern: str) -> str:
     """Whether the whole text matches; unlike with ``$``, a final line break does not pass."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return rf"{name} RLIKE r'\A(?:{pattern})\z'"
 
 
-def _read(text: Column, pattern: str, kind: str) -> Column:
-    trimmed = F.trim(text)
-    return F.when(matches(trimmed, pattern), trimmed.try_cast(kind))
+def _read(name: str, pattern: str, kind: str) -> str:
+    trimmed = f"trim({name})"
+    return f"if({matches(trimmed, pattern)}, try_cast({trimmed} AS {kind}), NULL)"
 
 
-def is_plain_number(text: Column) -> Column:
+def is_plain_number(name: str) -> str:
     """Whether the text is a signed decimal number without an exponent."""
-    return matches(F.trim(text), NUMBER)
+    return matches(f"trim({name})", NUMBER)
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(name: str) -> str:
     """A plain number cut toward zero; null if it does not fit 32 bits.
 
     The fraction is dropped as text, because a double would turn 0.99999999999999999 into 1.
     """
-    whole = F.substring_index(F.trim(text), ".", 1)
-    value = F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("int"))
-    return F.when(is_plain_number(text), value)
+    whole = f"substring_index(trim({name}), '.', 1)"
+    value = f"if({whole} IN ('', '+', '-'), 0, try_cast({whole} AS INT))"
+    return f"if({is_plain_number(name)}, {value}, NULL)"
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(name: str) -> str:
     """A number with an optional exponent, as the nearest double."""
-    return _read(text, f"{NUMBER}(?:{EXPONENT})?", "double")
+    return _read(name, f"{NUMBER}(?:{EXPONENT})?", "DOUBLE")
 
 
-def parse_meter_time(text: Column) -> Column:
+def parse_meter_time(name: str) -> str:
     """A full date and time, separated by a space or ``T``."""
-    return _read(text, f"{DATE}[ T]{CLOCK}{SECONDS}", "timestamp_ntz")
+    return _read(name, f"{DATE}[ T]{CLOCK}{SECONDS}", "TIMESTAMP_NTZ")
 
 
-def parse_request_time(text: Column) -> Column:
+def parse_request_time(name: str) -> str:
     """Like ``parse_meter_time``, but the seconds or the whole time of day may be left out."""
-    return _read(text, f"{DATE}(?:[ T]{CLOCK}(?:{SECONDS})?)?", "timestamp_ntz")
+    return _read(name, f"{DATE}(?:[ T]{CLOCK}(?:{SECONDS})?)?", "TIMESTAMP_NTZ")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
-from citytrips.ml.evaluation import rmse
 from citytrips.ml.features import PRICE_RANGE
 from citytrips.runtime import literal_table, lookup_table
 from citytrips.schemas import BIGINT, DOUBLE, FEATURES, ROUTE, STRING, TARGET, schema_of
@@ -23,15 +22,15 @@ def route_mean_errors(rows: DataFrame, history: DataFrame) -> DataFrame:
     sums = [F.count("*").alias("known"), F.sum(money.cents(TARGET)).alias("cents")]
     routes = lookup_table(known.groupBy(*ROUTE).agg(*sums))
     overall = routes.agg(F.sum("cents") / (F.sum("known") * 100)).first()[0]
-    quote = F.coalesce(F.col("cents") / (F.col("known") * 100), F.lit(overall))
+    error = F.coalesce(F.col("cents") / (F.col("known") * 100), F.lit(overall)) - F.col(TARGET)
     return (
         rows.join(routes, list(ROUTE), "left")
         .groupBy("pickup_hour")
         .agg(
             F.count("*").alias("trips"),
             F.count_if(F.isnull("known")).alias("fallback_trips"),
-            rmse(quote).alias("rmse"),
-            F.avg(F.abs(quote - F.col(TARGET))).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae"),
         )
     )
 

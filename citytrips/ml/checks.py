@@ -6,9 +6,9 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from citytrips.ml.model import PriceModel
 from citytrips.ml.scoring import price_requests
 from citytrips.operators.tallies import stack
 from citytrips.runtime import literal_table
@@ -49,7 +49,7 @@ CHECKS = {
 }
 
 
-def _prices(spark: SparkSession, model: PipelineModel) -> dict[Probe, float | None]:
+def _prices(spark: SparkSession, model: PriceModel) -> dict[Probe, float | None]:
     """Send all probes down the path of real requests, each with its own type of distance."""
     probes = [probe for check in CHECKS.values() for probe in check.probes]
     batches = []
@@ -65,7 +65,7 @@ def _prices(spark: SparkSession, model: PipelineModel) -> dict[Probe, float | No
     return {probes[row.request_id]: row.price for row in answers.collect()}
 
 
-def check_model(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
+def check_model(spark: SparkSession, model: PriceModel | None) -> DataFrame:
     """One row per check, passed or not. ``None`` is a model that did not load, and fails all."""
     prices = _prices(spark, model) if model is not None else {}
     results = [("model_exists", None, None, model is not None)]

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from citytrips.ml.features import SEED
+from citytrips.ml.splits import SEED
 from citytrips.runtime import materialize
 
 HOURS = range(24)

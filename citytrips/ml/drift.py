@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytrips.operators.tallies import stack
+from citytrips.operators.tallies import label_at, positions, stack
 from citytrips.runtime import materialize
 from citytrips.schemas import FEATURES, TARGET
 
@@ -16,7 +16,7 @@ CLASS_WIDTHS = {"trip_distance": 1, TARGET: 5}
 def distribution_shift(old: DataFrame, new: DataFrame) -> DataFrame:
     """The total variation distance, from 0 to 1, between two sets of training rows, per column."""
     names = [*FEATURES, TARGET]
-    classes = [F.floor(F.col(n) / CLASS_WIDTHS[n]) if n in CLASS_WIDTHS else F.col(n) for n in names]
+    classes = [F.floor(F.col(n) / CLASS_WIDTHS[n]) if n in CLASS_WIDTHS else n for n in names]
     is_new = F.col("is_new")
     counts = materialize(
         stack([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
@@ -26,13 +26,10 @@ def distribution_shift(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     sizes = counts.where("position = 0").agg(F.sum("old"), F.sum("new")).first()
     old_rows, new_rows = (F.lit(size or 0).cast("long") for size in sizes)
-    every_column = old.sparkSession.range(len(names), numPartitions=1).select(
-        F.col("id").cast("int").alias("position")
-    )
     gap = F.abs(F.try_divide("old", old_rows) - F.try_divide("new", new_rows))
     return (
-        stack([counts, every_column])
-        .groupBy(F.get(F.lit(names), "position").alias("feature"))
+        stack([counts, positions(old.sparkSession, len(names))])
+        .groupBy(label_at("position", names).alias("feature"))
         .agg(
             old_rows.alias("old_rows"),
             new_rows.alias("new_rows"),

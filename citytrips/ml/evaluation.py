@@ -1,46 +1,41 @@
-"""How good the price model is: overall, per tree, per segment, per depth and over time."""
+"""How good the price model is: overall, per tree, per segment, per depth and over time.
+
+All functions take counted rows (see ``splits``), so each distinct trip is scored only once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import product
 from statistics import fmean
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citytrips.ml.features import is_held_out, with_fold, with_split
-from citytrips.ml.forest import (
-    PREDICTION,
-    ForestSettings,
-    Pool,
-    fit_forest,
-    forest_of,
-    pool_trips,
-    predict,
-)
+from citytrips.ml.forest import ForestSettings, Pool, fit_forest, pool_trips, read_nodes
+from citytrips.ml.model import PriceModel
+from citytrips.ml.splits import Division, divide, held_out_copies, with_split
+from citytrips.operators.copies import count_copies
+from citytrips.operators.tallies import positions, stack
 from citytrips.operators.zones import with_borough
-from citytrips.runtime import concurrently, literal_table, materialize
+from citytrips.runtime import concurrently, literal_table, materialize, scratch_folder, task_slots
 from citytrips.schemas import (
     BIGINT,
     BOOLEAN,
     DOUBLE,
     FEATURES,
     INT,
-    MODEL_METRICS,
     STRING,
     TARGET,
     Dimensions,
     schema_of,
 )
+from citytrips.sources.model_store import Metrics
 
 IMPORTANCES = schema_of(feature=STRING, seq=INT, importance=DOUBLE, place=INT)
-GROWTH = schema_of(
-    trees=INT, dataset_rows=BIGINT, test_rows=BIGINT, tree_rmse=DOUBLE, forest_rmse=DOUBLE
-)
 DEPTH_TRIALS = schema_of(
     max_depth=INT,
     fold=INT,
@@ -52,122 +47,156 @@ DEPTH_TRIALS = schema_of(
 )
 
 
-def rmse(prediction: Column | float) -> Column:
-    """Aggregate: the root mean squared difference between a prediction and the price paid."""
+def _trips() -> Column:
+    return F.coalesce(F.sum("copies"), F.lit(0))
+
+
+def _mean(value: Column) -> Column:
+    return F.try_divide(F.sum(value * F.col("copies")), F.sum("copies"))
+
+
+def _rmse(prediction: Column | float) -> Column:
     error = F.col(TARGET) - prediction
-    return F.sqrt(F.avg(error * error))
+    return F.sqrt(_mean(error * error))
 
 
-def holdout_error(model: PipelineModel, rows: DataFrame) -> tuple[int, float | None]:
-    """The number of rows and the model's error on them."""
-    return tuple(predict(model, rows).agg(F.count("*"), rmse(F.col(PREDICTION))).first())
+def errors_on(counted: DataFrame, *predictions: Column) -> tuple[int, list[float | None]]:
+    """The number of trips, and the root mean squared error of each prediction on them."""
+    columns = {f"_prediction_{number}": each for number, each in enumerate(predictions)}
+    scored = counted.withColumns(columns)
+    trips, *errors = scored.agg(_trips(), *(_rmse(F.col(name)) for name in columns)).first()
+    return trips, errors
 
 
-def measure(model: PipelineModel, fitted: Pool, held_out: DataFrame) -> DataFrame:
-    """The one row of metrics that is saved with a model. Its baseline is the fitted mean price."""
-    errors = [F.count("*"), rmse(F.col(PREDICTION)), rmse(fitted.mean_price)]
-    tested, error, baseline = predict(model, held_out).agg(*errors).first()
-    trees = forest_of(model).getNumTrees
-    row = (fitted.trips + tested, fitted.trips, tested, trees, error, baseline)
-    return literal_table(held_out.sparkSession, [row], MODEL_METRICS)
+def _fitted_model(pool: Pool, settings: ForestSettings, path: str | None = None) -> PriceModel:
+    spark = pool.rows.sparkSession
+    path = path or scratch_folder(spark, "forest")
+    fit_forest(pool, path, settings)
+    return PriceModel(spark, path)
 
 
-def fit_and_measure(rows: DataFrame, settings: ForestSettings) -> tuple[PipelineModel, DataFrame]:
-    """A model fitted on the ``train`` side of split rows, and its metrics on the ``test`` side."""
-    pool = pool_trips(rows.where(~is_held_out()))
-    model = fit_forest(pool, settings)
-    return model, measure(model, pool, rows.where(is_held_out()))
+def fit_and_measure(rows: Division, path: str, settings: ForestSettings) -> Metrics:
+    """Save a forest of the fitted rows at ``path``, and measure it as loaded from there.
 
+    The baseline is the error of always quoting the fitted rows' mean price.
+    """
+    pool = pool_trips(rows.fitted)
+    model = _fitted_model(pool, settings, path)
+    tested, errors = errors_on(rows.held_out, model.prediction(), F.lit(pool.mean_price))
+    return Metrics(pool.trips + tested, pool.trips, tested, model.trees, *errors)
 
-def residuals(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the unrounded prediction and ``residual``, by how much the price paid exceeds it."""
-    return predict(model, rows).withColumn("residual", F.col(TARGET) - F.col(PREDICTION))
 
+def residuals(model: PriceModel, counted: DataFrame) -> DataFrame:
+    """Every trip with its ``split``, its prediction, and by how much the price paid exceeds it."""
+    rows = with_split(counted.withColumn("predicted", model.prediction()))
+    residual = f"{TARGET} - predicted AS residual"
+    return rows.selectExpr(*FEATURES, TARGET, "split", "predicted", residual)
 
-def growth_curve(model: PipelineModel, rows: DataFrame) -> DataFrame:
+
+def growth_curve(model: PriceModel, counted: DataFrame) -> DataFrame:
     """The held-out error of each tree alone and of the forest up to it, from one scoring pass."""
-    assembler, forest = model.stages
-    scored = assembler.transform(with_split(rows).where(is_held_out()))
-    votes = [f"_tree_{number}" for number in range(forest.getNumTrees)]
-    for vote, tree in zip(votes, forest.trees, strict=True):
-        columns = {tree.featuresCol: forest.getFeaturesCol(), tree.predictionCol: vote}
-        scored = tree.transform(scored, columns)
-    running = F.aggregate(
-        "votes", F.array(F.lit(0.0)), lambda sums, v: F.array_append(sums, F.element_at(sums, -1) + v)
+    votes, position = model.voter(), np.arange(model.trees)
+
+    def squared_errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            tested = batch[batch["held_out"] > 0]
+            weights = tested["held_out"].to_numpy()
+            prices = np.array(list(votes(tested[list(FEATURES)].to_numpy(float))))
+            alone = prices - tested[TARGET].to_numpy()
+            together = alone.cumsum(axis=0) / (position[:, None] + 1)
+            sizes = {"position": position, "rows": batch["copies"].sum(), "tested": weights.sum()}
+            yield pd.DataFrame(sizes | {"tree": alone**2 @ weights, "forest": together**2 @ weights})
+
+    sums = counted.withColumn("held_out", held_out_copies()).mapInPandas(
+        squared_errors, "position int, rows long, tested long, tree double, forest double"
     )
-    trees = F.col("position") + 1
-    errors = (
-        scored.select(TARGET, F.array(*votes).alias("votes"))
-        .withColumn("sums", running)
-        .select(TARGET, "sums", F.posexplode("votes").alias("position", "vote"))
-        .groupBy("position")
-        .agg(F.count("*"), rmse(F.col("vote")), rmse(F.get("sums", trees) / trees))
+    return (
+        stack([sums, positions(counted.sparkSession, model.trees)])
+        .groupBy(F.expr("position + 1 AS trees"))
+        .agg(
+            F.expr("coalesce(sum(rows), 0) AS dataset_rows"),
+            F.expr("coalesce(sum(tested), 0) AS test_rows"),
+            F.expr("sqrt(try_divide(sum(tree), sum(tested))) AS tree_rmse"),
+            F.expr("sqrt(try_divide(sum(forest), sum(tested))) AS forest_rmse"),
+        )
     )
-    measured, dataset_rows = concurrently(rows.sparkSession, [errors.collect, rows.count])
-    by_tree = {position: figures for position, *figures in measured}
-    curve = [(n + 1, dataset_rows, *by_tree.get(n, (0, None, None))) for n in range(len(votes))]
-    return literal_table(rows.sparkSession, curve, GROWTH)
-
-
-def errors_by_segment(model: PipelineModel, rows: DataFrame, geography: Dimensions) -> DataFrame:
-    """Held-out errors per pickup borough and hour. Fitted rows are counted but never scored."""
-    error = F.when(is_held_out(), F.col(PREDICTION) - F.col(TARGET)).alias("error")
-    errors = predict(model, rows).select("pu_location_id", "pickup_hour", error)
-    segments = with_borough(errors, geography, how="left").groupBy("borough", "pickup_hour")
-    return segments.agg(
-        F.count("*").alias("dataset_rows"),
-        F.count("error").alias("test_rows"),
-        F.avg("error").alias("bias"),
-        F.avg(F.abs("error")).alias("mae"),
-        F.sqrt(F.avg(F.pow("error", 2))).alias("rmse"),
+
+
+def errors_by_segment(model: PriceModel, counted: DataFrame, geography: Dimensions) -> DataFrame:
+    """Held-out errors per pickup borough and hour. Fitted rows are counted but never scored.
+
+    ``counted`` is read twice, so it should come from a checkpoint.
+    """
+    errors = divide(counted).held_out.withColumn("error", model.prediction() - F.col(TARGET))
+    rows = stack([errors, counted.withColumnRenamed("copies", "all_copies")])
+    error = F.col("error")
+    return (
+        with_borough(rows, geography, how="left")
+        .groupBy("borough", "pickup_hour")
+        .agg(
+            F.sum("all_copies").alias("dataset_rows"),
+            _trips().alias("test_rows"),
+            _mean(error).alias("bias"),
+            _mean(F.abs(error)).alias("mae"),
+            F.sqrt(_mean(error * error)).alias("rmse"),
+        )
     )
 
 
-def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Each feature's share of the error that the trees' splits remove, and its rank."""
-    shares = forest_of(model).featureImportances.toArray().tolist()
+def feature_importances(spark: SparkSession, forest_path: str) -> DataFrame:
+    """Each feature's share of the error that a tree's splits remove, averaged, and its rank."""
+    splits = read_nodes(spark, forest_path).where("feature >= 0")
+    share = F.try_divide("error_removed", F.sum("error_removed").over(Window.partitionBy("tree")))
+    sums = dict(splits.withColumn("share", share).dropna().groupBy("feature").sum("share").collect())
+    shares = [sums.get(seq, 0.0) / (sum(sums.values()) or 1.0) for seq in range(len(FEATURES))]
     ranking = sorted(range(len(FEATURES)), key=lambda seq: -shares[seq])
     rows = [(name, seq, shares[seq], ranking.index(seq) + 1) for seq, name in enumerate(FEATURES)]
     return literal_table(spark, rows, IMPORTANCES)
 
 
 def compare_depths(
-    rows: DataFrame, depths: Sequence[int], folds: int, settings: ForestSettings
+    counted: DataFrame, depths: Sequence[int], folds: int, settings: ForestSettings
 ) -> DataFrame:
     """Cross-validate each depth on the same folds; the shallowest of the best is ``chosen``.
 
-    A few fits run side by side, as each leaves the cluster idle between the levels of its trees.
+    A shallower forest is the top of the deepest one, so each fold takes a single fit.
     """
-    spark, dealt = rows.sparkSession, materialize(with_fold(rows, folds, settings.seed))
-    in_fold = [F.col("fold") == fold for fold in range(folds)]
-    pools = concurrently(spark, [partial(pool_trips, dealt.where(~each)) for each in in_fold])
-
-    def trial(depth: int, fold: int) -> tuple[int, float | None]:
-        model = fit_forest(pools[fold], replace(settings, max_depth=depth))
-        return holdout_error(model, dealt.where(in_fold[fold]))
-
-    grid = list(product(sorted(depths, reverse=True), range(folds)))
-    outcomes = concurrently(spark, [partial(trial, *cell) for cell in grid], at_once=3)
-    trials = dict(zip(grid, outcomes, strict=True))
-    if any(size == 0 for size, _ in outcomes):
+    spark, depths = counted.sparkSession, sorted(set(depths))
+    divisions = [divide(counted, fold, folds) for fold in range(folds)]
+    pools = concurrently(spark, [partial(pool_trips, each.fitted) for each in divisions])
+
+    def trial(fold: int) -> tuple[int, list[float | None]]:
+        model = _fitted_model(pools[fold], replace(settings, max_depth=depths[-1]))
+        return errors_on(divisions[fold].held_out, *map(model.prediction, depths))
+
+    # Small fits leave the cluster idle between the levels of their trees; large ones need its memory.
+    at_once = max(1, task_slots(spark) // pools[0].partitions)
+    trials = concurrently(spark, [partial(trial, fold) for fold in range(folds)], at_once)
+    sizes, errors = zip(*trials, strict=True)
+    if 0 in sizes:
         raise ValueError(f"There are too few trips for {folds} folds")
-    means = {depth: fmean(trials[depth, fold][1] for fold in range(folds)) for depth in depths}
-    best = min(sorted(depths), key=means.get)
+    by_depth = dict(zip(depths, zip(*errors, strict=True), strict=True))
+    best = min(depths, key=lambda depth: fmean(by_depth[depth]))
     table = [
-        (depth, fold, pools[fold].trips + size, size, error, means[depth], depth == best)
-        for (depth, fold), (size, error) in sorted(trials.items())
+        (depth, fold, sum(sizes), sizes[fold], error, fmean(of_folds), depth == best)
+        for depth, of_folds in by_depth.items()
+        for fold, error in enumerate(of_folds)
     ]
     return literal_table(spark, table, DEPTH_TRIALS)
 
 
 def backtest(rows: DataFrame, cutoff: str, settings: ForestSettings) -> DataFrame:
-    """Fit on the rows picked up before ``cutoff`` and give the error on each later day."""
+    """Fit on the trips picked up before ``cutoff`` and give the error on each later day.
+
+    ``rows`` are plain training rows that still have their ``pickup_datetime``.
+    """
     is_earlier = F.col("pickup_datetime") < F.lit(cutoff).cast("timestamp_ntz")
-    pool = pool_trips(rows.where(is_earlier))
-    later = predict(fit_forest(pool, settings), rows.where(~is_earlier))
+    pool = pool_trips(materialize(count_copies(rows.where(is_earlier).drop("pickup_datetime"))))
+    model = _fitted_model(pool, settings)
+    later = rows.where(~is_earlier).withColumns({"copies": F.lit(1), "price": model.prediction()})
     return later.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
         F.lit(pool.trips).cast("long").alias("train_rows"),
-        F.count("*").alias("test_rows"),
-        rmse(pool.mean_price).alias("baseline_rmse"),
-        rmse(F.col(PREDICTION)).alias("rmse"),
+        _trips().alias("test_rows"),
+        _rmse(pool.mean_price).alias("baseline_rmse"),
+        _rmse(F.col("price")).alias("rmse"),
     )

@@ -1,4 +1,4 @@
-"""The rows that the price model learns from, and reproducible ways of dividing them."""
+"""The rows that the price model learns from."""
 
 from __future__ import annotations
 
@@ -7,25 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytrips.functions.rules import any_of
 from citytrips.functions.times import time_features
-from citytrips.operators.copies import number_copies
 from citytrips.schemas import FEATURES, ROUTE, TARGET
 
 # Plausible trips: prices in dollars with both ends included, distances in miles with neither.
 PRICE_RANGE = (2.5, 200.0)
 DISTANCE_RANGE = (0.1, 200.0)
-TEST_SHARE = 0.2
-SEED = 42
 
 
 def training_conditions() -> dict[str, Column]:
     """What a trip must meet to be learned from, in the order of application."""
-    distance, price = F.col("trip_distance"), F.col(TARGET)
+    distance = F.col("trip_distance")
     needed = ("pickup_datetime", "passenger_count", *ROUTE, "trip_distance", TARGET)
+    given = " AND ".join(f"{name} IS NOT NULL" for name in needed)
     return {
-        "complete": ~any_of([*map(F.isnull, needed), F.isnan(distance), F.isnan(price)]),
-        "price_range": price.between(*PRICE_RANGE),
+        "complete": F.expr(f"{given} AND NOT isnan(trip_distance) AND NOT isnan({TARGET})"),
+        "price_range": F.col(TARGET).between(*PRICE_RANGE),
         "distance_range": (distance > DISTANCE_RANGE[0]) & (distance < DISTANCE_RANGE[1]),
     }
 
@@ -36,31 +33,3 @@ def training_rows(trips: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     for condition in training_conditions().values():
         rows = rows.where(condition)
     return rows.withColumns(time_features("pickup_datetime")).select(*FEATURES, TARGET, *also)
-
-
-def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``draw``, a number from 0 to 1 that looks random but follows from the row itself.
-
-    Unlike with ``rand`` or ``randomSplit``, file layout, row order and rerun tasks cannot change
-    it. Equal rows draw independently, so a much repeated trip does not fall to one side whole.
-    """
-    bits = F.xxhash64(F.lit(seed), *rows.columns, "copy")
-    draw = F.shiftrightunsigned(bits, 11) / 2.0**53
-    return number_copies(rows).select(*rows.columns, draw.alias("draw"))
-
-
-def with_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``: ``test`` for about ``test_share`` of the rows and ``train`` for the rest."""
-    split = F.when(F.col("draw") < test_share, "test").otherwise("train")
-    return _with_draw(rows, seed).select(*rows.columns, split.alias("split"))
-
-
-def with_fold(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
-    """Add ``fold``, from 0 to ``folds - 1``, each about equally often."""
-    fold = (F.col("draw") * folds).cast("int")
-    return _with_draw(rows, seed).select(*rows.columns, fold.alias("fold"))
-
-
-def is_held_out() -> Column:
-    """After ``with_split``: whether the row is kept from the fit."""
-    return F.col("split") == "test"

@@ -1,30 +1,47 @@
-"""Fitting the random forest with Spark ML."""
+"""Fitting the random forest with Spark ML, and reading its saved trees back.
+
+Spark ML sends statistics for every node of every tree from every partition, and with deep trees
+that costs more than reading the rows. So the forest is fitted as a few *groves* of trees at the same
+time, which keeps the cluster busy with far fewer partitions. Trees are independent of each other, so
+the groves together are an ordinary random forest. Every grove learns from all rows.
+"""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions.numbers import clamp
-from citytrips.ml.features import SEED
-from citytrips.runtime import materialize, task_slots
+from citytrips.ml.splits import SEED
+from citytrips.operators.tallies import stack
+from citytrips.runtime import concurrently, materialize, task_slots
 from citytrips.schemas import FEATURES, TARGET
+from citytrips.sources import files
 
-VECTOR = "_features"
-PREDICTION = "predicted"
-
+GROVES = 5
+# A forest is broadcast for scoring, at 40 bytes a node.
+MAX_NODES = 2**22
 # No pooled row stands for more than this share of all trips.
 HEAVIEST_SHARE = 1e-4
-# Every partition sends statistics for every tree node, however few rows it has, and holds its rows
-# in memory during the fit. These bounds keep both costs in check.
-ROWS_PER_PARTITION = (3_000, 1_000_000)
+# Fewer rows are not worth a partition's statistics, and more crowd the memory of its task.
+ROWS_PER_PARTITION = (10_000, 500_000)
+
+# The parts of Spark ML's saved nodes that scoring and the feature ranking need.
+SAVED_NODE = """
+    treeID INT,
+    nodeData STRUCT<
+        id INT, prediction DOUBLE, impurityStats ARRAY<DOUBLE>, gain DOUBLE,
+        leftChild INT, rightChild INT,
+        split STRUCT<featureIndex INT, leftCategoriesOrThreshold ARRAY<DOUBLE>>
+    >
+"""
 
 
 @dataclass(frozen=True)
@@ -36,6 +53,10 @@ class ForestSettings:
     seed: int = SEED
     bins: int = 64
 
+    def __post_init__(self):
+        if not 0 < self.trees * 2 ** (self.max_depth + 1) <= MAX_NODES:
+            raise ValueError(f"A forest needs a tree and has room for {MAX_NODES} nodes: {self}")
+
 
 DEFAULT_FOREST = ForestSettings()
 
@@ -44,66 +65,92 @@ class Pool(NamedTuple):
     """Weighted rows ready for fitting, with the number and mean price of the trips behind them."""
 
     rows: DataFrame
+    partitions: int
     trips: int
     mean_price: float
 
 
-def pool_trips(rows: DataFrame) -> Pool:
-    """Merge training rows with equal features into one, with their mean price and a ``weight``.
+def _partitions_for(spark: SparkSession, size: int) -> int:
+    fewest, most = ROWS_PER_PARTITION
+    slots_per_grove = math.ceil(task_slots(spark) / GROVES)
+    return max(min(slots_per_grove, size // fewest), math.ceil(size / most))
+
+
+def pool_trips(counted: DataFrame) -> Pool:
+    """Merge counted rows with equal features into one, with their mean price and a ``weight``.
 
     No tree can separate such rows, so split gains and leaf means stay what they were; only the
     bootstrap draws them together. The fit passes over its rows a dozen times or more, and this way
     their number levels off with the combinations that occur instead of growing with the trips. A
     row that stands for very many trips is cut into equal parts, so that no tree misses it whole.
+
+    ``counted`` is read twice, so it should come from a checkpoint.
     """
-    # Sums of whole millionths do not depend on the order of addition, so the fit can be repeated.
-    mean = F.avg(F.rint(F.col(TARGET) * 1e6)) / 1e6
-    price = clamp(mean, F.min(TARGET), F.max(TARGET)).alias(TARGET)
-    merged = materialize(rows.groupBy(*FEATURES).agg(price, F.count("*").alias("trips")))
-    trips = F.col("trips")
-    size, total, revenue = merged.agg(
-        F.count("*"), F.sum(trips), F.sum(trips * F.col(TARGET))
-    ).first()
+    sums = counted.selectExpr("count(*)", "sum(copies)", f"sum(copies * {TARGET})")
+    size, trips, revenue = sums.first()
     if not size:
         raise ValueError("There are no trips to fit the price model on")
 
-    parts = F.ceil(trips / max(1.0, total * HEAVIEST_SHARE))
-    fewest, most = ROWS_PER_PARTITION
-    partitions = max(min(task_slots(rows.sparkSession), size // fewest), math.ceil(size / most))
-    # The bootstrap follows partition and position, so both are made a function of the values.
-    weighted = (
-        merged.withColumn("weight", trips / parts)
-        .withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-        .repartition(partitions, *FEATURES, "part")
-        .sortWithinPartitions(*FEATURES)
-    )
-    return Pool(weighted, total, revenue / total)
-
-
-def fit_forest(pool: Pool, settings: ForestSettings = DEFAULT_FOREST) -> PipelineModel:
-    """A forest that predicts the price from the six features, all taken as plain numbers."""
-    # Null features become NaN instead of failing a batch; scoring masks those predictions.
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR, handleInvalid="keep")
-    forest = RandomForestRegressor(
-        featuresCol=VECTOR,
-        labelCol=TARGET,
-        weightCol="weight",
-        predictionCol=PREDICTION,
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.bins,
-        seed=settings.seed,
-        featureSubsetStrategy="all",
-        cacheNodeIds=True,
+    # Sums of whole millionths do not depend on the order of addition, so the fit can be repeated.
+    mean = F.expr(f"sum(copies * rint({TARGET} * 1e6)) / sum(copies) / 1e6")
+    parts = F.ceil(F.sum("copies") / max(1.0, trips * HEAVIEST_SHARE))
+    merged = counted.groupBy(*FEATURES).agg(
+        clamp(mean, F.min(TARGET), F.max(TARGET)).alias("label"),
+        (F.sum("copies") / parts).alias("weight"),
+        F.explode(F.sequence(F.lit(1), parts)).alias("part"),
     )
-    return Pipeline(stages=[assembler, forest]).fit(pool.rows)
-
+    # The bootstrap follows partition and position, so both are made a function of the values.
+    partitions = _partitions_for(counted.sparkSession, size)
+    ordered = merged.repartition(partitions, *FEATURES, "part").sortWithinPartitions(*FEATURES)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
+    rows = materialize(vectors.select("features", "label", "weight"))
+    return Pool(rows, partitions, trips, revenue / trips)
 
-def forest_of(model: PipelineModel) -> RandomForestRegressionModel:
-    """The forest inside a price model."""
-    return model.stages[-1]
 
+def fit_forest(pool: Pool, path: str, settings: ForestSettings = DEFAULT_FOREST) -> None:
+    """Fit the price on the six features as plain numbers, and save the forest in a new folder.
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the unrounded ``predicted`` price. The model's size is bounded by its settings."""
-    return model.transform(rows).drop(VECTOR)
+    Each subfolder of ``path`` is a grove that ``RandomForestRegressionModel.load`` can open.
+    """
+    spark = pool.rows.sparkSession
+
+    def fit_grove(number: int) -> None:
+        regressor = RandomForestRegressor(
+            weightCol="weight",
+            numTrees=len(range(number, settings.trees, GROVES)),
+            maxDepth=settings.max_depth,
+            maxBins=settings.bins,
+            # Spark ML adds the partition's number to the seed, so the groves' seeds lie far apart.
+            seed=settings.seed + number * 2**32,
+            featureSubsetStrategy="all",
+        )
+        regressor.fit(pool.rows).write().session(spark).save(f"{path}/grove-{number}")
+
+    concurrently(spark, [partial(fit_grove, n) for n in range(min(GROVES, settings.trees))])
+
+
+def grove_paths(spark: SparkSession, path: str) -> list[str]:
+    """The groves of a saved forest. Raise ``FileNotFoundError`` if there are none."""
+    names = [name for name in files.list_names(spark, path) if name.startswith("grove-")]
+    if not names:
+        raise FileNotFoundError(f"No forest is saved at {path}")
+    return [f"{path}/{name}" for name in names]
+
+
+def read_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """One row per node of a saved forest. Roots are node 0; a leaf's feature and children are -1."""
+    return stack(
+        spark.read.schema(SAVED_NODE)
+        .parquet(f"{grove}/data")
+        .selectExpr(
+            f"treeID * {GROVES} + {number} AS tree",
+            "nodeData.id AS node",
+            "nodeData.prediction AS price",
+            "nodeData.split.featureIndex AS feature",
+            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+            "nodeData.leftChild AS below",
+            "nodeData.rightChild AS above",
+            "nodeData.gain * nodeData.impurityStats[0] AS error_removed",
+        )
+        for number, grove in enumerate(grove_paths(spark, path))
+    )

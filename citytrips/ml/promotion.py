@@ -5,14 +5,14 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from citytrips.ml.checks import check_model
-from citytrips.ml.evaluation import holdout_error
+from citytrips.ml.evaluation import errors_on
+from citytrips.ml.model import PriceModel
 from citytrips.runtime import concurrently, literal_table
 from citytrips.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema_of
-from citytrips.sources.model_store import ModelStore
+from citytrips.sources.model_store import ModelStore, SavedModel
 
 COMPARISON = schema_of(
     model=STRING,
@@ -25,32 +25,31 @@ COMPARISON = schema_of(
 
 
 class _Assessment(NamedTuple):
-    model: PipelineModel
     dataset_rows: int
     test_rows: int
     rmse: float | None
     checks: list[bool]
 
 
-def _assess(store: ModelStore, held_out: DataFrame) -> _Assessment:
-    model = store.load()
-    checks = [row.passed for row in check_model(store.spark, model).collect()]
-    dataset_rows = store.metrics().first().dataset_rows
-    return _Assessment(model, dataset_rows, *holdout_error(model, held_out), checks)
+def _assess(saved: SavedModel, held_out: DataFrame) -> _Assessment:
+    model = PriceModel(saved.spark, saved.forest_path)
+    tested, (error,) = errors_on(held_out, model.prediction())
+    checks = [row.passed for row in check_model(saved.spark, model).collect()]
+    return _Assessment(saved.metrics().first().dataset_rows, tested, error, checks)
 
 
-def promote_if_better(serving: ModelStore, candidate: ModelStore, held_out: DataFrame) -> DataFrame:
-    """Judge both models on the same rows, publish the candidate if it wins, and report on both.
+def promote_if_better(store: ModelStore, candidate: SavedModel, held_out: DataFrame) -> DataFrame:
+    """Judge the serving model and a draft on the same counted rows, and report on both.
 
-    The candidate wins only by passing every check and having a strictly lower error.
+    The draft is published only if it passes every check and has a strictly lower error.
     """
-    actions = [partial(_assess, store, held_out) for store in (serving, candidate)]
-    old, new = concurrently(serving.spark, actions)
+    actions = [partial(_assess, saved, held_out) for saved in (store.serving(), candidate)]
+    old, new = concurrently(store.spark, actions)
     promoted = all(new.checks) and new.test_rows > 0 and new.rmse < old.rmse
     if promoted:
-        serving.publish(new.model, candidate.metrics())
+        store.publish(candidate)
     rows = [
         (name, each.dataset_rows, each.test_rows, each.rmse, sum(each.checks), serves)
         for name, each, serves in (("current", old, not promoted), ("candidate", new, promoted))
     ]
-    return literal_table(serving.spark, rows, COMPARISON)
+    return literal_table(store.spark, rows, COMPARISON)

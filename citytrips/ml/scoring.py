@@ -1,17 +1,16 @@
-"""Prices for requests, forms, routes and stored trips. All scoring runs inside the JVM."""
+"""Prices for requests, forms, routes and stored trips."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions.money import dollar_text
 from citytrips.functions.rules import any_of
 from citytrips.functions.times import time_features
-from citytrips.ml.forest import PREDICTION, predict
+from citytrips.ml.model import PriceModel
 from citytrips.operators.requests import DEFAULT_PASSENGERS, with_model_inputs
 from citytrips.operators.routes import is_atypical
 from citytrips.runtime import literal_table, task_slots
@@ -20,14 +19,13 @@ from citytrips.schemas import FEATURES, PRICE_REQUESTS, ROUTE
 ANSWER_COLUMNS = ("request_id", "distance", "pickup_hour", "pickup_day_of_week", "error", "price")
 
 
-def with_price(model: PipelineModel, rows: DataFrame, scorable: Column) -> DataFrame:
+def with_price(model: PriceModel, rows: DataFrame, scorable: Column) -> DataFrame:
     """Add ``price``: the prediction rounded half-even to cents, or null where not ``scorable``."""
-    price = F.when(scorable, F.bround(PREDICTION, 2))
-    return predict(model, rows).withColumn("price", price).drop(PREDICTION)
+    return rows.withColumn("price", F.when(scorable, F.rint(model.prediction() * 100) / 100))
 
 
 def price_requests(
-    model: PipelineModel, requests: DataFrame, price_on_error: float | None = 0.0
+    model: PriceModel, requests: DataFrame, price_on_error: float | None = 0.0
 ) -> DataFrame:
     """Add the model's inputs, ``error`` and ``price``. A bad request never stops the others."""
     priced = with_price(model, with_model_inputs(requests), F.isnull("error"))
@@ -36,7 +34,7 @@ def price_requests(
 
 def price_of_trip(
     spark: SparkSession,
-    model: PipelineModel,
+    model: PriceModel,
     distance: float,
     pickup_zone: int,
     dropoff_zone: int,
@@ -53,7 +51,7 @@ def price_of_trip(
     return answer.price
 
 
-def quote_forms(model: PipelineModel, resolved: DataFrame) -> DataFrame:
+def quote_forms(model: PriceModel, resolved: DataFrame) -> DataFrame:
     """The answer to each resolved form: a price and a distance warning if its status is ``ok``."""
     inputs = {
         "trip_distance": F.col("distance"),
@@ -70,7 +68,7 @@ def quote_forms(model: PipelineModel, resolved: DataFrame) -> DataFrame:
     )
 
 
-def price_routes(model: PipelineModel, route_stats: DataFrame, weekday: int) -> DataFrame:
+def price_routes(model: PriceModel, route_stats: DataFrame, weekday: int) -> DataFrame:
     """Each route's price at its mean distance for one passenger, at every hour of a weekday."""
     if weekday not in range(7):
         raise ValueError(f"weekday must be 0 (Monday) to 6 (Sunday), not {weekday!r}")
@@ -88,7 +86,7 @@ def price_routes(model: PipelineModel, route_stats: DataFrame, weekday: int) ->
     return priced.select(*ROUTE, "pickup_hour", F.col("trip_distance").alias("distance"), "price")
 
 
-def flag_unusual_totals(model: PipelineModel, trips: DataFrame, threshold: float | None) -> DataFrame:
+def flag_unusual_totals(model: PriceModel, trips: DataFrame, threshold: float | None) -> DataFrame:
     """Each stored trip's expected price, and whether its total is over ``threshold`` away."""
     rows = trips.withColumns(time_features("pickup_datetime")).withColumns(
         {"scorable": ~any_of(map(F.isnull, FEATURES)), "threshold": F.lit(threshold).cast("double")}

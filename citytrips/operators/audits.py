@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from citytrips.functions.numbers import clamp, finite_mean, is_finite
 from citytrips.functions.rules import any_of
 from citytrips.functions.times import month_start
 from citytrips.operators.cleaning import TEXT_READERS
-from citytrips.operators.tallies import stack
+from citytrips.operators.tallies import label_at, positions, stack
 from citytrips.operators.validation import is_unlisted, look_up_key, look_up_trip_keys
 from citytrips.schemas import (
     AMOUNTS,
@@ -23,6 +26,7 @@ from citytrips.schemas import (
     MEASURES,
     RAW,
     RAW_NAMES,
+    REQUIRED_TRIP_COLUMNS,
     SILVER,
     TRIP_COLUMNS,
     TRIP_FOREIGN_KEYS,
@@ -37,14 +41,13 @@ NUMERIC_RAW_COLUMNS = tuple(field.name for field in RAW if field.dataType in (BI
 
 def unlisted_ids(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each id that trips or zones point to in vain, with its rows and their range of pickups."""
-    names = F.lit(list(TRIP_FOREIGN_KEYS))
     ids = F.array(*(F.when(is_unlisted(name), F.col(name)) for name in TRIP_FOREIGN_KEYS))
     of_trips = (
         look_up_trip_keys(silver, dimensions)
         .where(any_of(map(is_unlisted, TRIP_FOREIGN_KEYS)))
         .select(F.posexplode(ids).alias("position", "missing_id"), "pickup_datetime")
         .where("missing_id IS NOT NULL")
-        .withColumn("column_name", F.get(names, "position"))
+        .withColumn("column_name", label_at("position", list(TRIP_FOREIGN_KEYS)))
     )
     of_zones = (
         look_up_key(dimensions[ZONES], BOROUGHS.key, dimensions[BOROUGHS], BOROUGHS.key)
@@ -63,97 +66,78 @@ def unlisted_ids(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def _count_breaches(
-    table: str, rows: DataFrame, breaches: Mapping[tuple[str, str], Column]
-) -> DataFrame:
-    """One row per (column, rule) from a single pass; ``breaches`` holds the counting aggregates."""
+def _count_breaches(table: str, rows: DataFrame, rules: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row per rule and column from a single pass. ``rules`` holds the counting aggregates."""
     lines = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(rule).alias("rule"),
-            F.count("*").alias("checked_rows"),
-            count.alias("violations"),
-        )
-        for (column, rule), count in breaches.items()
+        f"'{table}', '{column}', '{rule}', count(*), {violations}"
+        for rule, columns in rules.items()
+        for column, violations in columns.items()
     ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    header = "table_name, column_name, rule, checked_rows, violations"
+    return rows.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS ({header})")
 
 
-def constraint_breaches(silver: DataFrame, history: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """How many rows break each key, not-null, length and numeric range rule of the warehouse."""
+def _repeats(key: str) -> dict[str, str]:
+    return {key: f"count({key}) - count(DISTINCT {key})"}
+
 
-    def unique(key: str) -> dict[tuple[str, str], Column]:
-        return {(key, "unique"): F.count(key) - F.count_distinct(key)}
+def _nulls(*names: str) -> dict[str, str]:
+    return {name: f"count_if({name} IS NULL)" for name in names}
 
-    def not_null(*names: str) -> dict[tuple[str, str], Column]:
-        return {(name, "not_null"): F.count_if(F.isnull(name)) for name in names}
 
-    in_range = {(name, "numeric_range"): F.count_if(~money.fits_money(name)) for name in MEASURES}
-    required = not_null("pickup_datetime", "dropoff_datetime", "total_amount")
+def constraint_breaches(silver: DataFrame, history: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """How many rows break each key, not-null, length and numeric range rule of the warehouse."""
+    too_large = {name: f"count_if(abs({name}) >= {money.MONEY_LIMIT}D)" for name in MEASURES}
+    silver_rules = {"not_null": _nulls(*REQUIRED_TRIP_COLUMNS), "numeric_range": too_large}
     reports = [
-        _count_breaches("silver", silver, required | in_range),
-        _count_breaches("trip_history", history, unique("trip_id")),
+        _count_breaches("silver", silver, silver_rules),
+        _count_breaches("trip_history", history, {"unique": _repeats("trip_id")}),
     ]
-    for dimension, rows in dimensions.items():
-        too_long = F.count_if(F.length(dimension.label) > dimension.max_length)
-        breaches = unique(dimension.key) | {(dimension.label, "length"): too_long}
-        if dimension.label_required:
-            breaches |= not_null(dimension.label)
-        reports.append(_count_breaches(dimension.table, rows, breaches))
+    for each, rows in dimensions.items():
+        rules = {
+            "unique": _repeats(each.key),
+            "not_null": _nulls(each.label) if each.label_required else {},
+            "length": {each.label: f"count_if(length({each.label}) > {each.max_length})"},
+        }
+        reports.append(_count_breaches(each.table, rows, rules))
     return stack(reports)
 
 
 def funnel(rows: DataFrame, conditions: Mapping[str, Column], start: str) -> DataFrame:
     """How many rows are left, and lost, as the conditions are applied in turn. Takes one pass."""
-    passing, kept = F.lit(True), {start: F.count("*")}
-    for stage, condition in conditions.items():
-        passing &= condition
-        kept[stage] = F.count_if(passing)
-    before = [kept[start], *kept.values()]
-    lines = [
-        F.struct(
-            F.lit(seq).alias("seq"),
-            F.lit(stage).alias("stage"),
-            count.alias("kept_rows"),
-            (before[seq] - count).alias("dropped_rows"),
-        )
-        for seq, (stage, count) in enumerate(kept.items())
-    ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    passing = accumulate(conditions.values(), operator.and_)
+    counts = rows.agg(F.array(F.count("*"), *map(F.count_if, passing)).alias("counts"))
+    return counts.select("counts", F.posexplode("counts").alias("seq", "kept_rows")).select(
+        "seq",
+        label_at("seq", [start, *conditions]).alias("stage"),
+        "kept_rows",
+        F.expr("counts[greatest(seq - 1, 0)] - kept_rows AS dropped_rows"),
+    )
 
 
 def unreadable_text(raw_text: DataFrame) -> DataFrame:
     """Per column of a text delivery: its missing, read and lost values, and the commonest loss."""
-
-    def leftover(name: str, read) -> Column:
-        """Null for a value that is read, empty for a missing one, else the text that was lost."""
-        text = F.col(name)
-        return F.when(read(text).isNull(), F.coalesce(F.trim(text), F.lit("")))
-
-    names = [RAW_NAMES[column.name] for column in SILVER]
-    leftovers = [leftover(RAW_NAMES[c.name], TEXT_READERS[c.dataType]) for c in SILVER]
-    counts = (
-        raw_text.select(F.posexplode(F.array(*leftovers)).alias("position", "text"))
-        .groupBy("position", "text")
-        .agg(F.count("*").alias("rows"))
-    )
-    every_column = raw_text.sparkSession.range(len(names), numPartitions=1).select(
-        F.col("id").cast("int").alias("position"), F.lit(0).alias("rows")
+    readers = {RAW_NAMES[column.name]: TEXT_READERS[column.dataType] for column in SILVER}
+    # Null for a value that is read, empty for a missing one, else the text that was lost.
+    leftovers = ", ".join(
+        f"if({read(name)} IS NULL, coalesce(trim({name}), ''), NULL)"
+        for name, read in readers.items()
     )
-    text, rows = F.col("text"), F.col("rows")
+    cells = raw_text.selectExpr(f"posexplode(array({leftovers})) AS (position, text)")
+    counts = cells.groupBy("position", "text").count()
+    text, rows = F.col("text"), F.col("count")
     top = F.min(F.when(text != "", F.struct((-rows).alias("rank"), text)))
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, rows).otherwise(0))
+    def rows_where(condition: str) -> Column:
+        return F.expr(f"coalesce(sum(count) FILTER (WHERE {condition}), 0)")
 
     return (
-        stack([counts, every_column])
-        .groupBy(F.get(F.lit(names), "position").alias("column_name"))
+        stack([counts, positions(raw_text.sparkSession, len(readers))])
+        .groupBy(label_at("position", list(readers)).alias("column_name"))
         .agg(
-            rows_where(text == "").alias("missing_rows"),
-            rows_where(text.isNull()).alias("parsed_rows"),
-            rows_where(text != "").alias("failed_rows"),
+            rows_where("text = ''").alias("missing_rows"),
+            rows_where("text IS NULL").alias("parsed_rows"),
+            rows_where("text != ''").alias("failed_rows"),
             top["text"].alias("top_failure"),
             F.coalesce(-top["rank"], F.lit(0)).alias("top_failure_rows"),
         )
@@ -174,7 +158,7 @@ def repeated_trips(silver: DataFrame) -> DataFrame:
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per pickup month and numeric column: nulls, impossible values, extremes and mean."""
-    values = F.array(*(F.col(name).cast("double") for name in NUMERIC_RAW_COLUMNS))
+    values = F.array(*NUMERIC_RAW_COLUMNS).cast("array<double>")
     cells = (
         raw.withColumn("pickup_month", month_start("tpep_pickup_datetime"))
         .select("pickup_month", F.posexplode(values).alias("position", "value"))
@@ -183,7 +167,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     finite = F.col("finite")
     low, high = F.min(finite), F.max(finite)
     profile = cells.groupBy("pickup_month", "position").agg(
-        F.get(F.lit(list(NUMERIC_RAW_COLUMNS)), "position").alias("column_name"),
+        label_at("position", NUMERIC_RAW_COLUMNS).alias("column_name"),
         F.count("*").alias("row_count"),
         (F.count("*") - F.count("value")).alias("null_rows"),
         (F.count("value") - F.count(finite)).alias("non_finite_rows"),
@@ -198,11 +182,15 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def total_gaps(raw: DataFrame) -> DataFrame:
     """Per vendor and month: how often, and by how much, totals differ from the sum of charges."""
-    difference = money.round_to_cents("total_amount") - sum(map(money.round_to_cents, CHARGES))
-    gaps = raw.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in CHARGES}).select(
-        F.col("vendorid").cast("long").alias("vendorid"),
-        month_start("tpep_pickup_datetime").alias("pickup_month"),
-        F.when(money.fits_money("total_amount", *CHARGES), difference).cast("long").alias("gap"),
+    difference = reduce(operator.sub, map(money.to_money, ("total_amount", *CHARGES)))
+    gaps = (
+        raw.withColumns({name: F.expr(f"nvl({name}, 0D)") for name in CHARGES})
+        .withColumn("gap", F.when(money.fits_money("total_amount", *CHARGES), difference))
+        .select(
+            F.col("vendorid").cast("long").alias("vendorid"),
+            month_start("tpep_pickup_datetime").alias("pickup_month"),
+            money.cents("gap").alias("gap"),
+        )
     )
     gap = F.col("gap")
     return gaps.groupBy("vendorid", "pickup_month").agg(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, StructField
 
 from citytrips.functions import text
-from citytrips.functions.rules import any_of
 from citytrips.schemas import DOUBLE, INT, OVERFLOW_FLAG, RAW_NAMES, SILVER, STRING, WALL_CLOCK
 
 TEXT_READERS = {INT: text.parse_int, DOUBLE: text.parse_double, WALL_CLOCK: text.parse_meter_time}
@@ -22,26 +21,27 @@ def _delivered_fields(raw: DataFrame) -> dict[str, StructField]:
     return {name: fields[raw_name] for name, raw_name in RAW_NAMES.items()}
 
 
-def _convert(field: StructField, kind: DataType) -> Column:
-    value = F.col(field.name)
+def _converted(field: StructField, kind: DataType) -> str:
     if field.dataType == kind:
-        return value
+        return field.name
     if field.dataType == STRING:
-        return TEXT_READERS[kind](value)
-    return value.try_cast(kind.simpleString())
+        return TEXT_READERS[kind](field.name)
+    return f"try_cast({field.name} AS {kind.simpleString()})"
 
 
-def _overflows(field: StructField) -> Column:
+def _overflows(field: StructField) -> str:
     """Whether the field holds a number that is lost as a 32-bit integer. NaN is no number."""
-    value = F.col(field.name)
-    is_number = text.is_plain_number(value) if field.dataType == STRING else value.isNotNull()
-    if isinstance(field.dataType, FractionalType):
-        is_number &= ~F.isnan(value)
-    return is_number & _convert(field, INT).isNull()
+    if field.dataType == STRING:
+        is_number = text.is_plain_number(field.name)
+    elif isinstance(field.dataType, FractionalType):
+        is_number = f"nanvl({field.name}, NULL) IS NOT NULL"
+    else:
+        is_number = f"{field.name} IS NOT NULL"
+    return f"({_converted(field, INT)} IS NULL AND {is_number})"
 
 
-def _silver_columns(fields: dict[str, StructField]) -> list[Column]:
-    return [_convert(fields[c.name], c.dataType).alias(c.name) for c in SILVER]
+def _silver_columns(fields: dict[str, StructField]) -> list[str]:
+    return [f"{_converted(fields[c.name], c.dataType)} AS {c.name}" for c in SILVER]
 
 
 def typed(raw: DataFrame) -> DataFrame:
@@ -49,19 +49,28 @@ def typed(raw: DataFrame) -> DataFrame:
 
     Columns may arrive in any type that converts, text included.
     """
-    return raw.select(_silver_columns(_delivered_fields(raw)))
+    return raw.selectExpr(*_silver_columns(_delivered_fields(raw)))
+
+
+def _is_positive(name: str) -> Column:
+    """Null fails; NaN passes, as it does in a bare ``> 0``.
+
+    That comparison would be pushed into the scan, though. Most writers leave NaN out of Parquet's
+    statistics, so a row group with only NaN and values up to 0 would be skipped.
+    """
+    return F.expr(f"{name} IS NOT NULL AND ({name} > 0 OR isnan({name}))")
 
 
 def silver_conditions() -> dict[str, Column]:
-    """What a typed row must meet to be kept. Null fails; NaN passes and is caught on loading."""
+    """What a typed row must meet to be kept. NaN is kept here and refused by the warehouse."""
     return {
-        "positive_distance": F.col("trip_distance") > 0,
-        "positive_total": F.col("total_amount") > 0,
+        "positive_distance": _is_positive("trip_distance"),
+        "positive_total": _is_positive("total_amount"),
     }
 
 
 def is_kept() -> Column:
-    """Whether a typed row belongs in the silver layer."""
+    """Whether a typed row belongs in the silver layer. Never null."""
     distance, total = silver_conditions().values()
     return distance & total
 
@@ -74,5 +83,6 @@ def clean(raw: DataFrame) -> DataFrame:
 def clean_and_flag(raw: DataFrame) -> DataFrame:
     """The rows of ``clean`` with ``OVERFLOW_FLAG``, as validation needs them."""
     fields = _delivered_fields(raw)
-    overflow = any_of(_overflows(fields[c.name]) for c in SILVER if c.dataType == INT)
-    return raw.select(*_silver_columns(fields), overflow.alias(OVERFLOW_FLAG)).where(is_kept())
+    overflow = " OR ".join(_overflows(fields[c.name]) for c in SILVER if c.dataType == INT)
+    flag = f"({overflow}) IS TRUE AS {OVERFLOW_FLAG}"
+    return raw.selectExpr(*_silver_columns(fields), flag).where(is_kept())

@@ -14,6 +14,11 @@ from citytrips.runtime import shuffle_width
 COPIES_PER_TASK = 20_000
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``. Null equals null and NaN equals NaN."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+
+
 def expand_copies(groups: DataFrame, per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Repeat each row ``copies`` times, with ``copy`` counting from 1 in place of that column.
 
@@ -33,12 +38,8 @@ def expand_copies(groups: DataFrame, per_task: int = COPIES_PER_TASK) -> DataFra
         .repartition(shuffle_width(groups.sparkSession))
         .select(*columns, F.explode(numbers).alias("copy"))
     )
-    return few.unionByName(many)
-
-
-def number_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copy``: 1, 2, 3 and so on among equal rows. Null equals null and NaN equals NaN."""
-    return expand_copies(rows.groupBy(rows.columns).agg(F.count("*").alias("copies")))
+    # Renaming lets Catalyst optimize both branches alike, so that they share one scan and shuffle.
+    return few.toDF(*few.columns).union(many)
 
 
 def surplus_rows(rows: DataFrame, held: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def with_stable_key(rows: DataFrame, name: str) -> DataFrame:
     The keys depend on nothing else, so they survive reruns, reordering and other rows coming or
     going. Spark's hash skips nulls, so which columns are null is hashed as well.
     """
-    content = [*rows.columns, *map(F.isnull, rows.columns)]
-    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), *content)), 16, "0") for half in (1, 2)]
-    key = F.concat(*halves, F.lit("-"), F.col("copy").cast("string"))
-    return number_copies(rows).select(key.alias(name), *rows.columns)
+    content = ", ".join(f"{column}, isnull({column})" for column in rows.columns)
+    halves = [f"lpad(hex(xxhash64({seed}, {content})), 16, '0')" for seed in (1, 2)]
+    key = f"concat({', '.join(halves)}, '-', copy) AS {name}"
+    return expand_copies(count_copies(rows)).selectExpr(key, *rows.columns)

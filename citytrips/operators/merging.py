@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citytrips.operators.tallies import stack
 from citytrips.runtime import shuffle_width
 from citytrips.schemas import TRIP_COLUMNS, TRIP_IDENTITY
 
@@ -27,32 +28,30 @@ def merge_trips(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     winner is sent only to the salts that occur, which for nearly every trip is a single one.
     """
     # Structs compare null as equal to null. The hash in front lets sorts compare one number.
-    trip = [F.xxhash64(*TRIP_IDENTITY).alias("hash"), F.struct(*TRIP_IDENTITY).alias("identity")]
     same_trip = ["hash", "identity"]
+    trip = [F.xxhash64(*TRIP_IDENTITY).alias("hash"), F.struct(*TRIP_IDENTITY).alias("identity")]
     values = F.struct(*CORRECTABLE)
     salt = F.pmod(F.xxhash64("trip_id"), 4 * shuffle_width(stored.sparkSession)).alias("salt")
 
     held = stored.select("trip_id", *trip, salt, values.alias("old"))
-    salts = held.groupBy(same_trip).agg(F.collect_set("salt").alias("salts"))
-    winners = delivered.groupBy(trip).agg(F.max(values).alias("new"))
-    corrections = winners.join(salts, same_trip).select(
-        *same_trip, F.explode("salts").alias("salt"), "new"
+    winners = (
+        stack([delivered.select(*trip, values.alias("new")), held.select(*same_trip, "salt")])
+        .groupBy(same_trip)
+        .agg(F.max("new").alias("new"), F.collect_set("salt").alias("salts"))
+        .where("new IS NOT NULL")
     )
-
-    revised = held.join(corrections, [*same_trip, "salt"], "left").select(
+    corrections = winners.select(*same_trip, F.explode("salts").alias("salt"), "new")
+    revised = held.join(corrections, [*same_trip, "salt"], "left").selectExpr(
         "trip_id",
         "identity",
-        F.coalesce("new", "old").alias("values"),
-        F.when(F.col("new") != F.col("old"), "updated").otherwise("kept").alias("action"),
+        "coalesce(new, old) AS latest",
+        "if(new != old, 'updated', 'kept') AS action",
     )
-    inserted = winners.join(salts, same_trip, "left_anti").select(
-        F.lit(None).cast("long").alias("trip_id"),
-        "identity",
-        F.col("new").alias("values"),
-        F.lit("inserted").alias("action"),
+    inserted = winners.where("size(salts) = 0").selectExpr(
+        "identity", "new AS latest", "'inserted' AS action"
     )
-    merged = revised.unionByName(inserted).select("trip_id", "identity.*", "values.*", "action")
-    return merged.select("trip_id", *TRIP_COLUMNS, "action")
+    merged = stack([revised, inserted]).select("trip_id", "identity.*", "latest.*", "action")
+    return merged.selectExpr("trip_id", *TRIP_COLUMNS, "action")
 
 
 def fold(

@@ -47,7 +47,7 @@ def distance_totals(trips: DataFrame) -> DataFrame:
 
 def mean_distance_cents() -> Column:
     """The rounded mean of a row of ``distance_totals``."""
-    return money.mean_cents(F.col("sum_cents"), F.col("trips"))
+    return money.mean_cents("sum_cents", "trips")
 
 
 def in_miles(totals: DataFrame) -> DataFrame:
@@ -74,14 +74,21 @@ class RouteHistory:
 
     def attach(self, rows: DataFrame, pickup: str = ROUTE[0], dropoff: str = ROUTE[1]) -> DataFrame:
         """Add ``has_history`` and the route's three distances, or the fallbacks."""
-        same_route = (F.col(pickup) == F.col("_pickup")) & (F.col(dropoff) == F.col("_dropoff"))
-        return rows.join(self._stats, same_route, "left").select(
+        same_route = F.expr(f"{pickup} = _pickup AND {dropoff} = _dropoff")
+        return rows.join(self._stats, same_route, "left").selectExpr(
             *rows.columns,
-            F.isnotnull("_pickup").alias("has_history"),
-            *(F.coalesce(n, F.lit(miles)).alias(n) for n, miles in FALLBACK_DISTANCES.items()),
+            "_pickup IS NOT NULL AS has_history",
+            *(f"nvl({name}, {miles}D) AS {name}" for name, miles in FALLBACK_DISTANCES.items()),
         )
 
 
+def distances_of_route(trips: DataFrame, pickup_zone: int, dropoff_zone: int) -> dict[str, float]:
+    """The three distances of a single route, or the fallbacks. Both ids filter the scan."""
+    on_route = (F.col(ROUTE[0]) == pickup_zone) & (F.col(ROUTE[1]) == dropoff_zone)
+    found = distance_stats(trips.where(on_route)).select(*FALLBACK_DISTANCES).first()
+    return found.asDict() if found else dict(FALLBACK_DISTANCES)
+
+
 def distance_limit() -> Column:
     """After ``RouteHistory.attach``: the longest distance that the form accepts for the route."""
     return F.col("max_distance") + DISTANCE_ALLOWANCE

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
@@ -16,6 +16,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, next_: top.unionByName(next_, allowMissingColumns=True), frames)
 
 
+def positions(spark: SparkSession, count: int) -> DataFrame:
+    """One row per ``position``, which keeps every line of a report even if there is no data."""
+    return spark.range(count, numPartitions=1).selectExpr("int(id) AS position")
+
+
+def label_at(position: str, labels: Sequence[str]) -> Column:
+    """The label for a position. Grouping by positions and labelling afterwards saves on text."""
+    return F.get(F.lit(list(labels)), position)
+
+
 def count_by(key: Column, tables: dict[str, DataFrame], revenue_of: Iterable[str]) -> DataFrame:
     """One row per value of ``key`` in any table, with each table's row count under its name.
 

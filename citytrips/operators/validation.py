@@ -1,4 +1,4 @@
-"""The rules that a database would enforce on the warehouse, applied before anything is written."""
+"""The rules that a database would enforce on trips, applied before anything is written."""
 
 from __future__ import annotations
 
@@ -6,20 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
-from citytrips.functions.numbers import fits_int, is_finite
-from citytrips.functions.rules import all_broken, any_of, first_broken
+from citytrips.functions.rules import all_broken, any_of
 from citytrips.runtime import broadcast_if_small
-from citytrips.schemas import (
-    DIMENSIONS,
-    INT,
-    MEASURES,
-    MONEY,
-    OVERFLOW_FLAG,
-    TRIP_COLUMNS,
-    TRIP_FOREIGN_KEYS,
-    Dimension,
-    Dimensions,
-)
+from citytrips.schemas import MEASURES, OVERFLOW_FLAG, TRIP_COLUMNS, TRIP_FOREIGN_KEYS, Dimensions
 
 UNKNOWN_KEY_REASONS = {
     "vendor_id": "unknown_vendor",
@@ -28,18 +17,17 @@ UNKNOWN_KEY_REASONS = {
     "do_location_id": "unknown_do_zone",
     "payment_type_id": "unknown_payment_type",
 }
-LOADED = "loaded"
 
 
 def look_up_key(rows: DataFrame, column: str, target: DataFrame, key: str) -> DataFrame:
     """Look ``column`` up among the unique keys of ``target``, so that ``is_unlisted`` can tell."""
-    listed = broadcast_if_small(target).select(F.col(key).alias(f"_listed_{column}"))
-    return rows.join(listed, F.col(column) == F.col(f"_listed_{column}"), "left")
+    listed = broadcast_if_small(target).selectExpr(f"{key} AS _listed_{column}")
+    return rows.join(listed, F.expr(f"{column} = _listed_{column}"), "left")
 
 
 def is_unlisted(column: str) -> Column:
     """After ``look_up_key``: whether the id is given but missing from its target."""
-    return F.isnotnull(column) & F.isnull(f"_listed_{column}")
+    return F.expr(f"{column} IS NOT NULL AND _listed_{column} IS NULL")
 
 
 def look_up_trip_keys(trips: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -49,12 +37,18 @@ def look_up_trip_keys(trips: DataFrame, dimensions: Dimensions) -> DataFrame:
     return trips
 
 
+def _any_measure(condition: str) -> Column:
+    """Whether the distance or an amount meets a condition on its magnitude, ``size``."""
+    sizes = ", ".join(f"abs({name})" for name in MEASURES)
+    return F.expr(f"exists(array({sizes}), size -> {condition})")
+
+
 class CheckedTrips:
     """Flagged silver rows, divided into those that the warehouse takes and those it refuses."""
 
     def __init__(self, silver: DataFrame, dimensions: Dimensions):
         self._rows = look_up_trip_keys(silver, dimensions)
-        self._missing_time = F.isnull("pickup_datetime") | F.isnull("dropoff_datetime")
+        self._missing_time = F.expr("pickup_datetime IS NULL OR dropoff_datetime IS NULL")
         self._unknown = {reason: is_unlisted(key) for key, reason in UNKNOWN_KEY_REASONS.items()}
         # One test covers both rules on amounts. Spelling them out for every row makes the generated
         # method too long for the JVM to compile, and the load several times slower.
@@ -66,50 +60,18 @@ class CheckedTrips:
     def valid(self) -> DataFrame:
         """The trips that break no rule, in the fact table's types but still without ids."""
         stored = {name: money.to_money(name) for name in MEASURES}
-        stored |= {name: F.col(name).cast("long") for name in TRIP_FOREIGN_KEYS}
-        return self._rows.where(~self._is_refused).select(*TRIP_COLUMNS).withColumns(stored)
+        stored |= {name: F.expr(f"bigint({name})") for name in TRIP_FOREIGN_KEYS}
+        return self._rows.where(~self._is_refused).withColumns(stored).selectExpr(*TRIP_COLUMNS)
 
     def refused(self) -> DataFrame:
         """All other trips, unrounded, with every broken rule in ``reasons``."""
-        amounts = F.array(*MEASURES)
+        finite = "size < double('Infinity')"
         rules = {
             "missing_time": self._missing_time,
             "integer_overflow": F.col(OVERFLOW_FLAG),
-            "not_finite": F.exists(amounts, lambda v: ~is_finite(v)),
-            "amount_overflow": F.exists(amounts, lambda v: is_finite(v) & ~money.fits_money(v)),
+            "not_finite": _any_measure(f"NOT {finite}"),
+            "amount_overflow": _any_measure(f"{finite} AND size >= {money.MONEY_LIMIT}D"),
             **self._unknown,
         }
-        reasons = all_broken(rules).alias("reasons")
-        return self._rows.where(self._is_refused).select(*TRIP_COLUMNS, reasons)
-
-
-def check_dimensions(dimensions: Dimensions) -> Dimensions:
-    """Give every dimension row a ``status``: ``loaded``, or the first rule that it breaks.
-
-    All rows of a repeated key are refused, as nothing says which is right. A row whose parent is
-    refused is refused too.
-    """
-    checked: Dimensions = {}
-    for dimension in DIMENSIONS:
-        source = dimensions[dimension]
-        key, label = F.col(dimension.key), F.col(dimension.label)
-        repeated = source.groupBy(key.alias("_repeated")).count().where("count > 1")
-        rows = source.join(repeated, key == F.col("_repeated"), "left")
-        rules = {
-            "bad_id": key.isNull() | ~fits_int(key),
-            "duplicate_id": F.isnotnull("_repeated"),
-            "missing_label": label.isNull() & F.lit(dimension.label_required),
-            "too_long": F.length(label) > dimension.max_length,
-        }
-        if parent := dimension.parent:
-            rows = look_up_key(rows, parent.key, loaded_rows(checked[parent], parent), parent.key)
-            rules["unknown_borough"] = is_unlisted(parent.key)
-        status = first_broken(rules, LOADED).alias("status")
-        checked[dimension] = rows.select(*source.columns, status)
-    return checked
-
-
-def loaded_rows(checked: DataFrame, dimension: Dimension) -> DataFrame:
-    """The rows of a checked dimension that go into the warehouse, in its column types."""
-    columns = [F.col(c.name).try_cast(c.dataType) for c in dimension.schema(INT)]
-    return checked.where(F.col("status") == LOADED).select(columns)
+        refused = self._rows.where(self._is_refused).withColumn("reasons", all_broken(rules))
+        return refused.selectExpr(*TRIP_COLUMNS, "reasons")

@@ -24,15 +24,13 @@ def with_borough(
 
     Rows whose zone or borough is null or unlisted are left out, or get nulls with ``how="left"``.
     """
-    zones = broadcast_if_small(geography[ZONES]).select(
-        F.col("zone_id").alias("_zone"),
-        F.col("name").alias(zone_name or "_zone_name"),
-        F.col("borough_id").alias("_borough"),
+    zones = broadcast_if_small(geography[ZONES]).selectExpr(
+        "zone_id AS _zone", f"name AS {zone_name or '_zone_name'}", "borough_id AS _borough"
     )
-    boroughs = broadcast_if_small(geography[BOROUGHS]).select(
-        F.col("borough_id").alias("_borough"), F.col("name").alias(borough)
+    boroughs = broadcast_if_small(geography[BOROUGHS]).selectExpr(
+        "borough_id AS _borough", f"name AS {borough}"
     )
-    located = rows.join(zones, F.col(zone_id) == F.col("_zone"), how)
+    located = rows.join(zones, F.expr(f"{zone_id} = _zone"), how)
     return located.join(boroughs, "_borough", how).drop("_zone", "_zone_name", "_borough")
 
 
@@ -73,7 +71,7 @@ def zone_pairs(zones: DataFrame) -> DataFrame:
 def check_changes(changes: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Add ``reason`` to zone revisions: the first rule that one breaks, or null."""
     rules = {
-        "bad_id": F.isnull("zone_id") | ~fits_int(F.col("zone_id")),
+        "bad_id": ~fits_int("zone_id"),
         "too_long": F.length("name") > ZONES.max_length,
         "unknown_borough": is_unlisted("borough_id"),
     }

@@ -1,6 +1,6 @@
 """Jobs of the price service: from requests and forms to checked inputs and prices.
 
-Jobs that need the model take it from ``lake_dir``; see ``stages.saved_models``.
+Jobs that need the model take it from ``lake_dir``; see ``stages.serving_model``.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citytrips.ml import scoring
+from citytrips.ml.model import PriceModel
 from citytrips.operators import requests
 from citytrips.operators.routes import RouteHistory, distance_stats
 from citytrips.operators.zones import name_list
@@ -49,7 +50,7 @@ def score_price_requests(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Price every request with the saved model; one that cannot be priced gets a reason and 0."""
-    model = stages.saved_models(spark, data_dir, lake_dir).load()
+    model = stages.load_model(spark, data_dir, lake_dir)
     batch = spread(Inputs(spark, data_dir).table("price_requests"))
     return scoring.price_requests(model, batch).select(*scoring.ANSWER_COLUMNS)
 
@@ -58,7 +59,7 @@ def quote_trip_forms(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Answer every quote form with a price and a warning if its distance is atypical."""
     if Inputs(spark, data_dir).table("taxi_zones").isEmpty():
         raise ValueError("The zone list is empty, so no form can be answered")
-    model = stages.saved_models(spark, data_dir, lake_dir).load()
+    model = stages.load_model(spark, data_dir, lake_dir)
     return scoring.quote_forms(model, form_inputs(spark, data_dir))
 
 
@@ -66,7 +67,7 @@ def route_price_table(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, weekday: int = 0
 ) -> DataFrame:
     """Publish the form's default quote for every known route at every hour of a weekday."""
-    model = stages.saved_models(spark, data_dir, lake_dir).load()
+    model = stages.load_model(spark, data_dir, lake_dir)
     prices = scoring.price_routes(model, distance_stats(Inputs(spark, data_dir).history()), weekday)
     return Lake(spark, lake_dir).publish("marts/route_prices", prices)
 
@@ -75,8 +76,8 @@ def score_trip_history(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Price every stored trip and flag those charged far from the expected price."""
-    store = stages.saved_models(spark, data_dir, lake_dir)
-    error = store.metrics().first().rmse
+    saved = stages.serving_model(spark, data_dir, lake_dir)
+    error = saved.metrics().first().rmse
     threshold = None if error is None else UNUSUAL_ERRORS * error
     trips = spread(Inputs(spark, data_dir).history())
-    return scoring.flag_unusual_totals(store.load(), trips, threshold)
+    return scoring.flag_unusual_totals(PriceModel(spark, saved.forest_path), trips, threshold)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
-from citytrips.ml.checks import check_model
 from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings
 from citytrips.operators.cleaning import clean_and_flag
 from citytrips.operators.tallies import stack
@@ -44,7 +43,7 @@ class Refresh:
             "fact": lambda: stages.write_fact(lake, lake.dimensions()),
             "dashboard": lambda: stages.write_charts(lake, lake.fact().read(), lake.dimensions()),
             "model": lambda: stages.write_model(lake.models(), lake.silver().read(), settings),
-            "checks": lambda: lake.publish("model_checks", check_model(spark, lake.models().load())),
+            "checks": lambda: stages.write_model_checks(lake),
         }
 
     def run(
@@ -99,7 +98,7 @@ def full_refresh(
         "fact": lake.fact().read(),
         "quarantine": lake.quarantine().read(),
         **refresh.charts(),
-        "metrics": lake.models().metrics(),
+        "metrics": lake.models().serving().metrics(),
         "checks": lake.read("model_checks"),
     }
 

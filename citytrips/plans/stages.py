@@ -6,40 +6,34 @@ from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from citytrips.ml.checks import check_model
 from citytrips.ml.evaluation import fit_and_measure
-from citytrips.ml.features import training_rows, with_split
+from citytrips.ml.features import training_rows
 from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings
+from citytrips.ml.model import PriceModel
+from citytrips.ml.splits import Division, divide
 from citytrips.operators import charts
 from citytrips.operators.cleaning import clean
-from citytrips.operators.tallies import stack
-from citytrips.operators.validation import CheckedTrips, check_dimensions, loaded_rows
+from citytrips.operators.copies import count_copies
+from citytrips.operators.dimensions import check_dimensions, loaded_rows
+from citytrips.operators.validation import CheckedTrips
 from citytrips.runtime import application_folder, concurrently, materialize
 from citytrips.schemas import Dimensions
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
-from citytrips.sources.model_store import ModelStore
+from citytrips.sources.model_store import ModelStore, SavedModel
 
 CHARTS = ("borough", "hour", "price_bins", "price_curve")
 
 
 def write_dimensions(lake: Lake, dimensions: Dimensions) -> DataFrame:
     """Empty the fact table, store the valid dimension rows, and report on every input row."""
-    checked = check_dimensions(dimensions)
+    checked = materialize(check_dimensions(dimensions))
     lake.fact().reset()
-    writes = [partial(lake.dimension(d).replace, loaded_rows(r, d)) for d, r in checked.items()]
+    writes = [partial(lake.dimension(d).replace, loaded_rows(checked, d)) for d in dimensions]
     concurrently(lake.spark, writes)
-    return stack(
-        rows.select(
-            F.lit(each.table).alias("dimension"),
-            F.col(each.key).alias("id"),
-            F.col(each.label).alias("label"),
-            (F.col(each.parent.key) if each.parent else F.lit(None)).alias("zone_borough_id"),
-            "status",
-        )
-        for each, rows in checked.items()
-    )
+    return checked
 
 
 def write_fact(lake: Lake, dimensions: Dimensions) -> DataFrame:
@@ -69,9 +63,27 @@ def write_charts(lake: Lake, trips: DataFrame, geography: Dimensions) -> dict[st
     return demand_charts | price_charts
 
 
+def counted_training_rows(trips: DataFrame) -> DataFrame:
+    """The distinct training rows with their copies, stored for the several passes that follow."""
+    return materialize(count_copies(training_rows(trips)))
+
+
+def write_draft(store: ModelStore, rows: Division, settings: ForestSettings) -> SavedModel:
+    """Fit and measure a model and save it with its metrics, without publishing it."""
+    draft = store.draft()
+    draft.write_metrics(fit_and_measure(rows, draft.forest_path, settings))
+    return draft
+
+
 def write_model(store: ModelStore, silver: DataFrame, settings: ForestSettings) -> None:
-    """Train on four fifths of the usable trips, measure on the rest, and publish both."""
-    store.publish(*fit_and_measure(with_split(training_rows(silver)), settings))
+    """Train on four fifths of the usable trips, measure on the rest, and publish the result."""
+    store.publish(write_draft(store, divide(counted_training_rows(silver)), settings))
+
+
+def write_model_checks(lake: Lake) -> None:
+    """Run the behaviour checks on the lake's serving model and store their results."""
+    model = PriceModel(lake.spark, lake.models().serving().forest_path)
+    lake.publish("model_checks", check_model(lake.spark, model))
 
 
 def application_models(inputs: Inputs, settings: ForestSettings) -> ModelStore:
@@ -80,21 +92,21 @@ def application_models(inputs: Inputs, settings: ForestSettings) -> ModelStore:
     return ModelStore(inputs.spark, f"{application_folder(inputs.spark)}/models/{name}")
 
 
-def saved_models(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None,
-    settings: ForestSettings = DEFAULT_FOREST,
-) -> ModelStore:
-    """The store from which a job takes its model.
+def serving_model(spark: SparkSession, data_dir: str, lake_dir: str | None) -> SavedModel:
+    """The saved model that a job is to use.
 
-    With a lake, that is the lake's, and loading fails if nothing was trained there. Without one it
-    holds the model that this application trained on the same files, or trains now.
+    With a lake, that is the lake's, and ``FileNotFoundError`` is raised if none was trained there.
+    Without one it is the model that this application trained on the same files, or trains now.
     """
     if lake_dir:
-        return Lake(spark, lake_dir).models()
+        return Lake(spark, lake_dir).models().serving()
     inputs = Inputs(spark, data_dir)
-    store = application_models(inputs, settings)
+    store = application_models(inputs, DEFAULT_FOREST)
     if not store.exists:
-        write_model(store, clean(inputs.raw_trips()), settings)
-    return store
+        write_model(store, clean(inputs.raw_trips()), DEFAULT_FOREST)
+    return store.serving()
+
+
+def load_model(spark: SparkSession, data_dir: str, lake_dir: str | None) -> PriceModel:
+    """The forest of ``serving_model``, ready for scoring."""
+    return PriceModel(spark, serving_model(spark, data_dir, lake_dir).forest_path)

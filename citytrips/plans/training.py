@@ -8,18 +8,19 @@ from collections.abc import Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citytrips.functions.money import dollar_text
 from citytrips.ml import baselines, evaluation
 from citytrips.ml.checks import check_model
 from citytrips.ml.drift import distribution_shift
-from citytrips.ml.features import is_held_out, training_rows, with_split
-from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings, fit_forest, pool_trips
+from citytrips.ml.features import training_rows
+from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings
 from citytrips.ml.promotion import promote_if_better
+from citytrips.ml.splits import Division, divide, with_split
 from citytrips.operators.cleaning import clean, clean_and_flag
+from citytrips.operators.copies import count_copies
 from citytrips.plans import stages
-from citytrips.runtime import concurrently, materialize
+from citytrips.runtime import concurrently
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 
@@ -33,7 +34,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark a random fifth of the training set as held out, the same way on every run."""
-    return with_split(training_set(spark, data_dir))
+    return with_split(count_copies(training_set(spark, data_dir)))
 
 
 def train_price_model(
@@ -46,16 +47,15 @@ def train_price_model(
     inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_dir)
     store = lake.models() if lake_dir else stages.application_models(inputs, settings)
     stages.write_model(store, lake.silver().replace(clean_and_flag(inputs.raw_trips())), settings)
-    return store.metrics().withColumn("rmse_text", dollar_text("rmse"))
+    return store.serving().metrics().withColumn("rmse_text", dollar_text("rmse"))
 
 
 def check_price_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the five behaviour checks on the saved model and report on each."""
-    store = stages.saved_models(spark, data_dir, lake_dir)
     try:
-        model = store.load()
+        model = stages.load_model(spark, data_dir, lake_dir)
     except (FileNotFoundError, PySparkException, Py4JJavaError):
-        logger.exception("The price model at %s does not load", store.path)
+        logger.exception("The price model does not load")
         model = None
     return check_model(spark, model)
 
@@ -64,33 +64,34 @@ def price_model_residuals(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Give the saved model's prediction and residual for every fitted and held-out trip."""
-    model = stages.saved_models(spark, data_dir, lake_dir).load()
-    return evaluation.residuals(model, train_test_split(spark, data_dir))
+    model = stages.load_model(spark, data_dir, lake_dir)
+    return evaluation.residuals(model, count_copies(training_set(spark, data_dir)))
 
 
 def forest_growth_curve(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Track the held-out error as the saved forest grows tree by tree, to see how many pay."""
-    model = stages.saved_models(spark, data_dir, lake_dir).load()
-    return evaluation.growth_curve(model, training_set(spark, data_dir))
+    model = stages.load_model(spark, data_dir, lake_dir)
+    return evaluation.growth_curve(model, count_copies(training_set(spark, data_dir)))
 
 
 def price_error_by_segment(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Show where the saved model errs: its held-out error per pickup borough and hour."""
-    model = stages.saved_models(spark, data_dir, lake_dir).load()
-    geography = Inputs(spark, data_dir).geography()
-    return evaluation.errors_by_segment(model, train_test_split(spark, data_dir), geography)
+    model = stages.load_model(spark, data_dir, lake_dir)
+    inputs = Inputs(spark, data_dir)
+    counted = stages.counted_training_rows(clean(inputs.raw_trips()))
+    return evaluation.errors_by_segment(model, counted, inputs.geography())
 
 
 def price_feature_importance(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Rank the six features by how much the saved model relies on them."""
-    model = stages.saved_models(spark, data_dir, lake_dir).load()
-    return evaluation.feature_importances(spark, model)
+    saved = stages.serving_model(spark, data_dir, lake_dir)
+    return evaluation.feature_importances(spark, saved.forest_path)
 
 
 def tune_price_model(
@@ -101,7 +102,8 @@ def tune_price_model(
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
     """Choose the forest's depth by cross-validation."""
-    return evaluation.compare_depths(training_set(spark, data_dir), depths, folds, settings)
+    counted = stages.counted_training_rows(clean(Inputs(spark, data_dir).raw_trips()))
+    return evaluation.compare_depths(counted, depths, folds, settings)
 
 
 def backtest_price_model(
@@ -125,19 +127,19 @@ def promote_price_model(
 
     A lake without a serving model first gets one that is fitted on ``trip_history``.
     """
-    inputs, serving = Inputs(spark, data_dir), Lake(spark, lake_dir).models()
-    held_out = materialize(train_test_split(spark, data_dir).where(is_held_out()))
+    inputs, store = Inputs(spark, data_dir), Lake(spark, lake_dir).models()
+    delivered = divide(stages.counted_training_rows(clean(inputs.raw_trips())))
 
     def serve_history_model() -> None:
-        if not serving.exists:
-            pool = pool_trips(training_rows(inputs.history()))
-            model = fit_forest(pool, settings)
-            metrics = evaluation.measure(model, pool, held_out)
-            serving.publish(model, metrics.withColumn("dataset_rows", F.col("train_rows")))
-
-    steps = [serve_history_model, lambda: stages.saved_models(spark, data_dir, None, settings)]
-    _, candidate = concurrently(spark, steps)
-    return promote_if_better(serving, candidate, held_out)
+        rows = Division(stages.counted_training_rows(inputs.history()), delivered.held_out)
+        first = store.draft()
+        metrics = evaluation.fit_and_measure(rows, first.forest_path, settings)
+        first.write_metrics(metrics._replace(dataset_rows=metrics.train_rows))
+        store.publish(first)
+
+    steps = [lambda: stages.write_draft(store, delivered, settings)]
+    candidate, *_ = concurrently(spark, steps if store.exists else [*steps, serve_history_model])
+    return promote_if_better(store, candidate, delivered.held_out)
 
 
 def linear_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

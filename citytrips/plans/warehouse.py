@@ -47,7 +47,7 @@ def reconcile_load(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     raw = typed(Inputs(spark, data_dir).raw_trips())
     layers = {
         "raw_rows": raw,
-        "filtered_rows": raw.where(~is_kept().eqNullSafe(True)),
+        "filtered_rows": raw.where(~is_kept()),
         "silver_rows": lake.silver().read(),
         "quarantined_rows": lake.quarantine().read(),
         "fact_rows": fact,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -45,6 +46,11 @@ def application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/citytrips/{spark.sparkContext.applicationId}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in this application's folder that nothing has used yet."""
+    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

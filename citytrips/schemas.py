@@ -28,11 +28,10 @@ def types_of(schema: T.StructType) -> dict[str, T.DataType]:
     return {field.name: field.dataType for field in schema}
 
 
-def require_schema(rows: DataFrame, schema: T.StructType, target: str) -> None:
-    """Raise unless ``rows`` has exactly the names, order and types of ``schema``."""
-    expected, found = schema.simpleString(), rows.schema.simpleString()
-    if found != expected:
-        raise ValueError(f"{target} takes {expected}, not {found}")
+def require_schema(found: T.StructType, expected: T.StructType, target: str) -> None:
+    """Raise unless both schemas have the same names and types in the same order."""
+    if found.simpleString() != expected.simpleString():
+        raise ValueError(f"{target} takes {expected.simpleString()}, not {found.simpleString()}")
 
 
 # Trips
@@ -51,6 +50,7 @@ MEASURES = ("trip_distance", *AMOUNTS)
 EXTRA_FEES = ("airport_fee", "cbd_congestion_fee")
 ROUTE = ("pu_location_id", "do_location_id")
 TRIP_IDENTITY = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
+REQUIRED_TRIP_COLUMNS = ("pickup_datetime", "dropoff_datetime", "total_amount")
 
 RAW = schema_of(
     vendorid=BIGINT,

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from citytrips.runtime import concurrently, is_local, spread
-from citytrips.schemas import FACT, MEASURES, TRIP_COLUMNS
+from citytrips.runtime import concurrently, is_local
+from citytrips.schemas import FACT, MEASURES, REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
 
 SETTING_PREFIX = "spark.citytrips.jdbc."
 TIMES = ("pickup_datetime", "dropoff_datetime")
-REQUIRED = (*TIMES, "total_amount")
 
 # Derby ships with Spark and runs inside its JVM, so only a local session can use it.
 EMBEDDED_URL = "jdbc:derby:memory:citytrips;create=true"
@@ -64,7 +62,7 @@ def _start_embedded(spark: SparkSession) -> str:
 
 def _column_definition(name: str) -> str:
     kind = "TIMESTAMP" if name in TIMES else "NUMERIC(10,2)" if name in MEASURES else "INTEGER"
-    return f"{name} {kind} NOT NULL" if name in REQUIRED else f"{name} {kind}"
+    return f"{name} {kind} NOT NULL" if name in REQUIRED_TRIP_COLUMNS else f"{name} {kind}"
 
 
 class DatabaseFactTable:
@@ -106,8 +104,8 @@ class DatabaseFactTable:
 
     def append(self, trips: DataFrame) -> None:
         """Insert trips by column name, over at most ``connections`` connections."""
-        values = [F.col(c).cast("string") if c in TIMES else F.col(c) for c in TRIP_COLUMNS]
-        rows = spread(trips).select(*values, F.monotonically_increasing_id().alias("load_position"))
+        values = [f"string({c}) AS {c}" if c in TIMES else c for c in TRIP_COLUMNS]
+        rows = trips.selectExpr(*values, "monotonically_increasing_id() AS load_position")
         writer = rows.write.format("jdbc").options(**self.options)
         writer.option("numPartitions", self.database.connections).mode("append").save()
 
@@ -131,18 +129,15 @@ class DatabaseFactTable:
             "numPartitions": self.database.connections,
         }
         rows = self.spark.read.format("jdbc").options(**(self.options | ranges)).load()
-        return rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in FACT])
-
-    @contextmanager
-    def _connection(self) -> Iterator:
-        """A connection made the way Spark makes its own, with the same options and jars."""
-        sql = self.spark._jvm.org.apache.spark.sql
-        options = sql.execution.datasources.jdbc.JDBCOptions(
-            self.spark._jvm.PythonUtils.toScalaMap(self.options)
-        )
-        connect = sql.jdbc.JdbcDialects.get(self.database.url).createConnectionFactory(options)
-        with closing(connect.apply(-1)) as connection:
-            yield connection
+        casts = [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in FACT]
+        return rows.selectExpr(*casts)
+
+    def _connection(self) -> closing:
+        """A connection from the application's JVM, which needs the JDBC jar on its class path."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update({name: str(value) for name, value in self.database.options.items()})
+        return closing(java.sql.DriverManager.getConnection(self.database.url, properties))
 
     def _exists(self) -> bool:
         with self._connection() as connection:

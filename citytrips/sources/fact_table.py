@@ -80,13 +80,12 @@ class FactTable:
     def _write(self, trips: DataFrame, drop: list[str], batch: Batch | None = None) -> DataFrame:
         """Store trips, giving an id to each that has none."""
         first, last = self.table.notes.get("unused_ids", ALL_IDS)
-        serial = F.col("_serial")
-        new_id = F.when(serial <= last - first, serial + F.lit(first)).otherwise(
-            F.raise_error("The fact table has run out of unused trip ids")
-        )
-        trip_id = F.coalesce("trip_id", new_id) if "trip_id" in trips.columns else new_id
-        keyed = trips.withColumn("_serial", F.monotonically_increasing_id()).select(
-            trip_id.alias("trip_id"), *(name for name in trips.columns if name != "trip_id")
+        exhausted = "raise_error('The fact table has run out of unused trip ids')"
+        new_id = f"if(_serial <= {last - first}, _serial + {first}, {exhausted})"
+        own_id = "trip_id" if "trip_id" in trips.columns else "NULL"
+        keyed = trips.withColumn("_serial", F.monotonically_increasing_id()).selectExpr(
+            f"coalesce({own_id}, {new_id}) AS trip_id",
+            *(name for name in trips.columns if name != "trip_id"),
         )
         folders = self.table.stage(keyed)
         written = self.table.read_folders(folders, keyed.schema)

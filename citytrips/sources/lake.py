@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from citytrips import schemas
-from citytrips.runtime import application_folder
+from citytrips.runtime import scratch_folder
 from citytrips.sources.fact_table import FactTable
 from citytrips.sources.layers import DeliveryLayer, Layer
 from citytrips.sources.model_store import ModelStore
@@ -22,7 +20,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root or f"{application_folder(spark)}/lake-{uuid.uuid4().hex}").rstrip("/")
+        self.root = str(root or scratch_folder(spark, "lake")).rstrip("/")
 
     def path(self, name: str) -> str:
         """Where the named dataset lies."""

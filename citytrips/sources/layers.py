@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citytrips.runtime import literal_table
 from citytrips.schemas import STRING, require_schema, schema_of, types_of
 from citytrips.sources import files
 
@@ -30,7 +31,7 @@ class Layer:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Check the schema, overwrite the folder and return the rows as written."""
-        require_schema(rows, self.schema, self.path)
+        require_schema(rows.schema, self.schema, self.path)
         _overwrite(rows, self.path)
         return self.read()
 
@@ -46,7 +47,9 @@ class DeliveryLayer:
     def read(self) -> DataFrame:
         """The rows of all deliveries, each with the name of its ``delivery``."""
         schema = schema_of(**types_of(self.schema), delivery=STRING)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        if not files.list_names(self.spark, self.path):
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
 
     def put(self, delivery: str, rows: DataFrame) -> None:
         """Replace the rows of one delivery and leave the others as they are."""
@@ -62,7 +65,7 @@ class DeliveryLayer:
     def _check(self, delivery: str, rows: DataFrame) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", delivery):
             raise ValueError(f"{delivery!r} cannot name a delivery: use letters, digits and _ . -")
-        require_schema(rows, self.schema, self.path)
+        require_schema(rows.schema, self.schema, self.path)
 
 
 def copy_dataset(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -1,52 +1,76 @@
-"""The serving price model and its metrics."""
+"""Saved price models with their metrics, of which one is serving."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from citytrips.runtime import concurrently
+from citytrips.functions.money import dollar_text
+from citytrips.runtime import literal_table
 from citytrips.schemas import MODEL_METRICS
 from citytrips.sources.layers import Layer
 from citytrips.sources.versions import CommitLog, new_folder_name
 
 
+class Metrics(NamedTuple):
+    """A row of ``MODEL_METRICS``. The errors are None if no row was held out."""
+
+    dataset_rows: int
+    train_rows: int
+    test_rows: int
+    trees: int
+    rmse: float | None
+    baseline_rmse: float | None
+
+
+class SavedModel:
+    """The folder of one training run: a forest, and the metrics beside it."""
+
+    def __init__(self, spark: SparkSession, store_path: str, name: str):
+        self.spark, self.name = spark, name
+        self.forest_path = f"{store_path}/{name}/forest"
+        self._metrics = Layer(spark, f"{store_path}/{name}/metrics", MODEL_METRICS)
+
+    def write_metrics(self, metrics: Metrics) -> None:
+        """Store the forest's metrics."""
+        self._metrics.replace(literal_table(self.spark, [metrics], MODEL_METRICS))
+
+    def metrics(self) -> DataFrame:
+        """The one stored row of metrics."""
+        return self._metrics.read()
+
+    def error_text(self) -> str:
+        """The stored error as shown beside a price, or ``N/A`` if it could not be measured."""
+        return self.metrics().select(dollar_text("rmse")).first()[0] or "N/A"
+
+
 class ModelStore:
-    """Holds one serving model. A new one takes over only once it and its metrics are complete."""
+    """Models are written to folders of their own, and a record names the serving one.
+
+    So a stop at any point leaves scoring with a whole model and the metrics that belong to it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._log = CommitLog(spark, path)
-        self._version = self._log.latest()
 
     @property
     def exists(self) -> bool:
         """Whether a model has been published."""
-        return self._version.number > 0
-
-    def publish(self, model: PipelineModel, metrics: DataFrame) -> None:
-        """Save a model with its one row of metrics and make it the serving one."""
-        folder = new_folder_name()
-        writes = [
-            lambda: model.save(f"{self.path}/{folder}/model"),
-            lambda: self._metrics_in(folder).replace(metrics),
-        ]
-        concurrently(self.spark, writes)
-        self._version = self._log.commit(self._log.latest(), serving=folder)
-
-    def load(self) -> PipelineModel:
-        """The serving model. Raise ``FileNotFoundError`` if there is none."""
-        folder = self._serving_folder()
-        return PipelineModel.read().session(self.spark).load(f"{self.path}/{folder}/model")
+        return self._log.latest().number > 0
 
-    def metrics(self) -> DataFrame:
-        """The metrics that were saved with the model that ``load`` gives."""
-        return self._metrics_in(self._serving_folder()).read()
+    def draft(self) -> SavedModel:
+        """A new, empty folder for a model. Nothing uses it before ``publish``."""
+        return SavedModel(self.spark, self.path, new_folder_name())
 
-    def _serving_folder(self) -> str:
-        if not self.exists:
-            raise FileNotFoundError(f"No price model is saved at {self.path}: train one first")
-        return self._version.state["serving"]
+    def publish(self, model: SavedModel) -> None:
+        """Make a completely written draft the serving model."""
+        self._log.commit(self._log.latest(), serving=model.name)
 
-    def _metrics_in(self, folder: str) -> Layer:
-        return Layer(self.spark, f"{self.path}/{folder}/metrics", MODEL_METRICS)
+    def serving(self) -> SavedModel:
+        """The model published last. Raise ``FileNotFoundError`` if there is none."""
+        name = self._log.latest().state.get("serving")
+        if name is None:
+            raise FileNotFoundError(f"No price model is saved at {self.path}: train one first")
+        return SavedModel(self.spark, self.path, name)

@@ -113,7 +113,7 @@ class VersionedTable:
         Columns after the declared ones are stored too. There is no shuffle: every task writes its
         share of each month, so a dominant month stays spread over all tasks.
         """
-        require_schema(rows.select(rows.columns[: len(self.schema)]), self.schema, self.path)
+        require_schema(rows.schema[: len(self.schema)], self.schema, self.path)
         folder = new_folder_name()
         target = f"{self.path}/{folder}"
         if self.by_month_of is None:

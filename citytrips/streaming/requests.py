@@ -11,6 +11,11 @@ from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 from citytrips.streaming import sinks
 
+ALERT_COLUMNS = (
+    *("request_id", "requested_at", "pu_loc", "do_loc", "distance"),
+    *("has_history", "min_distance", "max_distance"),
+)
+
 
 def stream_atypical_requests(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
@@ -19,19 +24,21 @@ def stream_atypical_requests(
     inputs = Inputs(spark, data_dir)
     routes = RouteHistory(inputs.history())
     requests = routes.attach(inputs.stream("price_requests"), "pu_loc", "do_loc")
-    alerts = requests.where(is_atypical("distance")).select(
-        *("request_id", "requested_at", "pu_loc", "do_loc", "distance"),
-        *("has_history", "min_distance", "max_distance"),
+    atypical = requests.where(is_atypical("distance"))
+    return sinks.append_once_per_request(
+        atypical, lambda rows: rows.select(*ALERT_COLUMNS), Lake(spark, lake_dir), "distance_alerts"
     )
-    return sinks.append_once_per_request(alerts, Lake(spark, lake_dir), "distance_alerts")
 
 
 def stream_score_requests(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Answer each request once with the model that is saved when the stream starts."""
-    model = stages.saved_models(spark, data_dir, lake_dir).load()
-    priced = scoring.price_requests(model, Inputs(spark, data_dir).stream("price_requests"))
-    answers = priced.select(*scoring.ANSWER_COLUMNS, "requested_at")
-    stored = sinks.append_once_per_request(answers, Lake(spark, lake_dir), "price_answers")
+    model = stages.load_model(spark, data_dir, lake_dir)
+    requests = Inputs(spark, data_dir).stream("price_requests")
+
+    def answer(rows: DataFrame) -> DataFrame:
+        return scoring.price_requests(model, rows).select(*scoring.ANSWER_COLUMNS, "requested_at")
+
+    stored = sinks.append_once_per_request(requests, answer, Lake(spark, lake_dir), "price_answers")
     return stored.drop("requested_at")

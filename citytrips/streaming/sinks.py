@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,28 +38,26 @@ def keep_current(totals: DataFrame, keys: Sequence[str], lake: Lake, name: str)
     return table.read()
 
 
-def append_once_per_request(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
-    """Drain a stream into a table with one row per ``request_id``, and return that table.
+def append_once_per_request(
+    requests: DataFrame, answer: Callable[[DataFrame], DataFrame], lake: Lake, name: str
+) -> DataFrame:
+    """Drain a stream into a table with one ``answer`` per ``request_id``, and return that table.
 
     A copy may come any time later, so streaming state would have to hold every id forever. The
     stored table is that memory already. A copy repeats its ``requested_at``, so a batch looks only
     at the stored ids of its own months and within its own range of ids.
     """
-    table = lake.table(f"live/{name}", rows.schema, by_month_of="requested_at")
+    table = lake.table(f"live/{name}", answer(requests).schema, by_month_of="requested_at")
 
     def store(arrived: DataFrame, number: int) -> None:
-        arrived.persist()
-        try:
-            months, lowest, highest = arrived.agg(
-                F.collect_set(month_number("requested_at")),
-                F.min("request_id"),
-                F.max("request_id"),
-            ).first()
-            known = table.read(set(months)).where(F.col("request_id").between(lowest, highest))
-            unseen = arrived.dropDuplicates(["request_id"]).join(known, "request_id", "left_anti")
-            table.append(unseen.select(arrived.columns), Batch(name, number))
-        finally:
-            arrived.unpersist()
-
-    drain(rows.writeStream.foreachBatch(store), lake, name)
+        unseen = arrived.dropDuplicates(["request_id"])
+        if table.folders():
+            months = F.collect_set(month_number("requested_at"))
+            extent = arrived.agg(months, F.min("request_id"), F.max("request_id"))
+            touched, lowest, highest = extent.first()
+            known = table.read(set(touched)).where(F.col("request_id").between(lowest, highest))
+            unseen = unseen.join(known, "request_id", "left_anti")
+        table.append(answer(unseen), Batch(name, number))
+
+    drain(requests.writeStream.foreachBatch(store), lake, name)
     return table.read()
