@@ -25,17 +25,21 @@ def fits_money(*names: str) -> Column:
 
 
 def to_money(name: str) -> Column:
-    """A double that ``fits_money`` as decimal(10,2), with halves away from zero as it is written.
+    """A double as decimal(10,2), or null unless it ``fits_money``.
 
-    1.005 gives 1.01: it is stored as 1.00499..., but so is the half-cent 201 / 200. The value is
-    moved to the nearest half-cent, and one millionth back if it was not on it, and that is rounded.
+    Halves go away from zero as the value is written: 1.005 gives 1.01.
+    """
+    return F.expr(f"try_cast({name} AS {MONEY.simpleString()})")
+
+
+def rounded_cents(name: str) -> Column:
+    """The cents of ``to_money``, as a whole double, for sums that need no decimal.
 
-    A plain cast gives the same result but prints and parses each value, at several times the cost
-    of reading it. An interval, in contrast, becomes a decimal by integer arithmetic alone.
+    The cast prints and parses each value. Comparing it with the nearest half-cent is far cheaper
+    and agrees: 1.005 is stored as 1.00499..., but so is 100.5 / 100.
     """
-    half_cents = f"rint({name} * 200)"
-    millionths = f"{half_cents} * 5000 + signum({name} - {half_cents} / 200)"
-    return F.expr(f"CAST(INTERVAL '0.000001' SECOND * ({millionths}) AS {MONEY.simpleString()})")
+    below = f"rint(abs({name}) * 100 - 0.5D)"
+    return F.expr(f"signum({name}) * ({below} + double(abs({name}) >= ({below} + 0.5D) / 100))")
 
 
 def cents(name: str) -> Column:

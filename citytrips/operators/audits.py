@@ -182,15 +182,12 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def total_gaps(raw: DataFrame) -> DataFrame:
     """Per vendor and month: how often, and by how much, totals differ from the sum of charges."""
-    difference = reduce(operator.sub, map(money.to_money, ("total_amount", *CHARGES)))
-    gaps = (
-        raw.withColumns({name: F.expr(f"nvl({name}, 0D)") for name in CHARGES})
-        .withColumn("gap", F.when(money.fits_money("total_amount", *CHARGES), difference))
-        .select(
-            F.col("vendorid").cast("long").alias("vendorid"),
-            month_start("tpep_pickup_datetime").alias("pickup_month"),
-            money.cents("gap").alias("gap"),
-        )
+    difference = reduce(operator.sub, map(money.rounded_cents, ("total_amount", *CHARGES)))
+    checkable = money.fits_money("total_amount", *CHARGES)
+    gaps = raw.withColumns({name: F.expr(f"nvl({name}, 0D)") for name in CHARGES}).select(
+        F.col("vendorid").cast("long").alias("vendorid"),
+        month_start("tpep_pickup_datetime").alias("pickup_month"),
+        F.when(checkable, difference).cast("long").alias("gap"),
     )
     gap = F.col("gap")
     return gaps.groupBy("vendorid", "pickup_month").agg(
