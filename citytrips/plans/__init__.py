@@ -1,7 +1,9 @@
 """Batch jobs. Each one takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds the input tables. Jobs that store something also take ``lake_dir``, the root of
-their outputs; without it they work in a new folder under ``spark.checkpoint.dir``.
+``data_dir`` holds the input tables. Jobs that store something or read the warehouse also take
+``lake_dir``, the root of all stored tables and models; jobs on the same lake build on each other.
+Without it, a job starts from the input tables and writes to a new folder under
+``spark.checkpoint.dir``.
 
 The ``*_sql`` module beside each job module states the same results in DuckDB's SQL. The tests
 compare the two.

@@ -25,38 +25,40 @@ AXES = {
 }
 
 
-def trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_by_borough(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count trips by the borough of their pickup zone, busiest first."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return charts.trips_per_borough(inputs.history(), inputs.geography())
 
 
-def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_by_hour(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count trips by hour of the day, to show the peaks of demand."""
-    return charts.trips_per_hour(Inputs(spark, data_dir).history())
+    return charts.trips_per_hour(Inputs(spark, data_dir, lake_dir).history())
 
 
-def charted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def charted_prices(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Give every total that the price charts cover, for tools that bin values themselves."""
-    return charts.with_usual_price(Inputs(spark, data_dir).history()).select("total_amount")
+    return charts.with_usual_price(Inputs(spark, data_dir, lake_dir).history()).select("total_amount")
 
 
-def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_histogram(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Bin the prices below 200 dollars into 50 bars of equal width."""
-    return charts.histogram(charts.price_counts(Inputs(spark, data_dir).history()))
+    return charts.histogram(charts.price_counts(Inputs(spark, data_dir, lake_dir).history()))
 
 
-def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_density(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Compute the smooth curve that is drawn over the price histogram."""
-    return charts.density_curve(charts.price_counts(Inputs(spark, data_dir).history()))
+    return charts.density_curve(charts.price_counts(Inputs(spark, data_dir, lake_dir).history()))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Give five price quantiles per pickup borough and hour, for box plots.
 
     An estimate would do here, but counting trips per cent is as cheap as a sketch and exact.
     """
-    inputs, segment = Inputs(spark, data_dir), ("borough", "pickup_hour")
+    inputs, segment = Inputs(spark, data_dir, lake_dir), ("borough", "pickup_hour")
     trips = with_borough(inputs.history(), inputs.geography())
     hourly = trips.withColumn("pickup_hour", F.hour("pickup_datetime"))
     quantiles = [
@@ -69,7 +71,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dashboard(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the four chart datasets, replacing the previous ones, and return them stacked."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     written = stages.write_charts(Lake(spark, lake_dir), inputs.history(), inputs.geography())
 
     def as_points(chart: str) -> DataFrame:

@@ -8,6 +8,8 @@ repeated or restarted without counting anything twice.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +24,20 @@ from citytrips.operators.merging import fold, merge_trips
 from citytrips.operators.tallies import count_by
 from citytrips.operators.validation import CheckedTrips
 from citytrips.runtime import concurrently
-from citytrips.schemas import (
-    BIGINT,
-    ROUTE,
-    STRING,
-    TRIP_COLUMNS,
-    ZONES,
-    schema_of,
-    types_of,
-)
+from citytrips.schemas import BIGINT, BOROUGHS, ROUTE, TRIP_COLUMNS, ZONES, schema_of, types_of
 from citytrips.sources.fact_table import FactTable, pickup_months
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 from citytrips.sources.versions import Batch
 
-REVISED_ZONES = schema_of(**types_of(ZONES.schema(BIGINT)), change_id=BIGINT, action=STRING)
+
+class RunningTotals(NamedTuple):
+    """A stored aggregate: how trips are summed up by ``keys``, and how two such sums combine."""
+
+    dataset: str
+    of_trips: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    measures: Mapping[str, Callable[[str], Column]]
 
 
 def _checked_delivery(inputs: Inputs) -> CheckedTrips:
@@ -46,7 +47,7 @@ def _checked_delivery(inputs: Inputs) -> CheckedTrips:
 def _stored_fact(inputs: Inputs, lake: Lake) -> FactTable:
     fact = lake.fact()
     if not fact.exists:
-        fact.adopt(inputs.history())
+        fact.adopt(inputs.table("trip_history"))
     return fact
 
 
@@ -68,7 +69,7 @@ def append_new_trips(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
     A trip that is delivered more often than it is stored gains the difference.
     """
-    fact, valid, months = _prepare_load(Inputs(spark, data_dir), Lake(spark, lake_dir))
+    fact, valid, months = _prepare_load(Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir))
     held = fact.read()
     added = fact.append(surplus_rows(valid, fact.read(months)))
     days = count_by(
@@ -87,7 +88,7 @@ def upsert_corrected_trips(
 
     Corrected trips replace their stored versions and new ones are inserted, all in one step.
     """
-    fact, valid, months = _prepare_load(Inputs(spark, data_dir), Lake(spark, lake_dir))
+    fact, valid, months = _prepare_load(Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir))
     untouched = fact.read(fact.months() - months).withColumn("action", F.lit("kept"))
     merged = fact.replace(merge_trips(fact.read(months), valid), months)
     old_id = F.when(F.col("action") != "inserted", F.col("trip_id")).alias("old_trip_id")
@@ -98,7 +99,7 @@ def reload_fact_month(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, month: str = "2025-11"
 ) -> DataFrame:
     """Replace one month of the fact table from the delivery, and count all months' rows."""
-    inputs, number = Inputs(spark, data_dir), parse_month(month)
+    inputs, number = Inputs(spark, data_dir, lake_dir), parse_month(month)
     fact = _stored_fact(inputs, Lake(spark, lake_dir))
     trips = _checked_delivery(inputs).valid().where(month_number("pickup_datetime") == number)
     before = {"rows_before": fact.read(), "removed_rows": fact.read({number})}
@@ -112,61 +113,49 @@ def reload_fact_month(
 
 def upsert_zones(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Apply the latest valid revision to each zone, and quarantine revisions that break a rule."""
-    inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_dir)
-    changes = zones.check_changes(inputs.table("zone_changes"), inputs.table("boroughs"))
+    inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
+    changes = zones.check_changes(inputs.table("zone_changes"), inputs.dimension(BOROUGHS))
     lake.publish("quarantine/zone_changes", changes.where("reason IS NOT NULL"))
-    table = lake.table("warehouse/revised_zones", REVISED_ZONES)
-    stored = table.read() if table.exists else inputs.table(ZONES.table)
-    table.replace(zones.apply_changes(stored, changes.where("reason IS NULL")))
-    return table.read()
-
-
-def _refresh_totals(
-    inputs: Inputs,
-    lake: Lake,
-    name: str,
-    totals_of: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    measures: Mapping[str, Callable[[str], Column]],
-) -> DataFrame:
+    revised = zones.apply_changes(inputs.dimension(ZONES), changes.where("reason IS NULL"))
+    return lake.dimension(ZONES).replace(revised)
+
+
+def _refresh_totals(inputs: Inputs, lake: Lake, totals: RunningTotals, delivery: str) -> DataFrame:
     """Fold the delivery's totals into the stored ones, once per delivery, and return those."""
-    fresh = totals_of(_checked_delivery(inputs).valid())
-    table = lake.table(name, schema_of(**types_of(fresh.schema), new_trips=BIGINT))
+    fresh = totals.of_trips(_checked_delivery(inputs).valid())
+    table = lake.table(totals.dataset, schema_of(**types_of(fresh.schema), new_trips=BIGINT))
     if not table.exists:
-        table.replace(totals_of(inputs.history()).withColumn("new_trips", F.lit(0).cast("long")))
-    table.replace(fold(table.read(), fresh, keys, measures), Batch(inputs.delivery_name()))
-    return table.read()
+        so_far = totals.of_trips(inputs.table("trip_history"))
+        table.replace(so_far.withColumn("new_trips", F.lit(0).cast("long")))
+    folded = fold(table.read(), fresh, totals.keys, totals.measures)
+    return table.replace(folded, Batch(delivery or inputs.delivery_name()))
 
 
 def refresh_route_stats(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, delivery: str = ""
 ) -> DataFrame:
-    """Bring the stored distance statistics per route up to date from the delivery alone."""
-    totals = _refresh_totals(
-        Inputs(spark, data_dir),
-        Lake(spark, lake_dir),
-        "marts/route_totals",
-        routes.distance_totals,
-        ROUTE,
-        routes.DISTANCE_TOTALS,
+    """Bring the stored distance statistics per route up to date from the delivery alone.
+
+    A delivery counts once. It is recognised by the name ``delivery``, or else by its files.
+    """
+    inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
+    per_route = RunningTotals(
+        "marts/route_totals", routes.distance_totals, ROUTE, routes.DISTANCE_TOTALS
     )
-    new = F.col("new_trips")
-    action = first_broken({"inserted": new == F.col("trips"), "updated": new > 0}, "kept")
+    totals, new = _refresh_totals(inputs, lake, per_route, delivery), F.col("new_trips")
+    action = F.when(new == F.col("trips"), "inserted").when(new > 0, "updated").otherwise("kept")
     return routes.in_miles(totals).withColumn("action", action)
 
 
 def refresh_dashboard_counts(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, delivery: str = ""
 ) -> DataFrame:
-    """Bring the stored counts per day, hour and borough up to date from the delivery alone."""
-    inputs = Inputs(spark, data_dir)
-    geography = inputs.geography()
-    totals = _refresh_totals(
-        inputs,
-        Lake(spark, lake_dir),
-        "marts/demand_totals",
-        lambda trips: reports.demand_totals(trips, geography),
-        reports.DEMAND_KEYS,
-        reports.DEMAND_TOTALS,
-    )
+    """Bring the stored counts per day, hour and borough up to date from the delivery alone.
+
+    A delivery counts once. It is recognised by the name ``delivery``, or else by its files.
+    """
+    inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
+    count = partial(reports.demand_totals, geography=inputs.geography())
+    demand = RunningTotals("marts/demand_totals", count, reports.DEMAND_KEYS, reports.DEMAND_TOTALS)
+    totals = _refresh_totals(inputs, lake, demand, delivery)
     return totals.withColumn("revenue", money.as_decimal(F.col("cents"))).drop("cents")

@@ -10,15 +10,17 @@ from citytrips.operators.cleaning import clean, silver_conditions, typed
 from citytrips.sources.inputs import Inputs
 
 
-def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_violations(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """List the ids that no dimension knows, with the number of rows that each affects."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return audits.unlisted_ids(clean(inputs.raw_trips()), inputs.dimensions())
 
 
-def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count breaches of the key, not-null, length and range rules that a lake does not enforce."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     silver = clean(inputs.raw_trips())
     return audits.constraint_breaches(silver, inputs.history(), inputs.dimensions())
 

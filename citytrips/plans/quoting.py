@@ -14,7 +14,7 @@ from citytrips.operators.routes import RouteHistory, distance_stats
 from citytrips.operators.zones import name_list
 from citytrips.plans import stages
 from citytrips.runtime import spread
-from citytrips.schemas import FEATURES
+from citytrips.schemas import FEATURES, ZONES
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 
@@ -22,9 +22,9 @@ from citytrips.sources.lake import Lake
 UNUSUAL_ERRORS = 3
 
 
-def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_lookup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the sorted list that turns a zone name into one id, although names repeat."""
-    return name_list(Inputs(spark, data_dir).table("taxi_zones"))
+    return name_list(Inputs(spark, data_dir, lake_dir).dimension(ZONES))
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,16 +33,16 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.select("request_id", *FEATURES, "pickup_at", "error")
 
 
-def request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_checks(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Flag requests whose distance is atypical for their route or outside the form's limits."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return requests.check_requests(inputs.table("price_requests"), RouteHistory(inputs.history()))
 
 
-def form_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_inputs(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Resolve quote forms into checked inputs: zone ids, a distance and one pickup time."""
-    inputs = Inputs(spark, data_dir)
-    forms, zones = inputs.table("quote_forms"), inputs.table("taxi_zones")
+    inputs = Inputs(spark, data_dir, lake_dir)
+    forms, zones = inputs.table("quote_forms"), inputs.dimension(ZONES)
     return requests.resolve_forms(forms, zones, RouteHistory(inputs.history()))
 
 
@@ -57,10 +57,10 @@ def score_price_requests(
 
 def quote_trip_forms(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Answer every quote form with a price and a warning if its distance is atypical."""
-    if Inputs(spark, data_dir).table("taxi_zones").isEmpty():
+    if Inputs(spark, data_dir, lake_dir).dimension(ZONES).isEmpty():
         raise ValueError("The zone list is empty, so no form can be answered")
     model = stages.load_model(spark, data_dir, lake_dir)
-    return scoring.quote_forms(model, form_inputs(spark, data_dir))
+    return scoring.quote_forms(model, form_inputs(spark, data_dir, lake_dir))
 
 
 def route_price_table(
@@ -68,7 +68,7 @@ def route_price_table(
 ) -> DataFrame:
     """Publish the form's default quote for every known route at every hour of a weekday."""
     model = stages.load_model(spark, data_dir, lake_dir)
-    prices = scoring.price_routes(model, distance_stats(Inputs(spark, data_dir).history()), weekday)
+    prices = scoring.price_routes(model, distance_stats(Inputs(spark, data_dir, lake_dir).history()), weekday)
     return Lake(spark, lake_dir).publish("marts/route_prices", prices)
 
 
@@ -79,5 +79,5 @@ def score_trip_history(
     saved = stages.serving_model(spark, data_dir, lake_dir)
     error = saved.metrics().first().rmse
     threshold = None if error is None else UNUSUAL_ERRORS * error
-    trips = spread(Inputs(spark, data_dir).history())
+    trips = spread(Inputs(spark, data_dir, lake_dir).history())
     return scoring.flag_unusual_totals(PriceModel(spark, saved.forest_path), trips, threshold)

@@ -13,34 +13,40 @@ from citytrips.sources.lake import Lake
 
 def trip_details(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write one wide trip table with readable names, for reporting tools that cannot join."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     wide = reports.readable_trips(inputs.history(), inputs.dimensions())
     return Lake(spark, lake_dir).publish("marts/trip_details", wide)
 
 
-def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_flows(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Show where the trips from each borough go, with their revenue and mean distance."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return reports.flows_between_boroughs(inputs.history(), inputs.geography())
 
 
-def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Sum fares, tips, tolls and revenue per month, vendor, payment type and rate code."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return reports.monthly_revenue(inputs.history(), inputs.dimensions(*CODE_LABELS.values()))
 
 
-def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_demand_profile(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Break demand down by pickup zone, weekday and hour, and mark each zone's peak."""
-    return reports.weekly_demand(Inputs(spark, data_dir).history())
+    return reports.weekly_demand(Inputs(spark, data_dir, lake_dir).history())
 
 
-def top_routes_by_borough(spark: SparkSession, data_dir: str, per_borough: int = 10) -> DataFrame:
+def top_routes_by_borough(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, per_borough: int = 10
+) -> DataFrame:
     """List each pickup borough's busiest routes by name, with their revenue."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return reports.busiest_routes(inputs.history(), inputs.geography(), per_borough)
 
 
-def zone_demand_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def zone_demand_clusters(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, clusters: int = 4
+) -> DataFrame:
     """Group pickup zones by the shape of their hourly demand curve."""
-    return cluster_zones(Inputs(spark, data_dir).history(), clusters)
+    return cluster_zones(Inputs(spark, data_dir, lake_dir).history(), clusters)

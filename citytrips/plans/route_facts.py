@@ -11,35 +11,39 @@ from citytrips.operators.cleaning import clean
 from citytrips.operators.quantiles import price_percentiles
 from citytrips.operators.trimming import trim_route_distances
 from citytrips.operators.zones import zone_pairs
-from citytrips.schemas import ROUTE
+from citytrips.schemas import ROUTE, ZONES
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 
 
-def route_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_distance_stats(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Compute the shortest, longest and mean distance of every route."""
-    return routes.distance_stats(Inputs(spark, data_dir).history())
+    return routes.distance_stats(Inputs(spark, data_dir, lake_dir).history())
 
 
 def route_distance_defaults(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Publish the form's suggested distance and limits for every pair of zones."""
-    inputs = Inputs(spark, data_dir)
-    pairs = routes.RouteHistory(inputs.history()).attach(zone_pairs(inputs.table("taxi_zones")))
+    inputs = Inputs(spark, data_dir, lake_dir)
+    pairs = routes.RouteHistory(inputs.history()).attach(zone_pairs(inputs.dimension(ZONES)))
     lookup = pairs.withColumn("distance_limit", routes.distance_limit())
     return Lake(spark, lake_dir).publish("marts/route_distance_defaults", lookup)
 
 
-def route_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_price_percentiles(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Give the exact usual price range of every route, to show beside a predicted price."""
-    trips = routes.with_known_route(Inputs(spark, data_dir).history())
+    trips = routes.with_known_route(Inputs(spark, data_dir, lake_dir).history())
     return price_percentiles(trips, ROUTE, (10, 50, 90))
 
 
-def atypical_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def atypical_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """List delivered trips that are shorter or longer than any stored trip on their route."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     trips = routes.RouteHistory(inputs.history()).attach(clean(inputs.raw_trips()))
     side = F.when(F.col("trip_distance") < F.col("min_distance"), "short").otherwise("long")
     return trips.where(routes.is_atypical("trip_distance")).select(
@@ -54,17 +58,23 @@ def approx_route_distance_range(spark: SparkSession, data_dir: str) -> DataFrame
     return routes.usual_distance_range(clean(Inputs(spark, data_dir).raw_trips()))
 
 
-def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_routes(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Estimate how many different routes the history covers per day, per month and overall."""
-    return routes.route_coverage(Inputs(spark, data_dir).history())
+    return routes.route_coverage(Inputs(spark, data_dir, lake_dir).history())
 
 
-def trimmed_route_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def trimmed_route_ranges(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Strip distance outliers from each route until none is left, for useful distance warnings."""
-    return trim_route_distances(Inputs(spark, data_dir).history())
+    return trim_route_distances(Inputs(spark, data_dir, lake_dir).history())
 
 
-def chained_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def chained_route_distances(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Estimate the distance between any two zones by chaining known routes."""
-    inputs = Inputs(spark, data_dir)
-    return chained_distances(inputs.history(), inputs.table("taxi_zones"))
+    inputs = Inputs(spark, data_dir, lake_dir)
+    return chained_distances(inputs.history(), inputs.dimension(ZONES))

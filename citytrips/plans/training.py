@@ -81,7 +81,7 @@ def price_error_by_segment(
 ) -> DataFrame:
     """Show where the saved model errs: its held-out error per pickup borough and hour."""
     model = stages.load_model(spark, data_dir, lake_dir)
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     counted = stages.counted_training_rows(clean(inputs.raw_trips()))
     return evaluation.errors_by_segment(model, counted, inputs.geography())
 
@@ -127,7 +127,7 @@ def promote_price_model(
 
     A lake without a serving model first gets one that is fitted on ``trip_history``.
     """
-    inputs, store = Inputs(spark, data_dir), Lake(spark, lake_dir).models()
+    inputs, store = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir).models()
     delivered = divide(stages.counted_training_rows(clean(inputs.raw_trips())))
 
     def serve_history_model() -> None:
@@ -147,13 +147,15 @@ def linear_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.linear_fit(training_set(spark, data_dir))
 
 
-def route_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_baseline_rmse(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Measure the error of quoting each route's mean price so far, which the model must beat."""
-    history = Inputs(spark, data_dir).history()
+    history = Inputs(spark, data_dir, lake_dir).history()
     return baselines.route_mean_errors(training_set(spark, data_dir), history)
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Measure how far features and target have shifted from the stored trips to the delivery."""
-    old = training_rows(Inputs(spark, data_dir).history())
+    old = training_rows(Inputs(spark, data_dir, lake_dir).history())
     return distribution_shift(old, training_set(spark, data_dir))

@@ -27,14 +27,14 @@ def load_dimensions(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 def load_fact_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Clean the delivery, quarantine what breaks a rule and make the rest the fact table."""
-    inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_dir)
+    inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
     lake.silver().replace(clean_and_flag(inputs.raw_trips()))
     return stages.write_fact(lake, inputs.trip_dimensions())
 
 
 def quarantine_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the cleaned trips that the warehouse would refuse, each with every reason."""
-    inputs, quarantine = Inputs(spark, data_dir), Lake(spark, lake_dir).quarantine()
+    inputs, quarantine = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir).quarantine()
     trips = CheckedTrips(clean_and_flag(inputs.raw_trips()), inputs.trip_dimensions())
     quarantine.replace("silver", trips.refused())
     return quarantine.read().drop("delivery")
@@ -58,13 +58,16 @@ def reconcile_load(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 
 
 def sync_fact_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """Load the valid trips into a database's fact table and sum up per day what it then holds.
 
     Without ``database``, the connection comes from the ``spark.citytrips.jdbc.*`` settings.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     table = DatabaseFactTable(spark, database or Database.from_settings(spark))
     table.load(CheckedTrips(clean_and_flag(inputs.raw_trips()), inputs.trip_dimensions()).valid())
     days = table.read().groupBy(_pickup_date())

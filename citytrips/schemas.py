@@ -119,10 +119,11 @@ class Dimension:
     label_required: bool = True
     parent: Dimension | None = None
 
-    def schema(self, key_type: T.DataType) -> T.StructType:
-        """Key, label and the parent's key. Inputs have 64-bit keys, the warehouse 32-bit ones."""
-        parent = {self.parent.key: key_type} if self.parent else {}
-        return schema_of(**{self.key: key_type, self.label: STRING}, **parent)
+    @property
+    def schema(self) -> T.StructType:
+        """Key, label and the parent's key."""
+        parent = {self.parent.key: BIGINT} if self.parent else {}
+        return schema_of(**{self.key: BIGINT, self.label: STRING}, **parent)
 
 
 BOROUGHS = Dimension("boroughs", "borough_id", "name", 50)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citytrips import schemas
 from citytrips.sources import files
+from citytrips.sources.lake import Lake
 
 FILES_PER_BATCH_SETTING = "spark.citytrips.stream.maxFilesPerTrigger"
 DEFAULT_FILES_PER_BATCH = 10_000
@@ -19,16 +20,22 @@ SCHEMAS = {
     "price_requests": schemas.PRICE_REQUESTS,
     "quote_forms": schemas.QUOTE_FORMS,
     "zone_changes": schemas.ZONE_CHANGES,
-    **{dimension.table: dimension.schema(schemas.BIGINT) for dimension in schemas.DIMENSIONS},
+    **{dimension.table: dimension.schema for dimension in schemas.DIMENSIONS},
 }
 
 
 class Inputs:
-    """A folder with one Parquet file or dataset, ``<name>.parquet``, per table in ``SCHEMAS``."""
+    """A folder with one Parquet file or dataset, ``<name>.parquet``, per table in ``SCHEMAS``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Its ``trip_history`` and dimension lists only start a warehouse off. Once the lake at
+    ``lake_dir`` has a fact table or a dimension of its own, ``history`` and ``dimension`` give
+    that instead, so reports and quotes follow the loads.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, lake_dir: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._lake = Lake(spark, lake_dir) if lake_dir else None
 
     def path(self, name: str) -> str:
         """Where the table lies."""
@@ -43,12 +50,20 @@ class Inputs:
         return self.spark.read.parquet(self.path("raw_trips"))
 
     def history(self) -> DataFrame:
-        """The trips that the warehouse held before the delivery."""
+        """The trips that the warehouse holds."""
+        if self._lake and (stored := self._lake.fact()).exists:
+            return stored.read()
         return self.table("trip_history")
 
+    def dimension(self, dimension: schemas.Dimension) -> DataFrame:
+        """The rows of one dimension."""
+        if self._lake and (stored := self._lake.dimension(dimension)).exists:
+            return stored.read()
+        return self.table(dimension.table)
+
     def dimensions(self, *wanted: schemas.Dimension) -> schemas.Dimensions:
         """The given dimensions, or all five."""
-        return {each: self.table(each.table) for each in wanted or schemas.DIMENSIONS}
+        return {each: self.dimension(each) for each in wanted or schemas.DIMENSIONS}
 
     def trip_dimensions(self) -> schemas.Dimensions:
         """The four dimensions that a trip points to."""

@@ -48,10 +48,9 @@ class Lake:
         """The cleaned trips of several deliveries, by pickup month."""
         return DeliveryLayer(self.spark, self.path("silver_archive"), ARCHIVE, ["pickup_month"])
 
-    def dimension(self, dimension: schemas.Dimension) -> Layer:
-        """One of the warehouse's five dimension tables."""
-        path = self.path(f"warehouse/{dimension.table}")
-        return Layer(self.spark, path, dimension.schema(schemas.INT))
+    def dimension(self, dimension: schemas.Dimension) -> VersionedTable:
+        """One of the warehouse's five dimension tables, as it stands now."""
+        return self.table(f"warehouse/{dimension.table}", dimension.schema)
 
     def dimensions(self) -> schemas.Dimensions:
         """The rows of all five dimension tables."""

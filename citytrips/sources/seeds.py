@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from citytrips.runtime import literal_table
-from citytrips.schemas import (
-    BIGINT,
-    BOROUGHS,
-    PAYMENT_TYPES,
-    RATE_CODES,
-    VENDORS,
-    ZONES,
-    Dimensions,
-)
+from citytrips.schemas import BOROUGHS, PAYMENT_TYPES, RATE_CODES, VENDORS, ZONES, Dimensions
 from citytrips.sources.inputs import Inputs
 
 # The boroughs, and the meaning of the vendor, payment and rate codes in the public trip records.
@@ -61,7 +53,7 @@ def standard_dimensions(spark: SparkSession, zones_csv: str) -> Dimensions:
     A zone whose borough is not among the listed names gets none.
     """
     dimensions = {
-        dimension: literal_table(spark, codes.items(), dimension.schema(BIGINT))
+        dimension: literal_table(spark, codes.items(), dimension.schema)
         for dimension, codes in CODE_LISTS.items()
     }
     boroughs = dimensions[BOROUGHS].withColumnRenamed("name", "Borough")
@@ -71,6 +63,6 @@ def standard_dimensions(spark: SparkSession, zones_csv: str) -> Dimensions:
 
 
 def write_standard_dimensions(inputs: Inputs, zones_csv: str) -> None:
-    """Add ``standard_dimensions`` to the input tables. Raise rather than replace an existing one."""
+    """Add ``standard_dimensions`` to the input tables. Raise if one of them exists."""
     for dimension, rows in standard_dimensions(inputs.spark, zones_csv).items():
         rows.write.parquet(inputs.path(dimension.table))

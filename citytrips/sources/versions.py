@@ -142,7 +142,12 @@ class VersionedTable:
         if not self.has_applied(batch):
             self.commit(self.stage(rows), batch=batch)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace all rows, unless ``batch`` has been applied. ``rows`` may read this table."""
-        if batch is None or not self.has_applied(batch):
-            self.commit(self.stage(rows), drop=self.folders(), batch=batch)
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Replace all rows and return them as written. ``rows`` may read this table.
+
+        If ``batch`` has been applied before, the table stays and is returned as it is.
+        """
+        if batch is not None and self.has_applied(batch):
+            return self.read()
+        self.commit(self.stage(rows), drop=self.folders(), batch=batch)
+        return self.read_folders(self.folders(), rows.schema)

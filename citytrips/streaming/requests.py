@@ -21,7 +21,7 @@ def stream_atypical_requests(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Raise one alert for each request whose distance is atypical for its route."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     routes = RouteHistory(inputs.history())
     requests = routes.attach(inputs.stream("price_requests"), "pu_loc", "do_loc")
     atypical = requests.where(is_atypical("distance"))

@@ -33,7 +33,7 @@ def stream_load_fact(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
     A replayed batch overwrites its own part of the quarantine and is skipped by the fact table.
     """
-    inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_dir)
+    inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
     dimensions, fact, quarantine = inputs.trip_dimensions(), lake.fact(), lake.quarantine()
 
     def store(silver: DataFrame, number: int) -> None:
@@ -59,7 +59,7 @@ def stream_hourly_demand(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Keep trip counts per clock hour and borough current; late trips count in their own hour."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     counts = hourly_demand(clean(inputs.stream("raw_trips")), inputs.geography())
     keys = ("hour_start", "borough")
     return sinks.keep_current(counts, keys, Lake(spark, lake_dir), "hourly_demand")
