@@ -2,63 +2,79 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from citytrips.ml.splits import SEED
-from citytrips.runtime import materialize
+from citytrips.runtime import concurrently, materialize
 
 HOURS = range(24)
+# k-means is tried from this many random starts, on about this many points beyond one per zone.
+STARTS = 4
+EXTRA_POINTS = 5_000
 # Differences in distance below this are rounding noise, and move no zone.
 NOISE = 1e-9
 
 
 def _profiles(trips: DataFrame) -> DataFrame:
     """Per pickup zone: its trips, its earliest busiest hour, and each hour's share of the trips."""
-    hour, count = F.col("hour"), F.col("count")
-    zones = (
+    per_hour = ", ".join(f"sum(if(hour = {hour}, count, 0))" for hour in HOURS)
+    return (
         trips.where("pu_location_id IS NOT NULL")
         .groupBy("pu_location_id", F.hour("pickup_datetime").alias("hour"))
         .count()
         .groupBy("pu_location_id")
-        .agg(
-            F.sum(count).alias("trips"),
-            F.min(F.struct(-count, hour))["hour"].alias("peak_hour"),
-            F.map_from_entries(F.collect_list(F.struct(hour, count))).alias("hours"),
+        .agg(F.sum("count").alias("trips"), F.expr(f"array({per_hour}) AS hours"))
+        .selectExpr(
+            "pu_location_id",
+            "trips",
+            "int(array_position(hours, array_max(hours))) - 1 AS peak_hour",
+            "transform(hours, count -> count / trips) AS profile",
         )
     )
-    shares = F.transform(
-        F.lit(list(HOURS)),
-        lambda h: F.coalesce(F.try_element_at("hours", h), F.lit(0)) / F.col("trips"),
-    )
-    return zones.withColumn("profile", shares).drop("hours")
+
+
+def _first_grouping(zones: DataFrame, all_trips: int, clusters: int) -> DataFrame:
+    """Add the ``cluster`` from the best of several runs of trip-weighted k-means.
+
+    Spark ML draws its starting centres without regard to weights, and so spends clusters on the
+    freak profiles of zones with a trip or two. Busy zones are therefore cut into several points.
+    """
+    located = zones.withColumn("features", array_to_vector("profile"))
+    parts = F.ceil(F.col("trips") * (EXTRA_POINTS / all_trips))
+    weight = (F.col("trips") / parts).alias("weight")
+    points = located.select("features", weight, F.explode(F.sequence(F.lit(1), parts)))
+    kmeans = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", maxIter=100)
+    runs = [partial(kmeans.fit, points, {kmeans.seed: SEED + start}) for start in range(STARTS)]
+    models = concurrently(zones.sparkSession, runs)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(located).drop("features")
 
 
 def _centres(zones: DataFrame) -> list[Row]:
     """Per cluster: its lowest zone id and the trip-weighted mean of its profiles."""
-    means = [F.sum(F.col("profile")[h] * F.col("trips")) / F.sum("trips") for h in HOURS]
+    means = ", ".join(f"sum(profile[{hour}] * trips) / sum(trips)" for hour in HOURS)
     lowest = F.min("pu_location_id").alias("lowest")
-    return zones.groupBy("cluster").agg(lowest, F.array(*means).alias("profile")).collect()
+    return zones.groupBy("cluster").agg(lowest, F.expr(f"array({means}) AS profile")).collect()
 
 
 def _against_centres(zones: DataFrame, centres: list[Row]) -> DataFrame:
     """Add the zone's ``own`` and ``nearest`` centre, each with its distance."""
 
-    def option(centre: Row) -> Column:
-        squares = F.zip_with("profile", F.lit(centre.profile), lambda a, b: F.pow(a - b, 2))
-        return F.struct(
-            F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, s: total + s)).alias("distance"),
-            F.lit(centre.cluster).alias("cluster"),
-            F.lit(centre.lowest).cast("long").alias("lowest"),
-        )
+    def option(centre: Row) -> str:
+        squares = (f"pow(profile[{hour}] - {centre.profile[hour]!r}D, 2)" for hour in HOURS)
+        distance = f"sqrt({' + '.join(squares)}) AS distance"
+        return f"struct({distance}, {centre.cluster} AS cluster, {centre.lowest}L AS lowest)"
 
-    options = F.array(*map(option, centres))
-    typed = options.cast("array<struct<distance: double, cluster: int, lowest: bigint>>")
-    own = F.filter("options", lambda each: each["cluster"] == F.col("cluster"))[0]
-    compared = zones.withColumn("options", typed)
-    return compared.withColumns({"own": own, "nearest": F.array_min("options")})
+    return zones.selectExpr("*", f"array({', '.join(map(option, centres))}) AS options").selectExpr(
+        *zones.columns,
+        "filter(options, option -> option.cluster = cluster)[0] AS own",
+        "array_min(options) AS nearest",
+    )
 
 
 def settle(zones: DataFrame, clusters: int) -> DataFrame:
@@ -67,11 +83,12 @@ def settle(zones: DataFrame, clusters: int) -> DataFrame:
     k-means promises neither: it may stop early or lose a cluster. An empty cluster is given the
     zone that lies farthest from its centre. Each step lowers the sum of squares, so this ends.
     """
+    distance = F.col("own.distance")
+    misplaced = distance > F.col("nearest.distance") + NOISE
+    off_centre = F.when(distance > NOISE, F.struct(distance, "pu_location_id"))
     while True:
         centres = _centres(zones)
         compared = _against_centres(zones, centres)
-        misplaced = F.col("own.distance") > F.col("nearest.distance") + NOISE
-        off_centre = F.when(F.col("own.distance") > NOISE, F.struct("own.distance", "pu_location_id"))
         moves, farthest = compared.agg(F.count_if(misplaced), F.max(off_centre)).first()
         empty = set(range(clusters)) - {centre.cluster for centre in centres}
         if moves:
@@ -85,15 +102,13 @@ def settle(zones: DataFrame, clusters: int) -> DataFrame:
 
 
 def cluster_zones(trips: DataFrame, clusters: int) -> DataFrame:
-    """Trip-weighted k-means over the zones' hourly profiles. A cluster is named by its lowest id."""
-    profiles = materialize(_profiles(trips))
-    if profiles.isEmpty():
-        grouped = profiles.withColumn("cluster", F.lit(0))
+    """Trip-weighted k-means over the zones' hourly profiles. A cluster goes by its lowest id."""
+    zones = materialize(_profiles(trips))
+    if all_trips := zones.agg(F.sum("trips")).first()[0]:
+        settled = settle(_first_grouping(zones, all_trips, clusters), clusters)
     else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        kmeans = KMeans(k=clusters, weightCol="trips", predictionCol="cluster", seed=SEED)
-        grouped = kmeans.setMaxIter(200).setTol(0.0).fit(points).transform(points).drop("features")
-    return settle(grouped, clusters).select(
+        settled = zones.withColumn("own", F.lit(None).cast("struct<distance:double,lowest:bigint>"))
+    return settled.select(
         "pu_location_id",
         "trips",
         "peak_hour",
