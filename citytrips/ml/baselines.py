@@ -46,21 +46,33 @@ def _solve(covariance: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(correlation, covariance[:-1, -1] * scale, rcond=1e-12)[0] * scale + 0.0
 
 
+def _moments(rows: DataFrame, names: list[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and covariance matrix of the columns, from one aggregation.
+
+    Plain sums of products run several times faster than ``covar_pop``. They are taken around the
+    values of one row, which keeps them small and makes them exactly 0 for a constant column.
+    """
+    origin = rows.select(names).first()
+    if origin is None:
+        raise ValueError("There are no trips to fit the linear model on")
+    shifted = rows.select([(F.col(name) - float(origin[name])).alias(name) for name in names])
+    upper = np.triu_indices(len(names))
+    singles = ", ".join(f"sum({name})" for name in names)
+    pairs = ", ".join(f"sum({names[i]} * {names[j]})" for i, j in zip(*upper, strict=True))
+    totals = shifted.selectExpr("count(*)", f"array({singles})", f"array({pairs})")
+    count, sums, pair_sums = totals.first()
+    products = np.zeros((len(names), len(names)))
+    products[upper] = products.T[upper] = pair_sums
+    offsets = np.array(sums) / count
+    return count, offsets + np.array(origin), products / count - np.outer(offsets, offsets)
+
+
 def linear_fit(rows: DataFrame) -> DataFrame:
     """Ordinary least squares of the price on the six features, with an intercept.
 
-    One aggregation gives the means and covariances, which determine both the fit and its error.
+    The means and covariances determine both the fit and its error.
     """
-    names = [*FEATURES, TARGET]
-    upper = np.triu_indices(len(names))
-    pairs = [F.covar_pop(names[i], names[j]) for i, j in zip(*upper, strict=True)]
-    count, means, moments = rows.agg(
-        F.count("*"), F.array(*map(F.avg, names)), F.array(*pairs)
-    ).first()
-    if not count:
-        raise ValueError("There are no trips to fit the linear model on")
-    covariance = np.zeros((len(names), len(names)))
-    covariance[upper] = covariance.T[upper] = moments
+    count, means, covariance = _moments(rows, [*FEATURES, TARGET])
     weights = _solve(covariance)
     intercept = means[-1] - weights @ means[:-1]
     error = math.sqrt(max(0.0, covariance[-1, -1] - weights @ covariance[:-1, -1]))

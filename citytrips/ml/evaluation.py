@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citytrips.functions.times import pickup_date
 from citytrips.ml.forest import ForestSettings, Pool, fit_forest, pool_trips, read_nodes
 from citytrips.ml.model import PriceModel
 from citytrips.ml.splits import Division, divide, held_out_copies, with_split
@@ -80,7 +81,7 @@ def fit_and_measure(rows: Division, path: str, settings: ForestSettings) -> Metr
 
     The baseline is the error of always quoting the fitted rows' mean price.
     """
-    pool = pool_trips(rows.fitted)
+    pool = pool_trips(rows.fitted, settings)
     model = _fitted_model(pool, settings, path)
     tested, errors = errors_on(rows.held_out, model.prediction(), F.lit(pool.mean_price))
     return Metrics(pool.trips + tested, pool.trips, tested, model.trees, *errors)
@@ -105,7 +106,8 @@ def growth_curve(model: PriceModel, counted: DataFrame) -> DataFrame:
             alone = prices - tested[TARGET].to_numpy()
             together = alone.cumsum(axis=0) / (position[:, None] + 1)
             sizes = {"position": position, "rows": batch["copies"].sum(), "tested": weights.sum()}
-            yield pd.DataFrame(sizes | {"tree": alone**2 @ weights, "forest": together**2 @ weights})
+            errors = {"tree": alone**2 @ weights, "forest": together**2 @ weights}
+            yield pd.DataFrame(sizes | errors)
 
     sums = counted.withColumn("held_out", held_out_copies()).mapInPandas(
         squared_errors, "position int, rows long, tested long, tree double, forest double"
@@ -147,7 +149,8 @@ def feature_importances(spark: SparkSession, forest_path: str) -> DataFrame:
     """Each feature's share of the error that a tree's splits remove, averaged, and its rank."""
     splits = read_nodes(spark, forest_path).where("feature >= 0")
     share = F.try_divide("error_removed", F.sum("error_removed").over(Window.partitionBy("tree")))
-    sums = dict(splits.withColumn("share", share).dropna().groupBy("feature").sum("share").collect())
+    per_feature = splits.withColumn("share", share).dropna().groupBy("feature").sum("share")
+    sums = dict(per_feature.collect())
     shares = [sums.get(seq, 0.0) / (sum(sums.values()) or 1.0) for seq in range(len(FEATURES))]
     ranking = sorted(range(len(FEATURES)), key=lambda seq: -shares[seq])
     rows = [(name, seq, shares[seq], ranking.index(seq) + 1) for seq, name in enumerate(FEATURES)]
@@ -163,13 +166,13 @@ def compare_depths(
     """
     spark, depths = counted.sparkSession, sorted(set(depths))
     divisions = [divide(counted, fold, folds) for fold in range(folds)]
-    pools = concurrently(spark, [partial(pool_trips, each.fitted) for each in divisions])
+    pools = concurrently(spark, [partial(pool_trips, each.fitted, settings) for each in divisions])
 
     def trial(fold: int) -> tuple[int, list[float | None]]:
         model = _fitted_model(pools[fold], replace(settings, max_depth=depths[-1]))
         return errors_on(divisions[fold].held_out, *map(model.prediction, depths))
 
-    # Small fits leave the cluster idle between the levels of their trees; large ones need its memory.
+    # Small fits leave the cluster idle between tree levels; large ones need all of its memory.
     at_once = max(1, task_slots(spark) // pools[0].partitions)
     trials = concurrently(spark, [partial(trial, fold) for fold in range(folds)], at_once)
     sizes, errors = zip(*trials, strict=True)
@@ -191,10 +194,11 @@ def backtest(rows: DataFrame, cutoff: str, settings: ForestSettings) -> DataFram
     ``rows`` are plain training rows that still have their ``pickup_datetime``.
     """
     is_earlier = F.col("pickup_datetime") < F.lit(cutoff).cast("timestamp_ntz")
-    pool = pool_trips(materialize(count_copies(rows.where(is_earlier).drop("pickup_datetime"))))
+    earlier = materialize(count_copies(rows.where(is_earlier).drop("pickup_datetime")))
+    pool = pool_trips(earlier, settings)
     model = _fitted_model(pool, settings)
     later = rows.where(~is_earlier).withColumns({"copies": F.lit(1), "price": model.prediction()})
-    return later.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
+    return later.groupBy(pickup_date()).agg(
         F.lit(pool.trips).cast("long").alias("train_rows"),
         _trips().alias("test_rows"),
         _rmse(pool.mean_price).alias("baseline_rmse"),

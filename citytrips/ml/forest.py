@@ -1,9 +1,9 @@
 """Fitting the random forest with Spark ML, and reading its saved trees back.
 
 Spark ML sends statistics for every node of every tree from every partition, and with deep trees
-that costs more than reading the rows. So the forest is fitted as a few *groves* of trees at the same
-time, which keeps the cluster busy with far fewer partitions. Trees are independent of each other, so
-the groves together are an ordinary random forest. Every grove learns from all rows.
+that costs more than reading the rows. So the forest is fitted as a few *groves* of trees at the
+same time, which keeps the cluster busy with far fewer partitions. Trees are independent of each
+other, so the groves together are an ordinary random forest. Every grove learns from all rows.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions.numbers import clamp
+from citytrips.ml.features import DISTANCE_RANGE
 from citytrips.ml.splits import SEED
 from citytrips.operators.tallies import stack
 from citytrips.runtime import concurrently, materialize, task_slots
@@ -76,19 +77,34 @@ def _partitions_for(spark: SparkSession, size: int) -> int:
     return max(min(slots_per_grove, size // fewest), math.ceil(size / most))
 
 
-def pool_trips(counted: DataFrame) -> Pool:
-    """Merge counted rows with equal features into one, with their mean price and a ``weight``.
+def _distance_class(bins: int) -> Column:
+    """The nearest of ``bins`` distances, which lie close for short trips and wider for long ones.
 
-    No tree can separate such rows, so split gains and leaf means stay what they were; only the
-    bootstrap draws them together. The fit passes over its rows a dozen times or more, and this way
-    their number levels off with the combinations that occur instead of growing with the trips. A
-    row that stands for very many trips is cut into equal parts, so that no tree misses it whole.
+    Spark ML would cut the distances at their quantiles. That leaves all long trips, whose prices
+    differ most, in the last few bins.
+    """
+    step = math.log1p(DISTANCE_RANGE[1]) / (bins - 1)
+    return F.expm1(F.rint(F.log1p("trip_distance") / step) * step)
+
+
+def pool_trips(counted: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Pool:
+    """Merge counted rows that no tree can separate into one, with a mean price and a ``weight``.
+
+    Those are rows with the same class of distance and equal other features. Split gains and leaf
+    means stay what they were; only the bootstrap draws the rows together. The fit passes over its
+    rows a dozen times or more, and this way their number levels off with the combinations that
+    occur instead of growing with the trips. A row that stands for very many trips is cut into equal
+    parts, so that no tree misses it whole.
 
     ``counted`` is read twice, so it should come from a checkpoint.
     """
-    sums = counted.selectExpr("count(*)", "sum(copies)", f"sum(copies * {TARGET})")
-    size, trips, revenue = sums.first()
-    if not size:
+    counted = counted.withColumn("trip_distance", _distance_class(settings.bins))
+    size, trips, revenue = counted.agg(
+        F.approx_count_distinct(F.xxhash64(*FEATURES)),
+        F.sum("copies"),
+        F.sum(F.col("copies") * F.col(TARGET)),
+    ).first()
+    if not trips:
         raise ValueError("There are no trips to fit the price model on")
 
     # Sums of whole millionths do not depend on the order of addition, so the fit can be repeated.
@@ -138,7 +154,7 @@ def grove_paths(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """One row per node of a saved forest. Roots are node 0; a leaf's feature and children are -1."""
+    """One row per node of a saved forest. Roots are node 0; leaves have feature and children -1."""
     return stack(
         spark.read.schema(SAVED_NODE)
         .parquet(f"{grove}/data")

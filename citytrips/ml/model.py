@@ -1,8 +1,9 @@
 """Predictions of a saved forest.
 
-Spark ML's ``transform`` walks a graph of objects row by row, and deep trees make that slow. Here the
-nodes are broadcast as a few flat arrays and a whole Arrow batch descends one level at a time. The
-prices are the same, and those of single trees or of shallower forests come with them.
+Spark ML's ``transform`` walks a graph of objects row by row, which for deep trees is several times
+slower than this: the nodes are broadcast as a few flat arrays, and a whole Arrow batch descends one
+level at a time. The prices are the same, and those of single trees or of shallower forests come
+with them.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ def _votes(forest: Broadcast, depth: int, features: np.ndarray) -> Iterator[np.n
     for root in roots:
         node = np.full(len(features), root)
         for _ in range(depth):
-            node = children[2 * node + (values[row_starts + feature[node]] > threshold[node])]
-        yield price[node]
+            is_above = values.take(row_starts + feature.take(node)) > threshold.take(node)
+            node = children.take(2 * node + is_above)
+        yield price.take(node)
 
 
 class PriceModel:
