@@ -1,4 +1,4 @@
-"""The command line: one command per job, plus ``quote`` for one trip and ``seed`` for code lists."""
+"""The command line: one command per job, ``quote`` for one trip and ``seed`` for code lists."""
 
 from __future__ import annotations
 

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
+def pickup_date() -> Column:
+    """The day of a trip's pickup, under the name that daily reports give it."""
+    return F.to_date("pickup_datetime").alias("pickup_date")
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the time's month."""
     return F.trunc(F.to_date(time), "month")

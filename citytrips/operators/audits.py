@@ -66,7 +66,7 @@ def unlisted_ids(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def _count_breaches(table: str, rows: DataFrame, rules: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def _count_breaches(table: str, rows: DataFrame, rules: dict[str, dict[str, str]]) -> DataFrame:
     """One row per rule and column from a single pass. ``rules`` holds the counting aggregates."""
     lines = [
         f"'{table}', '{column}', '{rule}', count(*), {violations}"

@@ -18,11 +18,11 @@ CORRECTABLE = (
 )
 
 
-def merge_trips(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored trips with corrections applied and new trips added, each with its ``action``.
+def trip_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows that a delivery changes or adds, with the ``action`` ``updated`` or ``inserted``.
 
     Of the delivered versions of a trip, the one with the highest total wins. Every stored row of
-    that trip takes its values and keeps its id; inserted trips have a null ``trip_id``.
+    that trip takes its values and keeps its id; a trip not yet stored has a null ``trip_id``.
 
     One trip may be stored any number of times. Its rows are therefore salted by their ids, and the
     winner is sent only to the salts that occur, which for nearly every trip is a single one.
@@ -41,17 +41,11 @@ def merge_trips(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .where("new IS NOT NULL")
     )
     corrections = winners.select(*same_trip, F.explode("salts").alias("salt"), "new")
-    revised = held.join(corrections, [*same_trip, "salt"], "left").selectExpr(
-        "trip_id",
-        "identity",
-        "coalesce(new, old) AS latest",
-        "if(new != old, 'updated', 'kept') AS action",
-    )
-    inserted = winners.where("size(salts) = 0").selectExpr(
-        "identity", "new AS latest", "'inserted' AS action"
-    )
-    merged = stack([revised, inserted]).select("trip_id", "identity.*", "latest.*", "action")
-    return merged.selectExpr("trip_id", *TRIP_COLUMNS, "action")
+    updated = held.join(corrections, [*same_trip, "salt"]).where("new != old")
+    inserted = winners.where("size(salts) = 0")
+    changes = stack([updated, inserted]).select("trip_id", "identity.*", "new.*")
+    action = "if(trip_id IS NULL, 'inserted', 'updated') AS action"
+    return changes.selectExpr("trip_id", *TRIP_COLUMNS, action)
 
 
 def fold(

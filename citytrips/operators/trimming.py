@@ -74,7 +74,8 @@ def _trim_within_tasks(counts: DataFrame) -> DataFrame:
 
 
 def _trim_across_tasks(counts: DataFrame, routes: DataFrame) -> DataFrame:
-    limits = F.pandas_udf(_limits_batch, "low long, high long")
+    limits_of = F.pandas_udf(_limits_batch, "low long, high long")
+    limits = limits_of("kept_trips", "sum_cents", "squares")
     cents, low, high = F.col("cents"), F.col("limits.low"), F.col("limits.high")
     settled = (low <= F.col("min_cents")) & (F.col("max_cents") <= high)
     finished = []
@@ -92,7 +93,7 @@ def _trim_across_tasks(counts: DataFrame, routes: DataFrame) -> DataFrame:
                 F.sum(cents.cast("decimal(11,0)") * cents * F.col("count")).alias("squares"),
             )
         )
-        state = lookup_table(sums.withColumn("limits", limits("kept_trips", "sum_cents", "squares")))
+        state = lookup_table(sums.withColumn("limits", limits))
         finished.append(state.where(settled).select(*ROUTE, *OUTCOME))
         # Distances once removed stay removed, even if the limits move outward again.
         narrowed = F.struct(

@@ -38,7 +38,8 @@ def trips_by_hour(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
 
 def charted_prices(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Give every total that the price charts cover, for tools that bin values themselves."""
-    return charts.with_usual_price(Inputs(spark, data_dir, lake_dir).history()).select("total_amount")
+    trips = Inputs(spark, data_dir, lake_dir).history()
+    return charts.with_usual_price(trips).select("total_amount")
 
 
 def price_histogram(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

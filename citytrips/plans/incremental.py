@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
-from citytrips.functions.rules import first_broken
-from citytrips.functions.times import month_number, month_start, parse_month
+from citytrips.functions.times import month_number, month_start, parse_month, pickup_date
 from citytrips.operators import reports, routes, zones
-from citytrips.operators.cleaning import clean_and_flag
+from citytrips.operators.cleaning import clean, clean_and_flag, typed
 from citytrips.operators.copies import surplus_rows
-from citytrips.operators.merging import fold, merge_trips
+from citytrips.operators.merging import fold, trip_changes
 from citytrips.operators.tallies import count_by
 from citytrips.operators.validation import CheckedTrips
 from citytrips.runtime import concurrently
@@ -31,7 +30,16 @@ from citytrips.sources.lake import Lake
 from citytrips.sources.versions import Batch
 
 
-class RunningTotals(NamedTuple):
+class _Load(NamedTuple):
+    """A checked delivery, the table it goes into, and the stored trips that it may repeat."""
+
+    valid: DataFrame
+    quarantined: DataFrame
+    fact: FactTable
+    stored_alongside: DataFrame
+
+
+class _RunningTotals(NamedTuple):
     """A stored aggregate: how trips are summed up by ``keys``, and how two such sums combine."""
 
     dataset: str
@@ -51,17 +59,16 @@ def _stored_fact(inputs: Inputs, lake: Lake) -> FactTable:
     return fact
 
 
-def _prepare_load(inputs: Inputs, lake: Lake) -> tuple[FactTable, DataFrame, set[int]]:
-    """Quarantine the refused trips; give the fact table, the valid trips and their months."""
+def _prepare_load(inputs: Inputs, lake: Lake) -> _Load:
+    """Open the fact table, quarantine the refused trips and find the delivery's months."""
     delivery = _checked_delivery(inputs)
-    valid = delivery.valid()
     steps = [
         lambda: _stored_fact(inputs, lake),
-        lambda: pickup_months(valid),
         lambda: lake.quarantine().put(inputs.delivery_name(), delivery.refused()),
+        lambda: pickup_months(typed(inputs.raw_trips())),
     ]
-    fact, months, _ = concurrently(lake.spark, steps)
-    return fact, valid, months
+    fact, quarantined, months = concurrently(lake.spark, steps)
+    return _Load(delivery.valid(), quarantined, fact, fact.read(months))
 
 
 def append_new_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -69,15 +76,18 @@ def append_new_trips(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
     A trip that is delivered more often than it is stored gains the difference.
     """
-    fact, valid, months = _prepare_load(Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir))
-    held = fact.read()
-    added = fact.append(surplus_rows(valid, fact.read(months)))
-    days = count_by(
-        F.to_date("pickup_datetime").alias("pickup_date"),
-        {"held_rows": held, "added_rows": added, "valid_rows": valid},
-        revenue_of=["held_rows", "added_rows"],
-    )
-    skipped = F.expr("valid_rows - added_rows").alias("skipped_rows")
+    inputs = Inputs(spark, data_dir, lake_dir)
+    load = _prepare_load(inputs, Lake(spark, lake_dir))
+    held = load.fact.read()
+    added = load.fact.append(surplus_rows(load.valid, load.stored_alongside))
+    tables = {
+        "held_rows": held,
+        "added_rows": added,
+        "cleaned_rows": clean(inputs.raw_trips()),
+        "quarantined_rows": load.quarantined,
+    }
+    days = count_by(pickup_date(), tables, revenue_of=["held_rows", "added_rows"])
+    skipped = F.expr("cleaned_rows - quarantined_rows - added_rows AS skipped_rows")
     return days.select("pickup_date", "held_rows", "added_rows", skipped, "revenue")
 
 
@@ -88,11 +98,11 @@ def upsert_corrected_trips(
 
     Corrected trips replace their stored versions and new ones are inserted, all in one step.
     """
-    fact, valid, months = _prepare_load(Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir))
-    untouched = fact.read(fact.months() - months).withColumn("action", F.lit("kept"))
-    merged = fact.replace(merge_trips(fact.read(months), valid), months)
-    old_id = F.when(F.col("action") != "inserted", F.col("trip_id")).alias("old_trip_id")
-    return merged.unionByName(untouched).select("trip_id", old_id, *TRIP_COLUMNS, "action")
+    load = _prepare_load(Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir))
+    changed, kept = load.fact.upsert(trip_changes(load.stored_alongside, load.valid))
+    merged = changed.unionByName(kept.withColumn("action", F.lit("kept")))
+    old_id = "if(action = 'inserted', NULL, trip_id) AS old_trip_id"
+    return merged.selectExpr("trip_id", old_id, *TRIP_COLUMNS, "action")
 
 
 def reload_fact_month(
@@ -120,7 +130,7 @@ def upsert_zones(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     return lake.dimension(ZONES).replace(revised)
 
 
-def _refresh_totals(inputs: Inputs, lake: Lake, totals: RunningTotals, delivery: str) -> DataFrame:
+def _refresh_totals(inputs: Inputs, lake: Lake, totals: _RunningTotals, delivery: str) -> DataFrame:
     """Fold the delivery's totals into the stored ones, once per delivery, and return those."""
     fresh = totals.of_trips(_checked_delivery(inputs).valid())
     table = lake.table(totals.dataset, schema_of(**types_of(fresh.schema), new_trips=BIGINT))
@@ -139,7 +149,7 @@ def refresh_route_stats(
     A delivery counts once. It is recognised by the name ``delivery``, or else by its files.
     """
     inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
-    per_route = RunningTotals(
+    per_route = _RunningTotals(
         "marts/route_totals", routes.distance_totals, ROUTE, routes.DISTANCE_TOTALS
     )
     totals, new = _refresh_totals(inputs, lake, per_route, delivery), F.col("new_trips")
@@ -156,6 +166,8 @@ def refresh_dashboard_counts(
     """
     inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
     count = partial(reports.demand_totals, geography=inputs.geography())
-    demand = RunningTotals("marts/demand_totals", count, reports.DEMAND_KEYS, reports.DEMAND_TOTALS)
+    demand = _RunningTotals(
+        "marts/demand_totals", count, reports.DEMAND_KEYS, reports.DEMAND_TOTALS
+    )
     totals = _refresh_totals(inputs, lake, demand, delivery)
     return totals.withColumn("revenue", money.as_decimal(F.col("cents"))).drop("cents")

@@ -15,7 +15,8 @@ SELECT pickup_datetime::DATE AS pickup_date, sum(held)::BIGINT AS held_rows,
        sum(least(sent, held))::BIGINT AS skipped_rows,
        sum(total_amount * greatest(sent, held))::DECIMAL(20, 2) AS revenue
 FROM (
-    SELECT * EXCLUDE (is_new), count(*) FILTER (NOT is_new) AS held, count(*) FILTER (is_new) AS sent
+    SELECT * EXCLUDE (is_new), count(*) FILTER (NOT is_new) AS held,
+           count(*) FILTER (is_new) AS sent
     FROM ({_STORED_AND_DELIVERED}) GROUP BY ALL
 )
 GROUP BY 1

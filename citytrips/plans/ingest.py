@@ -31,7 +31,7 @@ def clean_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
 
 def clean_text_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the silver layer from the delivery that came as text; unreadable values become null."""
-    rows = clean_and_flag(Inputs(spark, data_dir).table("text_trips"))
+    rows = clean_and_flag(Inputs(spark, data_dir).text_trips())
     return Lake(spark, lake_dir).silver().replace(rows).drop(OVERFLOW_FLAG)
 
 
@@ -43,7 +43,7 @@ def backfill_silver_archive(
     Each delivery has its own folders, so writing one again never touches the other's rows.
     """
     inputs, archive = Inputs(spark, data_dir), Lake(spark, lake_dir).silver_archive()
-    deliveries = {"current": inputs.raw_trips(), "archive": inputs.table("text_trips")}
+    deliveries = {"current": inputs.raw_trips(), "archive": inputs.text_trips()}
 
     def store(name: str) -> None:
         rows = clean(deliveries[name])

@@ -17,7 +17,9 @@ SILVER_COLUMNS = """
     fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
     congestion_surcharge
 """
-IS_KEPT = "(trip_distance > 0 OR isnan(trip_distance)) AND (total_amount > 0 OR isnan(total_amount))"
+IS_KEPT = """
+    (trip_distance > 0 OR isnan(trip_distance)) AND (total_amount > 0 OR isnan(total_amount))
+"""
 SILVER_ROWS = f"SELECT {SILVER_COLUMNS} FROM raw_trips WHERE {IS_KEPT}"
 
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"

@@ -33,7 +33,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per column the text values that typing turns into nulls without a word."""
-    return audits.unreadable_text(Inputs(spark, data_dir).table("text_trips"))
+    return audits.unreadable_text(Inputs(spark, data_dir).text_trips())
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def route_price_table(
 ) -> DataFrame:
     """Publish the form's default quote for every known route at every hour of a weekday."""
     model = stages.load_model(spark, data_dir, lake_dir)
-    prices = scoring.price_routes(model, distance_stats(Inputs(spark, data_dir, lake_dir).history()), weekday)
+    routes = distance_stats(Inputs(spark, data_dir, lake_dir).history())
+    prices = scoring.price_routes(model, routes, weekday)
     return Lake(spark, lake_dir).publish("marts/route_prices", prices)
 
 

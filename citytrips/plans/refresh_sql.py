@@ -16,7 +16,8 @@ _LOADED = ", ".join(
     for each in DIMENSIONS
 )
 _DIMENSION_COUNTS = " ".join(
-    f"UNION ALL SELECT '{each.table}', count(*), NULL, NULL FROM {each.table}" for each in DIMENSIONS
+    f"UNION ALL SELECT '{each.table}', count(*), NULL, NULL FROM {each.table}"
+    for each in DIMENSIONS
 )
 
 DATASET_COUNTS = f"""

@@ -28,7 +28,8 @@ FROM ({_NAMED_TRIPS}) WHERE pu_borough IS NOT NULL AND do_borough IS NOT NULL GR
 """
 
 MONTHLY_REVENUE = f"""
-SELECT *, revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY pickup_month), 0) AS revenue_share
+SELECT *,
+       revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY pickup_month), 0) AS revenue_share
 FROM (
     SELECT date_trunc('month', pickup_datetime)::DATE AS pickup_month, vendor_id, payment_type_id,
            rate_code_id, vendor, payment, rate, count(*) AS trips,

@@ -31,7 +31,7 @@ def write_dimensions(lake: Lake, dimensions: Dimensions) -> DataFrame:
     """Empty the fact table, store the valid dimension rows, and report on every input row."""
     checked = materialize(check_dimensions(dimensions))
     lake.fact().reset()
-    writes = [partial(lake.dimension(d).replace, loaded_rows(checked, d)) for d in dimensions]
+    writes = [partial(lake.dimension(d).replace, rows) for d, rows in loaded_rows(checked).items()]
     concurrently(lake.spark, writes)
     return checked
 

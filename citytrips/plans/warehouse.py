@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
+from citytrips.functions.times import pickup_date
 from citytrips.operators.cleaning import clean_and_flag, is_kept, typed
+from citytrips.operators.dimensions import check_dimensions, loaded_rows
 from citytrips.operators.tallies import count_by
 from citytrips.operators.validation import CheckedTrips
 from citytrips.plans import stages
 from citytrips.runtime import materialize
-from citytrips.sources.database import Database, DatabaseFactTable
+from citytrips.sources.database import Database
+from citytrips.sources.database_warehouse import DatabaseWarehouse
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 
 
-def _pickup_date() -> Column:
-    return F.to_date("pickup_datetime").alias("pickup_date")
-
-
 def load_dimensions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Reset the warehouse and load its five dimensions; tell for each row whether it got in."""
     return stages.write_dimensions(Lake(spark, lake_dir), Inputs(spark, data_dir).dimensions())
@@ -52,25 +51,28 @@ def reconcile_load(spark: SparkSession, data_dir: str, lake_dir: str | None = No
         "quarantined_rows": lake.quarantine().read(),
         "fact_rows": fact,
     }
-    days = count_by(_pickup_date(), layers, revenue_of=["fact_rows"])
+    days = count_by(pickup_date(), layers, revenue_of=["fact_rows"])
     balanced = F.expr("raw_rows = filtered_rows + quarantined_rows + fact_rows")
     return days.withColumnRenamed("revenue", "fact_revenue").withColumn("balanced", balanced)
 
 
 def sync_fact_database(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None = None,
-    database: Database | None = None,
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, with_dimensions: bool = False
 ) -> DataFrame:
     """Load the valid trips into a database's fact table and sum up per day what it then holds.
 
-    Without ``database``, the connection comes from the ``spark.citytrips.jdbc.*`` settings.
+    The connection comes from the ``spark.citytrips.jdbc.*`` settings. ``with_dimensions`` sets up
+    the whole snowflake there, with its foreign keys, in place of the fact table alone.
     """
     inputs = Inputs(spark, data_dir, lake_dir)
-    table = DatabaseFactTable(spark, database or Database.from_settings(spark))
-    table.load(CheckedTrips(clean_and_flag(inputs.raw_trips()), inputs.trip_dimensions()).valid())
-    days = table.read().groupBy(_pickup_date())
+    if with_dimensions:
+        dimensions = loaded_rows(materialize(check_dimensions(inputs.dimensions())))
+    else:
+        dimensions = inputs.trip_dimensions()
+    valid = CheckedTrips(clean_and_flag(inputs.raw_trips()), dimensions).valid()
+    copy = DatabaseWarehouse(Database.from_settings(spark))
+    copy.load(valid, dimensions if with_dimensions else None)
+    days = copy.trips().groupBy(pickup_date())
     summary = days.agg(
         F.count("*").alias("trips"),
         F.count_distinct("trip_id").alias("distinct_ids"),

@@ -1,57 +1,35 @@
-"""The fact table in a relational database, over JDBC."""
+"""Reaching a relational database over JDBC."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from contextlib import closing
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citytrips.runtime import concurrently, is_local
-from citytrips.schemas import FACT, MEASURES, REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
+from citytrips.runtime import is_local
 
 SETTING_PREFIX = "spark.citytrips.jdbc."
-TIMES = ("pickup_datetime", "dropoff_datetime")
+
+# ``numPartitions`` limits the connections. With ``stringtype``, PostgreSQL reads a text parameter
+# as the type of its column.
+DEFAULT_OPTIONS = {
+    "numPartitions": "8",
+    "batchsize": "10000",
+    "fetchsize": "10000",
+    "stringtype": "unspecified",
+}
 
 # Derby ships with Spark and runs inside its JVM, so only a local session can use it.
 EMBEDDED_URL = "jdbc:derby:memory:citytrips;create=true"
 EMBEDDED_PROPERTIES = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
     "derby.language.sequence.preallocator": "100000",
+    "derby.storage.pageSize": "32768",
 }
 
 
-@dataclass(frozen=True)
-class Database:
-    """How to reach the database. ``options`` are Spark's JDBC options, credentials included."""
-
-    url: str = field(repr=False)
-    table: str = "fact_taxi_trips"
-    connections: int = 8
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    def __post_init__(self):
-        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.table):
-            raise ValueError(f"{self.table!r} is not a plain table name")
-
-    @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database named by the session's ``spark.citytrips.jdbc.*`` settings.
-
-        ``url``, ``table`` and ``connections`` fill the fields of those names; all other settings,
-        such as ``user`` and ``password``, become options. A local session without a URL gets a
-        database inside its own process.
-        """
-        names = [key for key in spark.conf.getAll if key.startswith(SETTING_PREFIX)]
-        options = {key.removeprefix(SETTING_PREFIX): spark.conf.get(key) for key in names}
-        url = options.pop("url", None) or _start_embedded(spark)
-        table = options.pop("table", cls.table)
-        return cls(url, table, int(options.pop("connections", cls.connections)), options)
-
-
-def _start_embedded(spark: SparkSession) -> str:
+def _embedded_url(spark: SparkSession) -> str:
     if not is_local(spark):
         raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach")
     properties = spark._jvm.java.lang.System.getProperties()
@@ -60,98 +38,63 @@ def _start_embedded(spark: SparkSession) -> str:
     return EMBEDDED_URL
 
 
-def _column_definition(name: str) -> str:
-    kind = "TIMESTAMP" if name in TIMES else "NUMERIC(10,2)" if name in MEASURES else "INTEGER"
-    return f"{name} {kind} NOT NULL" if name in REQUIRED_TRIP_COLUMNS else f"{name} {kind}"
-
-
-class DatabaseFactTable:
-    """The database's fact table, whose ``trip_id`` the database generates.
+class Database:
+    """The database at ``url``. ``options`` are Spark's JDBC options, credentials included.
 
-    Times travel as text in both directions, since JDBC would pass them through the JVM's time zone.
+    Rows travel between executors and database. Single statements are sent from the application's
+    own JVM, which therefore needs the JDBC jar on its class path too.
     """
 
-    def __init__(self, spark: SparkSession, database: Database):
-        self.spark, self.database, self.name = spark, database, database.table
-        # With stringtype, PostgreSQL reads a text parameter as the type of its column.
-        defaults = {"batchsize": "10000", "fetchsize": "10000", "stringtype": "unspecified"}
-        self.options = {"url": database.url, "dbtable": self.name, **defaults, **database.options}
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
+        self.spark, self.url = spark, url
+        self.options = DEFAULT_OPTIONS | dict(options or {})
 
-    def load(self, trips: DataFrame) -> None:
-        """Recreate the table and fill it with valid trips, each exactly once.
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> Database:
+        """The database named by the session's ``spark.citytrips.jdbc.url``.
 
-        Spark commits every task's rows on their own, so a task that is lost just after its commit
-        runs again and doubles them. Rows carry their position in the load, and if the table ends
-        up too long, the later rows of each position are deleted.
+        All other settings with that prefix, such as ``user`` and ``password``, become options. A
+        local session without a URL gets a database inside its own process.
         """
-        self.recreate()
-        _, expected = concurrently(self.spark, [lambda: self.append(trips), trips.count])
-        if self.count() > expected:
-            self.drop_repeated_writes()
-        if (stored := self.count()) != expected:
-            raise RuntimeError(f"{self.name} holds {stored} trips instead of {expected}")
-
-    def recreate(self) -> None:
-        """Drop the table, with whatever an earlier load left in it, and create it empty."""
-        columns = [
-            "trip_id BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY",
-            *map(_column_definition, TRIP_COLUMNS),
-            "load_position BIGINT NOT NULL",
-        ]
-        if self._exists():
-            self._execute(f"DROP TABLE {self.name}")
-        self._execute(f"CREATE TABLE {self.name} ({', '.join(columns)})")
-
-    def append(self, trips: DataFrame) -> None:
-        """Insert trips by column name, over at most ``connections`` connections."""
-        values = [f"string({c}) AS {c}" if c in TIMES else c for c in TRIP_COLUMNS]
-        rows = trips.selectExpr(*values, "monotonically_increasing_id() AS load_position")
-        writer = rows.write.format("jdbc").options(**self.options)
-        writer.option("numPartitions", self.database.connections).mode("append").save()
-
-    def drop_repeated_writes(self) -> None:
-        """Keep the first row of each position of a single load."""
-        firsts = f"SELECT MIN(trip_id) FROM {self.name} GROUP BY load_position"
-        self._execute(f"DELETE FROM {self.name} WHERE trip_id NOT IN ({firsts})")
-
-    def count(self) -> int:
-        """The number of stored trips."""
-        return self._number(f"SELECT COUNT(*) FROM {self.name}")
-
-    def read(self) -> DataFrame:
-        """The stored trips in the ``FACT`` schema, read in parallel by ranges of ``trip_id``."""
-        columns = [f"CAST({c} AS VARCHAR(32)) AS {c}" if c in TIMES else c for c in FACT.names]
-        ranges = {
-            "dbtable": f"(SELECT {', '.join(columns)} FROM {self.name}) trips",
-            "partitionColumn": "trip_id",
-            "lowerBound": self._number(f"SELECT MIN(trip_id) FROM {self.name}"),
-            "upperBound": self._number(f"SELECT MAX(trip_id) FROM {self.name}"),
-            "numPartitions": self.database.connections,
-        }
-        rows = self.spark.read.format("jdbc").options(**(self.options | ranges)).load()
-        casts = [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in FACT]
-        return rows.selectExpr(*casts)
+        names = [key for key in spark.conf.getAll if key.startswith(SETTING_PREFIX)]
+        options = {key.removeprefix(SETTING_PREFIX): spark.conf.get(key) for key in names}
+        url = options.pop("url", None) or _embedded_url(spark)
+        return cls(spark, url, options)
 
-    def _connection(self) -> closing:
-        """A connection from the application's JVM, which needs the JDBC jar on its class path."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.update({name: str(value) for name, value in self.database.options.items()})
-        return closing(java.sql.DriverManager.getConnection(self.database.url, properties))
+    def read(self, table: str, **options) -> DataFrame:
+        """The rows of a table, or of a named query in parentheses."""
+        reader = self.spark.read.format("jdbc").options(**self.options | options)
+        return reader.load(url=self.url, dbtable=table)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert rows by column name. Columns that they lack are left to the database."""
+        writer = rows.write.format("jdbc").options(**self.options)
+        writer.save(mode="append", url=self.url, dbtable=table)
 
-    def _exists(self) -> bool:
+    def drop(self, table: str) -> None:
+        """Drop a table if it exists. Not every database has a statement for that."""
         with self._connection() as connection:
             catalog = connection.getMetaData()
-            name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name.lower()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
             with closing(catalog.getTables(None, connection.getSchema(), name, None)) as tables:
-                return tables.next()
+                exists = tables.next()
+        if exists:
+            self.execute(f"DROP TABLE {table}")
 
-    def _execute(self, sql: str) -> None:
+    def execute(self, sql: str) -> None:
+        """Run a statement that gives no rows."""
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             statement.executeUpdate(sql)
 
-    def _number(self, sql: str) -> int:
+    def number(self, sql: str) -> int:
+        """The whole number that a query gives, with 0 for null."""
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             result = statement.executeQuery(sql)
             result.next()
             return result.getLong(1)
+
+    def _connection(self) -> closing:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update({name: str(value) for name, value in self.options.items()})
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions.times import month_number
-from citytrips.runtime import concurrently
+from citytrips.runtime import concurrently, lookup_table
 from citytrips.schemas import FACT
 from citytrips.sources.versions import Batch, VersionedTable, month_of
 
@@ -17,7 +18,8 @@ ALL_IDS = (1, 2**63 - 1)
 
 def pickup_months(trips: DataFrame) -> set[int]:
     """The months in which the trips were picked up: all that a load of them can touch."""
-    return {row[0] for row in trips.select(month_number("pickup_datetime")).distinct().collect()}
+    months = trips.select(month_number("pickup_datetime")).distinct()
+    return {month for (month,) in months.collect() if month is not None}
 
 
 def widest_unused_ids(trips: DataFrame) -> tuple[int, int]:
@@ -33,6 +35,14 @@ def widest_unused_ids(trips: DataFrame) -> tuple[int, int]:
     return max(zip(starts, ends, strict=True), key=lambda run: run[1] - run[0])
 
 
+class _Staged(NamedTuple):
+    """Trips that are written but not yet committed, and the ids that remain unused after them."""
+
+    folders: list[str]
+    rows: DataFrame
+    unused_ids: tuple[int, int]
+
+
 class FactTable:
     """Trips in the ``FACT`` schema. Every change is all-or-nothing.
 
@@ -71,15 +81,39 @@ class FactTable:
         """Add trips and return them as stored. A ``batch`` applied before adds none."""
         if batch is not None and self.table.has_applied(batch):
             return self.read(months=())
-        return self._write(trips, drop=[], batch=batch)
+        staged = self._stage(trips)
+        self.table.commit(staged.folders, batch=batch, unused_ids=staged.unused_ids)
+        return staged.rows
 
     def replace(self, trips: DataFrame, months: Collection[int] | None = None) -> DataFrame:
         """Put trips in place of the given months, or of all, and return them as stored."""
-        return self._write(trips, drop=self.table.folders(months))
-
-    def _write(self, trips: DataFrame, drop: list[str], batch: Batch | None = None) -> DataFrame:
-        """Store trips, giving an id to each that has none."""
-        first, last = self.table.notes.get("unused_ids", ALL_IDS)
+        staged = self._stage(trips)
+        self.table.commit(staged.folders, self.table.folders(months), unused_ids=staged.unused_ids)
+        return staged.rows
+
+    def upsert(self, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add the trips without an id, and let the others replace the stored trip with their id.
+
+        Returns these trips as stored, and all other trips. A trip must keep its pickup month. Only
+        months with a replaced trip are written again, so late and stray trips rewrite nothing.
+        """
+        staged = self._stage(trips)
+        replacing = staged.rows.where(~F.col("trip_id").between(*self._unused_ids()))
+        months = pickup_months(replacing)
+        untouched, rewritten = self.table.folders(self.months() - months), []
+        if months:
+            ids = lookup_table(replacing.select("trip_id"))
+            rewritten = self.table.stage(self.read(months).join(ids, "trip_id", "left_anti"))
+        outdated = self.table.folders(months)
+        self.table.commit(staged.folders + rewritten, outdated, unused_ids=staged.unused_ids)
+        return staged.rows, self.table.read_folders(untouched + rewritten, FACT)
+
+    def _unused_ids(self) -> tuple[int, int]:
+        return self.table.notes.get("unused_ids", ALL_IDS)
+
+    def _stage(self, trips: DataFrame) -> _Staged:
+        """Write trips to new folders, giving an id to each that has none."""
+        first, last = self._unused_ids()
         exhausted = "raise_error('The fact table has run out of unused trip ids')"
         new_id = f"if(_serial <= {last - first}, _serial + {first}, {exhausted})"
         own_id = "trip_id" if "trip_id" in trips.columns else "NULL"
@@ -91,5 +125,4 @@ class FactTable:
         written = self.table.read_folders(folders, keyed.schema)
         given = written.where(F.col("trip_id").between(first, last))
         highest = given.agg(F.max("trip_id")).first()[0] or first - 1
-        self.table.commit(folders, drop, batch, unused_ids=(highest + 1, last))
-        return written
+        return _Staged(folders, written, (highest + 1, last))

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from citytrips import schemas
+from citytrips.runtime import spread
 from citytrips.sources import files
 from citytrips.sources.lake import Lake
 
@@ -49,6 +50,10 @@ class Inputs:
         """The delivery, read with the schema of its own files: vendors change types over time."""
         return self.spark.read.parquet(self.path("raw_trips"))
 
+    def text_trips(self) -> DataFrame:
+        """The older delivery, which came as text and takes much longer to parse than to read."""
+        return spread(self.table("text_trips"))
+
     def history(self) -> DataFrame:
         """The trips that the warehouse holds."""
         if self._lake and (stored := self._lake.fact()).exists:

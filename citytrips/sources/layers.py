@@ -51,10 +51,12 @@ class DeliveryLayer:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
 
-    def put(self, delivery: str, rows: DataFrame) -> None:
-        """Replace the rows of one delivery and leave the others as they are."""
+    def put(self, delivery: str, rows: DataFrame) -> DataFrame:
+        """Replace the rows of one delivery, leave the others, and return them as written."""
         self._check(delivery, rows)
-        _overwrite(rows, f"{self.path}/delivery={delivery}", self.partition_by)
+        folder = f"{self.path}/delivery={delivery}"
+        _overwrite(rows, folder, self.partition_by)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def replace(self, delivery: str, rows: DataFrame) -> None:
         """Start over with ``rows`` as the only delivery."""

@@ -13,11 +13,18 @@ from citytrips.operators.merging import upsert
 from citytrips.sources.lake import Lake
 from citytrips.sources.versions import Batch
 
+INTERVAL_SETTING = "spark.citytrips.stream.interval"
+
 
 def drain(writer: DataStreamWriter, lake: Lake, name: str) -> None:
-    """Work off all files that have arrived, going on from where the stream ``name`` stopped."""
+    """Work off all files that have arrived, going on from where the stream ``name`` stopped.
+
+    With ``INTERVAL_SETTING``, keep looking for new files that often until the query is stopped.
+    """
+    interval = lake.spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpointed = writer.option("checkpointLocation", lake.path(f"_streams/{name}"))
-    query = checkpointed.trigger(availableNow=True).start()
+    query = checkpointed.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

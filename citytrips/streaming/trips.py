@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
+from citytrips.functions.times import pickup_date
 from citytrips.operators.cleaning import clean, clean_and_flag
 from citytrips.operators.reports import hourly_demand
 from citytrips.operators.routes import delivered_distance_stats
@@ -44,7 +45,7 @@ def stream_load_fact(spark: SparkSession, data_dir: str, lake_dir: str | None =
     writer = clean_and_flag(inputs.stream("raw_trips")).writeStream.foreachBatch(store)
     sinks.drain(writer, lake, "fact")
 
-    day = F.to_date("pickup_datetime").alias("pickup_date")
+    day = pickup_date()
     loaded = fact.read().select(day, "trip_id", money.cents("total_amount").alias("cents"))
     days = stack([loaded, quarantine.read().select(day, "reasons")]).groupBy("pickup_date")
     return days.agg(
