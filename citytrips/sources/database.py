@@ -20,7 +20,8 @@ DEFAULT_OPTIONS = {
     "stringtype": "unspecified",
 }
 
-# Derby ships with Spark and runs inside its JVM, so only a local session can use it.
+# Derby ships with Spark and runs inside its JVM, so only a local session can use it. It moves a
+# time that the JVM's zone skips for daylight saving on by an hour; a JVM in UTC has no such times.
 EMBEDDED_URL = "jdbc:derby:memory:citytrips;create=true"
 EMBEDDED_PROPERTIES = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",

@@ -16,7 +16,7 @@ def _locate(spark: SparkSession, path: str):
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, so that two spellings of one place compare equal."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toString().rstrip("/")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
