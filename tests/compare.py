@@ -25,12 +25,20 @@ def records(result) -> list[dict]:
     return _table(result).to_pylist()
 
 
+def column(result, name) -> list:
+    return _table(result)[name].to_pylist()
+
+
 def _sort_key(row):
     """Exact values first, so that rounding noise in the doubles rarely decides the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.8e}" if isinstance(value, float) else "" for value in row]
 
 
+def _sorted_rows(table):
+    return sorted((tuple(record.values()) for record in records(table)), key=_sort_key)
+
+
 def _same(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9) or (math.isnan(left) and math.isnan(right))
@@ -42,6 +50,5 @@ def assert_same_rows(actual, expected):
     actual, expected = _table(actual), _table(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    sides = [sorted((tuple(r.values()) for r in records(t)), key=_sort_key) for t in (actual, expected)]
-    for found, wanted in zip(*sides, strict=True):
+    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, found, wanted)), f"{found} is not {wanted}"

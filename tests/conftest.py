@@ -3,15 +3,18 @@ from pathlib import Path
 
 import pytest
 
+from citytrips.ml.forest import ForestSettings
+from citytrips.plans.training import train_price_model
 from citytrips.session import build_session
 from tests import tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone with daylight saving shows up any code that lets wall-clock times shift.
+    # A zone with daylight saving shows up any code that lets wall-clock times shift. Tasks get a
+    # second attempt, as on a cluster.
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York",
         "spark.sql.session.timeZone": "America/New_York",
@@ -64,3 +67,28 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def lake_dir(tmp_path):
     return str(tmp_path / "lake")
+
+
+@pytest.fixture(scope="session")
+def small_forest():
+    """A forest for tests of what happens around the fit."""
+    return ForestSettings(trees=4, max_depth=6)
+
+
+@pytest.fixture(scope="session")
+def metered_dir(tmp_path_factory):
+    """Delivered trips at 3 dollars a mile, and stored ones at 2."""
+    older = enumerate(tables.metered_trips(1500, per_mile=2.0, seed=2))
+    return tables.write(
+        tmp_path_factory.mktemp("metered"),
+        raw_trips=[tables.raw_trip(**trip) for trip in tables.metered_trips(3000)],
+        trip_history=[tables.stored_trip(number, **trip) for number, trip in older],
+    )
+
+
+@pytest.fixture(scope="session")
+def trained_lake(spark, sample_dir, tmp_path_factory):
+    """A lake whose serving model is the full forest of ``sample_dir``."""
+    folder = str(tmp_path_factory.mktemp("trained"))
+    train_price_model(spark, sample_dir, folder)
+    return folder

@@ -1,4 +1,4 @@
-"""Builders for small input tables. All names, trips and corrupted values are made up for the tests."""
+"""Builders for small input tables. All names, trips and corrupted values are made up for tests."""
 
 import math
 import random
@@ -88,18 +88,42 @@ def form(form_id, **changes):
     return {"form_id": form_id} | usual | changes
 
 
-def write_file(path, table, rows):
-    """Write dicts or tuples as one Parquet file with the schema of ``table``."""
+def metered_trips(count, per_mile=3.0, seed=1):
+    """``raw_trip`` changes for trips priced by their distance, with an evening surcharge."""
+    rng, trips = random.Random(seed), []
+    for _ in range(count):
+        pickup = datetime(2025, 10, 10) + timedelta(minutes=rng.randrange(28 * 24 * 60))
+        miles = round(rng.uniform(0.3, 20), 2)
+        price = 4 + per_mile * miles + 6 * (pickup.hour >= 16) + rng.uniform(-1, 1)
+        trips.append(
+            {
+                "tpep_pickup_datetime": pickup,
+                "trip_distance": miles,
+                "pulocationid": rng.choice([1, 2, 3, 5]),
+                "passenger_count": rng.choice([1, 1, 2, 4]),
+                "total_amount": round(price, 2),
+            }
+        )
+    return trips
+
+
+def _arrow_table(table, rows):
     schema = to_arrow_schema(SCHEMAS[table])
     records = [r if isinstance(r, dict) else dict(zip(schema.names, r, strict=True)) for r in rows]
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    return pa.Table.from_pylist(records, schema)
+
+
+def frame(spark, table, rows):
+    """Dicts or tuples as a DataFrame with the schema of ``table``."""
+    return spark.createDataFrame(_arrow_table(table, rows), SCHEMAS[table])
 
 
 def add_file(folder, table, rows):
-    """Let one more file of ``table`` arrive."""
-    dataset = Path(folder) / f"{table}.parquet"
-    write_file(dataset / f"part-{len(list(dataset.glob('*'))):04d}.parquet", table, rows)
+    """Let one more file of ``table`` arrive. A running stream never sees it half written."""
+    dataset, upload = Path(folder) / f"{table}.parquet", Path(folder) / "upload"
+    dataset.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(table, rows), upload)
+    upload.rename(dataset / f"part-{len(list(dataset.iterdir())):04d}.parquet")
 
 
 def write(folder, **given):
@@ -114,7 +138,7 @@ def odd_tables(seed=7):
     rng = random.Random(seed)
 
     def vary(choices, share):
-        return {name: rng.choice(values) for name, values in choices.items() if rng.random() < share}
+        return {name: rng.choice(pool) for name, pool in choices.items() if rng.random() < share}
 
     times = [SKIPPED_TIME, DOUBLED_TIME, datetime(2025, 10, 31, 23, 59, 59, 999999)]
     times += [datetime(2025, 11, 1), datetime(1969, 12, 31, 23), datetime(2071, 6, 5, 7)]
@@ -158,7 +182,8 @@ def odd_tables(seed=7):
     names = [None, "", "Hill", "hill", "Hill ", "Harbour", "Prince's Quay", "Nowhere"]
     filled = entries | {"submitted_at": times, "pu_name": names, "do_name": names}
     filled["trip_date"] = [date(2025, 3, 9), date(2026, 1, 26)]
-    filled["trip_time"] = ["02:30", "00:00", "23:59", "24:00", "9:05", " 10:00", "10:00\n", "", "7pm"]
+    filled["trip_time"] = ["02:30", "00:00", "23:59"]
+    filled["trip_time"] += ["24:00", "9:05", " 10:00", "10:00\n", "", "7pm"]
 
     requests = [request(number, **vary(asked, 0.5)) for number in range(400)]
     return {
