@@ -35,6 +35,12 @@ def parse_month(month: str) -> int:
     return first_day.year * 100 + first_day.month
 
 
+def is_in_month(time: str, month: int) -> Column:
+    """Whether the time has that ``month_number``, as a range that a scan can filter by."""
+    start = f"TIMESTAMP_NTZ '{month // 100:04d}-{month % 100:02d}-01'"
+    return F.expr(f"{time} >= {start} AND {time} < {start} + INTERVAL 1 MONTH")
+
+
 def at_clock(day: Column, hour: Column, minute: Column) -> Column:
     """The wall-clock time made of a date, an hour and a minute."""
     return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute)

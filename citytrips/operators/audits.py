@@ -15,7 +15,7 @@ from citytrips.functions.numbers import clamp, finite_mean, is_finite
 from citytrips.functions.rules import any_of
 from citytrips.functions.times import month_start
 from citytrips.operators.cleaning import TEXT_READERS
-from citytrips.operators.tallies import label_at, positions, stack
+from citytrips.operators.tallies import id_block, ids_in_block, label_at, positions, stack
 from citytrips.operators.validation import is_unlisted, look_up_key, look_up_trip_keys
 from citytrips.schemas import (
     AMOUNTS,
@@ -66,10 +66,12 @@ def unlisted_ids(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def _count_breaches(table: str, rows: DataFrame, rules: dict[str, dict[str, str]]) -> DataFrame:
+def _count_breaches(
+    table: str, rows: DataFrame, rules: dict[str, dict[str, str]], size: str = "count(*)"
+) -> DataFrame:
     """One row per rule and column from a single pass. ``rules`` holds the counting aggregates."""
     lines = [
-        f"'{table}', '{column}', '{rule}', count(*), {violations}"
+        f"'{table}', '{column}', '{rule}', coalesce({size}, 0), coalesce({violations}, 0)"
         for rule, columns in rules.items()
         for column, violations in columns.items()
     ]
@@ -77,10 +79,6 @@ def _count_breaches(table: str, rows: DataFrame, rules: dict[str, dict[str, str]
     return rows.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS ({header})")
 
 
-def _repeats(key: str) -> dict[str, str]:
-    return {key: f"count({key}) - count(DISTINCT {key})"}
-
-
 def _nulls(*names: str) -> dict[str, str]:
     return {name: f"count_if({name} IS NULL)" for name in names}
 
@@ -89,13 +87,17 @@ def constraint_breaches(silver: DataFrame, history: DataFrame, dimensions: Dimen
     """How many rows break each key, not-null, length and numeric range rule of the warehouse."""
     too_large = {name: f"count_if(abs({name}) >= {money.MONEY_LIMIT}D)" for name in MEASURES}
     silver_rules = {"not_null": _nulls(*REQUIRED_TRIP_COLUMNS), "numeric_range": too_large}
+    blocks = history.groupBy(id_block("trip_id")).agg(
+        F.count("*").alias("trips"), (F.count("trip_id") - ids_in_block("trip_id")).alias("repeats")
+    )
+    history_rules = {"unique": {"trip_id": "sum(repeats)"}}
     reports = [
         _count_breaches("silver", silver, silver_rules),
-        _count_breaches("trip_history", history, {"unique": _repeats("trip_id")}),
+        _count_breaches("trip_history", blocks, history_rules, size="sum(trips)"),
     ]
     for each, rows in dimensions.items():
         rules = {
-            "unique": _repeats(each.key),
+            "unique": {each.key: f"count({each.key}) - count(DISTINCT {each.key})"},
             "not_null": _nulls(each.label) if each.label_required else {},
             "length": {each.label: f"count_if(length({each.label}) > {each.max_length})"},
         }

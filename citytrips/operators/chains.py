@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
 from citytrips.operators.routes import distance_totals, mean_distance_cents
 from citytrips.operators.zones import zone_pairs
-from citytrips.runtime import broadcast_if_small, materialize, task_slots
+from citytrips.runtime import broadcast_if_few, broadcast_if_small, materialize, task_slots
 from citytrips.schemas import ROUTE
 
 # A chain's cost is its length in hundredths of a mile, followed by its number of legs in the low
@@ -16,11 +16,11 @@ from citytrips.schemas import ROUTE
 LEG_BITS = 16
 
 
-def _legs_of(cost: str):
+def _legs_of(cost: str) -> Column:
     return F.col(cost).bitwiseAND(2**LEG_BITS - 1).cast("int")
 
 
-def _length_of(cost: str):
+def _length_of(cost: str) -> Column:
     return money.as_decimal(F.shiftright(cost, LEG_BITS))
 
 
@@ -37,16 +37,19 @@ def _cheapest_chains(legs: DataFrame) -> DataFrame:
     """The lowest cost for every connected pair, doubling the reach with each pass.
 
     A best chain of more than ``reach`` legs starts with a best chain of exactly ``reach`` legs. So
-    only those are extended, and the search is over when there are none.
+    only those are extended, and the search is over when there are none. All chains from one zone
+    are made in the same task, which keeps just the cheapest to each destination.
     """
     best, reach = legs, 1
     while not (heads := best.where(_legs_of("cost") == reach)).isEmpty():
-        heads = heads.toDF("pu_location_id", "via", "head")
+        tails = broadcast_if_few(best).toDF("via", "do_location_id", "tail")
         longer = (
-            heads.repartition(task_slots(legs.sparkSession), "via")
-            .join(best.toDF("via", "do_location_id", "tail"), "via")
+            heads.toDF("pu_location_id", "via", "head")
+            .repartition(task_slots(legs.sparkSession), "pu_location_id")
+            .join(tails, "via")
             .where("pu_location_id != do_location_id")
-            .select(*ROUTE, (F.col("head") + F.col("tail")).alias("cost"))
+            .groupBy(*ROUTE)
+            .agg(F.min(F.col("head") + F.col("tail")).alias("cost"))
         )
         best = materialize(best.union(longer).groupBy(*ROUTE).agg(F.min("cost").alias("cost")))
         reach *= 2

@@ -26,6 +26,20 @@ def label_at(position: str, labels: Sequence[str]) -> Column:
     return F.get(F.lit(list(labels)), position)
 
 
+def id_block(name: str) -> Column:
+    """Which run of 64 consecutive numbers an id lies in."""
+    return F.shiftright(name, 6)
+
+
+def ids_in_block(name: str) -> Column:
+    """Aggregate: the exact number of different ids among rows of one ``id_block``.
+
+    Summing these gives what ``count_distinct`` does. But that shuffles every id, whereas here a
+    task sends one word of bits per block, and generated keys come in long runs.
+    """
+    return F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({name} & 63)))), 0)")
+
+
 def count_by(key: Column, tables: dict[str, DataFrame], revenue_of: Iterable[str]) -> DataFrame:
     """One row per value of ``key`` in any table, with each table's row count under its name.
 

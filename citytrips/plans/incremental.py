@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
-from citytrips.functions.times import month_number, month_start, parse_month, pickup_date
+from citytrips.functions.times import is_in_month, month_start, parse_month, pickup_date
 from citytrips.operators import reports, routes, zones
 from citytrips.operators.cleaning import clean, clean_and_flag, typed
 from citytrips.operators.copies import surplus_rows
@@ -109,11 +109,17 @@ def reload_fact_month(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, month: str = "2025-11"
 ) -> DataFrame:
     """Replace one month of the fact table from the delivery, and count all months' rows."""
-    inputs, number = Inputs(spark, data_dir, lake_dir), parse_month(month)
-    fact = _stored_fact(inputs, Lake(spark, lake_dir))
-    trips = _checked_delivery(inputs).valid().where(month_number("pickup_datetime") == number)
+    inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
+    number = parse_month(month)
+    delivered = clean_and_flag(inputs.raw_trips()).where(is_in_month("pickup_datetime", number))
+    trips = CheckedTrips(delivered, inputs.trip_dimensions())
+    steps = [
+        lambda: _stored_fact(inputs, lake),
+        lambda: lake.quarantine().put(f"month-{month}", trips.refused()),
+    ]
+    fact, _ = concurrently(spark, steps)
     before = {"rows_before": fact.read(), "removed_rows": fact.read({number})}
-    loaded = fact.replace(trips, {number})
+    loaded = fact.replace(trips.valid(), {number})
     return count_by(
         month_start("pickup_datetime").alias("pickup_month"),
         before | {"loaded_rows": loaded, "rows_after": fact.read()},

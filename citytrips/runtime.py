@@ -69,6 +69,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return _broadcast_within_limit(rows, _estimated_bytes(rows))
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count a materialized table of numbers, and broadcast it if that makes it small."""
+    return _broadcast_within_limit(stored, stored.count() * 8 * (len(stored.columns) + 1))
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute a table of numbers, count it, and broadcast it if it turns out small.
 
@@ -76,8 +81,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     of a join before noticing that, say, the statistics per route fit in a few megabytes. Beyond
     the limit the join does shuffle, and adaptive execution splits its hot keys.
     """
-    stored = materialize(rows)
-    return _broadcast_within_limit(stored, stored.count() * 8 * (len(stored.columns) + 1))
+    return broadcast_if_few(materialize(rows))
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -10,7 +10,7 @@ from citytrips.functions.times import pickup_date
 from citytrips.operators.cleaning import clean, clean_and_flag
 from citytrips.operators.reports import hourly_demand
 from citytrips.operators.routes import delivered_distance_stats
-from citytrips.operators.tallies import stack
+from citytrips.operators.tallies import id_block, ids_in_block, stack
 from citytrips.operators.validation import CheckedTrips
 from citytrips.schemas import ROUTE, SILVER
 from citytrips.sources.inputs import Inputs
@@ -45,15 +45,19 @@ def stream_load_fact(spark: SparkSession, data_dir: str, lake_dir: str | None =
     writer = clean_and_flag(inputs.stream("raw_trips")).writeStream.foreachBatch(store)
     sinks.drain(writer, lake, "fact")
 
-    day = pickup_date()
-    loaded = fact.read().select(day, "trip_id", money.cents("total_amount").alias("cents"))
-    days = stack([loaded, quarantine.read().select(day, "reasons")]).groupBy("pickup_date")
-    return days.agg(
-        F.count_if(F.isnull("reasons")).alias("fact_rows"),
-        F.count("reasons").alias("quarantined_rows"),
-        F.count_distinct("trip_id").alias("distinct_ids"),
-        money.total("cents").alias("revenue"),
+    loaded = (
+        fact.read()
+        .groupBy(pickup_date(), id_block("trip_id"))
+        .agg(
+            F.count("*").alias("fact_rows"),
+            ids_in_block("trip_id").alias("distinct_ids"),
+            F.sum(money.cents("total_amount")).alias("cents"),
+        )
     )
+    refused = quarantine.read().select(pickup_date(), F.lit(1).alias("quarantined_rows"))
+    days = stack([loaded, refused]).fillna(0).groupBy("pickup_date")
+    counts = [F.sum(name).alias(name) for name in ("fact_rows", "quarantined_rows", "distinct_ids")]
+    return days.agg(*counts, money.total("cents").alias("revenue"))
 
 
 def stream_hourly_demand(
