@@ -88,7 +88,8 @@ def append_new_trips(spark: SparkSession, data_dir: str, lake_dir: str | None =
     }
     days = count_by(pickup_date(), tables, revenue_of=["held_rows", "added_rows"])
     skipped = F.expr("cleaned_rows - quarantined_rows - added_rows AS skipped_rows")
-    return days.select("pickup_date", "held_rows", "added_rows", skipped, "revenue")
+    stored_days = days.where("held_rows + added_rows > 0")
+    return stored_days.select("pickup_date", "held_rows", "added_rows", skipped, "revenue")
 
 
 def upsert_corrected_trips(
