@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -12,17 +11,15 @@ from pyspark.sql import functions as F
 
 from citytrips.functions import money
 from citytrips.functions.numbers import clamp, finite_mean, is_finite
-from citytrips.functions.rules import any_of
+from citytrips.functions.rules import any_of, first_broken
 from citytrips.functions.times import month_start
-from citytrips.operators.cleaning import TEXT_READERS
+from citytrips.operators.cleaning import TEXT_READERS, with_all_fees
 from citytrips.operators.tallies import id_block, ids_in_block, label_at, positions, stack
 from citytrips.operators.validation import is_unlisted, look_up_key, look_up_trip_keys
 from citytrips.schemas import (
-    AMOUNTS,
     BIGINT,
     BOROUGHS,
     DOUBLE,
-    EXTRA_FEES,
     MEASURES,
     RAW,
     RAW_NAMES,
@@ -35,7 +32,9 @@ from citytrips.schemas import (
     Dimensions,
 )
 
-CHARGES = tuple(name for name in AMOUNTS + EXTRA_FEES if name != "total_amount")
+# No city trip takes more hours than this, or averages more miles per hour.
+LONGEST_TRIP_HOURS, TOP_SPEED = 6, 100
+
 NUMERIC_RAW_COLUMNS = tuple(field.name for field in RAW if field.dataType in (BIGINT, DOUBLE))
 
 
@@ -162,7 +161,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """Per pickup month and numeric column: nulls, impossible values, extremes and mean."""
     values = F.array(*NUMERIC_RAW_COLUMNS).cast("array<double>")
     cells = (
-        raw.withColumn("pickup_month", month_start("tpep_pickup_datetime"))
+        with_all_fees(raw)
+        .withColumn("pickup_month", month_start("tpep_pickup_datetime"))
         .select("pickup_month", F.posexplode(values).alias("position", "value"))
         .withColumn("finite", F.when(is_finite("value"), F.col("value")))
     )
@@ -182,39 +182,21 @@ def column_profile(raw: DataFrame) -> DataFrame:
     return profile.drop("position")
 
 
-def total_gaps(raw: DataFrame) -> DataFrame:
-    """Per vendor and month: how often, and by how much, totals differ from the sum of charges."""
-    difference = reduce(operator.sub, map(money.rounded_cents, ("total_amount", *CHARGES)))
-    checkable = money.fits_money("total_amount", *CHARGES)
-    gaps = raw.withColumns({name: F.expr(f"nvl({name}, 0D)") for name in CHARGES}).select(
-        F.col("vendorid").cast("long").alias("vendorid"),
-        month_start("tpep_pickup_datetime").alias("pickup_month"),
-        F.when(checkable, difference).cast("long").alias("gap"),
-    )
-    gap = F.col("gap")
-    return gaps.groupBy("vendorid", "pickup_month").agg(
-        F.count("*").alias("trips"),
-        F.count_if(gap.isNull()).alias("unchecked"),
-        F.count_if(gap == 0).alias("matching"),
-        F.count_if(gap > 0).alias("total_higher"),
-        F.count_if(gap < 0).alias("total_lower"),
-        money.total(gap).alias("net_gap"),
-    )
-
+def time_faults(silver: DataFrame) -> DataFrame:
+    """Per vendor and month: its trips, and how many have each fault in their times.
 
-def reversals(raw: DataFrame) -> DataFrame:
-    """Negative rows set against the charges of the same trip and amount.
-
-    Charges of one group are interchangeable, so counting both signs stands in for pairing rows.
+    A trip counts under the first fault that it has.
     """
-    total = F.col("total_amount")
-    trip = [F.col(RAW_NAMES[name]).alias(RAW_NAMES[name]) for name in TRIP_IDENTITY]
-    groups = (
-        raw.where(is_finite(total) & (total != 0))
-        .groupBy(*trip, F.abs(total).alias("amount"))
-        .agg(F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("reversals"))
-    )
-    cancelled = F.least("charges", "reversals")
-    return groups.where("reversals > 0").withColumns(
-        {"cancelled": cancelled, "unmatched": F.col("reversals") - cancelled}
-    )
+    duration = "dropoff_datetime - pickup_datetime"
+    speeding = F.expr(f"trip_distance * 3600 > {TOP_SPEED} * bigint({duration})")
+    faults = {
+        "missing_time": F.expr("pickup_datetime IS NULL OR dropoff_datetime IS NULL"),
+        "ends_before_start": F.expr("dropoff_datetime < pickup_datetime"),
+        "no_duration": F.expr("dropoff_datetime = pickup_datetime"),
+        "too_long": F.expr(f"{duration} > INTERVAL {LONGEST_TRIP_HOURS} HOURS"),
+        "too_fast": is_finite("trip_distance") & speeding,
+    }
+    judged = silver.withColumn("fault", first_broken(faults))
+    months = judged.groupBy("vendor_id", month_start("pickup_datetime").alias("pickup_month"))
+    counts = [F.count_if(F.col("fault") == name).alias(name) for name in faults]
+    return months.agg(F.count("*").alias("trips"), *counts)

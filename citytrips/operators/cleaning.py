@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, StructField
 
 from citytrips.functions import text
-from citytrips.schemas import DOUBLE, INT, OVERFLOW_FLAG, RAW_NAMES, SILVER, STRING, WALL_CLOCK
+from citytrips.schemas import (
+    DOUBLE,
+    EXTRA_FEES,
+    INT,
+    OVERFLOW_FLAG,
+    RAW_NAMES,
+    SILVER,
+    STRING,
+    WALL_CLOCK,
+)
 
 TEXT_READERS = {INT: text.parse_int, DOUBLE: text.parse_double, WALL_CLOCK: text.parse_meter_time}
 
@@ -52,6 +61,13 @@ def typed(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*_silver_columns(_delivered_fields(raw)))
 
 
+def with_all_fees(raw: DataFrame) -> DataFrame:
+    """The delivery with nulls for the fees that did not exist yet when its files were written."""
+    delivered = {name.lower() for name in raw.columns}
+    absent = [f"double(NULL) AS {fee}" for fee in EXTRA_FEES if fee not in delivered]
+    return raw.selectExpr("*", *absent)
+
+
 def _is_positive(name: str) -> Column:
     """Null fails; NaN passes, as it does in a bare ``> 0``.
 

@@ -49,6 +49,25 @@ def name_list(zones: DataFrame) -> DataFrame:
     ).withColumn("place", F.row_number().over(Window.orderBy("name")))
 
 
+def unknown_names(forms: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each name on the forms that no zone has, with its ``entries`` and the zone probably meant.
+
+    That is the zone whose name differs only in case, Unicode form or surrounding spaces; of
+    several, the one with the highest id.
+    """
+    spelling = F.collate(F.trim("name"), "UNICODE_CI").alias("spelling")
+    meant = F.max(F.struct("zone_id", F.col("name").alias("zone_name"))).alias("meant")
+    return (
+        forms.select(F.explode(F.array("pu_name", "do_name")).alias("name"))
+        .where("name IS NOT NULL")
+        .join(broadcast_if_small(zones), "name", "left_anti")
+        .groupBy("name")
+        .agg(F.count("*").alias("entries"), spelling)
+        .join(zones.groupBy(spelling).agg(meant), "spelling", "left")
+        .select("name", "entries", "meant.*")
+    )
+
+
 def zone_pairs(zones: DataFrame) -> DataFrame:
     """Every route that the zone list allows, for lookup tables that need a row for each.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citytrips.ml.features import training_conditions
-from citytrips.operators import audits
+from citytrips.operators import audits, charges
 from citytrips.operators.cleaning import clean, silver_conditions, typed
+from citytrips.operators.zones import unknown_names
+from citytrips.schemas import ZONES
 from citytrips.sources.inputs import Inputs
 
 
@@ -48,9 +50,27 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per vendor and month how often the total differs from the sum of the charges."""
-    return audits.total_gaps(Inputs(spark, data_dir).raw_trips())
+    return charges.total_gaps(Inputs(spark, data_dir).raw_trips())
 
 
 def reversed_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find charges that a negative row cancels; cleaning keeps them, which overstates revenue."""
-    return audits.reversals(Inputs(spark, data_dir).raw_trips())
+    return charges.reversals(Inputs(spark, data_dir).raw_trips())
+
+
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per vendor and month by how much repeated and reversed charges overstate revenue."""
+    return charges.revenue_corrections(Inputs(spark, data_dir).raw_trips())
+
+
+def implausible_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per vendor and month the cleaned trips whose duration or speed cannot be true."""
+    return audits.time_faults(clean(Inputs(spark, data_dir).raw_trips()))
+
+
+def unknown_zone_names(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """List the zone names that leave quote forms unanswered, with the zone probably meant."""
+    inputs = Inputs(spark, data_dir, lake_dir)
+    return unknown_names(inputs.table("quote_forms"), inputs.dimension(ZONES))

@@ -1,8 +1,9 @@
 """The results of ``quality`` in DuckDB's SQL."""
 
-from citytrips.operators.audits import CHARGES, NUMERIC_RAW_COLUMNS
-from citytrips.plans.ingest_sql import SILVER_COLUMNS, SILVER_ROWS, TEXT_VALUES
-from citytrips.schemas import DIMENSIONS, MEASURES, RAW_NAMES, TRIP_FOREIGN_KEYS
+from citytrips.operators.audits import NUMERIC_RAW_COLUMNS
+from citytrips.operators.charges import CHARGES
+from citytrips.plans.ingest_sql import IS_KEPT, SILVER_COLUMNS, SILVER_ROWS, TEXT_VALUES
+from citytrips.schemas import DIMENSIONS, MEASURES, RAW_NAMES, TRIP_FOREIGN_KEYS, TRIP_IDENTITY
 
 _UNION = " UNION ALL "
 
@@ -137,3 +138,36 @@ FROM (
 )
 WHERE reversals > 0
 """
+
+REVENUE_CORRECTIONS = f"""
+WITH amounts AS (
+    SELECT *, abs(TRY_CAST(total_amount::VARCHAR AS DECIMAL(10, 2))) AS amount,
+           bool_or(total_amount < 0) OVER same_charge AS is_reversed,
+           row_number() OVER (same_charge ORDER BY {IS_KEPT} DESC NULLS LAST) AS copy
+    FROM (SELECT {SILVER_COLUMNS} FROM raw_trips) WHERE abs(total_amount) < 99999999.995::DOUBLE
+    WINDOW same_charge AS (PARTITION BY {", ".join(TRIP_IDENTITY)}, amount)
+)
+SELECT vendor_id, date_trunc('month', pickup_datetime)::DATE AS pickup_month,
+       sum(amount)::DECIMAL(20, 2) AS gross,
+       sum(if(copy > 1, amount, 0))::DECIMAL(20, 2) AS repeated,
+       sum(if(copy = 1 AND is_reversed, amount, 0))::DECIMAL(20, 2) AS reversed,
+       (gross - repeated - reversed)::DECIMAL(20, 2) AS net
+FROM amounts WHERE {IS_KEPT} GROUP BY 1, 2
+"""
+
+TIME_FAULTS = f"""
+SELECT vendor_id, date_trunc('month', pickup_datetime)::DATE AS pickup_month, count(*) AS trips,
+       count(*) - count(seconds) AS missing_time,
+       count(*) FILTER (seconds < 0) AS ends_before_start,
+       count(*) FILTER (seconds = 0) AS no_duration,
+       count(*) FILTER (seconds > 21600) AS too_long,
+       count(*) FILTER (
+           seconds > 0 AND seconds <= 21600 AND isfinite(trip_distance)
+           AND trip_distance * 3600 > 100 * floor(seconds)
+       ) AS too_fast
+FROM (
+    SELECT *, (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 1e6 AS seconds
+    FROM ({SILVER_ROWS})
+)
+GROUP BY 1, 2
+"""
