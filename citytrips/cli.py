@@ -6,9 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings
 from citytrips.ml.model import PriceModel
 from citytrips.ml.scoring import price_of_trip
 from citytrips.operators.routes import distances_of_route
@@ -31,8 +33,18 @@ from citytrips.sources.seeds import write_standard_dimensions
 from citytrips.streaming import requests, trips
 
 JOB_MODULES = (
-    *(refresh, ingest, warehouse, incremental, quality),
-    *(dashboard, reporting, route_facts, training, quoting, trips, requests),
+    refresh,
+    ingest,
+    warehouse,
+    incremental,
+    quality,
+    dashboard,
+    reporting,
+    route_facts,
+    training,
+    quoting,
+    trips,
+    requests,
 )
 
 
@@ -46,27 +58,36 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Offer a flag, a number, a text or some numbers, going by the default."""
+    option, shown = f"--{name.replace('_', '-')}", f"default: {default}" if default else None
+    if default is False:
+        parser.add_argument(option, action="store_true")
+    elif isinstance(default, tuple):
+        parser.add_argument(option, type=int, nargs="+", default=default, help=shown)
+    else:
+        parser.add_argument(option, type=type(default), default=default, help=shown)
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """Offer each parameter of the job whose default is a flag, a number, a text or some numbers."""
     parser.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
     parser.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
     for name, parameter in inspect.signature(job).parameters.items():
-        option, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "lake_dir":
             parser.add_argument("--lake", dest=name, help="root of the stored tables and models")
-        elif default is False:
-            parser.add_argument(option, action="store_true")
-        elif isinstance(default, int | float | str):
-            parser.add_argument(option, type=type(default), help=f"default: {default}")
-        elif isinstance(default, tuple):
-            parser.add_argument(option, type=int, nargs="+", help=f"default: {default}")
+        elif name == "settings":
+            for setting, default in asdict(DEFAULT_FOREST).items():
+                _add_option(parser, setting, default)
+        elif parameter.default is not parameter.empty:
+            _add_option(parser, name, parameter.default)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = jobs()[options.command]
+    job, given = jobs()[options.command], vars(options) | {"spark": spark}
     accepted = inspect.signature(job).parameters
-    given = {name: value for name, value in vars(options).items() if value is not None}
-    result = job(spark, **{name: given[name] for name in accepted if name in given})
+    if "settings" in accepted:
+        given["settings"] = ForestSettings(**{name: given[name] for name in asdict(DEFAULT_FOREST)})
+    result = job(**{name: given[name] for name in accepted})
     if options.output:
         result.write.parquet(options.output)
     else:

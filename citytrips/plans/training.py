@@ -50,20 +50,31 @@ def train_price_model(
     return store.serving().metrics().withColumn("rmse_text", dollar_text("rmse"))
 
 
-def check_price_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run the five behaviour checks on the saved model and report on each."""
+def check_price_model(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Run the five behaviour checks on the saved model and report on each.
+
+    With ``strict``, the job fails unless all pass, so that a workflow stops there.
+    """
     try:
         model = stages.load_model(spark, data_dir, lake_dir)
     except (FileNotFoundError, PySparkException, Py4JJavaError):
         logger.exception("The price model does not load")
         model = None
-    return check_model(spark, model)
+    results = check_model(spark, model)
+    if strict and (failed := [row.check_name for row in results.collect() if not row.passed]):
+        raise RuntimeError(f"The price model fails these checks: {', '.join(failed)}")
+    return results
 
 
 def price_model_residuals(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Give the saved model's prediction and residual for every fitted and held-out trip."""
+    """Give the saved model's prediction and residual for every fitted and held-out trip.
+
+    Like the two jobs below, this is meant for the delivery on which the model was trained.
+    """
     model = stages.load_model(spark, data_dir, lake_dir)
     return evaluation.residuals(model, count_copies(training_set(spark, data_dir)))
 

@@ -42,6 +42,16 @@ def test_a_job_takes_options_and_writes_its_result(spark, run, odd_dir, tmp_path
     assert set(column(spark.read.parquet(output), "place")) == {1, 2}
 
 
+def test_strict_checks_fail_until_a_sound_model_is_trained(run, metered_dir, lake_dir):
+    places = ("--data", metered_dir, "--lake", lake_dir)
+    with pytest.raises(RuntimeError, match="fails these checks: model_exists"):
+        run("check_price_model", *places, "--strict")
+
+    assert "|    3|" in run("train_price_model", *places, "--trees", 3, "--max-depth", 6)
+
+    assert "false" not in run("check_price_model", *places, "--strict")
+
+
 def test_a_quote_falls_back_on_the_usual_distance_and_warns_of_an_odd_one(run, trained_lake):
     usual = run("quote", 161, 237, "--lake", trained_lake)
     far = run("quote", 161, 237, "--lake", trained_lake, "--distance", 60)
