@@ -12,12 +12,14 @@ from tests import tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with daylight saving shows up any code that lets wall-clock times shift. Tasks get a
-    # second attempt, as on a cluster.
+    # second attempt, as on a cluster. Tables this small never repay the JVM's optimizing compiler.
+    zone, quick_jvm = "America/New_York", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York",
-        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone={zone} {quick_jvm}",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.session.timeZone": zone,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

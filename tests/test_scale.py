@@ -123,7 +123,7 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     stored = runtime.materialize(spark.range(10))
 
     assert b"ReliableCheckpointRDD" in stored.rdd.toDebugString()
-    assert runtime.scratch_folder(spark, "test").startswith(runtime.shared_folder(spark))
+    assert runtime.scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 def cluster_session(settings):
