@@ -36,10 +36,10 @@ def write_dimensions(lake: Lake, dimensions: Dimensions) -> DataFrame:
     return checked
 
 
-def write_fact(lake: Lake, dimensions: Dimensions) -> DataFrame:
+def write_fact(lake: Lake, dimensions: Dimensions, delivery: str) -> DataFrame:
     """Replace the quarantine and the fact table from the silver layer, and return the latter."""
     trips = CheckedTrips(lake.silver().read(), dimensions)
-    lake.quarantine().replace("silver", trips.refused())
+    lake.quarantine().replace(delivery, trips.refused())
     return lake.fact().replace(trips.valid())
 
 

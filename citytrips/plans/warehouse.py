@@ -28,14 +28,14 @@ def load_fact_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """Clean the delivery, quarantine what breaks a rule and make the rest the fact table."""
     inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
     lake.silver().replace(clean_and_flag(inputs.raw_trips()))
-    return stages.write_fact(lake, inputs.trip_dimensions())
+    return stages.write_fact(lake, inputs.trip_dimensions(), inputs.delivery_name())
 
 
 def quarantine_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the cleaned trips that the warehouse would refuse, each with every reason."""
     inputs, quarantine = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir).quarantine()
     trips = CheckedTrips(clean_and_flag(inputs.raw_trips()), inputs.trip_dimensions())
-    quarantine.replace("silver", trips.refused())
+    quarantine.replace(inputs.delivery_name(), trips.refused())
     return quarantine.read().drop("delivery")
 
 

@@ -108,6 +108,12 @@ def test_reloading_a_month_leaves_the_files_of_the_others(spark, data_dir, lake)
     assert sorted(column(lake.fact().read(), "total_amount")) == [13, 20]
 
 
+def test_reloading_a_month_quarantines_its_refused_trips(spark, data_dir, lake):
+    incremental.reload_fact_month(spark, data_dir, lake.root, month="2025-11")
+
+    assert column(lake.quarantine().read(), "reasons") == ["unknown_pu_zone"]
+
+
 def test_totals_take_further_deliveries_without_the_history_or_earlier_rounding(
     spark, tmp_path, lake_dir
 ):
@@ -141,6 +147,14 @@ def test_a_new_zone_lets_refused_trips_in_and_reports_follow(spark, data_dir, la
     assert "New Quay" in column(quoting.zone_lookup(spark, data_dir, lake.root), "name")
 
 
+def test_appending_a_fully_loaded_delivery_doubles_nothing(spark, data_dir, lake):
+    warehouse.load_fact_trips(spark, data_dir, lake.root)
+
+    incremental.append_new_trips(spark, data_dir, lake.root)
+
+    assert (lake.fact().read().count(), lake.quarantine().read().count()) == (3, 1)
+
+
 def test_zone_changes_applied_again_alter_nothing(spark, data_dir, lake):
     first = incremental.upsert_zones(spark, data_dir, lake.root)
 
