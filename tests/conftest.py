@@ -14,10 +14,11 @@ def spark(tmp_path_factory):
     # A zone with daylight saving shows up any code that lets wall-clock times shift. Tasks get a
     # second attempt, as on a cluster. Tables this small never repay the JVM's optimizing compiler.
     zone, quick_jvm = "America/New_York", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    database_log = f"-Dderby.stream.error.file={tmp_path_factory.mktemp('logs')}/derby.log"
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Duser.timezone={zone} {quick_jvm}",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone={zone} {quick_jvm} {database_log}",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": zone,
         "spark.sql.shuffle.partitions": "8",
