@@ -5,14 +5,19 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.llm.decontamination import flag_contaminated
+from citytrips.llm.extraction import extract_main_text
+from citytrips.llm.katz import encode_corpus, fit_katz
 from citytrips.llm.line_templates import strip_template_lines
 from citytrips.llm.packing import pack_documents
 from citytrips.llm.partenum import similarity_components
 from citytrips.llm.quality import judge_quality
+from citytrips.llm.repeats import remove_repeats
+from citytrips.llm.substrings import remove_repeated_passages
+from citytrips.llm.toxicity import fit_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -27,6 +32,37 @@ def default_tokenizer() -> str:
     return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).absolute().as_uri()
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of the id puts a row in the fold; never so for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def bytes_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the 50-byte strings of earlier documents."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a backoff model that is fitted on six sevenths of them."""
+    corpus = encode_corpus(read_table(spark, data_dir, "documents"), training=~_in_fold(2, 7))
+    model = fit_katz(corpus)
+    return model.score(corpus).select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
     docs = read_table(spark, data_dir, "documents")
@@ -41,12 +77,33 @@ def packed_sequences(
     return pack_documents(docs, tokenizer_path or default_tokenizer())
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity, learning from four fifths of the table ``labels``."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels.where(~_in_fold(0, 5)))
+    return model.score(docs).select(
+        "doc_id",
+        _in_fold(0, 5).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def lines_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose template recurs across documents."""
     stripped = strip_template_lines(read_table(spark, data_dir, "documents"))
     return stripped.withColumn("n_dropped", F.size("dropped_lines").cast("long"))
 
 
+def words_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the 35-word runs that occur more than once."""
+    remains = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=35)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    return remains.select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold at least half of a benchmark item, in any order."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -58,3 +115,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_table(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "reasons")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every row of the table ``pages``."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
