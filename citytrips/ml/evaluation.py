@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytrips.functions.times import pickup_date
-from citytrips.ml.forest import ForestSettings, Pool, fit_forest, pool_trips, read_nodes
+from citytrips.ml.forest import FittingRows, ForestSettings, fit_forest, fitting_rows, read_nodes
 from citytrips.ml.model import PriceModel
 from citytrips.ml.splits import Division, divide, held_out_copies, with_split
 from citytrips.operators.copies import count_copies
@@ -69,10 +69,10 @@ def errors_on(counted: DataFrame, *predictions: Column) -> tuple[int, list[float
     return trips, errors
 
 
-def _fitted_model(pool: Pool, settings: ForestSettings, path: str | None = None) -> PriceModel:
-    spark = pool.rows.sparkSession
+def _fitted_model(fitted: FittingRows, settings: ForestSettings, path: str = "") -> PriceModel:
+    spark = fitted.rows.sparkSession
     path = path or scratch_folder(spark, "forest")
-    fit_forest(pool, path, settings)
+    fit_forest(fitted, path, settings)
     return PriceModel(spark, path)
 
 
@@ -81,10 +81,10 @@ def fit_and_measure(rows: Division, path: str, settings: ForestSettings) -> Metr
 
     The baseline is the error of always quoting the fitted rows' mean price.
     """
-    pool = pool_trips(rows.fitted, settings)
-    model = _fitted_model(pool, settings, path)
-    tested, errors = errors_on(rows.held_out, model.prediction(), F.lit(pool.mean_price))
-    return Metrics(pool.trips + tested, pool.trips, tested, model.trees, *errors)
+    fitted = fitting_rows(rows.fitted, settings)
+    model = _fitted_model(fitted, settings, path)
+    tested, errors = errors_on(rows.held_out, model.prediction(), F.lit(fitted.mean_price))
+    return Metrics(fitted.trips + tested, fitted.trips, tested, model.trees, *errors)
 
 
 def residuals(model: PriceModel, counted: DataFrame) -> DataFrame:
@@ -166,14 +166,15 @@ def compare_depths(
     """
     spark, depths = counted.sparkSession, sorted(set(depths))
     divisions = [divide(counted, fold, folds) for fold in range(folds)]
-    pools = concurrently(spark, [partial(pool_trips, each.fitted, settings) for each in divisions])
+    steps = [partial(fitting_rows, each.fitted, settings) for each in divisions]
+    fitted = concurrently(spark, steps)
 
     def trial(fold: int) -> tuple[int, list[float | None]]:
-        model = _fitted_model(pools[fold], replace(settings, max_depth=depths[-1]))
+        model = _fitted_model(fitted[fold], replace(settings, max_depth=depths[-1]))
         return errors_on(divisions[fold].held_out, *map(model.prediction, depths))
 
     # Small fits leave the cluster idle between tree levels; large ones need all of its memory.
-    at_once = max(1, task_slots(spark) // pools[0].partitions)
+    at_once = max(1, task_slots(spark) // fitted[0].partitions)
     trials = concurrently(spark, [partial(trial, fold) for fold in range(folds)], at_once)
     sizes, errors = zip(*trials, strict=True)
     if 0 in sizes:
@@ -195,12 +196,12 @@ def backtest(rows: DataFrame, cutoff: str, settings: ForestSettings) -> DataFram
     """
     is_earlier = F.col("pickup_datetime") < F.lit(cutoff).cast("timestamp_ntz")
     earlier = materialize(count_copies(rows.where(is_earlier).drop("pickup_datetime")))
-    pool = pool_trips(earlier, settings)
-    model = _fitted_model(pool, settings)
+    fitted = fitting_rows(earlier, settings)
+    model = _fitted_model(fitted, settings)
     later = rows.where(~is_earlier).withColumns({"copies": F.lit(1), "price": model.prediction()})
     return later.groupBy(pickup_date()).agg(
-        F.lit(pool.trips).cast("long").alias("train_rows"),
+        F.lit(fitted.trips).cast("long").alias("train_rows"),
         _trips().alias("test_rows"),
-        _rmse(pool.mean_price).alias("baseline_rmse"),
+        _rmse(fitted.mean_price).alias("baseline_rmse"),
         _rmse(F.col("price")).alias("rmse"),
     )

@@ -1,16 +1,10 @@
-"""Fitting the random forest with Spark ML, and reading its saved trees back.
-
-Spark ML sends statistics for every node of every tree from every partition, and with deep trees
-that costs more than reading the rows. So the forest is fitted as a few *groves* of trees at the
-same time, which keeps the cluster busy with far fewer partitions. Trees are independent of each
-other, so the groves together are an ordinary random forest. Every grove learns from all rows.
-"""
+"""Fitting the random forest with Spark ML, and reading its saved trees back."""
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,22 +12,21 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytrips.functions.numbers import clamp
 from citytrips.ml.features import DISTANCE_RANGE
 from citytrips.ml.splits import SEED
-from citytrips.operators.tallies import stack
-from citytrips.runtime import concurrently, materialize, task_slots
+from citytrips.operators.copies import expand_copies
+from citytrips.runtime import materialize
 from citytrips.schemas import FEATURES, TARGET
 from citytrips.sources import files
 
-GROVES = 5
 # A forest is broadcast for scoring, at 40 bytes a node.
 MAX_NODES = 2**22
-# No pooled row stands for more than this share of all trips.
-HEAVIEST_SHARE = 1e-4
 # Fewer rows are not worth a partition's statistics, and more crowd the memory of its task.
 ROWS_PER_PARTITION = (10_000, 500_000)
+# What one task may spend on the statistics of the nodes that a pass splits.
+STATISTICS_MEGABYTES = 128
 
+SAVED_CLASS = "org.apache.spark.ml.regression.RandomForestRegressionModel"
 # The parts of Spark ML's saved nodes that scoring and the feature ranking need.
 SAVED_NODE = """
     treeID INT,
@@ -62,8 +55,12 @@ class ForestSettings:
 DEFAULT_FOREST = ForestSettings()
 
 
-class Pool(NamedTuple):
-    """Weighted rows ready for fitting, with the number and mean price of the trips behind them."""
+class NothingToFit(ValueError):
+    """No trip is usable for training."""
+
+
+class FittingRows(NamedTuple):
+    """One stored row per trip, with the number of trips and their mean price."""
 
     rows: DataFrame
     partitions: int
@@ -71,10 +68,10 @@ class Pool(NamedTuple):
     mean_price: float
 
 
-def _partitions_for(spark: SparkSession, size: int) -> int:
+def _partitions_for(trips: int) -> int:
+    """Every partition sends statistics for every node, so their number grows slowly at first."""
     fewest, most = ROWS_PER_PARTITION
-    slots_per_grove = math.ceil(task_slots(spark) / GROVES)
-    return max(min(slots_per_grove, size // fewest), math.ceil(size / most))
+    return math.ceil(max(math.sqrt(trips / fewest), trips / most))
 
 
 def _distance_class(bins: int) -> Column:
@@ -87,86 +84,71 @@ def _distance_class(bins: int) -> Column:
     return F.expm1(F.rint(F.log1p("trip_distance") / step) * step)
 
 
-def pool_trips(counted: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Pool:
-    """Merge counted rows that no tree can separate into one, with a mean price and a ``weight``.
-
-    Those are rows with the same class of distance and equal other features. Split gains and leaf
-    means stay what they were; only the bootstrap draws the rows together. The fit passes over its
-    rows a dozen times or more, and this way their number levels off with the combinations that
-    occur instead of growing with the trips. A row that stands for very many trips is cut into equal
-    parts, so that no tree misses it whole.
+def fitting_rows(counted: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> FittingRows:
+    """Every copy of the counted rows as a row of its own, with its own price.
 
-    ``counted`` is read twice, so it should come from a checkpoint.
+    The bootstrap follows partition and position, so both are made a function of the rows alone:
+    the same trips and seed give the same forest on any cluster. ``counted`` is read twice, so it
+    should come from a checkpoint.
     """
-    counted = counted.withColumn("trip_distance", _distance_class(settings.bins))
-    size, trips, revenue = counted.agg(
-        F.approx_count_distinct(F.xxhash64(*FEATURES)),
-        F.sum("copies"),
-        F.sum(F.col("copies") * F.col(TARGET)),
-    ).first()
+    revenue = F.sum(F.col("copies") * F.col(TARGET))
+    trips, revenue = counted.agg(F.sum("copies"), revenue).first()
     if not trips:
-        raise ValueError("There are no trips to fit the price model on")
-
-    # Sums of whole millionths do not depend on the order of addition, so the fit can be repeated.
-    mean = F.expr(f"sum(copies * rint({TARGET} * 1e6)) / sum(copies) / 1e6")
-    parts = F.ceil(F.sum("copies") / max(1.0, trips * HEAVIEST_SHARE))
-    merged = counted.groupBy(*FEATURES).agg(
-        clamp(mean, F.min(TARGET), F.max(TARGET)).alias("label"),
-        (F.sum("copies") / parts).alias("weight"),
-        F.explode(F.sequence(F.lit(1), parts)).alias("part"),
-    )
-    # The bootstrap follows partition and position, so both are made a function of the values.
-    partitions = _partitions_for(counted.sparkSession, size)
-    ordered = merged.repartition(partitions, *FEATURES, "part").sortWithinPartitions(*FEATURES)
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
-    rows = materialize(vectors.select("features", "label", "weight"))
-    return Pool(rows, partitions, trips, revenue / trips)
+        raise NothingToFit("There are no trips to fit the price model on")
+    partitions = _partitions_for(trips)
+    dealt = expand_copies(counted).repartition(partitions, *FEATURES, TARGET, "copy")
+    ordered = dealt.sortWithinPartitions(*FEATURES, TARGET)
+    binned = ordered.withColumn("trip_distance", _distance_class(settings.bins))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(binned)
+    rows = materialize(vectors.select("features", F.col(TARGET).alias("label")))
+    return FittingRows(rows, partitions, trips, revenue / trips)
 
 
-def fit_forest(pool: Pool, path: str, settings: ForestSettings = DEFAULT_FOREST) -> None:
+def fit_forest(fitted: FittingRows, path: str, settings: ForestSettings = DEFAULT_FOREST) -> None:
     """Fit the price on the six features as plain numbers, and save the forest in a new folder.
 
-    Each subfolder of ``path`` is a grove that ``RandomForestRegressionModel.load`` can open.
+    ``RandomForestRegressionModel.load`` can open it.
     """
-    spark = pool.rows.sparkSession
-
-    def fit_grove(number: int) -> None:
-        regressor = RandomForestRegressor(
-            weightCol="weight",
-            numTrees=len(range(number, settings.trees, GROVES)),
-            maxDepth=settings.max_depth,
-            maxBins=settings.bins,
-            # Spark ML adds the partition's number to the seed, so the groves' seeds lie far apart.
-            seed=settings.seed + number * 2**32,
-            featureSubsetStrategy="all",
-        )
-        regressor.fit(pool.rows).write().session(spark).save(f"{path}/grove-{number}")
-
-    concurrently(spark, [partial(fit_grove, n) for n in range(min(GROVES, settings.trees))])
-
-
-def grove_paths(spark: SparkSession, path: str) -> list[str]:
-    """The groves of a saved forest. Raise ``FileNotFoundError`` if there are none."""
-    names = [name for name in files.list_names(spark, path) if name.startswith("grove-")]
-    if not names:
+    regressor = RandomForestRegressor(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.bins,
+        seed=settings.seed,
+        featureSubsetStrategy="all",
+        maxMemoryInMB=STATISTICS_MEGABYTES,
+    )
+    regressor.fit(fitted.rows).write().session(fitted.rows.sparkSession).save(path)
+
+
+def saved_tree_count(spark: SparkSession, path: str) -> int:
+    """How many trees the forest at ``path`` says it has. Raise unless it is a price forest."""
+    folder = f"{path}/metadata"
+    parts = [name for name in files.list_names(spark, folder) if name.startswith("part-")]
+    if not parts:
         raise FileNotFoundError(f"No forest is saved at {path}")
-    return [f"{path}/{name}" for name in names]
+    saved = json.loads("".join(files.read_text(spark, f"{folder}/{name}") for name in parts))
+    if (saved.get("class"), saved.get("numFeatures")) != (SAVED_CLASS, len(FEATURES)):
+        raise ValueError(f"{path} holds no regression forest on {len(FEATURES)} features")
+    return saved["numTrees"]
 
 
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """One row per node of a saved forest. Roots are node 0; leaves have feature and children -1."""
-    return stack(
-        spark.read.schema(SAVED_NODE)
-        .parquet(f"{grove}/data")
-        .selectExpr(
-            f"treeID * {GROVES} + {number} AS tree",
-            "nodeData.id AS node",
-            "nodeData.prediction AS price",
-            "nodeData.split.featureIndex AS feature",
-            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-            "nodeData.leftChild AS below",
-            "nodeData.rightChild AS above",
-            "nodeData.gain * nodeData.impurityStats[0] AS error_removed",
-        )
-        for number, grove in enumerate(grove_paths(spark, path))
-    )
+    """One row per node of a saved forest. Roots are node 0; leaves have feature and children -1.
+
+    The layout is Spark ML's own. A field that it has renamed fails the read instead of being null.
+    """
+    fields = {
+        "tree": "treeID",
+        "node": "nodeData.id",
+        "price": "nodeData.prediction",
+        "feature": "nodeData.split.featureIndex",
+        "threshold": "if(nodeData.leftChild < 0, 0, nodeData.split.leftCategoriesOrThreshold[0])",
+        "below": "nodeData.leftChild",
+        "above": "nodeData.rightChild",
+        "error_removed": "nodeData.gain * nodeData.impurityStats[0]",
+    }
+    required = [
+        f"coalesce({field}, raise_error('A node of the saved forest has no {name}')) AS {name}"
+        for name, field in fields.items()
+    ]
+    return spark.read.schema(SAVED_NODE).parquet(f"{path}/data").selectExpr(*required)

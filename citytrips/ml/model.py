@@ -18,7 +18,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from citytrips.ml.forest import read_nodes
+from citytrips.ml.forest import read_nodes, saved_tree_count
 from citytrips.schemas import FEATURES
 
 # ``_votes`` travels with the tasks, so executors need not have this package installed.
@@ -42,6 +42,7 @@ class PriceModel:
     """The forest saved at ``path``, loaded for scoring. ``ForestSettings`` bounds its size."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.trees = saved_tree_count(spark, path)
         table = read_nodes(spark, path).drop("error_removed").toArrow()
         table = table.sort_by([("tree", "ascending"), ("node", "ascending")])
         _, node, price, feature, threshold, below, above = (c.to_numpy() for c in table.columns)
@@ -50,7 +51,9 @@ class PriceModel:
         # A leaf leads to itself, so all rows can take the same number of steps.
         children = np.where(is_leaf, own, [own - node + below, own - node + above]).T
         roots = own[node == 0]
-        self.trees, self.depth, level = len(roots), 0, roots
+        if len(roots) != self.trees or 2 * is_leaf.sum() - len(node) != self.trees:
+            raise ValueError(f"{path} does not hold the {self.trees} whole trees that it names")
+        self.depth, level = 0, roots
         while (level := children[level[~is_leaf[level]]].ravel()).size:
             self.depth += 1
         arrays = (roots, feature.clip(0).astype(np.intp), threshold, children.ravel(), price)

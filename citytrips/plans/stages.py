@@ -92,19 +92,24 @@ def application_models(inputs: Inputs, settings: ForestSettings) -> ModelStore:
     return ModelStore(inputs.spark, f"{application_folder(inputs.spark)}/models/{name}")
 
 
-def serving_model(spark: SparkSession, data_dir: str, lake_dir: str | None) -> SavedModel:
-    """The saved model that a job is to use.
+def trained_models(spark: SparkSession, data_dir: str, lake_dir: str | None) -> ModelStore:
+    """Where a job finds its model.
 
-    With a lake, that is the lake's, and ``FileNotFoundError`` is raised if none was trained there.
-    Without one it is the model that this application trained on the same files, or trains now.
+    With a lake, that is the lake's store, which may be empty. Without one it holds the model that
+    this application trained on the same files, or trains now.
     """
     if lake_dir:
-        return Lake(spark, lake_dir).models().serving()
+        return Lake(spark, lake_dir).models()
     inputs = Inputs(spark, data_dir)
     store = application_models(inputs, DEFAULT_FOREST)
     if not store.exists:
         write_model(store, clean(inputs.raw_trips()), DEFAULT_FOREST)
-    return store.serving()
+    return store
+
+
+def serving_model(spark: SparkSession, data_dir: str, lake_dir: str | None) -> SavedModel:
+    """The serving one of ``trained_models``. Raise ``FileNotFoundError`` if there is none."""
+    return trained_models(spark, data_dir, lake_dir).serving()
 
 
 def load_model(spark: SparkSession, data_dir: str, lake_dir: str | None) -> PriceModel:

@@ -15,6 +15,7 @@ from citytrips.ml.checks import check_model
 from citytrips.ml.drift import distribution_shift
 from citytrips.ml.features import training_rows
 from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings
+from citytrips.ml.model import PriceModel
 from citytrips.ml.promotion import promote_if_better
 from citytrips.ml.splits import Division, divide, with_split
 from citytrips.operators.cleaning import clean, clean_and_flag
@@ -55,11 +56,13 @@ def check_price_model(
 ) -> DataFrame:
     """Run the five behaviour checks on the saved model and report on each.
 
-    With ``strict``, the job fails unless all pass, so that a workflow stops there.
+    With ``strict``, the job fails unless all pass, so that a workflow stops there. A model that
+    does not load fails every check, but an error in training one is raised.
     """
+    store = stages.trained_models(spark, data_dir, lake_dir)
     try:
-        model = stages.load_model(spark, data_dir, lake_dir)
-    except (FileNotFoundError, PySparkException, Py4JJavaError):
+        model = PriceModel(spark, store.serving().forest_path)
+    except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError):
         logger.exception("The price model does not load")
         model = None
     results = check_model(spark, model)
@@ -136,13 +139,15 @@ def promote_price_model(
 ) -> DataFrame:
     """Let the delivery's model replace the serving one only if it is better and passes its checks.
 
-    A lake without a serving model first gets one that is fitted on ``trip_history``.
+    A lake without a serving model first gets one that is fitted on ``trip_history``. The lake's
+    fact table would not do, as it may already hold the trips by which both models are judged.
     """
-    inputs, store = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir).models()
+    inputs, store = Inputs(spark, data_dir), Lake(spark, lake_dir).models()
     delivered = divide(stages.counted_training_rows(clean(inputs.raw_trips())))
 
     def serve_history_model() -> None:
-        rows = Division(stages.counted_training_rows(inputs.history()), delivered.held_out)
+        history = stages.counted_training_rows(inputs.table("trip_history"))
+        rows = Division(history, delivered.held_out)
         first = store.draft()
         metrics = evaluation.fit_and_measure(rows, first.forest_path, settings)
         first.write_metrics(metrics._replace(dataset_rows=metrics.train_rows))

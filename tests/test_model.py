@@ -1,21 +1,26 @@
 """Fitting, saving, checking and promoting the price model."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from citytrips.ml.checks import check_model
 from citytrips.ml.evaluation import feature_importances, fit_and_measure
-from citytrips.ml.forest import ForestSettings, fit_forest, grove_paths, pool_trips, read_nodes
+from citytrips.ml.forest import ForestSettings, fit_forest, fitting_rows, read_nodes
 from citytrips.ml.model import PriceModel
 from citytrips.ml.splits import Division, divide
 from citytrips.operators.copies import count_copies
-from citytrips.plans import quoting, stages, training
+from citytrips.plans import incremental, quoting, stages, training
 from citytrips.schemas import FEATURES
 from citytrips.sources.lake import Lake
 from citytrips.streaming import requests
@@ -35,8 +40,8 @@ def forest_path(spark, trained_lake):
 
 
 @pytest.fixture(scope="module")
-def groves(spark, forest_path):
-    return [RandomForestRegressionModel.load(path) for path in grove_paths(spark, forest_path)]
+def forest(spark, forest_path):
+    return RandomForestRegressionModel.load(forest_path)
 
 
 def test_the_forest_beats_the_mean_price_on_held_out_trips(spark, sample_dir, trained_lake):
@@ -51,20 +56,19 @@ def test_the_forest_beats_the_mean_price_on_held_out_trips(spark, sample_dir, tr
     assert saved.error_text() == f"{metrics.rmse:.2f} $"
 
 
-def test_predictions_are_those_of_spark_ml(spark, sample_dir, forest_path, groves):
+def test_predictions_are_those_of_spark_ml(spark, sample_dir, forest_path, forest):
     rows = quoting.request_features(spark, sample_dir).where("error IS NULL")
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    for number, grove in enumerate(groves):
-        rows = grove.transform(rows).withColumnRenamed("prediction", f"grove_{number}")
+    rows = forest.transform(rows)
 
     scored = rows.drop("features").withColumn("price", PriceModel(spark, forest_path).prediction())
 
     prices = scored.toArrow().to_pandas()
-    assert list(prices.price) == pytest.approx(list(prices.filter(like="grove_").mean(axis=1)))
+    assert list(prices.price) == pytest.approx(list(prices.prediction))
 
 
-def test_importances_are_those_of_spark_ml(spark, sample_dir, trained_lake, groves):
-    expected = np.mean([grove.featureImportances.toArray() for grove in groves], axis=0)
+def test_importances_are_those_of_spark_ml(spark, sample_dir, trained_lake, forest):
+    expected = forest.featureImportances.toArray()
 
     ranking = training.price_feature_importance(spark, sample_dir, trained_lake).toArrow()
 
@@ -88,9 +92,9 @@ def test_neither_layout_nor_held_out_prices_change_the_fit(spark, counted, small
 
 
 def test_the_top_of_a_forest_is_the_shallower_forest(spark, counted, small_forest, tmp_path):
-    pool = pool_trips(counted)
-    fit_forest(pool, f"{tmp_path}/deep", small_forest)
-    fit_forest(pool, f"{tmp_path}/shallow", replace(small_forest, max_depth=3))
+    fitted = fitting_rows(counted)
+    fit_forest(fitted, f"{tmp_path}/deep", small_forest)
+    fit_forest(fitted, f"{tmp_path}/shallow", replace(small_forest, max_depth=3))
 
     top = PriceModel(spark, f"{tmp_path}/deep").prediction(depth=3)
     shallow = PriceModel(spark, f"{tmp_path}/shallow").prediction()
@@ -98,17 +102,51 @@ def test_the_top_of_a_forest_is_the_shallower_forest(spark, counted, small_fores
     assert counted.select(F.max(F.abs(top - shallow))).first()[0] < 1e-9
 
 
-def test_pooling_keeps_every_trips_weight_and_cuts_up_a_much_repeated_one(counted):
-    skewed = counted.withColumn("copies", F.expr("if(trip_distance < 0.35, 500, copies)"))
-    trips, revenue = skewed.selectExpr("sum(copies)", "sum(copies * total_amount)").first()
+def test_every_trip_is_fitted_as_its_own_row_with_its_own_price(counted):
+    repeated = counted.withColumn("copies", F.expr("if(trip_distance < 0.35, 500, 4 * copies)"))
 
-    pool = pool_trips(skewed)
+    fitted = fitting_rows(repeated)
 
-    weight, earned, heaviest = pool.rows.selectExpr(
-        "sum(weight)", "sum(weight * label)", "max(weight)"
-    ).first()
-    assert (pool.trips, weight, earned) == pytest.approx((trips, trips, revenue))
-    assert trips > 3500 and heaviest <= 1
+    assert fitted.rows.columns == ["features", "label"]
+    assert fitted.rows.count() == fitted.trips > 10_000
+    prices = repeated.groupBy(F.col("total_amount").alias("label"))
+    assert_same_rows(
+        fitted.rows.groupBy("label").count(), prices.agg(F.sum("copies").alias("count"))
+    )
+
+
+def test_clusters_of_any_size_fit_the_same_forest(
+    spark, counted, small_forest, tmp_path, configure, monkeypatch
+):
+    repeated = counted.withColumn("copies", 15 * F.col("copies"))
+
+    for slots in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", slots)
+        configure({"spark.sql.shuffle.partitions": str(slots)})
+        fit_forest(fitting_rows(repeated), f"{tmp_path}/{slots}", small_forest)
+
+    assert_same_rows(*(read_nodes(spark, f"{tmp_path}/{slots}") for slots in (2, 16)))
+
+
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        (lambda nodes: nodes.filter(pc.field("treeID") > 0), "50 whole trees"),
+        (lambda nodes: nodes.rename_columns({"treeID": "treeNumber"}), "has no tree"),
+    ],
+    ids=["lost_tree", "renamed_field"],
+)
+def test_a_forest_in_another_layout_is_refused(spark, forest_path, tmp_path, damage, complaint):
+    shutil.copytree(f"{forest_path}/metadata", tmp_path / "metadata")
+    pq.write_to_dataset(damage(pq.read_table(f"{forest_path}/data")), tmp_path / "data")
+
+    with pytest.raises(Exception, match=complaint):
+        PriceModel(spark, str(tmp_path))
+
+
+def test_a_missing_input_is_an_error_and_not_a_failed_check(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        training.check_price_model(spark, str(tmp_path / "absent"))
 
 
 def test_a_forest_too_large_to_broadcast_is_refused():
@@ -126,21 +164,22 @@ def test_the_full_forest_passes_all_checks(spark, sample_dir, trained_lake):
 
 def test_a_flat_fare_fails_two_checks_and_needs_no_feature(spark, counted, small_forest, tmp_path):
     flat = counted.withColumn("total_amount", F.lit(10.0))
-    fit_forest(pool_trips(flat), str(tmp_path), small_forest)
+    fit_forest(fitting_rows(flat), f"{tmp_path}/flat", small_forest)
 
-    checks = check_model(spark, PriceModel(spark, str(tmp_path)))
+    checks = check_model(spark, PriceModel(spark, f"{tmp_path}/flat"))
 
     assert column(checks.where("NOT passed"), "check_name") == ["distance", "time_of_day"]
-    ranking = feature_importances(spark, str(tmp_path))
+    ranking = feature_importances(spark, f"{tmp_path}/flat")
     assert ranking.select("importance", "place").collect() == [(0, n) for n in range(1, 7)]
 
 
-def test_a_missing_or_broken_model_fails_every_check(spark, metered_dir, lake_dir):
+def test_a_missing_or_broken_model_fails_every_check(spark, metered_dir, lake_dir, forest_path):
     assert column(training.check_price_model(spark, metered_dir, lake_dir), "passed") == [False] * 5
 
     store = Lake(spark, lake_dir).models()
     broken = store.draft()
-    nodes = Path(broken.forest_path, "grove-0", "data")
+    shutil.copytree(f"{forest_path}/metadata", f"{broken.forest_path}/metadata")
+    nodes = Path(broken.forest_path, "data")
     nodes.mkdir(parents=True)
     # The corrupted file is made up for the test.
     (nodes / "part-0.parquet").write_text("not a Parquet file")
@@ -200,3 +239,14 @@ def test_a_candidate_that_fails_a_check_is_not_promoted(spark, tmp_path, lake_di
 
     assert new.rmse < old.rmse and new.checks_passed == 3
     assert (old.serving, new.serving) == (True, False)
+
+
+def test_promotion_is_the_same_before_and_after_the_delivery_is_loaded(
+    spark, metered_dir, lake_dir, small_forest
+):
+    before = training.promote_price_model(spark, metered_dir, settings=small_forest)
+
+    incremental.append_new_trips(spark, metered_dir, lake_dir)
+
+    after = training.promote_price_model(spark, metered_dir, lake_dir, small_forest)
+    assert_same_rows(after, before)
