@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +19,7 @@ from citytrips.sources.files import read_text
 
 VOCABULARY_BYTES = 48 * 1024 * 1024
 TEXTS_PER_STEP = 512
+ID_LISTS = pa.list_(pa.int32())
 
 # A tokenizer with these settings folds case, drops white space and parts letters from punctuation
 # before it merges, so no token depends on a neighbouring word.
@@ -25,32 +28,47 @@ WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+WORDWISE_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Runs of these letters pass through those normalizers and the split unchanged.
+PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 def is_wordwise(definition: str) -> bool:
     """Whether a text's ids under this tokenizer are those of its words, one after the other."""
     parts = json.loads(definition)
+    specials = [token["content"] for token in parts["added_tokens"]]
     return (
         (parts["normalizer"] or {}).get("normalizers") == WORDWISE_NORMALIZERS
-        and (parts["pre_tokenizer"] or {}).get("pretokenizers", [])[:1] == [WORDWISE_SPLIT]
-        and all(t["content"][0] == "<" and len(t["content"].split()) == 1 for t in parts["added_tokens"])
+        and (parts["pre_tokenizer"] or {}).get("pretokenizers") == WORDWISE_SPLITTERS
+        and all(each.startswith("<") and each.split() == [each] for each in specials)
     )
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    encoded = []
+    encoded = [pa.array([], ID_LISTS)]
     for rows in text_slices(pa.record_batch({"text": texts})):
         batch = tokenizer.encode_batch_fast(rows["text"].to_pylist(), add_special_tokens=False)
-        encoded.append(pa.array((each.ids for each in batch), pa.list_(pa.int32()), size=len(batch)))
+        encoded.append(pa.array((each.ids for each in batch), ID_LISTS, size=len(batch)))
     return pa.concat_arrays(encoded)
 
 
+def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Hand runs of ``PLAIN_LETTERS`` straight to the merges, which takes a third of the time."""
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    as_bytes = {ord(letter): split(letter)[0][0] for letter in PLAIN_LETTERS}
+    spelled = (word if word.isascii() else word.translate(as_bytes) for word in words.to_numpy(False))
+    ids = ([token.id for token in merge(word)] for word in spelled)
+    return pa.array(ids, ID_LISTS, size=len(words))
+
+
 def _chain(lists: pa.ListArray, chosen, offsets: np.ndarray) -> pa.ListArray:
     """The chosen lists, concatenated between consecutive offsets."""
     values, starts = list_values(lists.take(chosen))
@@ -59,13 +77,19 @@ def _chain(lists: pa.ListArray, chosen, offsets: np.ndarray) -> pa.ListArray:
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """Encode "word", "Word" and "word," through one entry for the letters and one for the comma."""
-    stems = pc.ascii_rtrim(words, ".,")
-    plain = pc.utf8_is_alpha(stems)
-    tails = pc.if_else(plain, pc.replace_substring_regex(words, "^[^.,]+", ""), "")
-    units = pa.concat_arrays([pc.if_else(plain, pc.ascii_lower(stems), words), tails])
-    units = units.dictionary_encode()
-    pairs = units.indices.to_numpy().reshape(2, -1).T.ravel()
-    return _chain(_encode(tokenizer, units.dictionary), pairs, np.arange(0, len(pairs) + 1, 2))
+    stop, comma = pc.ends_with(words, "."), pc.ends_with(words, ",")
+    stems = pc.if_else(pc.or_(stop, comma), pc.utf8_slice_codeunits(words, 0, -1), words)
+    # The dotted capital I is the one letter whose lower case ends in something else than a letter.
+    lettered = pc.and_not(pc.utf8_is_alpha(stems), pc.ends_with(stems, "İ"))
+    heads = pc.if_else(lettered, pc.ascii_lower(stems), words)
+    tails = pc.if_else(lettered, pc.if_else(stop, ".", pc.if_else(comma, ",", "")), "")
+    units = pa.concat_arrays([heads, tails]).dictionary_encode()
+    is_plain = pc.equal(pc.utf8_ltrim(units.dictionary, PLAIN_LETTERS), "").to_numpy(False)
+    plain, others = units.dictionary.filter(is_plain), units.dictionary.filter(~is_plain)
+    known = pa.concat_arrays([_encode_plain(tokenizer, plain), _encode(tokenizer, others)])
+    places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    pairs = places[units.indices.to_numpy()].reshape(2, -1).T.ravel()
+    return _chain(known, pairs, np.arange(0, len(pairs) + 1, 2))
 
 
 def _encode_by_word(tokenizer: Tokenizer, rows: pa.RecordBatch) -> Iterator[tuple]:
@@ -84,12 +108,15 @@ def map_token_ids(
 ) -> DataFrame:
     """Call ``work(rows, ids, offsets)`` on runs of rows; each ``text`` is followed by ``end_id``."""
     definition = read_text(texts.sparkSession, tokenizer_path)
-    shared, wordwise = texts.sparkSession.sparkContext.broadcast(definition), is_wordwise(definition)
+    loaded, wordwise = Tokenizer.from_str(definition), is_wordwise(definition)
+    loaded.no_truncation()
+    loaded.no_padding()
+    # Every instance keeps a cache in each of its threads, so a worker gets one instance and thread.
+    shared = texts.sparkSession.sparkContext.broadcast(loaded)
 
     def encode(batches):
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = shared.value
         for batch in batches:
             if wordwise:
                 runs = text_slices(batch, VOCABULARY_BYTES)
