@@ -133,7 +133,7 @@ def _strip(docs: DataFrame, settings: TemplateSettings, keep_first: bool) -> Dat
     lines, _ = _recurring(docs, settings)
     if keep_first:
         lines = lines.where(F.col("doc") != F.col("first_doc"))
-    drops = lines.groupBy("doc").agg(F.sort_array(F.collect_list("line_no")).alias("dropped"))
+    drops = lines.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
     joined = wrapped(docs).join(drops.hint("shuffle_hash"), "doc", "left")
     changed = F.col("dropped").isNotNull()
     split = joined.withColumn("lines", F.when(changed, _lines("row.text")))
