@@ -11,7 +11,7 @@ from random import Random
 
 from citytrips.llm.dom import CLUTTER_WORDS, CONTENT_WORDS
 
-MARKUP_STYLES = ("semantic", "semantic", "named", "named", "mixed", "mixed", "bare")
+MARKUP_STYLES = ("semantic", "semantic", "named", "named", "mixed", "mixed", "bare", "cells")
 
 
 class Layout:
@@ -26,7 +26,9 @@ class Layout:
             middle = self._box("main", CONTENT_WORDS, middle)
         middle = self._some(0.2, self._sidebar) + middle + self._some(0.4, self._sidebar)
         page = self._some(0.6, self._masthead, self._menu, self._notice) + self._wrapped(middle)
-        self.html = self._wrapped(page + self._some(0.2, self._notice) + self._some(0.85, self._footer))
+        foot = self._some(0.2, self._notice) + self._some(0.85, self._footer)
+        in_rows = self._style == "cells"
+        self.html = self._wrapped(f"<table><tr>{page}<tr>{foot}</table>" if in_rows else page + foot)
 
     def _chance(self, share: float) -> bool:
         return self._random.random() < share
@@ -51,6 +53,8 @@ class Layout:
 
     def _box(self, tag: str, names: set[str], inner: str) -> str:
         style = self._style
+        if style == "cells":
+            return f"<td><table><tr>{inner}</table></td>" if "<td" in inner else f"<td>{inner}</td>"
         if style == "mixed":
             style = self._random.choice(["semantic", "named", "named", "bare"])
         named = style == "named" or style == "semantic" and (tag == "div" or self._chance(0.3))
