@@ -16,6 +16,7 @@ from citytrips.ml.scoring import price_of_trip
 from citytrips.operators.routes import distances_of_route
 from citytrips.plans import (
     dashboard,
+    databases,
     incremental,
     ingest,
     quality,
@@ -37,6 +38,7 @@ JOB_MODULES = (
     ingest,
     warehouse,
     incremental,
+    databases,
     quality,
     dashboard,
     reporting,

@@ -29,10 +29,14 @@ def month_number(time: Column | str) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
+def month_of_day(day: date) -> int:
+    """The ``month_number`` of a date."""
+    return day.year * 100 + day.month
+
+
 def parse_month(month: str) -> int:
     """The ``month_number`` of a month written like ``2025-11``."""
-    first_day = date.fromisoformat(f"{month}-01")
-    return first_day.year * 100 + first_day.month
+    return month_of_day(date.fromisoformat(f"{month}-01"))
 
 
 def is_in_month(time: str, month: int) -> Column:

@@ -42,6 +42,8 @@ def _cheapest_chains(legs: DataFrame) -> DataFrame:
     """
     best, reach = legs, 1
     while not (heads := best.where(_legs_of("cost") == reach)).isEmpty():
+        if 2 * reach >= 2**LEG_BITS:
+            raise OverflowError(f"A shortest chain has {reach} legs, too many to extend")
         tails = broadcast_if_few(best).toDF("via", "do_location_id", "tail")
         longer = (
             heads.toDF("pu_location_id", "via", "head")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, StructField
@@ -96,9 +98,9 @@ def clean(raw: DataFrame) -> DataFrame:
     return typed(raw).where(is_kept())
 
 
-def clean_and_flag(raw: DataFrame) -> DataFrame:
-    """The rows of ``clean`` with ``OVERFLOW_FLAG``, as validation needs them."""
+def clean_and_flag(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``clean`` with ``OVERFLOW_FLAG`` for validation, and ``also`` other columns."""
     fields = _delivered_fields(raw)
     overflow = " OR ".join(_overflows(fields[c.name]) for c in SILVER if c.dataType == INT)
     flag = f"({overflow}) IS TRUE AS {OVERFLOW_FLAG}"
-    return raw.selectExpr(*_silver_columns(fields), flag).where(is_kept())
+    return raw.selectExpr(*_silver_columns(fields), flag, *also).where(is_kept())

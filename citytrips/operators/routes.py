@@ -69,15 +69,17 @@ class RouteHistory:
     """The distances driven on every route, computed once for any number of lookups."""
 
     def __init__(self, history: DataFrame):
-        stats = distance_stats(history).drop("trips")
-        self._stats = lookup_table(stats.toDF("_pickup", "_dropoff", *FALLBACK_DISTANCES))
+        stats = distance_stats(history).toDF("_pickup", "_dropoff", "_trips", *FALLBACK_DISTANCES)
+        self._stats = lookup_table(stats)
 
-    def attach(self, rows: DataFrame, pickup: str = ROUTE[0], dropoff: str = ROUTE[1]) -> DataFrame:
-        """Add ``has_history`` and the route's three distances, or the fallbacks."""
+    def attach(
+        self, rows: DataFrame, pickup: str = ROUTE[0], dropoff: str = ROUTE[1], count: bool = False
+    ) -> DataFrame:
+        """Add ``has_history``, or with ``count`` the ``trips``, and three distances or fallbacks."""
         same_route = F.expr(f"{pickup} = _pickup AND {dropoff} = _dropoff")
         return rows.join(self._stats, same_route, "left").selectExpr(
             *rows.columns,
-            "_pickup IS NOT NULL AS has_history",
+            "nvl(_trips, 0) AS trips" if count else "_pickup IS NOT NULL AS has_history",
             *(f"nvl({name}, {miles}D) AS {name}" for name, miles in FALLBACK_DISTANCES.items()),
         )
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
+from citytrips.functions.times import pickup_date
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -40,6 +41,27 @@ def ids_in_block(name: str) -> Column:
     return F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({name} & 63)))), 0)")
 
 
+def daily_totals(trips: DataFrame, keys: Sequence[str] = (), **counted: Column) -> DataFrame:
+    """Stored ``trips`` per pickup day and ``keys``: ``distinct_ids``, ``miles`` and ``revenue``.
+
+    Each of ``counted`` adds the number of trips that meet its condition.
+    """
+    parts = {
+        "trips": F.count("*"),
+        **{name: F.count_if(condition) for name, condition in counted.items()},
+        "distinct_ids": ids_in_block("trip_id"),
+    }
+    amounts = {"miles": "trip_distance", "revenue": "total_amount"}
+    blocks = trips.groupBy(pickup_date(), *keys, id_block("trip_id")).agg(
+        *(part.alias(name) for name, part in parts.items()),
+        *(F.sum(money.cents(column)).alias(name) for name, column in amounts.items()),
+    )
+    return blocks.groupBy("pickup_date", *keys).agg(
+        *(F.sum(name).alias(name) for name in parts),
+        *(money.total(name).alias(name) for name in amounts),
+    )
+
+
 def count_by(key: Column, tables: dict[str, DataFrame], revenue_of: Iterable[str]) -> DataFrame:
     """One row per value of ``key`` in any table, with each table's row count under its name.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
 from citytrips.functions.rules import all_broken, any_of
-from citytrips.runtime import broadcast_if_small
+from citytrips.runtime import broadcast_if_small, materialize
 from citytrips.schemas import MEASURES, OVERFLOW_FLAG, TRIP_COLUMNS, TRIP_FOREIGN_KEYS, Dimensions
 
 UNKNOWN_KEY_REASONS = {
@@ -43,11 +45,21 @@ def _any_measure(condition: str) -> Column:
     return F.expr(f"exists(array({sizes}), size -> {condition})")
 
 
+def as_flagged_silver(quarantined: DataFrame) -> DataFrame:
+    """Refused trips, ready to be checked again. Only their reasons tell of an overflow."""
+    return quarantined.withColumn(OVERFLOW_FLAG, F.col("reasons").contains("integer_overflow"))
+
+
 class CheckedTrips:
-    """Flagged silver rows, divided into those that the warehouse takes and those it refuses."""
+    """Flagged silver rows, divided into those that the warehouse takes and those it refuses.
+
+    With ``once`` they are read and looked up a single time, for callers that make several passes.
+    """
 
-    def __init__(self, silver: DataFrame, dimensions: Dimensions):
-        self._rows = look_up_trip_keys(silver, dimensions)
+    def __init__(self, silver: DataFrame, dimensions: Dimensions, once: bool = False):
+        looked_up = look_up_trip_keys(silver, dimensions)
+        self._rows = materialize(looked_up) if once else looked_up
+        self.silver = self._rows.select(silver.columns)
         self._missing_time = F.expr("pickup_datetime IS NULL OR dropoff_datetime IS NULL")
         self._unknown = {reason: is_unlisted(key) for key, reason in UNKNOWN_KEY_REASONS.items()}
         # One test covers both rules on amounts. Spelling them out for every row makes the generated
@@ -57,11 +69,12 @@ class CheckedTrips:
             [self._missing_time, F.col(OVERFLOW_FLAG), bad_amount, *self._unknown.values()]
         )
 
-    def valid(self) -> DataFrame:
+    def valid(self, also: Sequence[str] = ()) -> DataFrame:
         """The trips that break no rule, in the fact table's types but still without ids."""
         stored = {name: money.to_money(name) for name in MEASURES}
         stored |= {name: F.expr(f"bigint({name})") for name in TRIP_FOREIGN_KEYS}
-        return self._rows.where(~self._is_refused).withColumns(stored).selectExpr(*TRIP_COLUMNS)
+        accepted = self._rows.where(~self._is_refused).withColumns(stored)
+        return accepted.selectExpr(*TRIP_COLUMNS, *also)
 
     def refused(self) -> DataFrame:
         """All other trips, unrounded, with every broken rule in ``reasons``."""

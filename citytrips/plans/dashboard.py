@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from citytrips.operators import charts
 from citytrips.operators.quantiles import price_percentiles
-from citytrips.operators.tallies import stack
 from citytrips.operators.zones import with_borough
 from citytrips.plans import stages
 from citytrips.sources.inputs import Inputs
@@ -15,15 +14,6 @@ from citytrips.sources.lake import Lake
 
 BOX_PLOT_PERCENTS = (5, 25, 50, 75, 95)
 
-# How each chart dataset fills the columns seq, label, x and y of the stacked form.
-STACKED_COLUMNS = {"seq": "int", "label": "string", "x": "double", "y": "double"}
-AXES = {
-    "borough": ("place - 1", "borough", "NULL", "trips"),
-    "hour": ("pickup_hour", "NULL", "pickup_hour", "trips"),
-    "price_bins": ("bin", "NULL", "bin_start", "trips"),
-    "price_curve": ("point", "NULL", "price", "curve"),
-}
-
 
 def trips_by_borough(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count trips by the borough of their pickup zone, busiest first."""
@@ -74,10 +64,4 @@ def build_dashboard(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """Write the four chart datasets, replacing the previous ones, and return them stacked."""
     inputs = Inputs(spark, data_dir, lake_dir)
     written = stages.write_charts(Lake(spark, lake_dir), inputs.history(), inputs.geography())
-
-    def as_points(chart: str) -> DataFrame:
-        axes = zip(AXES[chart], STACKED_COLUMNS.items(), strict=True)
-        columns = [F.expr(value).cast(kind).alias(name) for value, (name, kind) in axes]
-        return written[chart].select(F.lit(chart).alias("chart"), *columns)
-
-    return stack(map(as_points, stages.CHARTS))
+    return charts.as_points(written)

@@ -1,74 +1,50 @@
 """Jobs that work a delivery into what is stored already.
 
 On a lake that lacks the table in question, each job first builds it from ``trip_history``. From
-then on it reads only the delivery and the stored months that the delivery touches. All jobs can be
+then on it reads only the delivery and the stored days that the delivery touches. All jobs can be
 repeated or restarted without counting anything twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
 from citytrips.functions.times import is_in_month, month_start, parse_month, pickup_date
-from citytrips.operators import reports, routes, zones
-from citytrips.operators.cleaning import clean, clean_and_flag, typed
+from citytrips.operators import routes, zones
+from citytrips.operators.cleaning import clean, clean_and_flag
 from citytrips.operators.copies import surplus_rows
-from citytrips.operators.merging import fold, trip_changes
-from citytrips.operators.tallies import count_by
-from citytrips.operators.validation import CheckedTrips
-from citytrips.runtime import concurrently
-from citytrips.schemas import BIGINT, BOROUGHS, ROUTE, TRIP_COLUMNS, ZONES, schema_of, types_of
-from citytrips.sources.fact_table import FactTable, pickup_months
+from citytrips.operators.merging import trip_changes
+from citytrips.operators.tallies import count_by, daily_totals, id_block, ids_in_block, stack
+from citytrips.operators.validation import CheckedTrips, as_flagged_silver
+from citytrips.plans import stages, totals
+from citytrips.runtime import concurrently, materialize, scratch_folder, spread
+from citytrips.schemas import BOROUGHS, OVERFLOW_FLAG, TRIP_COLUMNS, ZONES
+from citytrips.sources.deliveries import DeliveryLedger, content_digest
+from citytrips.sources.fact_table import FactTable
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
-from citytrips.sources.versions import Batch
+from citytrips.sources.layers import copy_dataset
+from citytrips.sources.trip_store import TripStore
+from citytrips.sources.versions import Store
 
 
-class _Load(NamedTuple):
-    """A checked delivery, the table it goes into, and the stored trips that it may repeat."""
+def _open_load(inputs: Inputs, lake: Lake, silver: DataFrame) -> tuple[TripStore, CheckedTrips]:
+    """The stored trips, and the delivered ones after their one validation."""
+    check = partial(CheckedTrips, silver, inputs.trip_dimensions(), once=True)
+    return concurrently(lake.spark, [partial(stages.stocked_trips, inputs, lake), check])
 
-    valid: DataFrame
-    quarantined: DataFrame
-    fact: FactTable
-    stored_alongside: DataFrame
 
+def _stored_alongside(fact: FactTable, valid: DataFrame) -> DataFrame:
+    """The stored trips that valid ones may repeat or correct: those of the same days."""
+    return fact.read_days([day for (day,) in valid.select(pickup_date()).distinct().collect()])
 
-class _RunningTotals(NamedTuple):
-    """A stored aggregate: how trips are summed up by ``keys``, and how two such sums combine."""
 
-    dataset: str
-    of_trips: Callable[[DataFrame], DataFrame]
-    keys: Sequence[str]
-    measures: Mapping[str, Callable[[str], Column]]
-
-
-def _checked_delivery(inputs: Inputs) -> CheckedTrips:
-    return CheckedTrips(clean_and_flag(inputs.raw_trips()), inputs.trip_dimensions())
-
-
-def _stored_fact(inputs: Inputs, lake: Lake) -> FactTable:
-    fact = lake.fact()
-    if not fact.exists:
-        fact.adopt(inputs.table("trip_history"))
-    return fact
-
-
-def _prepare_load(inputs: Inputs, lake: Lake) -> _Load:
-    """Open the fact table, quarantine the refused trips and find the delivery's months."""
-    delivery = _checked_delivery(inputs)
-    steps = [
-        lambda: _stored_fact(inputs, lake),
-        lambda: lake.quarantine().put(inputs.delivery_name(), delivery.refused()),
-        lambda: pickup_months(typed(inputs.raw_trips())),
-    ]
-    fact, quarantined, months = concurrently(lake.spark, steps)
-    return _Load(delivery.valid(), quarantined, fact, fact.read(months))
+def _append_missing(fact: FactTable, valid: DataFrame) -> DataFrame:
+    return fact.append(surplus_rows(valid, _stored_alongside(fact, valid)))
 
 
 def append_new_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -77,17 +53,14 @@ def append_new_trips(spark: SparkSession, data_dir: str, lake_dir: str | None =
     A trip that is delivered more often than it is stored gains the difference.
     """
     inputs = Inputs(spark, data_dir, lake_dir)
-    load = _prepare_load(inputs, Lake(spark, lake_dir))
-    held = load.fact.read()
-    added = load.fact.append(surplus_rows(load.valid, load.stored_alongside))
-    tables = {
-        "held_rows": held,
-        "added_rows": added,
-        "cleaned_rows": clean(inputs.raw_trips()),
-        "quarantined_rows": load.quarantined,
-    }
+    store, trips = _open_load(inputs, Lake(spark, lake_dir), clean_and_flag(inputs.raw_trips()))
+    held, valid = store.fact.read(), trips.valid()
+    steps = [partial(_append_missing, store.fact, valid), partial(store.quarantine.refile, trips)]
+    with store.transaction():
+        added, _ = concurrently(spark, steps)
+    tables = {"held_rows": held, "added_rows": added, "valid_rows": valid}
     days = count_by(pickup_date(), tables, revenue_of=["held_rows", "added_rows"])
-    skipped = F.expr("cleaned_rows - quarantined_rows - added_rows AS skipped_rows")
+    skipped = F.expr("valid_rows - added_rows AS skipped_rows")
     stored_days = days.where("held_rows + added_rows > 0")
     return stored_days.select("pickup_date", "held_rows", "added_rows", skipped, "revenue")
 
@@ -99,8 +72,15 @@ def upsert_corrected_trips(
 
     Corrected trips replace their stored versions and new ones are inserted, all in one step.
     """
-    load = _prepare_load(Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir))
-    changed, kept = load.fact.upsert(trip_changes(load.stored_alongside, load.valid))
+    inputs = Inputs(spark, data_dir, lake_dir)
+    store, trips = _open_load(inputs, Lake(spark, lake_dir), clean_and_flag(inputs.raw_trips()))
+
+    def merge() -> tuple[DataFrame, DataFrame]:
+        stored = _stored_alongside(store.fact, trips.valid())
+        return store.fact.upsert(trip_changes(stored, trips.valid()), among=stored)
+
+    with store.transaction():
+        (changed, kept), _ = concurrently(spark, [merge, partial(store.quarantine.refile, trips)])
     merged = changed.unionByName(kept.withColumn("action", F.lit("kept")))
     old_id = "if(action = 'inserted', NULL, trip_id) AS old_trip_id"
     return merged.selectExpr("trip_id", old_id, *TRIP_COLUMNS, "action")
@@ -113,14 +93,12 @@ def reload_fact_month(
     inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
     number = parse_month(month)
     delivered = clean_and_flag(inputs.raw_trips()).where(is_in_month("pickup_datetime", number))
-    trips = CheckedTrips(delivered, inputs.trip_dimensions())
-    steps = [
-        lambda: _stored_fact(inputs, lake),
-        lambda: lake.quarantine().put(f"month-{month}", trips.refused()),
-    ]
-    fact, _ = concurrently(spark, steps)
+    store, trips = _open_load(inputs, lake, delivered)
+    fact = store.fact
     before = {"rows_before": fact.read(), "removed_rows": fact.read({number})}
-    loaded = fact.replace(trips.valid(), {number})
+    steps = [lambda: fact.replace(trips.valid(), {number}), lambda: store.quarantine.refile(trips)]
+    with store.transaction():
+        loaded, _ = concurrently(spark, steps)
     return count_by(
         month_start("pickup_datetime").alias("pickup_month"),
         before | {"loaded_rows": loaded, "rows_after": fact.read()},
@@ -137,44 +115,182 @@ def upsert_zones(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     return lake.dimension(ZONES).replace(revised)
 
 
-def _refresh_totals(inputs: Inputs, lake: Lake, totals: _RunningTotals, delivery: str) -> DataFrame:
-    """Fold the delivery's totals into the stored ones, once per delivery, and return those."""
-    fresh = totals.of_trips(_checked_delivery(inputs).valid())
-    table = lake.table(totals.dataset, schema_of(**types_of(fresh.schema), new_trips=BIGINT))
-    if not table.exists:
-        so_far = totals.of_trips(inputs.table("trip_history"))
-        table.replace(so_far.withColumn("new_trips", F.lit(0).cast("long")))
-    folded = fold(table.read(), fresh, totals.keys, totals.measures)
-    return table.replace(folded, Batch(delivery or inputs.delivery_name()))
+def release_quarantined_trips(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Revise the zones, and move the quarantined trips that have become valid to the fact table.
+
+    Reports per day which trips were ``kept``, ``released`` (by their former reasons) or are still
+    ``quarantined``. A lake without a fact table is first loaded from the delivery.
+    """
+    lake = Lake(spark, lake_dir)
+    inputs, store = Inputs(spark, data_dir, lake.root), lake.trips()
+    if not store.fact.exists:
+        delivered = CheckedTrips(clean_and_flag(inputs.raw_trips()), inputs.trip_dimensions())
+        with store.transaction():
+            store.clear()
+            stages.append_checked(store, delivered)
+    upsert_zones(spark, data_dir, lake.root)
+    kept, waiting = store.fact.read(), as_flagged_silver(store.quarantine.read())
+    trips = CheckedTrips(waiting, inputs.trip_dimensions())
+    steps = [
+        partial(store.fact.append, trips.valid(also=["reasons"])),
+        partial(store.quarantine.replace, trips.refused()),
+    ]
+    with store.transaction():
+        released, refused = concurrently(spark, steps)
+    status = F.expr("if(reasons IS NULL, 'kept', 'released')")
+    stored = daily_totals(stack([kept, released]), ["reasons"]).withColumn("status", status)
+    left = refused.groupBy(pickup_date(), "reasons").agg(F.count("*").alias("trips"))
+    both = stack([stored, left.withColumn("status", F.lit("quarantined"))])
+    return both.select("pickup_date", "status", "reasons", "trips", "distinct_ids", "revenue")
+
+
+def compact_fact_table(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    rows_per_file: int = 500_000,
+    appends: int = 10,
+) -> DataFrame:
+    """Merge the fact table's small files, and show per day that the trips are what they were.
+
+    A lake without a fact table first gets ``trip_history`` in so many ``appends``. Of what is
+    superseded, the files and records that this run wrote are removed.
+    """
+    store = Lake(spark, lake_dir).trips()
+    store.fact.adopt_in_parts(Inputs(spark, data_dir).table("trip_history"), appends)
+    before = store.fact.files_per_day().selectExpr("pickup_date", "files AS files_before")
+    before = materialize(before)
+    store.fact.compact(rows_per_file)
+    store.expire()
+    after = store.fact.files_per_day().selectExpr("pickup_date", "files AS files_after")
+    return daily_totals(store.fact.read()).join(before, "pickup_date").join(after, "pickup_date")
+
+
+def _refresh_totals(inputs: Inputs, lake: Lake, running: totals.RunningTotals) -> DataFrame:
+    """Fold the delivery's unseen files into the stored totals, and return those."""
+    store = Store(lake.spark, lake.path(f"marts/{running.name}"))
+    if not running.table(store).exists:
+        running.recount(store, inputs.table("trip_history"))
+    with store.transaction():
+        unseen = DeliveryLedger(store).claim(inputs.raw_trips())
+        if unseen is not None:
+            trips = CheckedTrips(clean_and_flag(unseen), inputs.trip_dimensions())
+            running.add(store, trips.valid())
+    return running.table(store).read()
 
 
 def refresh_route_stats(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, delivery: str = ""
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored distance statistics per route up to date from the delivery alone.
 
-    A delivery counts once. It is recognised by the name ``delivery``, or else by its files.
+    Each file counts once, also if it is uploaded again, moved, or joined by a late one.
     """
-    inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
-    per_route = _RunningTotals(
-        "marts/route_totals", routes.distance_totals, ROUTE, routes.DISTANCE_TOTALS
-    )
-    totals, new = _refresh_totals(inputs, lake, per_route, delivery), F.col("new_trips")
+    inputs, new = Inputs(spark, data_dir, lake_dir), F.col("new_trips")
+    per_route = _refresh_totals(inputs, Lake(spark, lake_dir), totals.PER_ROUTE)
     action = F.when(new == F.col("trips"), "inserted").when(new > 0, "updated").otherwise("kept")
-    return routes.in_miles(totals).withColumn("action", action)
+    return routes.in_miles(per_route).withColumn("action", action)
 
 
 def refresh_dashboard_counts(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, delivery: str = ""
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored counts per day, hour and borough up to date from the delivery alone.
 
-    A delivery counts once. It is recognised by the name ``delivery``, or else by its files.
+    Each file counts once, also if it is uploaded again, moved, or joined by a late one.
     """
     inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
-    count = partial(reports.demand_totals, geography=inputs.geography())
-    demand = _RunningTotals(
-        "marts/demand_totals", count, reports.DEMAND_KEYS, reports.DEMAND_TOTALS
-    )
-    totals = _refresh_totals(inputs, lake, demand, delivery)
-    return totals.withColumn("revenue", money.as_decimal(F.col("cents"))).drop("cents")
+    counts = _refresh_totals(inputs, lake, totals.per_hour_and_borough(inputs.geography()))
+    return counts.withColumn("revenue", money.as_decimal(F.col("cents"))).drop("cents")
+
+
+class Intake:
+    """Takes deliveries into a lake whose statistics and counts always agree with its trips."""
+
+    def __init__(self, inputs: Inputs, lake: Lake):
+        self._store, self._dimensions = stages.stocked_trips(inputs, lake), inputs.dimensions()
+        self._totals = (totals.PER_ROUTE, totals.per_hour_and_borough(self._dimensions))
+        self._places = content_digest(stack(self._dimensions[each] for each in (ZONES, BOROUGHS)))
+        # Another job may have changed the trips or the zones since the totals were counted.
+        if self._store.section("notes").get("counted") != self._basis():
+            with self._store.transaction():
+                self._count(totals.RunningTotals.recount, self._store.fact.read())
+
+    def _basis(self) -> list[int]:
+        return [self._store.fact.revision, self._places]
+
+    def _count(self, method, trips: DataFrame) -> None:
+        steps = [partial(method, each, self._store, trips) for each in self._totals]
+        concurrently(self._store.spark, steps)
+        self._store.update(notes={"counted": self._basis()})
+
+    def _check(self, raw: DataFrame, once: bool = False) -> CheckedTrips:
+        if {kind for _, kind in raw.dtypes} == {"string"}:
+            # What cannot be read from a text export is an ordinary null, be it too large a number.
+            silver = clean(spread(raw)).withColumn(OVERFLOW_FLAG, F.lit(False))
+        else:
+            silver = clean_and_flag(raw)
+        return CheckedTrips(silver, self._dimensions, once)
+
+    def take(self, delivery: DataFrame) -> None:
+        """In one step: add missing trips and their totals, and quarantine unseen refused ones."""
+        store = self._store
+
+        def load() -> None:
+            added = _append_missing(store.fact, self._check(delivery, once=True).valid())
+            self._count(totals.RunningTotals.add, added)
+
+        with store.transaction():
+            if (unseen := store.deliveries.claim(delivery)) is not None:
+                refuse = partial(store.quarantine.append, self._check(unseen).refused())
+                concurrently(store.spark, [load, refuse])
+
+    def summary(self) -> DataFrame:
+        """One row with the sizes and sums of the four tables as they stand now."""
+        per_route, counts = (each.table(self._store).read() for each in self._totals)
+        ids = self._store.fact.read().groupBy(id_block("trip_id").alias("block"))
+        ids = ids.agg(F.count("*").alias("fact_rows"), ids_in_block("trip_id").alias("distinct_ids"))
+        mean = routes.mean_distance_cents().alias("avg_distance_sum")
+        parts = [
+            ids.drop("block"),
+            self._store.quarantine.read().selectExpr("1 AS quarantined_rows"),
+            per_route.select(F.lit(1).alias("routes"), F.col("trips").alias("route_trips"), mean),
+            counts.selectExpr("1 AS dashboard_rows", "trips AS dashboard_trips", "cents AS revenue"),
+        ]
+        rows = stack(parts)
+        sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in rows.columns}
+        sums |= {name: money.total(name) for name in ("avg_distance_sum", "revenue")}
+        return rows.agg(*(total.alias(name) for name, total in sums.items()))
+
+
+def take_delivery(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, delivery: str = ""
+) -> DataFrame:
+    """Take one delivery into fact table, quarantine, route statistics and dashboard counts.
+
+    ``delivery`` is the path of its Parquet files, typed or all text, and by default ``raw_trips``.
+    Returns the sizes of the four tables.
+    """
+    inputs = Inputs(spark, data_dir, lake_dir)
+    intake = Intake(inputs, Lake(spark, lake_dir))
+    intake.take(spark.read.parquet(delivery) if delivery else inputs.raw_trips())
+    return intake.summary()
+
+
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Take both deliveries in turn and then a new upload of the first, which must change nothing.
+
+    Returns the row of ``take_delivery`` for the start and for each of the three steps.
+    """
+    inputs = Inputs(spark, data_dir, lake_dir)
+    upload = partial(copy_dataset, spark, inputs.path("raw_trips"), scratch_folder(spark, "upload"))
+    intake, again = concurrently(spark, [partial(Intake, inputs, Lake(spark, lake_dir)), upload])
+    states = [intake.summary()]
+    for delivery in (inputs.raw_trips(), inputs.table("text_trips"), again):
+        intake.take(delivery)
+        states.append(intake.summary())
+    return stack(state.select(F.lit(seq).alias("seq"), "*") for seq, state in enumerate(states))

@@ -1,7 +1,12 @@
 """The results of ``incremental``, on a new lake, in DuckDB's SQL."""
 
 from citytrips.plans.route_facts_sql import DISTANCE_AGGREGATES, HAS_ROUTE
-from citytrips.plans.warehouse_sql import VALID_TRIPS
+from citytrips.plans.warehouse_sql import (
+    JUDGED_TEXT_TRIPS,
+    JUDGED_TRIPS,
+    STORED_COLUMNS,
+    VALID_TRIPS,
+)
 from citytrips.schemas import TRIP_COLUMNS, TRIP_IDENTITY
 
 _STORED_AND_DELIVERED = f"""
@@ -90,3 +95,62 @@ FROM ({_STORED_AND_DELIVERED}) t
 LEFT JOIN taxi_zones z ON z.zone_id = t.pu_location_id LEFT JOIN boroughs b USING (borough_id)
 GROUP BY 1, 2, 3
 """
+
+RELEASE_OUTCOMES = f"""
+WITH listed AS (SELECT list(zone_id) AS ids FROM ({REVISED_ZONES})),
+rechecked AS (
+    SELECT {STORED_COLUMNS}, reasons AS former, coalesce(array_to_string([
+        reason FOR reason IN string_split(reasons, ',')
+        IF NOT (reason = 'unknown_pu_zone' AND list_contains(ids, pu_location_id))
+        AND NOT (reason = 'unknown_do_zone' AND list_contains(ids, do_location_id))
+    ], ','), '') AS remaining
+    FROM ({JUDGED_TRIPS}), listed
+)
+SELECT pickup_datetime::DATE AS pickup_date,
+       CASE WHEN former = '' THEN 'kept' WHEN remaining = '' THEN 'released'
+            ELSE 'quarantined' END AS status,
+       nullif(if(remaining = '', former, remaining), '') AS reasons, count(*) AS trips,
+       nullif(count(*) FILTER (remaining = ''), 0) AS distinct_ids,
+       (sum(total_amount) FILTER (remaining = ''))::DECIMAL(20, 2) AS revenue
+FROM rechecked GROUP BY 1, 2, 3
+"""
+
+_LAKE_SUMMARY = f"""
+SELECT ?seq AS seq, * FROM
+    (SELECT count(*) AS fact_rows, count(*) AS distinct_ids FROM ?fact),
+    (SELECT count(*) AS quarantined_rows FROM judged WHERE reasons <> '' AND delivery <= ?seq),
+    (
+        SELECT count(*) AS routes, coalesce(sum(trips), 0)::BIGINT AS route_trips,
+               coalesce(sum(avg_distance::DECIMAL(20, 2)), 0)::DECIMAL(20, 2) AS avg_distance_sum
+        FROM (
+            SELECT count(*) AS trips, {DISTANCE_AGGREGATES} FROM ?fact
+            WHERE {HAS_ROUTE} AND trip_distance IS NOT NULL GROUP BY pu_location_id, do_location_id
+        )
+    ),
+    (
+        SELECT count(DISTINCT (date_trunc('hour', pickup_datetime), b.name)) AS dashboard_rows,
+               count(*) AS dashboard_trips,
+               coalesce(sum(total_amount), 0)::DECIMAL(20, 2) AS revenue
+        FROM ?fact t LEFT JOIN taxi_zones z ON z.zone_id = t.pu_location_id
+        LEFT JOIN boroughs b USING (borough_id)
+    )
+"""
+
+LAKE_AFTER_EACH_DELIVERY = f"""
+WITH judged AS MATERIALIZED (
+    SELECT *, 1 AS delivery FROM ({JUDGED_TRIPS}) UNION ALL SELECT *, 2 FROM ({JUDGED_TEXT_TRIPS})
+), valid AS MATERIALIZED (
+    SELECT {STORED_COLUMNS} FROM judged WHERE reasons = ''
+), fact_0 AS (
+    SELECT * EXCLUDE (trip_id) FROM trip_history
+), fact_1 AS MATERIALIZED (
+    FROM fact_0 UNION ALL
+    (SELECT * EXCLUDE (delivery) FROM valid WHERE delivery = 1 EXCEPT ALL FROM fact_0)
+), fact_2 AS MATERIALIZED (
+    FROM fact_1 UNION ALL
+    (SELECT * EXCLUDE (delivery) FROM valid WHERE delivery = 2 EXCEPT ALL FROM fact_1)
+)
+""" + " UNION ALL ".join(
+    _LAKE_SUMMARY.replace("?seq", str(seq)).replace("?fact", f"fact_{min(seq, 2)}")
+    for seq in range(4)
+)

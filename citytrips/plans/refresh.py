@@ -5,15 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.functions import money
-from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings
+from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings, NothingToFit
 from citytrips.operators.cleaning import clean_and_flag
 from citytrips.operators.tallies import stack
 from citytrips.plans import stages
+from citytrips.runtime import concurrently, literal_table
+from citytrips.schemas import BIGINT, STRING, schema_of
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 from citytrips.sources.layers import copy_dataset
@@ -21,12 +25,17 @@ from citytrips.sources.versions import CommitLog
 
 logger = logging.getLogger(__name__)
 
-DATA_STAGES = ("dimensions", "raw", "silver", "fact", "dashboard")
-ALL_STAGES = (*DATA_STAGES, "model", "checks")
+LOAD = ("dimensions", "raw", "silver", "fact")
+BRANCHES = (("dashboard",), ("train", "checks"))
+DATA_STAGES = (*LOAD, *BRANCHES[0])
+ALL_STAGES = (*DATA_STAGES, *BRANCHES[1])
+OUTCOMES = schema_of(broken_stage=STRING, stage=STRING, status=STRING, row_count=BIGINT)
+
+Hook = Callable[[str], None]
 
 
 class Refresh:
-    """Runs the stages in order; each reads what the earlier ones wrote and replaces its output.
+    """Runs the ``LOAD`` and then both ``BRANCHES`` side by side. Each stage replaces its output.
 
     A stage counts as finished only once a record says so, which is written after its output. What
     an unfinished stage left behind is therefore never used, only replaced.
@@ -35,14 +44,14 @@ class Refresh:
     def __init__(self, inputs: Inputs, lake: Lake, settings: ForestSettings = DEFAULT_FOREST):
         spark = lake.spark
         self.inputs, self.lake = inputs, lake
-        self._progress = CommitLog(spark, lake.path("_refresh"))
+        self._progress, self._recording = CommitLog(spark, lake.path("_refresh")), Lock()
         self._writers = {
             "dimensions": lambda: stages.write_dimensions(lake, inputs.dimensions()),
             "raw": lambda: copy_dataset(spark, inputs.path("raw_trips"), lake.path("raw")),
             "silver": lambda: lake.silver().replace(clean_and_flag(lake.read("raw"))),
-            "fact": lambda: stages.write_fact(lake, lake.dimensions(), inputs.delivery_name()),
+            "fact": lambda: stages.write_fact(lake, lake.dimensions()),
             "dashboard": lambda: stages.write_charts(lake, lake.fact().read(), lake.dimensions()),
-            "model": lambda: stages.write_model(lake.models(), lake.silver().read(), settings),
+            "train": lambda: stages.write_model(lake.models(), lake.silver().read(), settings),
             "checks": lambda: stages.write_model_checks(lake),
         }
 
@@ -50,30 +59,74 @@ class Refresh:
         self,
         wanted: Sequence[str] = ALL_STAGES,
         resume: bool = False,
-        on_written: Callable[[str], None] | None = None,
+        on_start: Hook | None = None,
+        on_written: Hook | None = None,
     ) -> dict[str, int]:
         """Run the ``wanted`` stages and return the attempt in which each was finished.
 
-        With ``resume``, stages already finished for the same delivery are skipped. ``on_written``
-        is called with a stage's name between its output and its record; it can inspect the output
-        and stop the run by raising. Any error ends the run before the next stage.
+        With ``resume``, stages already finished for the same delivery are skipped. The hooks are
+        called with a stage's name before its output and between that and its record, and can fail
+        it by raising. A failure stops the stages that wait for it, and is raised once the other
+        branch has ended.
         """
         record, delivery = self._progress.latest(), self.inputs.delivery_name()
         if resume and record.state.get("delivery") == delivery:
-            record = self._progress.commit(record, attempt=record.state["attempt"] + 1)
+            self._progress.commit(record, attempt=record.state["attempt"] + 1, failed={})
         else:
-            record = self._progress.commit(record, delivery=delivery, attempt=1, finished={})
-        for stage in wanted:
-            if stage in record.state["finished"]:
-                logger.info("Stage %s is finished already", stage)
-                continue
-            logger.info("Running stage %s", stage)
+            self._progress.commit(record, delivery=delivery, attempt=1, finished={}, failed={})
+        due = set(wanted) - self._progress.latest().state["finished"].keys()
+
+        def run_in_turn(chain: Sequence[str]) -> None:
+            for stage in filter(due.__contains__, chain):
+                self._run_stage(stage, on_start, on_written)
+
+        run_in_turn(LOAD)
+        concurrently(self.lake.spark, [partial(run_in_turn, branch) for branch in BRANCHES])
+        return self._progress.latest().state["finished"]
+
+    def _run_stage(self, stage: str, on_start: Hook | None, on_written: Hook | None) -> None:
+        logger.info("Running stage %s", stage)
+        try:
+            if on_start:
+                on_start(stage)
             self._writers[stage]()
             if on_written:
                 on_written(stage)
-            finished = record.state["finished"] | {stage: record.state["attempt"]}
-            record = self._progress.commit(record, finished=finished)
-        return record.state["finished"]
+        except Exception as error:
+            logger.error("Stage %s failed: %r", stage, error)
+            self._record(stage, "failed")
+            raise
+        self._record(stage, "finished")
+
+    def _record(self, stage: str, outcome: str) -> None:
+        with self._recording:
+            record = self._progress.latest()
+            stages_so_far = record.state[outcome] | {stage: record.state["attempt"]}
+            self._progress.commit(record, **{outcome: stages_so_far})
+
+    def statuses(self) -> dict[str, str]:
+        """Whether the last run left each stage ``done``, ``failed`` or ``skipped``."""
+        state = self._progress.latest().state
+        return (
+            dict.fromkeys(ALL_STAGES, "skipped")
+            | dict.fromkeys(state["finished"], "done")
+            | dict.fromkeys(state["failed"], "failed")
+        )
+
+    def row_count(self, stage: str) -> DataFrame:
+        """One row with the size of a finished stage's output; for the model, of its dataset."""
+        if stage == "train":
+            return self.lake.models().serving().metrics().selectExpr("dataset_rows AS row_count")
+        outputs = {
+            "dimensions": lambda: self.lake.dimensions().values(),
+            "raw": lambda: [self.lake.read("raw")],
+            "silver": lambda: [self.lake.silver().read()],
+            "fact": lambda: [self.lake.fact().read()],
+            "dashboard": lambda: self.charts().values(),
+            "checks": lambda: [self.lake.read("model_checks")],
+        }
+        datasets = outputs[stage]()
+        return stack(rows.select() for rows in datasets).agg(F.count("*").alias("row_count"))
 
     def charts(self) -> dict[str, DataFrame]:
         """The stored chart datasets."""
@@ -116,7 +169,15 @@ def full_refresh(
 
 
 class _PlannedStop(Exception):
-    """Ends the first attempt of the restart drill."""
+    """Fails a stage in a drill."""
+
+
+def _stop_in(broken: str) -> Hook:
+    def stop(stage: str) -> None:
+        if stage == broken:
+            raise _PlannedStop(stage)
+
+    return stop
 
 
 def resume_refresh(spark: SparkSession, data_dir: str, stop_in: str = "fact") -> DataFrame:
@@ -127,27 +188,34 @@ def resume_refresh(spark: SparkSession, data_dir: str, stop_in: str = "fact") ->
     """
     lake = Lake(spark)
     inputs = Inputs(spark, data_dir)
-
-    def stop(stage: str) -> None:
-        if stage == stop_in:
-            raise _PlannedStop(stage)
-
     with suppress(_PlannedStop):
-        Refresh(inputs, lake).run(DATA_STAGES, on_written=stop)
+        Refresh(inputs, lake).run(DATA_STAGES, on_written=_stop_in(stop_in))
     restarted = Refresh(inputs, lake)
     finished = restarted.run(DATA_STAGES, resume=True)
-    outputs = {
-        "dimensions": lake.dimensions().values(),
-        "raw": [lake.read("raw")],
-        "silver": [lake.silver().read()],
-        "fact": [lake.fact().read()],
-        "dashboard": restarted.charts().values(),
-    }
     return stack(
-        stack(rows.select() for rows in datasets).agg(
-            F.lit(stage).alias("stage"),
-            F.lit(finished[stage]).alias("finished_in"),
-            F.count("*").alias("row_count"),
+        restarted.row_count(stage).select(
+            F.lit(stage).alias("stage"), F.lit(finished[stage]).alias("finished_in"), "row_count"
         )
-        for stage, datasets in outputs.items()
+        for stage in DATA_STAGES
     )
+
+
+def isolate_failed_branch(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """Drill failures: break each branch of a refresh in turn, and show what still gets done.
+
+    Each of the two runs works in a new folder.
+    """
+
+    def drill(broken: str) -> list[tuple]:
+        refresh = Refresh(Inputs(spark, data_dir), Lake(spark), settings)
+        with suppress(_PlannedStop, NothingToFit):
+            refresh.run(on_start=_stop_in(broken))
+        return [
+            (broken, stage, status, refresh.row_count(stage).first()[0] if status == "done" else None)
+            for stage, status in refresh.statuses().items()
+        ]
+
+    runs = concurrently(spark, [partial(drill, branch[0]) for branch in BRANCHES])
+    return literal_table(spark, [row for run in runs for row in run], OUTCOMES)

@@ -2,12 +2,13 @@
 
 from citytrips.plans import dashboard_sql
 from citytrips.plans.ingest_sql import SILVER_ROWS
+from citytrips.plans.training_sql import TRAINING_ROWS
 from citytrips.plans.warehouse_sql import DIMENSION_STATUSES, REFUSED_TRIPS, VALID_TRIPS
 from citytrips.schemas import DIMENSIONS
 
 # The loaded dimensions and the new fact table take the names of the input tables, so that the
 # statements of the single jobs read them instead.
-_LOADED = ", ".join(
+LOADED_DIMENSIONS = ", ".join(
     f"""{each.table} AS (
         SELECT id AS {each.key}, label AS {each.label}
                {", zone_borough_id AS borough_id" if each.parent else ""}
@@ -23,7 +24,7 @@ _DIMENSION_COUNTS = " ".join(
 DATASET_COUNTS = f"""
 WITH statuses AS ({DIMENSION_STATUSES})
 SELECT * FROM (
-    WITH {_LOADED}, trip_history AS ({VALID_TRIPS})
+    WITH {LOADED_DIMENSIONS}, trip_history AS ({VALID_TRIPS})
     SELECT 'fact' AS dataset, count(*) AS row_count, NULL::BIGINT AS trips,
            coalesce(sum(total_amount), 0)::DECIMAL(20, 2) AS revenue FROM trip_history
     {_DIMENSION_COUNTS}
@@ -49,3 +50,19 @@ SELECT CASE WHEN dataset IN ('raw', 'silver', 'fact') THEN dataset
        if(stage IN ('fact', 'dashboard'), 2, 1) AS finished_in, sum(row_count)::BIGINT AS row_count
 FROM ({DATASET_COUNTS}) WHERE dataset NOT IN ('quarantine', 'metrics', 'checks') GROUP BY ALL
 """
+
+STAGE_OUTCOMES_WITH_A_BROKEN_BRANCH = f"""
+WITH sizes AS (
+    SELECT stage, row_count FROM ({STAGE_COUNTS_AFTER_RESTART})
+    UNION ALL SELECT 'train', count(*) FROM ({TRAINING_ROWS})
+    UNION ALL SELECT 'checks', 5
+), runs AS (
+    SELECT broken_stage, broken_stage = 'train' OR NOT EXISTS ({TRAINING_ROWS}) AS untrained
+    FROM unnest(['dashboard', 'train']) broken(broken_stage)
+)
+SELECT broken_stage, stage,
+       CASE WHEN stage = broken_stage OR stage = 'train' AND untrained THEN 'failed'
+            WHEN stage = 'checks' AND untrained THEN 'skipped' ELSE 'done' END AS status,
+       if(status = 'done', row_count, NULL) AS row_count
+FROM runs, sizes
+"""

@@ -23,24 +23,45 @@ from citytrips.schemas import Dimensions
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 from citytrips.sources.model_store import ModelStore, SavedModel
+from citytrips.sources.trip_store import TripStore
 
 CHARTS = ("borough", "hour", "price_bins", "price_curve")
 
 
 def write_dimensions(lake: Lake, dimensions: Dimensions) -> DataFrame:
-    """Empty the fact table, store the valid dimension rows, and report on every input row."""
+    """Empty fact table and quarantine, store the valid dimension rows, and report on every row."""
     checked = materialize(check_dimensions(dimensions))
-    lake.fact().reset()
+    store = lake.trips()
+    with store.transaction():
+        store.clear()
     writes = [partial(lake.dimension(d).replace, rows) for d, rows in loaded_rows(checked).items()]
     concurrently(lake.spark, writes)
     return checked
 
 
-def write_fact(lake: Lake, dimensions: Dimensions, delivery: str) -> DataFrame:
+def write_fact(lake: Lake, dimensions: Dimensions) -> DataFrame:
     """Replace the quarantine and the fact table from the silver layer, and return the latter."""
-    trips = CheckedTrips(lake.silver().read(), dimensions)
-    lake.quarantine().replace(delivery, trips.refused())
-    return lake.fact().replace(trips.valid())
+    trips, store = CheckedTrips(lake.silver().read(), dimensions), lake.trips()
+    with store.transaction():
+        store.clear()
+        return append_checked(store, trips)
+
+
+def append_checked(store: TripStore, trips: CheckedTrips) -> DataFrame:
+    """Within a transaction: add each trip to fact table or quarantine. Returns the former's."""
+    writes = [
+        partial(store.fact.append, trips.valid()),
+        partial(store.quarantine.append, trips.refused()),
+    ]
+    return concurrently(store.spark, writes)[0]
+
+
+def stocked_trips(inputs: Inputs, lake: Lake) -> TripStore:
+    """The lake's trips; a lake without a fact table first gets ``trip_history`` as one."""
+    store = lake.trips()
+    if not store.fact.exists:
+        store.fact.adopt(inputs.table("trip_history"))
+    return store
 
 
 def write_charts(lake: Lake, trips: DataFrame, geography: Dimensions) -> dict[str, DataFrame]:

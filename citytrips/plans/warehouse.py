@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytrips.functions import money
 from citytrips.functions.times import pickup_date
 from citytrips.operators.cleaning import clean_and_flag, is_kept, typed
-from citytrips.operators.dimensions import check_dimensions, loaded_rows
 from citytrips.operators.tallies import count_by
 from citytrips.operators.validation import CheckedTrips
 from citytrips.plans import stages
-from citytrips.runtime import materialize
-from citytrips.sources.database import Database
-from citytrips.sources.database_warehouse import DatabaseWarehouse
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 
@@ -28,15 +23,14 @@ def load_fact_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """Clean the delivery, quarantine what breaks a rule and make the rest the fact table."""
     inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
     lake.silver().replace(clean_and_flag(inputs.raw_trips()))
-    return stages.write_fact(lake, inputs.trip_dimensions(), inputs.delivery_name())
+    return stages.write_fact(lake, inputs.trip_dimensions())
 
 
 def quarantine_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the cleaned trips that the warehouse would refuse, each with every reason."""
     inputs, quarantine = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir).quarantine()
     trips = CheckedTrips(clean_and_flag(inputs.raw_trips()), inputs.trip_dimensions())
-    quarantine.replace(inputs.delivery_name(), trips.refused())
-    return quarantine.read().drop("delivery")
+    return quarantine.replace(trips.refused())
 
 
 def reconcile_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -54,30 +48,3 @@ def reconcile_load(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     days = count_by(pickup_date(), layers, revenue_of=["fact_rows"])
     balanced = F.expr("raw_rows = filtered_rows + quarantined_rows + fact_rows")
     return days.withColumnRenamed("revenue", "fact_revenue").withColumn("balanced", balanced)
-
-
-def sync_fact_database(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, with_dimensions: bool = False
-) -> DataFrame:
-    """Load the valid trips into a database's fact table and sum up per day what it then holds.
-
-    The connection comes from the ``spark.citytrips.jdbc.*`` settings. ``with_dimensions`` sets up
-    the whole snowflake there, with its foreign keys, in place of the fact table alone.
-    """
-    inputs = Inputs(spark, data_dir, lake_dir)
-    if with_dimensions:
-        dimensions = loaded_rows(materialize(check_dimensions(inputs.dimensions())))
-    else:
-        dimensions = inputs.trip_dimensions()
-    valid = CheckedTrips(clean_and_flag(inputs.raw_trips()), dimensions).valid()
-    copy = DatabaseWarehouse(Database.from_settings(spark))
-    copy.load(valid, dimensions if with_dimensions else None)
-    days = copy.trips().groupBy(pickup_date())
-    summary = days.agg(
-        F.count("*").alias("trips"),
-        F.count_distinct("trip_id").alias("distinct_ids"),
-        money.total(money.cents("trip_distance")).alias("miles"),
-        money.total(money.cents("total_amount")).alias("revenue"),
-    )
-    # The summary describes this load, whatever happens to the database afterwards.
-    return materialize(summary)

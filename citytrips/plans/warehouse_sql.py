@@ -1,6 +1,6 @@
 """The results of ``warehouse`` in DuckDB's SQL."""
 
-from citytrips.plans.ingest_sql import IS_KEPT, SILVER_COLUMNS
+from citytrips.plans.ingest_sql import IS_KEPT, SILVER_COLUMNS, SILVER_ROWS_FROM_TEXT
 from citytrips.schemas import MEASURES, TRIP_FOREIGN_KEYS
 
 DIMENSION_STATUSES = """
@@ -26,8 +26,7 @@ FROM judged
 """
 
 _MEASURES = f"[{', '.join(MEASURES)}]"
-_JUDGED_TRIPS = f"""
-SELECT * EXCLUDE (raw_integers), concat_ws(',',
+_REASONS = f"""concat_ws(',',
     CASE WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL THEN 'missing_time' END,
     CASE WHEN list_min(raw_integers) < -2147483648 OR list_max(raw_integers) > 2147483647
         THEN 'integer_overflow' END,
@@ -45,7 +44,9 @@ SELECT * EXCLUDE (raw_integers), concat_ws(',',
     CASE WHEN payment_type_id IS NOT NULL
             AND payment_type_id NOT IN (SELECT payment_type_id FROM payment_types)
         THEN 'unknown_payment_type' END
-) AS reasons
+)"""
+JUDGED_TRIPS = f"""
+SELECT * EXCLUDE (raw_integers), {_REASONS} AS reasons
 FROM (
     SELECT {SILVER_COLUMNS},
            [vendorid, r.passenger_count, ratecodeid, pulocationid, dolocationid, payment_type]
@@ -53,17 +54,19 @@ FROM (
     FROM raw_trips r WHERE {IS_KEPT}
 )
 """
+JUDGED_TEXT_TRIPS = f"""
+SELECT * EXCLUDE (raw_integers), {_REASONS} AS reasons
+FROM (SELECT *, [0] AS raw_integers FROM ({SILVER_ROWS_FROM_TEXT}))
+"""
 
-REFUSED_TRIPS = f"SELECT * FROM ({_JUDGED_TRIPS}) WHERE reasons <> ''"
+REFUSED_TRIPS = f"SELECT * FROM ({JUDGED_TRIPS}) WHERE reasons <> ''"
 
 _AS_STORED = [f"TRY_CAST({name}::VARCHAR AS DECIMAL(10, 2)) AS {name}" for name in MEASURES]
 _AS_STORED += [f"{name}::BIGINT AS {name}" for name in TRIP_FOREIGN_KEYS]
+STORED_COLUMNS = f"* EXCLUDE (reasons) REPLACE ({', '.join(_AS_STORED)})"
 
 # The fact table's rows without their generated ids.
-VALID_TRIPS = f"""
-SELECT * EXCLUDE (reasons) REPLACE ({", ".join(_AS_STORED)})
-FROM ({_JUDGED_TRIPS}) WHERE reasons = ''
-"""
+VALID_TRIPS = f"SELECT {STORED_COLUMNS} FROM ({JUDGED_TRIPS}) WHERE reasons = ''"
 
 DAILY_DATABASE_TOTALS = f"""
 SELECT pickup_datetime::DATE AS pickup_date, count(*) AS trips, count(*) AS distinct_ids,

@@ -106,11 +106,11 @@ def spread(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable], at_once: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
-    If one fails, its error is raised after those already started have ended.
+    If some fail, the first one's error is raised after all have ended.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-        return list(pool.map(lambda action: action(), inheriting))
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [each.result() for each in running]
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

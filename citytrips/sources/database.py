@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import closing
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from citytrips.runtime import is_local
@@ -20,9 +22,7 @@ DEFAULT_OPTIONS = {
     "stringtype": "unspecified",
 }
 
-# Derby ships with Spark and runs inside its JVM, so only a local session can use it. It moves a
-# time that the JVM's zone skips for daylight saving on by an hour; a JVM in UTC has no such times.
-EMBEDDED_URL = "jdbc:derby:memory:citytrips;create=true"
+# Derby ships with Spark and runs inside its JVM, so only a local session can use it.
 EMBEDDED_PROPERTIES = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
     "derby.language.sequence.preallocator": "100000",
@@ -36,7 +36,7 @@ def _embedded_url(spark: SparkSession) -> str:
     properties = spark._jvm.java.lang.System.getProperties()
     for name, value in EMBEDDED_PROPERTIES.items():
         properties.putIfAbsent(name, value)
-    return EMBEDDED_URL
+    return f"jdbc:derby:memory:citytrips-{uuid.uuid4().hex}"
 
 
 class Database:
@@ -50,18 +50,6 @@ class Database:
         self.spark, self.url = spark, url
         self.options = DEFAULT_OPTIONS | dict(options or {})
 
-    @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database named by the session's ``spark.citytrips.jdbc.url``.
-
-        All other settings with that prefix, such as ``user`` and ``password``, become options. A
-        local session without a URL gets a database inside its own process.
-        """
-        names = [key for key in spark.conf.getAll if key.startswith(SETTING_PREFIX)]
-        options = {key.removeprefix(SETTING_PREFIX): spark.conf.get(key) for key in names}
-        url = options.pop("url", None) or _embedded_url(spark)
-        return cls(spark, url, options)
-
     def read(self, table: str, **options) -> DataFrame:
         """The rows of a table, or of a named query in parentheses."""
         reader = self.spark.read.format("jdbc").options(**self.options | options)
@@ -72,14 +60,17 @@ class Database:
         writer = rows.write.format("jdbc").options(**self.options)
         writer.save(mode="append", url=self.url, dbtable=table)
 
-    def drop(self, table: str) -> None:
-        """Drop a table if it exists. Not every database has a statement for that."""
+    def has_table(self, table: str) -> bool:
+        """Whether the table exists."""
         with self._connection() as connection:
             catalog = connection.getMetaData()
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
             with closing(catalog.getTables(None, connection.getSchema(), name, None)) as tables:
-                exists = tables.next()
-        if exists:
+                return tables.next()
+
+    def drop(self, table: str) -> None:
+        """Drop a table if it exists. Not every database has a statement for that."""
+        if self.has_table(table):
             self.execute(f"DROP TABLE {table}")
 
     def execute(self, sql: str) -> None:
@@ -99,3 +90,24 @@ class Database:
         properties = java.util.Properties()
         properties.update({name: str(value) for name, value in self.options.items()})
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+
+@contextmanager
+def configured_database(spark: SparkSession) -> Iterator[Database]:
+    """The database named by the session's ``spark.citytrips.jdbc.url``.
+
+    All other settings with that prefix, such as ``user`` and ``password``, become options. A local
+    session without a URL gets a new database in its own memory, which ends with the block.
+    """
+    names = [key for key in spark.conf.getAll if key.startswith(SETTING_PREFIX)]
+    options = {key.removeprefix(SETTING_PREFIX): spark.conf.get(key) for key in names}
+    if url := options.pop("url", None):
+        yield Database(spark, url, options)
+        return
+    url = _embedded_url(spark)
+    try:
+        yield Database(spark, f"{url};create=true", options)
+    finally:
+        # Derby reports a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")

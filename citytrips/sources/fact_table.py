@@ -2,24 +2,44 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Collection
+from datetime import date
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytrips.functions.times import month_number
-from citytrips.runtime import concurrently, lookup_table
-from citytrips.schemas import FACT
-from citytrips.sources.versions import Batch, VersionedTable, month_of
+from citytrips.functions.times import month_of_day, pickup_date
+from citytrips.runtime import concurrently, literal_table, lookup_table
+from citytrips.schemas import DATE, FACT, INT, schema_of
+from citytrips.sources.versions import Batch, Store, VersionedTable, month_of
 
 ALL_IDS = (1, 2**63 - 1)
+FILES_OF_DAYS = schema_of(pickup_date=DATE, first_file=INT, n_files=INT)
 
 
-def pickup_months(trips: DataFrame) -> set[int]:
-    """The months in which the trips were picked up: all that a load of them can touch."""
-    months = trips.select(month_number("pickup_datetime")).distinct()
-    return {month for (month,) in months.collect() if month is not None}
+def _file() -> Column:
+    """The file that a stored trip lies in, as the table would list it."""
+    return F.substring_index(F.input_file_name(), "/", -3).alias("file")
+
+
+def _files_of(stored: DataFrame) -> list[str]:
+    return sorted(file for (file,) in stored.select("file").distinct().collect())
+
+
+def _share_out(trips_per_day: dict[date, int], rows_per_file: int) -> list[tuple[date, int, int]]:
+    """Each day's first file and number of files. Small days of a month share one while it lasts."""
+    layout, files, room, month = [], 0, 0, None
+    for day, trips in sorted(trips_per_day.items()):
+        needed = math.ceil(trips / rows_per_file)
+        if trips > room or month_of_day(day) != month:
+            files, room, month = files + needed, rows_per_file, month_of_day(day)
+        layout.append((day, files - needed, needed))
+        room -= trips
+    return layout
 
 
 def widest_unused_ids(trips: DataFrame) -> tuple[int, int]:
@@ -51,65 +71,111 @@ class FactTable:
     count, and a task that runs again after a lost executor stays within that range.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, FACT, by_month_of="pickup_datetime")
+    def __init__(self, store: Store):
+        self.table = VersionedTable(store, "trips", FACT, by_month_of="pickup_datetime")
 
     @property
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self.table.exists
 
-    def months(self) -> set[int]:
-        """The months that have trips."""
-        return set(map(month_of, self.table.folders()))
+    @property
+    def revision(self) -> int:
+        """A number that grows whenever trips may have changed."""
+        return self.table.store.section("notes").get("revision", 0)
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The trips picked up in the given months, or all. Other months' files are not opened."""
         return self.table.read(months)
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The trips picked up on the given days.
+
+        The pickup times of those days' months are read first, and then only files with such a day.
+        """
+        is_wanted = F.to_date("pickup_datetime").isin(list(days))
+        nearby = self.read(set(map(month_of_day, days))).where(is_wanted)
+        return self.table.read_folders(_files_of(nearby.select(_file())), FACT).where(is_wanted)
+
+    def files_per_day(self) -> DataFrame:
+        """Per ``pickup_date``: its ``trips``, and how many ``files`` hold them."""
+        files = self.read().select(pickup_date(), _file()).groupBy("pickup_date", "file").count()
+        days = files.groupBy("pickup_date")
+        return days.agg(F.sum("count").alias("trips"), F.count("*").alias("files"))
+
     def reset(self) -> None:
         """Recreate the table without rows."""
-        self.table.commit([], drop=self.table.folders(), unused_ids=ALL_IDS)
+        self._commit([], self.table.folders(), ALL_IDS)
 
     def adopt(self, trips: DataFrame) -> None:
         """Recreate the table from trips that have their ids already."""
         actions = [lambda: self.table.stage(trips), lambda: widest_unused_ids(trips)]
         folders, unused = concurrently(self.table.spark, actions)
-        self.table.commit(folders, drop=self.table.folders(), unused_ids=unused)
-
-    def append(self, trips: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add trips and return them as stored. A ``batch`` applied before adds none."""
-        if batch is not None and self.table.has_applied(batch):
-            return self.read(months=())
-        staged = self._stage(trips)
-        self.table.commit(staged.folders, batch=batch, unused_ids=staged.unused_ids)
-        return staged.rows
+        self._commit(folders, self.table.folders(), unused)
+
+    def adopt_in_parts(self, trips: DataFrame, parts: int) -> None:
+        """Fill a new table by one append per remainder of the ids, or finish doing so."""
+        batches = [Batch(f"{parts}-parts", number) for number in range(parts)]
+        waiting = [batch for batch in batches if not self.table.has_applied(batch)]
+        if not waiting or (self.exists and waiting == batches):
+            return
+        remainder = F.pmod("trip_id", F.lit(parts))
+        writes = [partial(self.table.stage, trips.where(remainder == b.number)) for b in waiting]
+        unused, *staged = concurrently(self.table.spark, [partial(widest_unused_ids, trips), *writes])
+        for batch, folders in zip(waiting, staged, strict=True):
+            self._commit(folders, (), unused, batch)
+
+    def append(self, trips: DataFrame) -> DataFrame:
+        """Add trips and return them as stored."""
+        return self.replace(trips, months=())
 
     def replace(self, trips: DataFrame, months: Collection[int] | None = None) -> DataFrame:
         """Put trips in place of the given months, or of all, and return them as stored."""
         staged = self._stage(trips)
-        self.table.commit(staged.folders, self.table.folders(months), unused_ids=staged.unused_ids)
+        self._commit(staged.folders, self.table.folders(months), staged.unused_ids)
         return staged.rows
 
-    def upsert(self, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def upsert(self, trips: DataFrame, among: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add the trips without an id, and let the others replace the stored trip with their id.
 
-        Returns these trips as stored, and all other trips. A trip must keep its pickup month. Only
-        months with a replaced trip are written again, so late and stray trips rewrite nothing.
+        Those are sought ``among`` a result of ``read`` or ``read_days``, and only the files that
+        hold one are written again. Returns the given trips as stored, and all other trips.
         """
         staged = self._stage(trips)
         replacing = staged.rows.where(~F.col("trip_id").between(*self._unused_ids()))
-        months = pickup_months(replacing)
-        untouched, rewritten = self.table.folders(self.months() - months), []
-        if months:
-            ids = lookup_table(replacing.select("trip_id"))
-            rewritten = self.table.stage(self.read(months).join(ids, "trip_id", "left_anti"))
-        outdated = self.table.folders(months)
-        self.table.commit(staged.folders + rewritten, outdated, unused_ids=staged.unused_ids)
-        return staged.rows, self.table.read_folders(untouched + rewritten, FACT)
+        ids, others = lookup_table(replacing.select("trip_id")), self.table.folders()
+        if changed := _files_of(among.select("trip_id", _file()).join(ids, "trip_id", "left_semi")):
+            holders = {*changed, *(file.rpartition("/")[0] for file in changed)} & set(others)
+            paths = self.table.read_folders(sorted(holders), FACT).inputFiles()
+            spared = {"/".join(path.split("/")[-3:]) for path in paths} - set(changed)
+            rest = self.table.read_folders(changed, FACT).join(ids, "trip_id", "left_anti")
+            others = sorted(set(others) - holders | spared) + self.table.stage(rest)
+        self._commit(others + staged.folders, self.table.folders(), staged.unused_ids)
+        return staged.rows, self.table.read_folders(others, FACT)
+
+    def compact(self, rows_per_file: int) -> None:
+        """Rewrite the scattered months into files of neighbouring days, of about the given size."""
+        days = self.files_per_day().collect()
+        folders = Counter(map(month_of, self.table.folders()))
+        months = {month for month, count in folders.items() if count > 1} | {
+            month_of_day(day) for day, trips, files in days if (files - 1) * rows_per_file >= trips
+        }
+        moving = {day: trips for day, trips, _ in days if month_of_day(day) in months}
+        if not (layout := _share_out(moving, rows_per_file)):
+            return
+        places = lookup_table(literal_table(self.table.spark, layout, FILES_OF_DAYS))
+        placed = self.read(months).select("*", pickup_date()).join(places, "pickup_date")
+        file = F.col("first_file") + F.pmod(F.hash("trip_id"), F.col("n_files"))
+        dealt = placed.repartitionById(sum(layout[-1][1:]), file).select(FACT.names)
+        self.table.replace(dealt, months)
 
     def _unused_ids(self) -> tuple[int, int]:
-        return self.table.notes.get("unused_ids", ALL_IDS)
+        return self.table.store.section("notes").get("unused_ids", ALL_IDS)
+
+    def _commit(
+        self, add: list[str], drop: Collection[str], unused_ids: tuple, batch: Batch | None = None
+    ) -> None:
+        self.table.commit(add, drop, batch, unused_ids=unused_ids, revision=self.revision + 1)
 
     def _stage(self, trips: DataFrame) -> _Staged:
         """Write trips to new folders, giving an id to each that has none."""

@@ -50,6 +50,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has made itself in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name for the files under ``path`` that changes when they do. Reads no content."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

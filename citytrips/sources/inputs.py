@@ -79,7 +79,7 @@ class Inputs:
         return self.dimensions(schemas.ZONES, schemas.BOROUGHS)
 
     def delivery_name(self) -> str:
-        """A name for the delivery's present files, by which a second load of them is recognised."""
+        """A name for the delivery's present files, which changes when they are touched."""
         return f"files-{files.fingerprint(self.spark, self.path('raw_trips'))}"
 
     def stream(self, name: str) -> DataFrame:

@@ -10,7 +10,8 @@ from citytrips.runtime import scratch_folder
 from citytrips.sources.fact_table import FactTable
 from citytrips.sources.layers import DeliveryLayer, Layer
 from citytrips.sources.model_store import ModelStore
-from citytrips.sources.versions import VersionedTable
+from citytrips.sources.trip_store import Quarantine, TripStore
+from citytrips.sources.versions import Store, VersionedTable
 
 ARCHIVE = schemas.schema_of(**schemas.types_of(schemas.SILVER), pickup_month=schemas.DATE)
 
@@ -38,7 +39,7 @@ class Lake:
         self, name: str, schema: StructType, by_month_of: str | None = None
     ) -> VersionedTable:
         """A table that jobs keep up to date, as it stands now."""
-        return VersionedTable(self.spark, self.path(name), schema, by_month_of)
+        return VersionedTable(Store(self.spark, self.path(name)), "rows", schema, by_month_of)
 
     def silver(self) -> Layer:
         """The cleaned trips of the last delivery."""
@@ -56,13 +57,17 @@ class Lake:
         """The rows of all five dimension tables."""
         return {each: self.dimension(each).read() for each in schemas.DIMENSIONS}
 
+    def trips(self) -> TripStore:
+        """The fact table and the quarantine as they stand now, to be changed together."""
+        return TripStore(self.spark, self.path("warehouse/fact_trips"))
+
     def fact(self) -> FactTable:
         """The warehouse's fact table, as it stands now."""
-        return FactTable(self.spark, self.path("warehouse/fact_trips"))
+        return self.trips().fact
 
-    def quarantine(self) -> DeliveryLayer:
+    def quarantine(self) -> Quarantine:
         """The trips that the warehouse refused, with the reasons."""
-        return DeliveryLayer(self.spark, self.path("quarantine/trips"), schemas.QUARANTINE)
+        return self.trips().quarantine
 
     def models(self) -> ModelStore:
         """The serving price model."""

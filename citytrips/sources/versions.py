@@ -2,18 +2,22 @@
 
 Overwriting a Parquet folder deletes before it writes, and a stop in between loses the table. Here
 a change first writes new folders and then adds one small record that lists the current ones.
-Readers go by the last record, so they see the old state or the new, never a mix. Folders that drop
-out of the list stay on disk for readers that are still at work.
+Readers go by the last record, so they see the old state or the new, never a mix.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from pathlib import PurePosixPath
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citytrips.functions.times import month_number
@@ -21,6 +25,9 @@ from citytrips.runtime import literal_table
 from citytrips.schemas import require_schema
 from citytrips.sources import files
 
+# This many folders of one month and tier are merged into one of the next tier.
+FOLDERS_PER_MERGE = 8
+
 
 class Version(NamedTuple):
     """One record of a ``CommitLog``. Number 0 stands for a log without records."""
@@ -30,7 +37,7 @@ class Version(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """Names a change so that it is applied once: a delivery, or a stream's numbered batch."""
+    """Names a change so that it is applied once. A source's batches come in order."""
 
     source: str
     number: int = 0
@@ -42,112 +49,181 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.folder = spark, f"{path}/_commits"
 
+    def _numbers(self) -> list[int]:
+        names = files.list_names(self.spark, self.folder)
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
     def latest(self) -> Version:
         """The record with the highest number."""
-        names = [n for n in files.list_names(self.spark, self.folder) if n.endswith(".json")]
-        if not names:
+        if not (number := max(self._numbers(), default=0)):
             return Version(0, {})
-        text = files.read_text(self.spark, f"{self.folder}/{names[-1]}")
-        return Version(int(names[-1].removesuffix(".json")), json.loads(text))
+        text = files.read_text(self.spark, f"{self.folder}/{_record_name(number)}")
+        return Version(number, json.loads(text))
 
     def commit(self, base: Version, **changes) -> Version:
         """Add the record that follows ``base``. Raise if another writer got there first."""
+        if max(self._numbers(), default=0) > base.number:
+            raise FileExistsError(f"{self.folder} was written by another job in the meantime")
         version = Version(base.number + 1, base.state | changes)
-        path = f"{self.folder}/{version.number:012d}.json"
+        path = f"{self.folder}/{_record_name(version.number)}"
         files.create_text(self.spark, path, json.dumps(version.state))
         return version
 
 
-def new_folder_name() -> str:
-    """The name of a folder that no earlier attempt has written to."""
-    return f"data-{uuid.uuid4().hex}"
+def _record_name(number: int) -> str:
+    return f"{number:012d}.json"
 
 
-def month_of(folder: str) -> int:
-    """The month whose rows lie in a folder of a table that is kept by month."""
-    return int(folder.rpartition("month=")[2])
+def new_folder_name(tier: int = 0) -> str:
+    """A name that no earlier attempt has written to, for rows merged ``tier`` times."""
+    return f"data-{tier}-{uuid.uuid4().hex}"
 
 
-class VersionedTable:
-    """Parquet folders listed in a ``CommitLog``, kept by the month of a time column if given."""
+def _tier_of(entry: str) -> int:
+    return int(entry.split("-")[1])
+
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, by_month_of: str | None = None
-    ):
-        self.spark, self.path, self.schema, self.by_month_of = spark, path, schema, by_month_of
+def month_of(entry: str) -> int:
+    """The month whose rows lie in a folder or file of a table that is kept by month."""
+    return int(entry.partition("month=")[2].partition("/")[0] or 0)
+
+
+class Store:
+    """Tables under one ``CommitLog``, which can therefore change together."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
         self._log = CommitLog(spark, path)
         self._version = self._log.latest()
+        self._state, self._in_transaction, self._lock = self._version.state, False, Lock()
+        # What this object has written, each with the number of the last record that needs it.
+        self._made: dict[str, int] = {}
+
+    def section(self, name: str) -> dict:
+        """The ``folders`` of each table, the ``applied`` batches, or the writers' ``notes``."""
+        return self._state.get(name, {})
+
+    def update(self, made: Collection[str] = (), **sections: dict) -> None:
+        """Change entries of the sections. Raise if the store has changed since it was opened."""
+        with self._lock:
+            self._made |= dict.fromkeys(made, self._version.number)
+            self._state = self._state | {n: self.section(n) | new for n, new in sections.items()}
+            if not self._in_transaction:
+                self._commit()
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Let all changes within take effect with one record, or none of them."""
+        self._in_transaction = True
+        try:
+            yield
+            self._commit()
+        finally:
+            self._in_transaction, self._state = False, self._version.state
+
+    def _commit(self) -> None:
+        state, self._state = self._state, self._version.state
+        if state == self._state:
+            return
+        self._version = self._log.commit(self._version, **state)
+        self._state, number = state, self._version.number
+        tables = self.section("folders").items()
+        listed = [PurePosixPath(name, entry) for name, entries in tables for entry in entries]
+        needed = {str(path) for entry in listed for path in (entry, *entry.parents)}
+        self._made |= dict.fromkeys(needed & self._made.keys(), number)
+        self._made[f"_commits/{_record_name(number)}"] = number
+
+    def expire(self, keep: int = 0) -> None:
+        """Remove what this object wrote and neither the last record nor ``keep`` before it need.
+
+        What earlier runs left behind is never touched.
+        """
+        for path in [p for p, last in self._made.items() if last < self._version.number - keep]:
+            files.remove(self.spark, f"{self.path}/{path}")
+            del self._made[path]
+
+
+class VersionedTable:
+    """Parquet folders listed in a ``Store``, kept by the month of a time column if given.
+
+    Where only some files of a folder are current, these are listed in its place.
+    """
+
+    def __init__(self, store: Store, name: str, schema: StructType, by_month_of: str | None = None):
+        self.store, self.name, self.schema, self.by_month_of = store, name, schema, by_month_of
+        self.spark, self.path = store.spark, f"{store.path}/{name}"
+        self._staged: list[str] = []
 
     @property
     def exists(self) -> bool:
         """Whether anything was ever committed, be it an empty table."""
-        return self._version.number > 0
-
-    @property
-    def notes(self) -> dict:
-        """What the writers chose to record together with their changes."""
-        return self._version.state.get("notes", {})
+        return self.name in self.store.section("folders")
 
     def folders(self, months: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the given months, or the whole table."""
-        listed = self._version.state.get("folders", [])
+        """The folders that hold the given months, or the whole table. Month 0 has null times."""
+        listed = self.store.section("folders").get(self.name, [])
         return [folder for folder in listed if months is None or month_of(folder) in months]
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the table already includes ``batch``."""
-        return self._version.state.get("applied", {}).get(batch.source, -1) >= batch.number
+        return self.store.section("applied").get(batch.source, -1) >= batch.number
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The rows of the given months, or all. Later changes do not affect the result."""
         return self.read_folders(self.folders(months), self.schema)
 
     def read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
-        """The rows of folders that ``stage`` wrote."""
+        """The rows of folders that ``stage`` wrote, or of some of their files."""
         if not folders:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, tier: int = 0) -> list[str]:
         """Write rows to new folders, which no reader sees before ``commit``.
 
         Columns after the declared ones are stored too. There is no shuffle: every task writes its
         share of each month, so a dominant month stays spread over all tasks.
         """
         require_schema(rows.schema[: len(self.schema)], self.schema, self.path)
-        folder = new_folder_name()
-        target = f"{self.path}/{folder}"
+        folder = new_folder_name(tier)
+        target, written = f"{self.path}/{folder}", [folder]
         if self.by_month_of is None:
             rows.write.parquet(target)
-            return [folder]
-        dated = rows.withColumn("month", month_number(self.by_month_of))
-        dated.write.partitionBy("month").parquet(target)
-        names = files.list_names(self.spark, target)
-        return [f"{folder}/{name}" for name in names if name.startswith("month=")]
+        else:
+            dated = rows.withColumn("month", F.coalesce(month_number(self.by_month_of), F.lit(0)))
+            dated.write.partitionBy("month").parquet(target)
+            names = files.list_names(self.spark, target)
+            written = [f"{folder}/{name}" for name in names if name.startswith("month=")]
+        self._staged.extend(f"{self.name}/{each}" for each in (*written, folder))
+        return written
 
     def commit(
         self, add: list[str], drop: Collection[str] = (), batch: Batch | None = None, **notes
     ) -> None:
-        """Swap folders in one step. Raise if the table has changed since this object saw it."""
-        dropped = set(drop)
-        applied = self._version.state.get("applied", {})
-        self._version = self._log.commit(
-            self._version,
-            folders=[folder for folder in self.folders() if folder not in dropped] + add,
-            applied=applied | ({batch.source: batch.number} if batch else {}),
-            notes=self.notes | notes,
-        )
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add the rows of ``batch``, unless the table has them already."""
-        if not self.has_applied(batch):
+        """Swap folders in one step, recording ``notes`` with the change."""
+        dropped, made, self._staged = set(drop), self._staged, []
+        folders = [folder for folder in self.folders() if folder not in dropped] + add
+        applied = {batch.source: batch.number} if batch else {}
+        self.store.update(made, folders={self.name: folders}, applied=applied, notes=notes)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless they are those of a ``batch`` that the table has already."""
+        if batch is None or not self.has_applied(batch):
             self.commit(self.stage(rows), batch=batch)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Replace all rows and return them as written. ``rows`` may read this table.
+    def replace(self, rows: DataFrame, months: Collection[int] | None = None) -> DataFrame:
+        """Put rows, which may be read from this table, in place of some months or of all.
 
-        If ``batch`` has been applied before, the table stays and is returned as it is.
+        Returns them as written.
         """
-        if batch is not None and self.has_applied(batch):
-            return self.read()
-        self.commit(self.stage(rows), drop=self.folders(), batch=batch)
-        return self.read_folders(self.folders(), rows.schema)
+        written = self.stage(rows)
+        self.commit(written, drop=self.folders(months))
+        return self.read_folders(written, rows.schema)
+
+    def merge_small_folders(self) -> None:
+        """Keep the folders of a month logarithmic in the appends to it, and the rewrites too."""
+        for tier in range(max(map(_tier_of, self.folders()), default=0) + 1):
+            peers = [folder for folder in self.folders() if _tier_of(folder) == tier]
+            per_month = Counter(map(month_of, peers))
+            if full := [each for each in peers if per_month[month_of(each)] >= FOLDERS_PER_MERGE]:
+                self.commit(self.stage(self.read_folders(full, self.schema), tier + 1), drop=full)

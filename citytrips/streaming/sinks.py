@@ -11,9 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from citytrips.functions.times import month_number
 from citytrips.operators.merging import upsert
 from citytrips.sources.lake import Lake
-from citytrips.sources.versions import Batch
+from citytrips.sources.versions import VersionedTable
 
 INTERVAL_SETTING = "spark.citytrips.stream.interval"
+# Superseded folders stay for this many changes, for readers that are still at work.
+VERSIONS_KEPT = 10
 
 
 def drain(writer: DataStreamWriter, lake: Lake, name: str) -> None:
@@ -31,15 +33,24 @@ def drain(writer: DataStreamWriter, lake: Lake, name: str) -> None:
         query.stop()
 
 
+def tidy(*tables: VersionedTable) -> None:
+    """After a batch: keep the folders and records of tables in one store from piling up."""
+    for table in tables:
+        table.merge_small_folders()
+    tables[0].store.expire(keep=VERSIONS_KEPT)
+
+
 def keep_current(totals: DataFrame, keys: Sequence[str], lake: Lake, name: str) -> DataFrame:
     """Drain a streaming aggregate into a table with one row per key, and return that table.
 
-    Spark's state holds one row per key, never per trip, and hands over the rows that changed.
+    Spark's state holds one row per key, never per trip, and hands over the rows that changed. A
+    new checkpoint has no state, so the table then starts over as well.
     """
     table = lake.table(f"live/{name}", totals.schema)
 
     def store(changed: DataFrame, number: int) -> None:
-        table.replace(upsert(table.read(), changed, keys))
+        table.replace(upsert(table.read(), changed, keys) if number else changed)
+        tidy(table)
 
     drain(totals.writeStream.outputMode("update").foreachBatch(store), lake, name)
     return table.read()
@@ -51,8 +62,9 @@ def append_once_per_request(
     """Drain a stream into a table with one ``answer`` per ``request_id``, and return that table.
 
     A copy may come any time later, so streaming state would have to hold every id forever. The
-    stored table is that memory already. A copy repeats its ``requested_at``, so a batch looks only
-    at the stored ids of its own months and within its own range of ids.
+    stored table is that memory already, and makes replays and lost checkpoints harmless too. A copy
+    repeats its ``requested_at``, so a batch looks only at the stored ids of its own months and
+    within its own range of ids.
     """
     table = lake.table(f"live/{name}", answer(requests).schema, by_month_of="requested_at")
 
@@ -64,7 +76,8 @@ def append_once_per_request(
             touched, lowest, highest = extent.first()
             known = table.read(set(touched)).where(F.col("request_id").between(lowest, highest))
             unseen = unseen.join(known, "request_id", "left_anti")
-        table.append(answer(unseen), Batch(name, number))
+        table.append(answer(unseen))
+        tidy(table)
 
     drain(requests.writeStream.foreachBatch(store), lake, name)
     return table.read()

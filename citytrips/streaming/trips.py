@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytrips.functions import money
 from citytrips.functions.times import pickup_date
 from citytrips.operators.cleaning import clean, clean_and_flag
 from citytrips.operators.reports import hourly_demand
 from citytrips.operators.routes import delivered_distance_stats
-from citytrips.operators.tallies import id_block, ids_in_block, stack
+from citytrips.operators.tallies import daily_totals, stack
 from citytrips.operators.validation import CheckedTrips
-from citytrips.schemas import ROUTE, SILVER
+from citytrips.plans import stages
+from citytrips.runtime import broadcast_if_small
+from citytrips.schemas import MONEY_SUM, ROUTE, SILVER
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
-from citytrips.sources.versions import Batch
 from citytrips.streaming import sinks
 
+# What tells one arrived file from another, in any time zone.
+ARRIVED_FILE = """concat_ws(
+    ' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time)
+) AS file"""
+
 
 def stream_clean_trips(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
@@ -32,32 +37,29 @@ def stream_clean_trips(
 def stream_load_fact(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Route arriving trips to the fact table or the quarantine, and count both per day.
 
-    A replayed batch overwrites its own part of the quarantine and is skipped by the fact table.
+    A batch's trips and the names of its files are committed together, so neither a replay nor a
+    new checkpoint loads a file twice or skips one. Once the warehouse is emptied, all files are
+    loaded again.
     """
     inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
-    dimensions, fact, quarantine = inputs.trip_dimensions(), lake.fact(), lake.quarantine()
-
-    def store(silver: DataFrame, number: int) -> None:
-        trips = CheckedTrips(silver, dimensions)
-        quarantine.put(f"stream-{number}", trips.refused())
-        fact.append(trips.valid(), Batch("stream", number))
-
-    writer = clean_and_flag(inputs.stream("raw_trips")).writeStream.foreachBatch(store)
-    sinks.drain(writer, lake, "fact")
-
-    loaded = (
-        fact.read()
-        .groupBy(pickup_date(), id_block("trip_id"))
-        .agg(
-            F.count("*").alias("fact_rows"),
-            ids_in_block("trip_id").alias("distinct_ids"),
-            F.sum(money.cents("total_amount")).alias("cents"),
-        )
-    )
-    refused = quarantine.read().select(pickup_date(), F.lit(1).alias("quarantined_rows"))
+    dimensions, store = inputs.trip_dimensions(), lake.trips()
+
+    def load(silver: DataFrame, number: int) -> None:
+        unseen = silver.join(broadcast_if_small(store.arrivals.read()), "file", "left_anti")
+        trips = CheckedTrips(unseen, dimensions, once=True)
+        with store.transaction():
+            stages.append_checked(store, trips)
+            store.arrivals.append(trips.silver.select("file").distinct())
+        sinks.tidy(store.fact.table, store.quarantine, store.arrivals)
+
+    arriving = clean_and_flag(inputs.stream("raw_trips"), also=[ARRIVED_FILE])
+    sinks.drain(arriving.writeStream.foreachBatch(load), lake, f"fact-{store.generation}")
+
+    loaded = daily_totals(store.fact.read()).withColumnRenamed("trips", "fact_rows")
+    refused = store.quarantine.read().select(pickup_date(), F.lit(1).alias("quarantined_rows"))
     days = stack([loaded, refused]).fillna(0).groupBy("pickup_date")
     counts = [F.sum(name).alias(name) for name in ("fact_rows", "quarantined_rows", "distinct_ids")]
-    return days.agg(*counts, money.total("cents").alias("revenue"))
+    return days.agg(*counts, F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
 
 
 def stream_hourly_demand(

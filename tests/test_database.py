@@ -6,34 +6,27 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from citytrips.operators.charts import trips_per_borough
-from citytrips.plans import dashboard, warehouse, warehouse_sql
+from citytrips.operators.routes import distances_of_route
+from citytrips.plans import dashboard, databases, warehouse, warehouse_sql
 from citytrips.schemas import DIMENSIONS, FACT
 from citytrips.sources import database
-from citytrips.sources.database import SETTING_PREFIX, Database
+from citytrips.sources.database import SETTING_PREFIX, Database, configured_database
 from citytrips.sources.database_warehouse import DatabaseWarehouse
 from citytrips.sources.lake import Lake
+from tests import tables
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import SKIPPED_TIME, frame, stored_trip
+from tests.faults import Stopped
+from tests.tables import MONDAY_NOON, SKIPPED_TIME, form, frame, raw_trip, stored_trip
 
 
 @pytest.fixture
 def copy(spark, configure):
     configure({f"{SETTING_PREFIX}url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
-    return DatabaseWarehouse(Database.from_settings(spark))
-
-
-@pytest.mark.parametrize(
-    "in_skipped_hour",
-    [
-        False,
-        pytest.param(
-            True,
-            marks=pytest.mark.xfail(
-                strict=True, reason="Derby passes batched times through the JVM's time zone"
-            ),
-        ),
-    ],
-)
+    with configured_database(spark) as configured:
+        yield DatabaseWarehouse(configured)
+
+
+@pytest.mark.parametrize("in_skipped_hour", [False, True])
 def test_every_value_comes_back_as_it_went_in(spark, odd_dir, copy, in_skipped_hour):
     valid = spark.createDataFrame(run_sql(odd_dir, warehouse_sql.VALID_TRIPS), FACT[1:])
     skipped = f"TIMESTAMP_NTZ '{SKIPPED_TIME}' IN (pickup_datetime, dropoff_datetime)"
@@ -56,8 +49,8 @@ def test_a_rerun_after_a_partial_load_leaves_each_trip_once(spark, copy):
 
 def test_tasks_that_commit_twice_double_no_trip(spark, copy, monkeypatch):
     trips = frame(spark, "trip_history", [stored_trip(0, extra=n % 3) for n in range(20)])
-    append = copy.append
-    monkeypatch.setattr(copy, "append", lambda rows: (append(rows), append(rows)))
+    append = copy.database.append
+    monkeypatch.setattr(copy.database, "append", lambda *sent: (append(*sent), append(*sent)))
 
     copy.load(trips)
 
@@ -69,7 +62,7 @@ def test_the_snowflake_matches_the_lake_and_enforces_its_references(spark, odd_d
     warehouse.load_fact_trips(spark, odd_dir, lake_dir)
 
     for _ in range(2):
-        warehouse.sync_fact_database(spark, odd_dir, with_dimensions=True)
+        databases.sync_snowflake_database(spark, odd_dir)
 
     in_database, in_lake = copy.dimensions(), Lake(spark, lake_dir).dimensions()
     for dimension in DIMENSIONS:
@@ -80,18 +73,66 @@ def test_the_snowflake_matches_the_lake_and_enforces_its_references(spark, odd_d
         copy.append(frame(spark, "trip_history", [stored_trip(0, pulocationid=999)]))
 
 
+def test_a_delivery_is_appended_once_through_a_stop_and_a_new_upload(
+    spark, copy, tmp_path, monkeypatch
+):
+    history = [stored_trip(-4), stored_trip(7, pulocationid=10**10), stored_trip(2**63 - 1)]
+    given = {"trip_history": history, "raw_trips": [raw_trip(), raw_trip(), raw_trip(vendorid=9)]}
+    first, again = (tables.write(tmp_path / name, **given) for name in ("first", "again"))
+    copy.adopt(frame(spark, "trip_history", history))
+    append = Database.append
+
+    def append_and_stop(*sent):
+        append(*sent)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Database, "append", append_and_stop)
+        databases.append_database_delivery(spark, first)
+
+    for data_dir in (first, again):
+        days = databases.append_database_delivery(spark, data_dir)
+        assert days.collect() == [(MONDAY_NOON.date(), 3, 2, 5, 10, 65)]
+    assert frame(spark, "trip_history", history).exceptAll(copy.trips()).isEmpty()
+
+
+def test_lookups_come_from_the_loaded_database_and_leave_it_alone(spark, copy, tmp_path):
+    trips = [raw_trip(dolocationid=10, trip_distance=miles) for miles in (1.0, 1.01)]
+    databases.sync_snowflake_database(spark, tables.write(tmp_path / "first", raw_trips=trips))
+    forms = [form(1), form(2), form(3, pu_name="Hill", do_name="Harbour"), form(4, do_name="Hill ")]
+    later = tables.write(tmp_path / "later", quote_forms=forms, taxi_zones=[])
+
+    answers = databases.serve_database_lookups(spark, later)
+
+    assert set(answers.collect()) == {
+        ("Harbour", "Hill", 2, 1, 10, 2, 1.0, 1.01, 1.01),
+        ("Hill", "Harbour", 1, 10, 1, 0, 0.1, 50.0, 2.5),
+        ("Harbour", "Hill ", 1, 1, None, 0, 0.1, 50.0, 2.5),
+    }
+    assert copy.count() == 2
+
+
+def test_the_database_filters_for_a_single_route(spark, copy, capsys):
+    copy.load(frame(spark, "trip_history", [stored_trip(1), stored_trip(2, dolocationid=3)]))
+
+    copy.trips().where("pu_location_id = 1 AND do_location_id = 3").explain("formatted")
+
+    plan = capsys.readouterr().out
+    assert "*EqualTo(PU_LOCATION_ID,1)" in plan and "*EqualTo(DO_LOCATION_ID,3)" in plan
+    assert set(distances_of_route(copy.trips(), 1, 3).values()) == {2.0}
+
+
 def test_connection_and_credentials_come_from_the_settings(spark, configure):
     # The address and the credentials are made up for the test.
     given = {"url": "jdbc:postgresql://db.invalid/trips", "user": "someone", "password": "made-up"}
     configure({SETTING_PREFIX + name: value for name, value in given.items()})
 
-    configured = Database.from_settings(spark)
-
-    assert given.items() <= (configured.options | {"url": configured.url}).items()
+    with configured_database(spark) as configured:
+        assert given.items() <= (configured.options | {"url": configured.url}).items()
 
 
 def test_a_cluster_gets_no_database_inside_one_process(spark, monkeypatch):
     monkeypatch.setattr(database, "is_local", lambda session: False)
 
-    with pytest.raises(RuntimeError, match="all executors can reach"):
-        Database.from_settings(spark)
+    with pytest.raises(RuntimeError, match="all executors can reach"), configured_database(spark):
+        pass

@@ -1,8 +1,9 @@
 """Jobs that meet a lake in which they, or other jobs, have run before."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +14,7 @@ from citytrips.sources.lake import Lake
 from tests import tables
 from tests.compare import assert_same_rows, column, records
 from tests.faults import Stopped, stop_at_commit
-from tests.tables import MONDAY_NOON, raw_trip, stored_trip
+from tests.tables import MONDAY_NOON, frame, raw_trip, stored_trip
 
 JULY = {"tpep_pickup_datetime": datetime(2025, 7, 1)}
 AUGUST = {"tpep_pickup_datetime": datetime(2025, 8, 1)}
@@ -21,6 +22,7 @@ FACT_LOADS = [
     incremental.append_new_trips,
     incremental.upsert_corrected_trips,
     incremental.reload_fact_month,
+    incremental.take_delivery,
 ]
 
 
@@ -119,7 +121,7 @@ def test_totals_take_further_deliveries_without_the_history_or_earlier_rounding(
 ):
     history, short = [stored_trip(1, trip_distance=0.02)], [raw_trip(trip_distance=0.01)]
     first = tables.write(tmp_path / "first", trip_history=history, raw_trips=short)
-    second = tables.write(tmp_path / "second", raw_trips=short)
+    second = tables.write(tmp_path / "second", raw_trips=[short[0] | {"vendorid": 2}])
     assert column(incremental.refresh_route_stats(spark, first, lake_dir), "avg_distance") == [0.02]
 
     (route,) = records(incremental.refresh_route_stats(spark, second, lake_dir))
@@ -127,11 +129,137 @@ def test_totals_take_further_deliveries_without_the_history_or_earlier_rounding(
     assert (route["trips"], route["new_trips"], route["avg_distance"]) == (3, 1, 0.01)
 
 
-def test_a_named_delivery_counts_once_wherever_its_files_lie(spark, tmp_path, lake_dir):
-    for folder in ("original", "copy"):
-        data_dir = tables.write(tmp_path / folder, raw_trips=[raw_trip()])
-        counts = incremental.refresh_dashboard_counts(spark, data_dir, lake_dir, delivery="nov-03")
-        assert column(counts, "trips") == [1]
+@pytest.mark.parametrize(
+    "job", [incremental.refresh_route_stats, incremental.refresh_dashboard_counts]
+)
+def test_each_file_counts_once_wherever_it_lies_and_whenever_it_came(
+    spark, tmp_path, lake_dir, job
+):
+    def counted(data_dir):
+        return sum(column(job(spark, data_dir, lake_dir), "trips"))
+
+    given = {"trip_history": [stored_trip(1)], "raw_trips": [raw_trip(), raw_trip()]}
+    original, moved = (tables.write(tmp_path / name, **given) for name in ("original", "moved"))
+    assert counted(original) == 3
+
+    Path(original, "raw_trips.parquet", "part-0000.parquet").touch()
+    assert (counted(original), counted(moved)) == (3, 3)
+
+    tables.add_file(moved, "raw_trips", [raw_trip(vendorid=2)])
+    assert counted(moved) == 4
+
+    tables.add_file(moved, "raw_trips", [raw_trip(vendorid=2)])
+    assert (counted(moved), counted(original)) == (5, 5)
+
+
+def test_one_correction_leaves_the_files_of_other_days_untouched(spark, tmp_path, lake_dir):
+    days = [{"tpep_pickup_datetime": datetime(2025, 8, day)} for day in (1, 2, 3)]
+    history = frame(spark, "trip_history", [stored_trip(n, **day) for n, day in enumerate(days)])
+    lake = Lake(spark, lake_dir)
+    lake.fact().adopt(history.repartitionByRange(3, "pickup_datetime"))
+
+    for day in days[:2]:
+        before, own_day = set(lake.fact().read().inputFiles()), day["tpep_pickup_datetime"].date()
+        (own_file,) = lake.fact().read_days([own_day]).inputFiles()
+        corrected = [raw_trip(total_amount=20.0, **day)]
+        data_dir = tables.write(tmp_path / str(own_day), raw_trips=corrected)
+        incremental.upsert_corrected_trips(spark, data_dir, lake_dir)
+        assert before - set(lake.fact().read().inputFiles()) == {own_file}
+
+    assert column(lake.fact().read().orderBy("trip_id"), "total_amount") == [20, 20, 13]
+
+
+def test_a_refused_trip_is_listed_once_after_an_append_a_late_file_and_a_reload(
+    spark, data_dir, lake
+):
+    incremental.append_new_trips(spark, data_dir, lake.root)
+    late = [raw_trip(vendorid=9, **JULY), *[raw_trip(tpep_pickup_datetime=None)] * 2]
+    tables.add_file(data_dir, "raw_trips", late)
+
+    incremental.append_new_trips(spark, data_dir, lake.root)
+    incremental.reload_fact_month(spark, data_dir, lake.root)
+
+    reasons = Counter(column(lake.quarantine().read(), "reasons"))
+    assert reasons == {"unknown_pu_zone": 1, "unknown_vendor": 1, "missing_time": 2}
+
+
+def test_trips_are_released_once_when_their_zone_appears(spark, data_dir, lake_dir):
+    others = [raw_trip(pulocationid=77, vendorid=2**31), raw_trip(pulocationid=78)]
+    tables.add_file(data_dir, "raw_trips", [raw_trip(pulocationid=77, total_amount=1.005), *others])
+    held = warehouse.load_fact_trips(spark, data_dir, lake_dir)
+    with stop_at_commit("fact_trips"), pytest.raises(Stopped):
+        incremental.release_quarantined_trips(spark, data_dir, lake_dir)
+
+    first = incremental.release_quarantined_trips(spark, data_dir, lake_dir)
+    second = incremental.release_quarantined_trips(spark, data_dir, lake_dir)
+
+    def monday(report):
+        return {row[1:] for row in report.collect() if row.pickup_date == MONDAY_NOON.date()}
+
+    left = {("quarantined", why, 1, None, None) for why in ("integer_overflow", "unknown_pu_zone")}
+    released = ("released", "unknown_pu_zone", 2, 2, Decimal("14.01"))
+    assert monday(first) == {("kept", None, 1, 1, 13), released, *left}
+    assert monday(second) == {("kept", None, 3, 3, Decimal("27.01")), *left}
+    assert held.exceptAll(Lake(spark, lake_dir).fact().read()).isEmpty()
+
+
+@pytest.mark.parametrize("after", [False, True], ids=["before_commit", "after_commit"])
+def test_all_four_tables_agree_after_a_stopped_delivery(spark, data_dir, empty_dir, lake, after):
+    incremental.take_delivery(spark, empty_dir, lake.root)
+    with stop_at_commit("fact_trips", after), pytest.raises(Stopped):
+        incremental.take_delivery(spark, data_dir, lake.root)
+
+    summary = incremental.take_delivery(spark, data_dir, lake.root)
+
+    assert summary.collect() == [(7, 7, 1, 1, 7, 2, 3, 7, 98)]
+
+
+def test_the_totals_follow_what_other_jobs_did_to_the_trips(spark, data_dir, empty_dir, lake):
+    incremental.take_delivery(spark, empty_dir, lake.root)
+    incremental.upsert_corrected_trips(spark, data_dir, lake.root)
+
+    (summary,) = records(incremental.take_delivery(spark, empty_dir, lake.root))
+
+    assert (summary["fact_rows"], summary["route_trips"], summary["revenue"]) == (6, 6, 92)
+
+
+@pytest.fixture
+def scattered_dir(tmp_path):
+    """Thirty stored trips on one day, and five on each of two days of another month."""
+    days = [MONDAY_NOON] * 30 + [datetime(2025, 7, 1), datetime(2025, 7, 2)] * 5
+    history = [stored_trip(n - 7, tpep_pickup_datetime=day) for n, day in enumerate(days)]
+    return tables.write(tmp_path / "scattered", trip_history=history)
+
+
+def test_compaction_keeps_every_trip_and_leaves_nothing_superseded(spark, scattered_dir, lake_dir):
+    days = incremental.compact_fact_table(spark, scattered_dir, lake_dir, 20, appends=5)
+
+    assert sorted(days.collect()) == [
+        (date(2025, 7, 1), 5, 5, 10, 65, 5, 1),
+        (date(2025, 7, 2), 5, 5, 10, 65, 5, 1),
+        (date(2025, 11, 3), 30, 30, 60, 390, 5, 2),
+    ]
+    on_disk = sorted(Path(lake_dir).rglob("*"))
+    assert Counter(path.suffix for path in on_disk).items() >= {(".parquet", 3), (".json", 1)}
+
+    incremental.compact_fact_table(spark, scattered_dir, lake_dir, 20, appends=5)
+
+    assert sorted(Path(lake_dir).rglob("*")) == on_disk
+    assert_same_rows(Lake(spark, lake_dir).fact().read(), Inputs(spark, scattered_dir).history())
+
+
+@pytest.mark.parametrize("after", [False, True], ids=["before_commit", "after_commit"])
+def test_a_stop_during_compaction_loses_nothing(spark, scattered_dir, lake_dir, after):
+    lake, history = Lake(spark, lake_dir), Inputs(spark, scattered_dir).history()
+    lake.fact().adopt_in_parts(history, 3)
+    of_an_earlier_run = lake.fact().read()
+
+    with stop_at_commit("fact_trips", after), pytest.raises(Stopped):
+        incremental.compact_fact_table(spark, scattered_dir, lake_dir)
+    assert_same_rows(lake.fact().read(), history)
+
+    incremental.compact_fact_table(spark, scattered_dir, lake_dir)
+    assert_same_rows(lake.fact().read(), of_an_earlier_run)
 
 
 def test_a_new_zone_lets_refused_trips_in_and_reports_follow(spark, data_dir, lake):

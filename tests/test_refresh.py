@@ -49,3 +49,22 @@ def test_a_failed_stage_fails_the_run_and_stops_the_later_ones(spark, empty_dir,
 
     assert (tmp_path / "dashboard").exists() and not (tmp_path / "model_checks").exists()
     assert not Lake(spark, str(tmp_path)).models().exists
+
+
+def test_a_failed_dashboard_fails_the_run_but_leaves_a_checked_model(
+    spark, metered_dir, lake_dir, small_forest
+):
+    lake = Lake(spark, lake_dir)
+    refresh = Refresh(Inputs(spark, metered_dir), lake, small_forest)
+
+    def break_dashboard(stage):
+        if stage == "dashboard":
+            raise Stopped(stage)
+
+    with pytest.raises(Stopped):
+        refresh.run(on_start=break_dashboard)
+
+    assert refresh.statuses()["dashboard"] == "failed" and lake.models().exists
+    assert column(lake.read("model_checks"), "passed") == [True] * 5
+    attempts = refresh.run(resume=True)
+    assert [stage for stage, attempt in attempts.items() if attempt == 2] == ["dashboard"]

@@ -3,14 +3,15 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from citytrips.plans import ingest_sql, quoting
-from citytrips.sources.inputs import FILES_PER_BATCH_SETTING
+from citytrips.plans import ingest_sql, quoting, warehouse
+from citytrips.sources.inputs import FILES_PER_BATCH_SETTING, Inputs
 from citytrips.sources.lake import Lake
-from citytrips.streaming import requests, requests_sql, trips, trips_sql
+from citytrips.streaming import requests, requests_sql, sinks, trips, trips_sql
 from citytrips.streaming.sinks import INTERVAL_SETTING
 from tests import tables
 from tests.compare import assert_same_rows, column, run_sql
@@ -70,6 +71,52 @@ def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(
     assert_same_rows(job(spark, arrivals.data_dir, lake_dir), run_sql(arrivals.data_dir, statement))
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (trips.stream_load_fact, trips_sql.DAILY_LOAD_COUNTS),
+        (trips.stream_hourly_demand, trips_sql.HOURLY_DEMAND),
+        (requests.stream_atypical_requests, requests_sql.DISTANCE_ALERTS),
+    ],
+    ids=["fact", "demand", "alerts"],
+)
+def test_a_new_checkpoint_loses_and_doubles_nothing(
+    spark, arrivals, lake_dir, monkeypatch, job, statement
+):
+    arrivals.deliver(0)
+    job(spark, arrivals.data_dir, lake_dir)
+    drain = sinks.drain
+    monkeypatch.setattr(sinks, "drain", lambda writer, lake, _: drain(writer, lake, "new"))
+    arrivals.deliver(1)
+
+    assert_same_rows(job(spark, arrivals.data_dir, lake_dir), run_sql(arrivals.data_dir, statement))
+
+
+def test_an_emptied_warehouse_is_streamed_full_again(spark, tmp_path, lake_dir):
+    delivery = [tables.raw_trip(), tables.raw_trip(), tables.raw_trip(vendorid=9)]
+    data_dir = tables.write(tmp_path / "data", raw_trips=delivery)
+    trips.stream_load_fact(spark, data_dir, lake_dir)
+
+    warehouse.load_dimensions(spark, data_dir, lake_dir)
+
+    days = trips.stream_load_fact(spark, data_dir, lake_dir)
+    assert days.collect() == [(tables.MONDAY_NOON.date(), 2, 1, 2, 26)]
+
+
+def test_fifty_batches_leave_few_folders_and_records(spark, tmp_path, lake_dir, configure):
+    configure({FILES_PER_BATCH_SETTING: "1", "spark.sql.shuffle.partitions": "1"})
+    for number in range(50):
+        tables.add_file(tmp_path, "price_requests", [tables.request(number)])
+    arriving, lake = Inputs(spark, str(tmp_path)).stream("price_requests"), Lake(spark, lake_dir)
+
+    stored = sinks.append_once_per_request(arriving, lambda rows: rows, lake, "echo")
+
+    assert sorted(column(stored, "request_id")) == list(range(50))
+    assert len(lake.table("live/echo", stored.schema).folders()) == 8
+    assert len(list(Path(lake_dir).rglob("data-*"))) <= 2 * (sinks.VERSIONS_KEPT + 2)
+    assert len(list(Path(lake_dir).rglob("*.json"))) == sinks.VERSIONS_KEPT + 1
+
+
 def test_trip_ids_are_unique_across_batches(spark, arrivals, lake_dir, configure):
     configure({FILES_PER_BATCH_SETTING: "2"})
     arrivals.deliver(0, 1, 2)
