@@ -27,8 +27,9 @@ class Layout:
         middle = self._some(0.2, self._sidebar) + middle + self._some(0.4, self._sidebar)
         page = self._some(0.6, self._masthead, self._menu, self._notice) + self._wrapped(middle)
         foot = self._some(0.2, self._notice) + self._some(0.85, self._footer)
-        in_rows = self._style == "cells"
-        self.html = self._wrapped(f"<table><tr>{page}<tr>{foot}</table>" if in_rows else page + foot)
+        if self._style == "cells":
+            page, foot = f"<table><tr>{page}", f"<tr>{foot}</table>"
+        self.html = self._wrapped(page + foot)
 
     def _chance(self, share: float) -> bool:
         return self._random.random() < share
@@ -140,7 +141,8 @@ class Layout:
         return self._main(tag, most) + self._some(0.025, *extras, listing, table, advert, advert)
 
     def _article(self) -> str:
-        tag, most = self._random.choice(["p"] * 7 + ["div"]), self._random.choice([12, 60, 150, 150])
+        tag = self._random.choice(["p"] * 7 + ["div"])
+        most = self._random.choice([12, 60, 150, 150])
         title = self._some(0.9, lambda: self._main(self._random.choice(["h1"] * 5 + ["h2"]), 12))
         if self._style == "semantic" and self._chance(0.2):
             title = f"<header>{title}</header>"
@@ -148,8 +150,13 @@ class Layout:
         def passages(count):
             return self._many(1, count, lambda: self._passage(tag, most))
 
+        def section():
+            return f"<section>{self._main('h2', 8)}{passages(4)}</section>"
+
         if self._chance(0.15):
-            body = self._many(1, 4, lambda: f"<section>{self._main('h2', 8)}{passages(4)}</section>")
+            body = self._many(1, 4, section)
+        elif self._chance(0.12):
+            body = self._main("span", 2 * most)
         else:
             body = passages(self._random.choice([2, 6, 14]))
         if self._chance(0.3):
