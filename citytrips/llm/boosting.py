@@ -26,7 +26,8 @@ class BoostedTrees:
         """The log odds of label 1 for each row."""
         width, values = self.leaves.shape[1], np.ascontiguousarray(rows).ravel()
         starts, total = np.arange(len(rows)) * rows.shape[1], np.zeros(len(rows))
-        for feature, threshold, leaves in zip(self.feature, self.threshold, self.leaves, strict=True):
+        trees = zip(self.feature, self.threshold, self.leaves, strict=True)
+        for feature, threshold, leaves in trees:
             node = np.ones(len(rows), np.int64)
             for _ in range(width.bit_length() - 1):
                 node += node + (values.take(starts + feature.take(node)) > threshold.take(node))
@@ -62,7 +63,8 @@ def fit_trees(
     bins = np.array(list(map(np.searchsorted, edges, rows.T)), np.uint8)
     shape, logits, every = (trees, 1 << depth), np.zeros(len(rows)), np.arange(len(rows))
     model = BoostedTrees(np.zeros(shape, np.int64), np.zeros(shape, np.float32), np.zeros(shape))
-    for feature, threshold, leaves in zip(model.feature, model.threshold, model.leaves, strict=True):
+    growing = zip(model.feature, model.threshold, model.leaves, strict=True)
+    for feature, threshold, leaves in growing:
         chance = 0.5 + 0.5 * np.tanh(logits / 2)
         gradient, curvature = labels - chance, chance * (1 - chance)
         open_rows = np.flatnonzero(np.abs(gradient) > SETTLED_ERROR)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytrips.llm.arrays import list_column, offsets_of
+from citytrips.llm.arrays import list_column
 from citytrips.llm.frames import identity, ids_and_texts, salted_join, stage, wrapped
 from citytrips.llm.texts import (
     Words,
@@ -122,7 +122,8 @@ def _items(benchmark: DataFrame, settings: TilingSettings) -> DataFrame:
     def prepare(batches):
         for rows in (rows for batch in batches for rows in text_slices(batch)):
             words, offsets, seeds, starts = _seeded(rows["text"], settings.min_match)
-            lists = list_column(words, offsets), list_column(seeds, np.searchsorted(starts, offsets))
+            seed_offsets = np.searchsorted(starts, offsets)
+            lists = list_column(words, offsets), list_column(seeds, seed_offsets)
             yield pa.record_batch([rows["item_id"], *lists], ["item_id", "item_words", "seeds"])
 
     texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
@@ -191,9 +192,8 @@ def _telling_seeds(seeds: DataFrame, width: int) -> DataFrame:
     words = words.withColumn("reach", F.sum("adds").over(item.orderBy(F.desc("n_items"))))
     left_out = F.col("reach") < F.col("needed")
     missing = F.col("needed") - F.max(F.when(left_out, F.col("reach")).otherwise(0)).over(item)
-    return words.withColumn("missing", missing).where(~left_out).groupBy(
-        "seed", "item", "missing"
-    ).agg(F.count("*").alias("supplies"))
+    telling = words.withColumn("missing", missing).where(~left_out)
+    return telling.groupBy("seed", "item", "missing").agg(F.count("*").alias("supplies"))
 
 
 def _tile_pairs(pairs: DataFrame, min_match: int) -> DataFrame:
@@ -255,7 +255,8 @@ def find_leaks(
 
 def _worst_leaks(docs: DataFrame, benchmark: DataFrame, settings: TilingSettings) -> DataFrame:
     """Each input ``row``, and its best covered item if it leaks any."""
-    worst = _leaks(docs, benchmark, settings).groupBy("doc").agg(
+    leaks = _leaks(docs, benchmark, settings)
+    worst = leaks.groupBy("doc").agg(
         F.count("*").alias("n_items"),
         F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id"),
         F.max("coverage").alias("coverage"),

@@ -46,7 +46,7 @@ def _hints(attributes: list[tuple[str, str | None]]) -> tuple[int, int]:
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop"):
             words.update(map(str.lower, ATTRIBUTE_WORD.findall(value or "")))
-        elif name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
+        elif name == "hidden" or (name == "style" and re.search(r"display:\s*none", value or "")):
             words.add("hidden")
     return len(words & CONTENT_WORDS), len(words & CLUTTER_WORDS)
 

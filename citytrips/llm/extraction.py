@@ -56,7 +56,8 @@ def decode(forest: Forest, logits: np.ndarray) -> np.ndarray:
 
 def _blocks_per_page(forest: Forest, kept: np.ndarray) -> list[list[str]]:
     chosen = kept[forest.leaf].tolist()
-    return [list(compress(forest.texts[a:b], chosen[a:b])) for a, b in pairwise(forest.block_offsets)]
+    pages = pairwise(forest.block_offsets)
+    return [list(compress(forest.texts[first:last], chosen[first:last])) for first, last in pages]
 
 
 def _self_evident(forest: Forest) -> list[str]:
@@ -124,7 +125,8 @@ def fit_extractor(
     sample = nodes.orderBy(F.xxhash64("features"), "label").limit(settings.max_nodes).toArrow()
     width = Forest([""]).features().shape[1]
     rows = utf8(sample["features"])[0].view(np.float32).reshape(-1, width)
-    return fit_trees(rows, sample["label"].to_numpy(), settings.trees, settings.depth, settings.rate)
+    labels = sample["label"].to_numpy()
+    return fit_trees(rows, labels, settings.trees, settings.depth, settings.rate)
 
 
 def main_texts(htmls: list[str | None], model: BoostedTrees) -> list[str]:

@@ -21,7 +21,8 @@ class WaveletTree:
         self._levels = []
         for level in range(int(symbols.max()).bit_length()):
             bits = symbols & (1 << level) > 0
-            words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
+            padded = np.pad(bits, (0, 64 - len(bits) % 64))
+            words = np.packbits(padded, bitorder="little").view("<u8")
             ranks = offsets_of(np.bitwise_count(words)).astype(np.int32)
             self._levels.append((words, ranks, len(bits) - ranks[-1]))
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
@@ -65,7 +66,7 @@ class MinTree:
 
 
 def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array, by prefix doubling, and the common-prefix lengths. No two ends are equal."""
+    """The suffix array, by prefix doubling, and the common-prefix lengths. All ends differ."""
     ends = np.cumsum(symbols == END)
     ranks = [np.where(symbols == END, ends, ends[-1] + symbols).astype(np.uint32)]
     bits = max(len(symbols), int(ranks[0].max())).bit_length()

@@ -191,7 +191,7 @@ class Totals:
     vocabulary: int
     losses: np.ndarray
 
-    def shares(self, block: _Block, counts: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    def shares(self, block: _Block, counts: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
         """What each token's n-gram keeps and frees of its context of ``level`` tokens."""
         lost = self.losses[level][np.minimum(counts[level], LARGEST_DISCOUNTED + 1)]
         context = block.previous(counts[level - 1], self.texts) if level else self.tokens
@@ -263,7 +263,8 @@ def _count_ngrams(corpus: DataFrame, order: int, shards: int) -> tuple[ShardedTa
         learnt = block.ngrams[:, block.training]
         groups = HashGroups(learnt.ravel())
         levels = groups.order[groups.starts] // max(learnt.shape[1], 1)
-        return pack(sender, shard_of(groups.keys, shards), "QIB", [groups.keys, groups.sizes, levels])
+        columns = [groups.keys, groups.sizes, levels]
+        return pack(sender, shard_of(groups.keys, shards), "QIB", columns)
 
     def add_up(shard, parcels):
         keys, counts, levels = unpack(parcels, "QIB")
@@ -292,9 +293,11 @@ def _weigh_contexts(
         counts, learnt, parcels = _answered(block.ngrams, answers, "q"), block.training, []
         for level in range(1, order):
             groups = HashGroups(block.context(level)[learnt])
-            masses = totals.shares(block, counts, level)[1], totals.shares(block, counts, level - 1)[0]
+            _, freed = totals.shares(block, counts, level)
+            taken, _ = totals.shares(block, counts, level - 1)
             # Each of an n-gram's c tokens adds one c-th, so it counts once over all blocks.
-            sums = [groups.reduce(np.add, mass[learnt] / counts[level][learnt]) for mass in masses]
+            parts = [mass[learnt] / counts[level][learnt] for mass in (freed, taken)]
+            sums = [groups.reduce(np.add, part) for part in parts]
             parcels.append(pack(sender, shard_of(groups.keys, shards), "Qdd", [groups.keys, *sums]))
         return pa.concat_tables(parcels)
 

@@ -73,9 +73,8 @@ def _busy_forms(docs: DataFrame, routed: DataFrame, settings: TemplateSettings)
     )
     leaves = routed.groupBy("leaf").agg(F.count_distinct("doc").alias("voters"))
     busy = salted_join(forms, leaves.where(leaves.voters >= settings.min_documents), "leaf", "form")
-    wanted = busy.groupBy("example.doc").agg(
-        F.collect_list(F.struct("leaf", "form", "votes", "voters", "example.line_no")).alias("forms")
-    )
+    entry = F.struct("leaf", "form", "votes", "voters", "example.line_no")
+    wanted = busy.groupBy("example.doc").agg(F.collect_list(entry).alias("forms"))
     found = ids_and_texts(docs).select(identity(), "text").join(wanted.hint("shuffle_hash"), "doc")
     lines = found.select("forms", _lines("text").alias("lines")).select("lines", F.inline("forms"))
     spelled = lines.withColumn("line", F.get("lines", F.col("line_no"))).drop("lines", "line_no")
@@ -84,16 +83,17 @@ def _busy_forms(docs: DataFrame, routed: DataFrame, settings: TemplateSettings)
 
 def _templates(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``template`` of each ``form``, unless it would consist of wildcards alone."""
-    fields = forms.select("*", F.posexplode("tokens").alias("position", "token")).select(
-        "form", "votes", "voters", "position", F.xxhash64("leaf", "position", "token").alias("field")
-    )
+    field = F.xxhash64("leaf", "position", "token").alias("field")
+    tokens = forms.select("*", F.posexplode("tokens").alias("position", "token"))
+    fields = tokens.select("form", "votes", "voters", "position", field)
     needed = F.greatest(F.max("voters") * settings.min_vote, F.lit(settings.min_documents))
     elected = fields.groupBy("field").agg((F.sum("votes") >= needed).alias("won")).where("won")
     constant = salted_join(fields.select("form", "position", "field"), elected, "field", "form")
     positions = constant.groupBy("form").agg(F.collect_list("position").alias("constant"))
 
     general = F.transform(
-        "tokens", lambda token, at: F.when(F.array_contains("constant", at), token).otherwise(WILDCARD)
+        "tokens",
+        lambda token, at: F.when(F.array_contains("constant", at), token).otherwise(WILDCARD),
     )
     similar = F.size("constant") / F.size("tokens") >= settings.similarity
     chosen = forms.join(positions, "form", "left").select(
@@ -142,7 +142,8 @@ def _strip(docs: DataFrame, settings: TemplateSettings, keep_first: bool) -> Dat
         F.array_append("dropped", F.size("lines")),
         lambda before, after: F.slice("lines", before + 2, after - before - 1),
     )
-    text = F.when(changed, F.array_join(F.flatten(between_drops), "\n")).otherwise(F.col("row.text"))
+    remaining = F.array_join(F.flatten(between_drops), "\n")
+    text = F.when(changed, remaining).otherwise(F.col("row.text"))
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     return split.select("row", text.alias("text"), dropped.alias("dropped_lines"))
 

@@ -25,7 +25,9 @@ from citytrips.runtime import shuffle_width, spread
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
-PACKINGS = "pool long, island int, lengths array<int>, bins array<int>, n_bins long, unevenness long"
+PACKINGS = (
+    "pool long, island int, lengths array<int>, bins array<int>, n_bins long, unevenness long"
+)
 UNPLACED = -1
 
 

@@ -203,7 +203,8 @@ class Spans(NamedTuple):
         order = np.argsort(self.text, kind="stable")
         use, span = matching(source, self.text[order], source.max(initial=0) + 1)
         span = order[span]
-        return Spans(target[use], self.start[span] + shift[use], self.length[span], self.facts[span])
+        start = self.start[span] + shift[use]
+        return Spans(target[use], start, self.length[span], self.facts[span])
 
 
 @dataclass(frozen=True)
@@ -290,4 +291,5 @@ class PassageSearch:
         fragments = blocks.meet(counts, send, f"{PARCELS}, texts binary")
         replies = Blocks(fragments, shards).map(self._answer, PARCELS)
         marked = counts.withColumn("is_count", F.lit(True))
-        return blocks.meet(marked.union(replies.withColumn("is_count", F.lit(False))), receive, schema)
+        marked = marked.union(replies.withColumn("is_count", F.lit(False)))
+        return blocks.meet(marked, receive, schema)

@@ -118,7 +118,8 @@ def _earliest_sources(fragments: Fragments, min_length: int) -> Spans:
 
 
 def _search(examine, n_facts: int, min_bytes: int, sharding: Sharding) -> PassageSearch:
-    return PassageSearch(byte_units, min_bytes, max(min_bytes // 2 - 1, 1), examine, n_facts, sharding)
+    anchor = max(min_bytes // 2 - 1, 1)
+    return PassageSearch(byte_units, min_bytes, anchor, examine, n_facts, sharding)
 
 
 def _remove(rows: pa.Table, spans: Spans) -> pa.Table:

@@ -39,7 +39,8 @@ def _merged(text: np.ndarray, start: np.ndarray, length: np.ndarray) -> Spans:
 def _repeated_runs(fragments: Fragments, min_words: int) -> Spans:
     words = pc.ascii_split_whitespace(fragments.texts.view(pa.string()))
     counts = words.value_lengths().to_numpy()
-    symbols, offsets = words.flatten().dictionary_encode().indices.to_numpy() + 1, offsets_of(counts)
+    symbols = words.flatten().dictionary_encode().indices.to_numpy() + 1
+    offsets = offsets_of(counts)
     index = FMIndex(np.insert(symbols, offsets[1:], END))
     # A fragment with copies is indexed once, and finding itself is then enough.
     matches = index.matching_statistics(symbols, offsets, np.where(fragments.copies > 1, 1, 2))
@@ -59,11 +60,12 @@ def _remove(rows: pa.Table, spans: Spans) -> pa.Table:
         for run in reversed(range(first, last)):
             del words[starts[run] : ends[run]]
         kept.append(b" ".join(words))
+    removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "n_words": counts,
-            "removed": list_column(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), cuts),
+            "removed": list_column(removed, cuts),
             "kept": pa.array(kept, pa.binary()),
         }
     )

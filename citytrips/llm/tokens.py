@@ -64,7 +64,7 @@ def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """Hand runs of ``PLAIN_LETTERS`` straight to the merges, which takes a third of the time."""
     split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
     as_bytes = {ord(letter): split(letter)[0][0] for letter in PLAIN_LETTERS}
-    spelled = (word if word.isascii() else word.translate(as_bytes) for word in words.to_numpy(False))
+    spelled = (each if each.isascii() else each.translate(as_bytes) for each in words.to_pylist())
     ids = ([token.id for token in merge(word)] for word in spelled)
     return pa.array(ids, ID_LISTS, size=len(words))
 
@@ -95,7 +95,8 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
 def _encode_by_word(tokenizer: Tokenizer, rows: pa.RecordBatch) -> Iterator[tuple]:
     """Encode each distinct word once, which is about five times faster than encoding the texts."""
     words = pc.ascii_split_whitespace(rows["text"])
-    offsets, words = offsets_of(words.value_lengths().to_numpy()), words.flatten().dictionary_encode()
+    offsets = offsets_of(words.value_lengths().to_numpy())
+    words = words.flatten().dictionary_encode()
     known = _encode_words(tokenizer, words.dictionary)
     for first in range(0, len(rows), TEXTS_PER_STEP):
         cuts = offsets[first : first + TEXTS_PER_STEP + 1]
@@ -106,7 +107,7 @@ def _encode_by_word(tokenizer: Tokenizer, rows: pa.RecordBatch) -> Iterator[tupl
 def map_token_ids(
     texts: DataFrame, tokenizer_path: str, end_id: int, work: Callable, schema: str
 ) -> DataFrame:
-    """Call ``work(rows, ids, offsets)`` on runs of rows; each ``text`` is followed by ``end_id``."""
+    """Call ``work(rows, ids, offsets)`` on runs of rows; ``end_id`` follows each ``text``."""
     definition = read_text(texts.sparkSession, tokenizer_path)
     loaded, wordwise = Tokenizer.from_str(definition), is_wordwise(definition)
     loaded.no_truncation()

@@ -124,8 +124,7 @@ def _select_features(examples: DataFrame, settings: ToxicitySettings) -> np.ndar
             yield pa.record_batch(found, ["feature", "n", "toxic"])
 
     def entropy(toxic, n):
-        terms = [F.when(part > 0, -part * F.log(part / n)).otherwise(0) for part in (toxic, n - toxic)]
-        return terms[0] + terms[1]
+        return sum(F.when(k > 0, -k * F.log(k / n)).otherwise(0) for k in (toxic, n - toxic))
 
     total, all_toxic = (F.lit(n or 0) for n in examples.agg(F.count("*"), F.sum("toxic")).first())
     tallies = examples.mapInArrow(tally, "feature long, n long, toxic long")
@@ -148,7 +147,8 @@ def _twin_features(examples: DataFrame, vocabulary: np.ndarray, settings: Toxici
             mentions = pc.greater(_present(part["text"], term_words).value_lengths(), 0)
             pairs = list(counterfactuals(part["text"].filter(mentions).to_pylist(), terms, count))
             sides = [pa.array([each[side] for each in pairs], pa.string()) for side in range(2)]
-            yield pa.record_batch([_present(side, vocabulary) for side in sides], ["original", "twin"])
+            original, twin = (_present(side, vocabulary) for side in sides)
+            yield pa.record_batch({"original": original, "twin": twin})
 
     pairs = examples.mapInArrow(pair, "original array<int>, twin array<int>")
     differing = pairs.where("original != twin").distinct()
@@ -244,7 +244,8 @@ def fit_toxicity(
             yield pa.record_batch({"features": features, "toxic": batch["toxic"]})
 
     described = examples.mapInArrow(describe, "features array<int>, toxic long")
-    design = described.groupBy("features").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+    sums = F.count("*").alias("n"), F.sum("toxic").alias("toxic")
+    design = described.groupBy("features").agg(*sums)
     design = design.withColumn("place", F.xxhash64("features")).toArrow().sort_by("place")
     twins = _twin_features(examples, vocabulary, settings)
     return ToxicityModel(vocabulary, _fit_weights(design, twins, len(vocabulary), settings))

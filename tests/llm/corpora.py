@@ -34,7 +34,8 @@ def prose(count, seed, syllables=3):
 
 def documents(spark, rows):
     """(id, text) or (id, text, lang, source) as a DataFrame with the ``CLASHING`` columns too."""
-    table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row, strict=False)) for row in rows], SCHEMA)
+    records = [dict(zip(SCHEMA.names, row, strict=False)) for row in rows]
+    table = pa.Table.from_pylist(records, SCHEMA)
     for name in CLASHING:
         table = table.append_column(name, pa.array([name] * len(rows), pa.string()))
     return spark.createDataFrame(table)

@@ -29,7 +29,8 @@ def plain_tiles(item, text, min_match):
         return next(n for n, (a, b) in enumerate(pairs) if a is None or a != b)
 
     while True:
-        matches = [(-length(i, t), i, t) for i, a in enumerate(item) for t, b in enumerate(text) if a == b]
+        starts = [(i, t) for i, a in enumerate(item) for t, b in enumerate(text) if a == b]
+        matches = [(-length(i, t), i, t) for i, t in starts]
         negated, i, t = min(matches, default=(0, 0, 0))
         if -negated < min_match:
             return tiles
@@ -79,7 +80,8 @@ def test_a_reordered_passage_is_caught_deep_in_a_text_and_odd_rows_stay(spark):
 
     leaks = [(9, True, 2, 4, 1.0), (9, True, 2, 4, 1.0), (None, True, 2, 4, 14 / 21)]
     assert bag(flagged) == bag(leaks + [(doc_id, False, 0, None, 0.0) for doc_id, _ in clean])
-    assert bag(drop_contaminated(docs, benchmark).collect()) == bag(documents(spark, clean).collect())
+    kept = drop_contaminated(docs, benchmark)
+    assert bag(kept.collect()) == bag(documents(spark, clean).collect())
 
 
 @pytest.mark.parametrize("rows", [[], [(1, prose(20, 1))]], ids=["no_documents", "no_items"])

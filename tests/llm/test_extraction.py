@@ -27,7 +27,8 @@ PAGES = {
         <main><article>{STORY}</article><section id="comments"><article><p>{prose(60, 5)}</p>
         </article></section></main><aside><p>{prose(50, 6)}</p></aside><footer>{prose(9, 7)}""",
     "named": f"""<div class="cookie-bar">{prose(25, 8)}</div><div id="page"><div class="post-body">
-        <h1>{TITLE}</h1><p>{FIRST}<div class="adSlot">{prose(15, 9)}</div><p>{SECOND}<p>{THIRD}</div>
+        <h1>{TITLE}</h1><p>{FIRST}<div class="adSlot">{prose(15, 9)}</div>
+        <p>{SECOND}<p>{THIRD}</div>
         <div class="sidebar"><p>{prose(55, 10)}</p></div><form>{prose(8, 11)}</form></div>""",
     "bare": f"""<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><h3>{prose(2, 12)}</h3>
         <ul>{LINKS}</ul></div><div>{prose(7, 13)} <a href="/">{prose(1, 14)}</a></div>""",
@@ -73,7 +74,8 @@ def test_odd_pages_repeated_rows_and_clashing_columns(spark, model):
     story = f"{TITLE} {FIRST} {SECOND} {THIRD}"
     long_page = f"<article>{f'<p>{FIRST}</p>' * 3000}</article>"
     cases = [(None, ""), ("", ""), ("<script>x", ""), (long_page, " ".join([FIRST] * 3000))]
-    cases += [("<div>" * 1500 + f"<article>{STORY}</article>", story), *[(PAGES["bare"], story)] * 2]
+    cases += [("<div>" * 1500 + f"<article>{STORY}</article>", story)]
+    cases += [(PAGES["bare"], story)] * 2
     rows = [(None, page, "old", "own") for page, _ in cases]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string, features string")
 

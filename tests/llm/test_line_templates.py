@@ -1,5 +1,7 @@
 """Line deduplication on cases worked out by hand."""
 
+from unittest import mock
+
 import pytest
 
 from citytrips.llm import line_templates
@@ -25,19 +27,21 @@ ROWS = [*POSTS, POSTS[0], (None, "All rights reserved."), (1, "All rights reserv
 def test_variable_fields_become_wildcards(spark):
     found = recurring_templates(documents(spark, ROWS)).collect()
 
-    assert {row[:3] for row in found} == {("Posted by <*> on <*>", 6, 0), ("All rights reserved.", 7, 0)}
+    expected = {("Posted by <*> on <*>", 6, 0), ("All rights reserved.", 7, 0)}
+    assert {row[:3] for row in found} == expected
 
 
 def test_recurring_lines_stay_only_in_the_first_document_and_no_python_runs(spark, monkeypatch):
-    plans, stage = [], line_templates.stage
-    monkeypatch.setattr(line_templates, "stage", lambda *step: plans.append(step[0]) or stage(*step))
+    stage = mock.Mock(wraps=line_templates.stage)
+    monkeypatch.setattr(line_templates, "stage", stage)
 
     stripped = strip_template_lines(documents(spark, ROWS))
 
     expected = [(n, f"{BODIES[n]}\n12 34", [0, 4]) for n in range(1, 6)] + [(None, "", [0])]
     expected += [(*row, []) for row in (POSTS[0], POSTS[0], (1, "All rights reserved"), *OTHERS)]
     assert bag(stripped.collect()) == bag(expected)
-    for plan in (each._jdf.queryExecution().executedPlan().toString() for each in (*plans, stripped)):
+    for step in (*(call.args[0] for call in stage.call_args_list), stripped):
+        plan = step._jdf.queryExecution().executedPlan().toString()
         assert not any(name in plan for name in ("Python", "InArrow", "InPandas"))
 
 

@@ -42,7 +42,7 @@ def drifting_copies(seed, size, count):
     return rng.sample([" ".join(words) for words in texts], len(texts))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (5, 8, 9, 10)])
 def test_sets_right_at_the_threshold_join_on_a_common_signature(threshold):
     rng = np.random.default_rng(1)
     for union in range(1, 400):
@@ -73,7 +73,7 @@ def test_components_match_all_pairs_on_odd_rows(spark, width, percent):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(200, 1), prose(200, 2)
-    rows = [(4, text), (2, f"{text} more"), (2, f"{text} more"), (7, other), (None, other), (8, None)]
+    rows = [(4, text), *[(2, f"{text} more")] * 2, (7, other), (None, other), (8, None)]
 
     kept = drop_near_duplicates(documents(spark, rows))
 
@@ -89,4 +89,6 @@ def test_no_rows_give_no_rows_and_a_senseless_threshold_fails(spark):
 def test_the_job_matches_all_pairs(spark, smallest_dir):
     rows = read_table(spark, smallest_dir, "documents").select("doc_id", "text").collect()
 
-    assert bag(near_duplicate_groups(spark, smallest_dir).collect()) == bag(brute_force(rows, 3, 90))
+    found = near_duplicate_groups(spark, smallest_dir).collect()
+
+    assert bag(found) == bag(brute_force(rows, 3, 90))

@@ -9,8 +9,8 @@ BANNER, ITEM = "Subscribe to our made-up newsletter today", prose(30, "item")
 
 
 def write_tables(spark, folder, rows):
-    docs = documents(spark, rows)
-    docs.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

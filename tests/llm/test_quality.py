@@ -53,7 +53,8 @@ def test_what_is_usual_for_one_source_is_an_outlier_in_another(spark):
     usual += [(500 + n, prose(80, n, syllables=9), None, None) for n in range(100)]
     usual += [(600, prose(80, 1), "en", "small"), usual[0], (None, *usual[1][1:])]
     outliers = [(700, formulas(1), "en", "news"), (701, prose(80, 1, syllables=9), "en", "news")]
-    outliers += [(702 + n, formulas(n), "en", "small") for n in range(3)] + [(705, None, "en", "news")]
+    outliers += [(702 + n, formulas(n), "en", "small") for n in range(3)]
+    outliers += [(705, None, "en", "news")]
 
     kept = filter_by_quality(documents(spark, usual + outliers))
 

@@ -61,7 +61,8 @@ def test_the_scan_finds_exactly_the_maximal_repeats_with_all_occurrences(copies)
 def test_removal_matches_brute_force_on_odd_rows(spark, sharding):
     passage, edge = prose(40, 0), "0123456789" * 5
     texts = [f"{prose(9, n)} {passage[n:]} {prose(9, -n)}" for n in range(1, 12)]
-    texts += [f"<{edge}>", f"[{edge}]", f"({edge[:49]})", edge[:25], edge[25:], "ab" * 90, "ba" * 26]
+    texts += [f"<{edge}>", f"[{edge}]", f"({edge[:49]})", edge[:25], edge[25:]]
+    texts += ["ab" * 90, "ba" * 26]
     rows = with_odd_rows([*texts, prose(12, "twice") * 2, "a" * 50])
 
     found = remove_repeats(documents(spark, rows), 50, sharding).collect()

@@ -53,8 +53,9 @@ def test_matching_statistics_are_those_of_a_plain_search(indexed, others, needed
 def test_removal_matches_brute_force_on_odd_rows(spark, sharding):
     passage, exact, short = prose(80, 0).split(), prose(35, "exact"), prose(34, "short")
     texts = [f"{prose(9, n)} {' '.join(passage[n:])} {prose(9, -n)}" for n in range(1, 12)]
-    texts += [f"A {exact} B", exact.replace(" ", " \n\t"), exact.upper(), f"C {short}", f"{short} D"]
-    texts += [f"{prose(40, 'own')} E {prose(40, 'own')}", "la " * 36, "lo " * 35, "tick tock " * 900]
+    texts += [f"A {exact} B", exact.replace(" ", " \n\t"), exact.upper()]
+    texts += [f"C {short}", f"{short} D", f"{prose(40, 'own')} E {prose(40, 'own')}"]
+    texts += ["la " * 36, "lo " * 35, "tick tock " * 900]
     rows = with_odd_rows([*texts, prose(20_000, "long")])
 
     found = remove_repeated_passages(documents(spark, rows), 35, sharding).collect()

@@ -34,8 +34,8 @@ def test_twins_swap_whole_identity_terms_in_their_own_sentence():
 
 
 def test_pairing_removes_false_alarms_on_neutral_mentions(biased):
-    groups = ("deaf", "european")
-    texts = pa.array([f"{group} guests are {end}" for end in ("here", "idiots") for group in groups])
+    groups, ends = ("deaf", "european"), ("here", "idiots")
+    texts = pa.array([f"{group} guests are {end}" for end in ends for group in groups])
 
     plain = fit_toxicity(*biased, replace(DEFAULT_TOXICITY, pairing=0)).probabilities(texts)
     fair = fit_toxicity(*biased).probabilities(texts)
