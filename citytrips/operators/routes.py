@@ -75,7 +75,7 @@ class RouteHistory:
     def attach(
         self, rows: DataFrame, pickup: str = ROUTE[0], dropoff: str = ROUTE[1], count: bool = False
     ) -> DataFrame:
-        """Add ``has_history``, or with ``count`` the ``trips``, and three distances or fallbacks."""
+        """Add ``has_history`` (with ``count``: ``trips``) and the three distances or fallbacks."""
         same_route = F.expr(f"{pickup} = _pickup AND {dropoff} = _dropoff")
         return rows.join(self._stats, same_route, "left").selectExpr(
             *rows.columns,

@@ -251,13 +251,16 @@ class Intake:
         """One row with the sizes and sums of the four tables as they stand now."""
         per_route, counts = (each.table(self._store).read() for each in self._totals)
         ids = self._store.fact.read().groupBy(id_block("trip_id").alias("block"))
-        ids = ids.agg(F.count("*").alias("fact_rows"), ids_in_block("trip_id").alias("distinct_ids"))
+        distinct = ids_in_block("trip_id").alias("distinct_ids")
+        ids = ids.agg(F.count("*").alias("fact_rows"), distinct)
         mean = routes.mean_distance_cents().alias("avg_distance_sum")
         parts = [
             ids.drop("block"),
             self._store.quarantine.read().selectExpr("1 AS quarantined_rows"),
             per_route.select(F.lit(1).alias("routes"), F.col("trips").alias("route_trips"), mean),
-            counts.selectExpr("1 AS dashboard_rows", "trips AS dashboard_trips", "cents AS revenue"),
+            counts.selectExpr(
+                "1 AS dashboard_rows", "trips AS dashboard_trips", "cents AS revenue"
+            ),
         ]
         rows = stack(parts)
         sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in rows.columns}

@@ -212,10 +212,10 @@ def isolate_failed_branch(
         refresh = Refresh(Inputs(spark, data_dir), Lake(spark), settings)
         with suppress(_PlannedStop, NothingToFit):
             refresh.run(on_start=_stop_in(broken))
-        return [
-            (broken, stage, status, refresh.row_count(stage).first()[0] if status == "done" else None)
-            for stage, status in refresh.statuses().items()
-        ]
+        statuses = refresh.statuses().items()
+        done = [stage for stage, status in statuses if status == "done"]
+        sizes = {stage: refresh.row_count(stage).first()[0] for stage in done}
+        return [(broken, stage, status, sizes.get(stage)) for stage, status in statuses]
 
     runs = concurrently(spark, [partial(drill, branch[0]) for branch in BRANCHES])
     return literal_table(spark, [row for run in runs for row in run], OUTCOMES)

@@ -121,7 +121,8 @@ class FactTable:
             return
         remainder = F.pmod("trip_id", F.lit(parts))
         writes = [partial(self.table.stage, trips.where(remainder == b.number)) for b in waiting]
-        unused, *staged = concurrently(self.table.spark, [partial(widest_unused_ids, trips), *writes])
+        steps = [partial(widest_unused_ids, trips), *writes]
+        unused, *staged = concurrently(self.table.spark, steps)
         for batch, folders in zip(waiting, staged, strict=True):
             self._commit(folders, (), unused, batch)
 
