@@ -7,6 +7,7 @@ repeated or restarted without counting anything twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,17 @@ def _append_missing(fact: FactTable, valid: DataFrame) -> DataFrame:
     return fact.append(surplus_rows(valid, _stored_alongside(fact, valid)))
 
 
+def _load(inputs: Inputs, store: TripStore, trips: CheckedTrips, change_fact: Callable):
+    """Commit a change to the fact table with the delivery's refused trips and its files."""
+    steps = [
+        change_fact,
+        partial(store.quarantine.refile, trips),
+        partial(store.deliveries.note_files, inputs.delivered_files()),
+    ]
+    with store.transaction():
+        return concurrently(store.spark, steps)[0]
+
+
 def append_new_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Add the delivered trips that the fact table lacks, and report per day what was added.
 
@@ -55,9 +67,7 @@ def append_new_trips(spark: SparkSession, data_dir: str, lake_dir: str | None =
     inputs = Inputs(spark, data_dir, lake_dir)
     store, trips = _open_load(inputs, Lake(spark, lake_dir), clean_and_flag(inputs.raw_trips()))
     held, valid = store.fact.read(), trips.valid()
-    steps = [partial(_append_missing, store.fact, valid), partial(store.quarantine.refile, trips)]
-    with store.transaction():
-        added, _ = concurrently(spark, steps)
+    added = _load(inputs, store, trips, partial(_append_missing, store.fact, valid))
     tables = {"held_rows": held, "added_rows": added, "valid_rows": valid}
     days = count_by(pickup_date(), tables, revenue_of=["held_rows", "added_rows"])
     skipped = F.expr("valid_rows - added_rows AS skipped_rows")
@@ -79,8 +89,7 @@ def upsert_corrected_trips(
         stored = _stored_alongside(store.fact, trips.valid())
         return store.fact.upsert(trip_changes(stored, trips.valid()), among=stored)
 
-    with store.transaction():
-        (changed, kept), _ = concurrently(spark, [merge, partial(store.quarantine.refile, trips)])
+    changed, kept = _load(inputs, store, trips, merge)
     merged = changed.unionByName(kept.withColumn("action", F.lit("kept")))
     old_id = "if(action = 'inserted', NULL, trip_id) AS old_trip_id"
     return merged.selectExpr("trip_id", old_id, *TRIP_COLUMNS, "action")
@@ -129,7 +138,7 @@ def release_quarantined_trips(
         delivered = CheckedTrips(clean_and_flag(inputs.raw_trips()), inputs.trip_dimensions())
         with store.transaction():
             store.clear()
-            stages.append_checked(store, delivered)
+            stages.append_checked(store, delivered, inputs.delivered_files())
     upsert_zones(spark, data_dir, lake.root)
     kept, waiting = store.fact.read(), as_flagged_silver(store.quarantine.read())
     trips = CheckedTrips(waiting, inputs.trip_dimensions())

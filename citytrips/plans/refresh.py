@@ -49,7 +49,7 @@ class Refresh:
             "dimensions": lambda: stages.write_dimensions(lake, inputs.dimensions()),
             "raw": lambda: copy_dataset(spark, inputs.path("raw_trips"), lake.path("raw")),
             "silver": lambda: lake.silver().replace(clean_and_flag(lake.read("raw"))),
-            "fact": lambda: stages.write_fact(lake, lake.dimensions()),
+            "fact": lambda: stages.write_fact(lake, lake.dimensions(), inputs.delivered_files()),
             "dashboard": lambda: stages.write_charts(lake, lake.fact().read(), lake.dimensions()),
             "train": lambda: stages.write_model(lake.models(), lake.silver().read(), settings),
             "checks": lambda: stages.write_model_checks(lake),

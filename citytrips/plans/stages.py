@@ -39,19 +39,20 @@ def write_dimensions(lake: Lake, dimensions: Dimensions) -> DataFrame:
     return checked
 
 
-def write_fact(lake: Lake, dimensions: Dimensions) -> DataFrame:
-    """Replace the quarantine and the fact table from the silver layer, and return the latter."""
+def write_fact(lake: Lake, dimensions: Dimensions, files: DataFrame) -> DataFrame:
+    """Replace quarantine and fact table from the silver layer of ``files``; return the latter."""
     trips, store = CheckedTrips(lake.silver().read(), dimensions), lake.trips()
     with store.transaction():
         store.clear()
-        return append_checked(store, trips)
+        return append_checked(store, trips, files)
 
 
-def append_checked(store: TripStore, trips: CheckedTrips) -> DataFrame:
+def append_checked(store: TripStore, trips: CheckedTrips, files: DataFrame) -> DataFrame:
     """Within a transaction: add each trip to fact table or quarantine. Returns the former's."""
     writes = [
         partial(store.fact.append, trips.valid()),
         partial(store.quarantine.append, trips.refused()),
+        partial(store.deliveries.note_files, files),
     ]
     return concurrently(store.spark, writes)[0]
 

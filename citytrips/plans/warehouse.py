@@ -23,7 +23,7 @@ def load_fact_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """Clean the delivery, quarantine what breaks a rule and make the rest the fact table."""
     inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
     lake.silver().replace(clean_and_flag(inputs.raw_trips()))
-    return stages.write_fact(lake, inputs.trip_dimensions())
+    return stages.write_fact(lake, inputs.trip_dimensions(), inputs.delivered_files())
 
 
 def quarantine_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

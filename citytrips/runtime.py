@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from citytrips.sources import files
+
 BROADCAST_LIMIT_SETTING = "spark.citytrips.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
@@ -25,17 +28,23 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    folder = Path(tempfile.mkdtemp(prefix="citytrips-")).as_uri()
+    files.remove_at_exit(spark, folder)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Only a local session may do without the setting; it gets a folder that ends with it.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
         if not configured and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="citytrips-"))
+        context.setCheckpointDir(configured or _temporary_folder(spark))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

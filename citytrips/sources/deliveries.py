@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytrips.runtime import lookup_table, materialize
+from citytrips.runtime import concurrently, lookup_table, materialize
 from citytrips.schemas import BIGINT, INT, schema_of
 from citytrips.sources.versions import Store, VersionedTable
 
 TAKEN = schema_of(digest=BIGINT, copy=INT)
+# What tells one upload of a file from another, without a look at its content.
+FILE_KEY = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 SUMS = ("rows", "high", "low")
 
 
@@ -32,20 +36,25 @@ def content_digest(rows: DataFrame) -> int:
 
 
 class DeliveryLedger:
-    """The digests of the files, and of the whole deliveries, that a store has taken in.
+    """What a store has taken in: digests of files and whole deliveries, and ``FILE_KEY`` values.
 
     Equal files within one delivery are told apart by a ``copy`` number, as repeats do count.
     """
 
     def __init__(self, store: Store):
         self.table = VersionedTable(store, "deliveries", TAKEN)
+        self.arrivals = VersionedTable(store, "arrivals", schema_of(file=BIGINT))
+
+    def note_files(self, files: DataFrame) -> None:
+        """Record that every trip of each ``file`` has been loaded, so that none is taken again."""
+        self.arrivals.append(files.select("file").subtract(self.arrivals.read()))
 
     def claim(self, delivery: DataFrame) -> DataFrame | None:
         """Record a delivery, as read from its files, and return the rows of its unseen files.
 
         None stands for nothing new. Call this in the transaction that stores the rows.
         """
-        file, digest = F.xxhash64("_metadata.file_path").alias("_file"), F.xxhash64(*SUMS)
+        file, digest = F.expr(FILE_KEY).alias("_file"), F.xxhash64(*SUMS)
         sums = materialize(_summands(delivery, file).groupBy("_file").agg(*_totals()))
         whole = sums.agg(*_totals()).select(digest.alias("digest"), F.lit(1).alias("copy"))
         taken = self.table.read()
@@ -53,8 +62,13 @@ class DeliveryLedger:
             return None
         copy = F.row_number().over(Window.partitionBy(*SUMS).orderBy("_file"))
         files = sums.select("_file", digest.alias("digest"), copy.alias("copy"))
-        unseen = lookup_table(files.join(taken, TAKEN.names, "left_anti").select("_file"))
+        unknown = files.join(taken, TAKEN.names, "left_anti").select("_file")
+        steps = [
+            partial(lookup_table, unknown.subtract(self.arrivals.read())),
+            partial(self.table.append, files.drop("_file").union(whole).subtract(taken)),
+            partial(self.note_files, sums.withColumnRenamed("_file", "file")),
+        ]
+        unseen, *_ = concurrently(delivery.sparkSession, steps)
         if unseen.isEmpty():
             return None
-        self.table.append(files.drop("_file").union(whole).subtract(taken))
         return delivery.select("*", file).join(unseen, "_file", "left_semi").drop("_file")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -56,8 +56,18 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Like ``remove``, once the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """One row per data file under ``path``. Content is read only if it is selected."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name for the files under ``path`` that changes when they do. Reads no content."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.lower(F.hex(F.coalesce(digest, F.lit(0))))).first()[0]
+    return listing(spark, path).agg(F.lower(F.hex(F.coalesce(digest, F.lit(0))))).first()[0]

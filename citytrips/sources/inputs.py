@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citytrips import schemas
 from citytrips.runtime import spread
 from citytrips.sources import files
+from citytrips.sources.deliveries import FILE_KEY
 from citytrips.sources.lake import Lake
 
 FILES_PER_BATCH_SETTING = "spark.citytrips.stream.maxFilesPerTrigger"
@@ -82,6 +83,10 @@ class Inputs:
         """A name for the delivery's present files, which changes when they are touched."""
         return f"files-{files.fingerprint(self.spark, self.path('raw_trips'))}"
 
+    def delivered_files(self) -> DataFrame:
+        """The key of each ``file`` of the delivery."""
+        return files.listing(self.spark, self.path("raw_trips")).selectExpr(f"{FILE_KEY} AS file")
+
     def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive, read with its declared schema."""
         batch = self.spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citytrips.functions.times import month_number
 from citytrips.operators.validation import CheckedTrips, as_flagged_silver
-from citytrips.schemas import FLAGGED_SILVER, QUARANTINE, STRING, schema_of
+from citytrips.schemas import FLAGGED_SILVER, QUARANTINE
 from citytrips.sources.deliveries import DeliveryLedger
 from citytrips.sources.fact_table import FactTable
 from citytrips.sources.versions import Store, VersionedTable
@@ -42,13 +42,12 @@ def _values() -> Column:
 
 
 class TripStore(Store):
-    """Fact table, quarantine, and the ledgers of deliveries and of the files that streams took."""
+    """Fact table, quarantine, and the ledger of the files that they came from."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.fact, self.quarantine = FactTable(self), Quarantine(self)
         self.deliveries = DeliveryLedger(self)
-        self.arrivals = VersionedTable(self, "arrivals", schema_of(file=STRING))
 
     @property
     def generation(self) -> int:

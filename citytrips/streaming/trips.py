@@ -14,15 +14,11 @@ from citytrips.operators.validation import CheckedTrips
 from citytrips.plans import stages
 from citytrips.runtime import broadcast_if_small
 from citytrips.schemas import MONEY_SUM, ROUTE, SILVER
+from citytrips.sources.deliveries import FILE_KEY
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 from citytrips.streaming import sinks
 
-# What tells one arrived file from another, in any time zone.
-ARRIVED_FILE = """concat_ws(
-    ' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time)
-) AS file"""
-
 
 def stream_clean_trips(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
@@ -38,21 +34,21 @@ def stream_load_fact(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Route arriving trips to the fact table or the quarantine, and count both per day.
 
     A batch's trips and the names of its files are committed together, so neither a replay nor a
-    new checkpoint loads a file twice or skips one. Once the warehouse is emptied, all files are
-    loaded again.
+    new checkpoint loads a file twice or skips one. Files that another job has loaded are passed
+    over, and once the warehouse is emptied, all files are loaded again.
     """
     inputs, lake = Inputs(spark, data_dir, lake_dir), Lake(spark, lake_dir)
     dimensions, store = inputs.trip_dimensions(), lake.trips()
+    arrivals = store.deliveries.arrivals
 
     def load(silver: DataFrame, number: int) -> None:
-        unseen = silver.join(broadcast_if_small(store.arrivals.read()), "file", "left_anti")
+        unseen = silver.join(broadcast_if_small(arrivals.read()), "file", "left_anti")
         trips = CheckedTrips(unseen, dimensions, once=True)
         with store.transaction():
-            stages.append_checked(store, trips)
-            store.arrivals.append(trips.silver.select("file").distinct())
-        sinks.tidy(store.fact.table, store.quarantine, store.arrivals)
+            stages.append_checked(store, trips, files=trips.silver)
+        sinks.tidy(store.fact.table, store.quarantine, arrivals)
 
-    arriving = clean_and_flag(inputs.stream("raw_trips"), also=[ARRIVED_FILE])
+    arriving = clean_and_flag(inputs.stream("raw_trips"), also=[f"{FILE_KEY} AS file"])
     sinks.drain(arriving.writeStream.foreachBatch(load), lake, f"fact-{store.generation}")
 
     loaded = daily_totals(store.fact.read()).withColumnRenamed("trips", "fact_rows")

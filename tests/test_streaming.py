@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from citytrips.plans import ingest_sql, quoting, warehouse
+from citytrips.plans import incremental, ingest_sql, quoting, warehouse
 from citytrips.sources.inputs import FILES_PER_BATCH_SETTING, Inputs
 from citytrips.sources.lake import Lake
 from citytrips.streaming import requests, requests_sql, sinks, trips, trips_sql
@@ -103,6 +103,20 @@ def test_an_emptied_warehouse_is_streamed_full_again(spark, tmp_path, lake_dir):
     assert days.collect() == [(tables.MONDAY_NOON.date(), 2, 1, 2, 26)]
 
 
+@pytest.mark.parametrize(
+    "load", [warehouse.load_fact_trips, incremental.append_new_trips, incremental.take_delivery]
+)
+def test_what_one_job_has_loaded_no_other_takes_again(spark, tmp_path, lake_dir, load):
+    delivery = [tables.raw_trip(), tables.raw_trip(vendorid=9)]
+    data_dir = tables.write(tmp_path / "data", raw_trips=delivery)
+    load(spark, data_dir, lake_dir)
+
+    trips.stream_load_fact(spark, data_dir, lake_dir)
+    summary = incremental.take_delivery(spark, data_dir, lake_dir).first()
+
+    assert (summary.fact_rows, summary.quarantined_rows, summary.dashboard_trips) == (1, 1, 1)
+
+
 def test_fifty_batches_leave_few_folders_and_records(spark, tmp_path, lake_dir, configure):
     configure({FILES_PER_BATCH_SETTING: "1", "spark.sql.shuffle.partitions": "1"})
     for number in range(50):
