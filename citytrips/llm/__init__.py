@@ -5,12 +5,9 @@ text as an empty one, and gives no rows for no rows. Further columns never distu
 their names: reports leave them out and filters pass them on.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-from citytrips import runtime
+import citytrips
 
-# Task code travels with each job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(runtime)
+# Task code travels with each job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(citytrips)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytrips.runtime import scratch_folder, shuffle_width
+from citytrips.sources.files import remove_at_exit
 
 SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,6 +24,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a new table in the shared folder and return them as written.
 
     The table outlives any executor, so Spark is asked to release the shuffles behind it at once.
+    It is removed when the application ends.
     """
     spark = rows.sparkSession
     path, before = scratch_folder(spark, purpose), spark.conf.get(SHUFFLE_RELEASE_SETTING)
@@ -31,6 +33,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
         rows.write.options(**STAGE_OPTIONS).parquet(path)
     finally:
         spark.conf.set(SHUFFLE_RELEASE_SETTING, before)
+    remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
