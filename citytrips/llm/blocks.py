@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.llm.arrays import HashGroups, run_starts
@@ -24,7 +24,7 @@ from citytrips.llm.frames import ids_and_texts
 from citytrips.runtime import shuffle_width, task_slots
 
 BLOCK_BYTES = 8 * 1024 * 1024
-BLOCKS_PER_TASK = 4
+BLOCKS_PER_TASK = 2
 PARCELS = "block long, sender long, size long, payload binary"
 
 
@@ -100,7 +100,16 @@ class Blocks:
     def __init__(self, rows: DataFrame, count: int):
         self.count = count
         self._tasks = max(shuffle_width(rows.sparkSession), math.ceil(count / BLOCKS_PER_TASK))
-        self._rows = rows.repartition(self._tasks, "block")
+        self._groups = self._grouped(rows)
+
+    def _grouped(self, rows: DataFrame) -> GroupedData:
+        """Deal blocks to the tasks in turn, as hashing would leave some idle and overload others.
+
+        The numbers may also be generated ids, whose upper bits count partitions.
+        """
+        turn = F.col("block") % (1 << 33) + F.shiftright("block", 33)
+        placed = rows.withColumn("task", F.pmod(turn, F.lit(self._tasks)).cast("int"))
+        return placed.repartitionById(self._tasks, "task").groupBy("task", "block")
 
     @classmethod
     def deal(cls, rows: DataFrame, by: Column, weight: Column, block_weight: int) -> Blocks:
@@ -116,17 +125,15 @@ class Blocks:
 
     def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(block, rows)`` for every block that has rows."""
-        grouped = self._rows.groupBy("block")
-        return grouped.applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
+        return self._groups.applyInArrow(lambda key, rows: work(key[1].as_py(), rows), schema)
 
     def meet(self, parcels: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Call ``work(block, rows, parcels)`` with each block's parcels, ordered by sender."""
-        addressed = parcels.repartition(self._tasks, "block").groupBy("block")
 
         def ordered(key, rows, received):
-            return work(key[0].as_py(), rows, received.sort_by("sender"))
+            return work(key[1].as_py(), rows, received.sort_by("sender"))
 
-        return self._rows.groupBy("block").cogroup(addressed).applyInArrow(ordered, schema)
+        return self._groups.cogroup(self._grouped(parcels)).applyInArrow(ordered, schema)
 
     def pool(self, keyed: Callable[[pa.Table], tuple], combine: np.ufunc) -> DataFrame:
         """Combine integers by key over all blocks, and tell each block the result for its keys.
