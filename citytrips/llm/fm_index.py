@@ -1,8 +1,8 @@
 """An FM-index over integer symbols that searches thousands of texts in lockstep.
 
 The index keeps neither the text nor its suffix array: only the Burrows-Wheeler transform, as the
-bit vectors of a wavelet tree, and the common-prefix lengths that let a failed search fall back to
-a shorter match (Ohlebusch, Gog and Kuegel, 2010).
+bit vectors of a compressed wavelet tree, and the common-prefix lengths that let a failed search
+fall back to a shorter match (Ohlebusch, Gog and Kuegel, 2010).
 """
 
 from __future__ import annotations
@@ -14,27 +14,56 @@ from citytrips.llm.arrays import HashGroups, offsets_of
 END = 0
 
 
+class BitVector:
+    """Packed bits with a count of the ones before every 64th."""
+
+    def __init__(self, bits: np.ndarray):
+        padded = np.pad(bits, (0, 64 - len(bits) % 64))
+        self._words = np.packbits(padded, bitorder="little").view("<u8")
+        self._ranks = offsets_of(np.bitwise_count(self._words)).astype(np.int32)
+        self.size, self._zeros = len(bits), len(bits) - int(self._ranks[-1])
+
+    def follow(self, bits: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Where positions land, among those with the given bit, if zeros move before ones."""
+        word, below = positions >> 6, ((1 << (positions & 63)) - 1).view(np.uint64)
+        ones = self._ranks.take(word) + np.bitwise_count(self._words.take(word) & below)
+        zeros = positions - ones
+        return zeros + bits * (self._zeros + ones - zeros)
+
+
 class WaveletTree:
-    """A wavelet tree stored level by level, zeros before ones, with a rank count per 64 bits."""
+    """A wavelet tree, stored level by level, that is shaped by frequency and so compresses.
+
+    The path of the r-th most frequent symbol is a short head, which tells the length of r in
+    binary, and then the digits of r. The heads bring the longest paths to the front, and all paths
+    end on the last level, so each deeper level covers a longer prefix of the sequence.
+    """
 
     def __init__(self, symbols: np.ndarray):
-        self._levels = []
-        for level in range(int(symbols.max()).bit_length()):
-            bits = symbols & (1 << level) > 0
-            padded = np.pad(bits, (0, 64 - len(bits) % 64))
-            words = np.packbits(padded, bitorder="little").view("<u8")
-            ranks = offsets_of(np.bitwise_count(words)).astype(np.int32)
-            self._levels.append((words, ranks, len(bits) - ranks[-1]))
-            symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
+        rank = np.argsort(np.argsort(-np.bincount(symbols), kind="stable")) + 1
+        digits = np.frexp(rank)[1].astype(np.int64) - 1
+        head_bits, skipped = int(digits.max()).bit_length(), digits.max() - digits
+        self._paths = skipped | (rank - (1 << digits)) << (head_bits + skipped)
+        self._head_bits, self._resumes = head_bits, (head_bits + skipped).astype(np.uint8)
+        self.levels, paths = [], self._paths[symbols]
+        covered = np.cumsum(np.bincount(self._resumes[symbols]))
+        for level in range(self._resumes.max()):
+            part = paths if level < head_bits else paths[: covered[level]]
+            bits = part & (1 << level) > 0
+            self.levels.append(BitVector(bits))
+            part[:] = np.concatenate([part.compress(~bits), part.compress(bits)])
 
     def descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The start of each symbol's leaf plus the symbol's occurrences before the position."""
-        for level, (words, ranks, zeros) in enumerate(self._levels):
-            word, below = positions >> 6, ((1 << (positions & 63)) - 1).view(np.uint64)
-            ones = ranks.take(word) + np.bitwise_count(words.take(word) & below)
-            positions = positions - ones
-            positions += (symbols >> level & 1) * (zeros + ones - positions)
-        return positions
+        order = np.argsort(self._resumes[symbols], kind="stable")
+        symbols, moving = symbols[order], positions.take(order, axis=-1)
+        paths, resumes = self._paths[symbols], self._resumes[symbols]
+        for level, vector in enumerate(self.levels):
+            count = len(paths) if level < self._head_bits else np.count_nonzero(resumes <= level)
+            moving[..., :count] = vector.follow(paths[:count] >> level & 1, moving[..., :count])
+        reached = np.empty_like(moving)
+        reached[..., order] = moving
+        return reached
 
 
 class MinTree:
@@ -100,7 +129,8 @@ class FMIndex:
     def _extend(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """One step of backward search on the intervals ``rows[0]`` to ``rows[1]``."""
         known = (symbols > END) & (symbols < len(self._shift))
-        return (self._transform.descend(symbols, rows) + self._shift[symbols * known]) * known
+        symbols = symbols * known
+        return (self._transform.descend(symbols, rows) + self._shift[symbols]) * known
 
     def _shorten(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The enclosing intervals, and the lengths of the matches that they stand for."""

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from citytrips.llm.arrays import offsets_of
-from citytrips.llm.fm_index import END, FMIndex
+from citytrips.llm.fm_index import END, FMIndex, WaveletTree
 from citytrips.llm.passages import DEFAULT_SHARDING, Sharding
 from citytrips.llm.queries import read_table, words_without_repeats
 from citytrips.llm.substrings import remove_repeated_passages
@@ -32,6 +32,17 @@ def brute_force(rows, width):
         yield doc_id, len(split), sorted(gone), kept
 
 
+def test_the_wavelet_tree_counts_exactly_in_fewer_bits_than_the_symbols_have():
+    symbols = np.minimum(np.random.default_rng(1).zipf(1.4, 5000), 4095)
+    positions = np.arange(len(symbols))
+
+    tree = WaveletTree(symbols)
+
+    before = tree.descend(symbols, positions) - tree.descend(symbols, 0 * positions)
+    assert before.tolist() == [np.count_nonzero(symbols[:at] == symbols[at]) for at in positions]
+    assert sum(level.size for level in tree.levels) < 7 * len(symbols)
+
+
 @settings(deadline=None, database=None)
 @given(texts_of(3), texts_of(5), st.integers(1, 3))
 def test_matching_statistics_are_those_of_a_plain_search(indexed, others, needed):
