@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,14 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytrips.llm.arrays import (
-    HashGroups,
-    list_column,
-    list_values,
-    mix,
-    owners,
-    run_starts,
-)
+from citytrips.llm.arrays import HashGroups, list_column, list_values, mix, owners, run_starts
 from citytrips.llm.frames import ids_and_texts, stage
 from citytrips.llm.texts import BYTE_MASKS, Words, eight_bytes, space_or_punctuation, text_slices
 from citytrips.runtime import spread
@@ -46,6 +40,8 @@ STEM_BYTES = range(4, 9)
 MOST_REPEATS = 3
 COUNTING_BYTES = 4 * 1024 * 1024
 TABLE_BITS = 20
+# The L1 penalty is rounded off within this distance of zero, so that it has a gradient there.
+L1_ROUNDING = 0.02
 
 
 @dataclass(frozen=True)
@@ -65,7 +61,7 @@ class ToxicitySettings:
     identity_terms: tuple[str, ...] = IDENTITY_TERMS
     l1: float = 0.1
     l2: float = 0.02
-    steps: int = 1500
+    steps: int = 120
 
 
 DEFAULT_TOXICITY = ToxicitySettings()
@@ -159,37 +155,61 @@ class _SparseRows:
     """A matrix of counts with a last column of ones, from the columns listed in each row."""
 
     def __init__(self, lists: pa.ChunkedArray, width: int):
-        self.columns, offsets = list_values(lists)
-        self.rows, self.height, self.width = owners(np.diff(offsets)), len(lists), width
+        columns, offsets = list_values(lists)
+        self._columns = np.insert(columns.astype(np.intp), offsets[1:], width)
+        self._starts, self._sizes = offsets[:-1] + np.arange(len(lists)), np.diff(offsets) + 1
+        self._width = width + 1
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector on the right."""
-        return np.bincount(self.rows, weights[self.columns], self.height) + weights[-1]
+        return np.add.reduceat(weights.take(self._columns), self._starts)
 
     def weighted_sum(self, values: np.ndarray) -> np.ndarray:
         """The product with a vector on the left."""
-        return np.append(np.bincount(self.columns, values[self.rows], self.width), values.sum())
+        return np.bincount(self._columns, np.repeat(values, self._sizes), self._width)
+
+
+def _minimize(objective: Callable, scales: np.ndarray, steps: int) -> np.ndarray:
+    """L-BFGS from zero on a strictly convex objective; ``scales`` guess its inverse curvatures."""
+    point, history = np.zeros(len(scales)), deque(maxlen=20)
+    loss, gradient = objective(point)
+    for _ in range(steps):
+        direction, factors = -gradient, []
+        for move, change in reversed(history):
+            factors.append(move @ direction / (move @ change))
+            direction -= factors[-1] * change
+        direction *= scales
+        for move, change in history:
+            direction += (factors.pop() - change @ direction / (move @ change)) * move
+        if -gradient @ direction < 1e-7:
+            break
+        while (trial := objective(point + direction))[0] > loss + 1e-4 * gradient @ direction:
+            direction /= 2
+        change = trial[1] - gradient
+        history.append((direction, change))
+        scales = scales * (direction @ change) / (change @ (scales * change))
+        point, (loss, gradient) = point + direction, trial
+    return point
 
 
 def _fit_weights(design: pa.Table, twins: pa.Table, width: int, settings: ToxicitySettings):
-    """Minimize log loss, pairing penalty and elastic net by Adam with soft thresholding."""
+    """The weights with the least sum of log loss, pairing penalty and elastic net."""
     rows = _SparseRows(design["features"], width)
     n, toxic = design["n"].to_numpy(), design["toxic"].to_numpy()
     original, twin = (_SparseRows(twins[side], width) for side in ("original", "twin"))
     pairing = settings.pairing * n.sum() / max(len(twins), 1)
-    weights, mean, square = np.zeros((3, width + 1))
-    l1 = np.append(np.full(width, settings.l1), 0)
-    for step in range(settings.steps):
-        gaps = pairing * (original.times(weights) - twin.times(weights))
-        gradient = rows.weighted_sum(n * _sigmoid(rows.times(weights)) - toxic)
-        gradient = gradient + original.weighted_sum(gaps) - twin.weighted_sum(gaps)
-        gradient += settings.l2 * weights
-        mean += 0.1 * (gradient - mean)
-        square += 0.05 * (gradient**2 - square)
-        rate = 0.1 * (1 - step / settings.steps) / (np.sqrt(square) + 1e-9)
-        weights -= rate * mean
-        weights -= np.clip(weights, -rate * l1, rate * l1)
-    return weights
+
+    def objective(weights):
+        logits, gaps = rows.times(weights), original.times(weights) - twin.times(weights)
+        sizes = np.hypot(weights, L1_ROUNDING)
+        loss = n @ np.logaddexp(0, logits) - toxic @ logits + pairing * gaps @ gaps / 2
+        loss += settings.l1 * sizes.sum() + settings.l2 * weights @ weights / 2
+        gradient = settings.l1 * weights / sizes + settings.l2 * weights
+        gradient += rows.weighted_sum(n * _sigmoid(logits) - toxic)
+        gradient += pairing * (original.weighted_sum(gaps) - twin.weighted_sum(gaps))
+        return loss, gradient
+
+    return _minimize(objective, 1 / (1 + rows.weighted_sum(n) / 100), settings.steps)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
