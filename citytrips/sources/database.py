@@ -27,6 +27,7 @@ EMBEDDED_PROPERTIES = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
     "derby.language.sequence.preallocator": "100000",
     "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "5000",
 }
 
 
