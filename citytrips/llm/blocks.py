@@ -10,78 +10,20 @@ once per block.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from citytrips.llm.arrays import HashGroups, run_starts
+from citytrips.llm.arrays import HashGroups
 from citytrips.llm.frames import ids_and_texts
+from citytrips.llm.parcels import PARCELS, Route
 from citytrips.runtime import shuffle_width, task_slots
 
 BLOCK_BYTES = 8 * 1024 * 1024
 BLOCKS_PER_TASK = 2
-PARCELS = "block long, sender long, size long, payload binary"
-
-
-def compress(pieces) -> pa.BinaryArray:
-    """Each of several byte strings, compressed by itself."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    return pa.array([compressor.compress(piece) for piece in pieces], pa.binary())
-
-
-def decompress(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    """The inverse of ``compress``."""
-    return list(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()))
-
-
-def pack(sender: int, to: np.ndarray, layout: str, columns: Sequence[np.ndarray]) -> pa.Table:
-    """One parcel for each run of records with the same address ``to``.
-
-    ``layout`` has a NumPy type code per column. Columns of type ``Q`` are meant for sorted keys
-    and stored as gaps. Bytes of equal significance are stored together, as they compress best so.
-    """
-    cuts, planes = np.append(run_starts(to), len(to)), []
-    for code, column in zip(layout, columns, strict=True):
-        column = np.ascontiguousarray(column, code)
-        if code == "Q":
-            keys, column = column, np.diff(column, prepend=np.uint64(0))
-            column[cuts[:-1]] = keys[cuts[:-1]]
-        planes.append(column.view(np.uint8).reshape(-1, column.itemsize).T)
-    payloads = (b"".join(each[:, a:b].tobytes() for each in planes) for a, b in pairwise(cuts))
-    return pa.table(
-        {
-            "block": to[cuts[:-1]].astype(np.int64),
-            "sender": np.full(len(cuts) - 1, sender, np.int64),
-            "size": np.diff(cuts),
-            "payload": compress(payloads),
-        }
-    )
-
-
-def unpack(parcels: pa.Table, layout: str) -> list[np.ndarray]:
-    """The columns of the records of all parcels, parcel after parcel."""
-    sizes = parcels["size"].to_pylist()
-    columns, first = [np.empty(sum(sizes), code) for code in layout], 0
-    for size, payload in zip(sizes, decompress(parcels["payload"]), strict=True):
-        planes = iter(np.frombuffer(payload, np.uint8).reshape(-1, size))
-        for code, column in zip(layout, columns, strict=True):
-            part = column[first : first + size]
-            for plane in part.view(np.uint8).reshape(size, -1).T:
-                plane[:] = next(planes)
-            if code == "Q":
-                np.cumsum(part, out=part)
-        first += size
-    return columns
-
-
-def senders(parcels: pa.Table) -> np.ndarray:
-    """Who sent each record."""
-    return np.repeat(parcels["sender"].to_numpy(), parcels["size"].to_numpy())
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -103,12 +45,8 @@ class Blocks:
         self._groups = self._grouped(rows)
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
-        """Deal blocks to the tasks in turn, as hashing would leave some idle and overload others.
-
-        The numbers may also be generated ids, whose upper bits count partitions.
-        """
-        turn = F.col("block") % (1 << 33) + F.shiftright("block", 33)
-        placed = rows.withColumn("task", F.pmod(turn, F.lit(self._tasks)).cast("int"))
+        """Deal blocks to the tasks in turn; hashing would leave some idle and overload others."""
+        placed = rows.withColumn("task", (F.col("block") % self._tasks).cast("int"))
         return placed.repartitionById(self._tasks, "task").groupBy("task", "block")
 
     @classmethod
@@ -141,24 +79,24 @@ class Blocks:
         ``keyed(rows)`` gives a block's sorted distinct keys and a value for each. The answers
         are parcels to ``meet``, and ``pooled`` reads them.
         """
-        shards = self.count
+        shards, there, back = self.count, Route("Qq", self.count), Route("q", self.count)
 
         def ask(block, rows):
             keys, values = keyed(rows)
-            return pack(block, shard_of(keys, shards), "Qq", [keys, values])
+            return there.pack(block, shard_of(keys, shards), [keys, values])
 
         def answer(shard, parcels):
-            keys, values = unpack(parcels, "Qq")
+            keys, values, senders = there.unpack(parcels.sort_by("sender"))
             groups = HashGroups(keys)
-            results = groups.spread(groups.reduce(combine, values))
-            return pack(shard, senders(parcels), "q", [results])
+            return back.pack(shard, senders, [groups.spread(groups.reduce(combine, values))])
 
-        return Blocks(self.map(ask, PARCELS), shards).map(answer, PARCELS)
+        questions = there.carry(self.map(ask, PARCELS))
+        return back.carry(Blocks(questions, shards).map(answer, PARCELS))
 
 
-def pooled(groups: HashGroups, answers: pa.Table) -> np.ndarray:
-    """What ``Blocks.pool`` found for each of the hashes that were grouped."""
-    return groups.spread(unpack(answers, "q")[0])
+def pooled(groups: HashGroups, answers: pa.Table, blocks: int) -> np.ndarray:
+    """What ``Blocks.pool`` found, among so many blocks, for each of the grouped hashes."""
+    return groups.spread(Route("q", blocks).unpack(answers)[0])
 
 
 class Census:
@@ -169,6 +107,7 @@ class Census:
     """
 
     def __init__(self, blocks: Blocks):
+        self._blocks = blocks.count
         self._dropped_bits = max(0, 64 - 26 - blocks.count.bit_length())
 
     def _groups(self, hashes: np.ndarray) -> HashGroups:
@@ -185,4 +124,4 @@ class Census:
 
     def counts(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The count of each of the hashes that a block reported."""
-        return pooled(self._groups(hashes), answers)
+        return pooled(self._groups(hashes), answers, self._blocks)

@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytrips.llm.arrays import GOLDEN, HashGroups, mix, offsets_of, piece_sums, run_starts
-from citytrips.llm.blocks import (
-    BLOCK_BYTES,
-    PARCELS,
-    Blocks,
-    block_count,
-    compress,
-    decompress,
-    pack,
-    senders,
-    shard_of,
-    unpack,
-)
+from citytrips.llm.blocks import BLOCK_BYTES, Blocks, block_count, shard_of
 from citytrips.llm.frames import ids_and_texts, stage
+from citytrips.llm.parcels import PARCELS, Route, compress, decompress, pack, unpack
 from citytrips.llm.texts import Words, text_slices
 from citytrips.runtime import spread
 
@@ -65,10 +56,27 @@ def good_turing_losses(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.where(usable, losses, FALLBACK_DISCOUNT), [RESERVE]])
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """Tokenized texts in one stored row per ``block``; these are numbered below ``blocks``."""
+
+    rows: DataFrame
+    blocks: int
+
+    def send(self, order: int, make: Callable[[int, _Block], pa.Table]) -> DataFrame:
+        """The parcels that ``make(number, block)`` packs; the blocks stay where they are read."""
+
+        def each(batches):
+            for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                yield from make(row["block"][0].as_py(), _Block(row, order)).to_batches()
+
+        return self.rows.drop("doc_ids").mapInArrow(each, PARCELS)
+
+
 def encode_corpus(
     docs: DataFrame, training: Column | None = None, block_bytes: int = 2 * BLOCK_BYTES
-) -> DataFrame:
-    """Tokenize once, into one stored row per block. ``training`` marks the rows to learn from.
+) -> Corpus:
+    """Tokenize the texts once, for all passes. ``training`` marks the rows to learn from.
 
     Tokens are the words with A to Z in lower case, then an end. By default all rows are learnt
     from; a null mark means no.
@@ -99,7 +107,11 @@ def encode_corpus(
         "words binary, codes binary"
     )
     blocks = spread(ids_and_texts(docs, marked.alias("training"))).mapInArrow(encode, schema)
-    return stage(blocks.withColumn("block", F.monotonically_increasing_id()), "corpus")
+    stored = stage(blocks.withColumn("block", F.monotonically_increasing_id()), "corpus")
+    # A generated id has the partition in its upper bits. The gaps between partitions are closed.
+    partition, position = F.shiftright("block", 33), F.col("block") % (1 << 33)
+    partitions, most = ((n or 0) + 1 for n in stored.agg(F.max(partition), F.max(position)).first())
+    return Corpus(stored.withColumn("block", position * partitions + partition), partitions * most)
 
 
 class _Block:
@@ -131,14 +143,11 @@ class _Block:
         return np.array([self.context(length) for length in range(1, len(self.ngrams))])
 
 
-def _from_blocks(corpus: DataFrame, order: int, send: Callable) -> DataFrame:
-    """The parcels that ``send(number, block)`` makes; the blocks stay where they are read."""
-
-    def each(batches):
-        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            yield from send(row["block"][0].as_py(), _Block(row, order)).to_batches()
+class Answers(NamedTuple):
+    """The parcels of a lookup, and how to ``read(block, parcels)`` one value per key from them."""
 
-    return corpus.drop("doc_ids").mapInArrow(each, PARCELS)
+    parcels: DataFrame
+    read: Callable[[_Block, pa.Table], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -149,37 +158,40 @@ class ShardedTable:
     shards: int
     code: str
 
-    def look_up(self, corpus: DataFrame, order: int, keys_of: Callable) -> DataFrame:
-        """Parcels with the values of each block's ``keys_of(block)``; 0 for an absent key.
+    def look_up(self, corpus: Corpus, order: int, keys_of: Callable) -> Answers:
+        """The values of each block's ``keys_of(block)``; 0 for an absent key.
 
         The shards answer in waves, so only a part of the table is in a shuffle at any time.
         """
         shards, code = self.shards, self.code
+        there, back = (Route(layout, max(shards, corpus.blocks)) for layout in ("Q", code))
 
         def answer(shard, stored, parcels):
-            (asked,), (keys, values) = unpack(parcels, "Q"), unpack(stored, "Q" + code)
+            (asked, senders), (keys, values) = there.unpack(parcels), unpack(stored, "Q" + code)
             found = np.zeros(len(asked), code)
             if len(keys):
                 at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
                 found = np.where(keys[at] == asked, values[at], found)
-            return pack(shard, senders(parcels), code, [found])
+            return back.pack(shard, senders, [found])
 
-        def wave(number):
+        def wave(first, last):
             def ask(sender, block):
                 keys = keys_of(block).ravel()
-                keys = np.sort(keys[shard_of(keys, shards) % LOOKUP_WAVES == number])
+                shard = shard_of(keys, shards)
+                keys = np.sort(keys.compress((first <= shard) & (shard < last)))
                 keys = keys[run_starts(keys)]
-                return pack(sender, shard_of(keys, shards), "Q", [keys])
+                return there.pack(sender, shard_of(keys, shards), [keys])
 
-            stored = Blocks(self.rows.where(F.col("block") % LOOKUP_WAVES == number), shards)
-            return stage(stored.meet(_from_blocks(corpus, order, ask), answer, PARCELS), "answers")
+            stored = Blocks(self.rows.where(F.col("block").between(first, last - 1)), last - first)
+            found = stored.meet(there.carry(corpus.send(order, ask)), answer, PARCELS)
+            return stage(back.carry(found), "answers")
 
-        return reduce(DataFrame.union, map(wave, range(LOOKUP_WAVES)))
+        def read(block, parcels):
+            keys = keys_of(block)
+            return HashGroups(keys.ravel()).spread(back.unpack(parcels)[0]).reshape(keys.shape)
 
-
-def _answered(keys: np.ndarray, answers: pa.Table, code: str) -> np.ndarray:
-    """The value that ``look_up`` found for each key."""
-    return HashGroups(keys.ravel()).spread(unpack(answers, code)[0]).reshape(keys.shape)
+        cuts = [shards * number // LOOKUP_WAVES for number in range(LOOKUP_WAVES + 1)]
+        return Answers(reduce(DataFrame.union, map(wave, cuts, cuts[1:])), read)
 
 
 @dataclass(frozen=True)
@@ -207,10 +219,10 @@ class KatzModel:
     unknown: float
     counts: ShardedTable
     backoffs: ShardedTable
-    own_corpus: DataFrame
-    own_counts: DataFrame
+    own_corpus: Corpus
+    own_counts: Answers
 
-    def score(self, corpus: DataFrame) -> DataFrame:
+    def score(self, corpus: Corpus) -> DataFrame:
         """Score every row of any encoded corpus, whatever its length or id.
 
         Per row: ``doc_id``, ``training``, ``n_tokens``, ``n_known``, the log10 probability
@@ -218,11 +230,16 @@ class KatzModel:
         text is its end token alone. Scores are finite, also after training on nothing.
         """
         order, totals, unknown = self.order, self.totals, self.unknown
+        if corpus is self.own_corpus:
+            counted, read_counts = self.own_counts
+        else:
+            counted, read_counts = self.counts.look_up(corpus, order, lambda block: block.ngrams)
+        weighed, read_backoffs = self.backoffs.look_up(corpus, order, _Block.contexts)
 
         def evaluate(_, row, parcels):
             block, is_count = _Block(row, order), parcels["is_count"].to_numpy()
-            counts = _answered(block.ngrams, parcels.filter(is_count), "q")
-            backoffs = _answered(block.contexts(), parcels.filter(~is_count), "d")
+            counts = read_counts(block, parcels.filter(is_count))
+            backoffs = read_backoffs(block, parcels.filter(~is_count))
 
             def log_probability(level):
                 unseen = backoffs[level - 1] + log_probability(level - 1) if level else unknown
@@ -241,33 +258,28 @@ class KatzModel:
                 }
             )
 
-        if corpus is self.own_corpus:
-            counts = self.own_counts
-        else:
-            counts = self.counts.look_up(corpus, order, lambda block: block.ngrams)
-        backoffs = self.backoffs.look_up(corpus, order, _Block.contexts)
-        parcels = counts.withColumn("is_count", F.lit(True))
-        parcels = parcels.union(backoffs.withColumn("is_count", F.lit(False)))
+        parcels = counted.withColumn("is_count", F.lit(True))
+        parcels = parcels.union(weighed.withColumn("is_count", F.lit(False)))
         schema = (
             "doc_id long, training boolean, n_tokens long, n_known long, "
             "base_score double, score double"
         )
-        return Blocks(corpus, corpus.count()).meet(parcels, evaluate, schema)
+        return Blocks(corpus.rows, corpus.blocks).meet(parcels, evaluate, schema)
 
 
-def _count_ngrams(corpus: DataFrame, order: int, shards: int) -> tuple[ShardedTable, np.ndarray]:
+def _count_ngrams(corpus: Corpus, order: int, shards: int) -> tuple[ShardedTable, np.ndarray]:
     """The table of counts, and per length how many n-grams have each count, large ones pooled."""
-    classes = LARGEST_DISCOUNTED + 3
+    classes, route = LARGEST_DISCOUNTED + 3, Route("QIB", max(shards, corpus.blocks))
 
     def report(sender, block):
         learnt = block.ngrams[:, block.training]
         groups = HashGroups(learnt.ravel())
         levels = groups.order[groups.starts] // max(learnt.shape[1], 1)
         columns = [groups.keys, groups.sizes, levels]
-        return pack(sender, shard_of(groups.keys, shards), "QIB", columns)
+        return route.pack(sender, shard_of(groups.keys, shards), columns)
 
     def add_up(shard, parcels):
-        keys, counts, levels = unpack(parcels, "QIB")
+        keys, counts, levels, _ = route.unpack(parcels)
         groups = HashGroups(keys)
         counts = groups.reduce(np.add, counts.astype(np.int64))
         levels = levels[groups.order[groups.starts]].astype(np.int64)
@@ -275,7 +287,7 @@ def _count_ngrams(corpus: DataFrame, order: int, shards: int) -> tuple[ShardedTa
         stored = pack(shard, np.full(len(counts), shard), "Qq", [groups.keys, counts])
         return stored.append_column("spectrum", pa.array([spectrum]))
 
-    parcels = Blocks(_from_blocks(corpus, order, report), shards)
+    parcels = Blocks(route.carry(corpus.send(order, report)), shards)
     rows = stage(parcels.map(add_up, f"{PARCELS}, spectrum array<long>"), "ngram-counts")
     spectrum = np.zeros((order, classes), np.int64)
     for at, n in rows.select(F.posexplode("spectrum")).groupBy("pos").sum("col").collect():
@@ -284,13 +296,14 @@ def _count_ngrams(corpus: DataFrame, order: int, shards: int) -> tuple[ShardedTa
 
 
 def _weigh_contexts(
-    corpus: DataFrame, counted: DataFrame, order: int, totals: Totals, shards: int
+    corpus: Corpus, counted: Answers, order: int, totals: Totals, shards: int
 ) -> ShardedTable:
     """The log10 backoff weight of every seen context."""
+    route, read_counts = Route("Qdd", max(shards, corpus.blocks)), counted.read
 
     def report(sender, row, answers):
         block = _Block(row, order)
-        counts, learnt, parcels = _answered(block.ngrams, answers, "q"), block.training, []
+        counts, learnt, parcels = read_counts(block, answers), block.training, []
         for level in range(1, order):
             groups = HashGroups(block.context(level)[learnt])
             _, freed = totals.shares(block, counts, level)
@@ -298,29 +311,29 @@ def _weigh_contexts(
             # Each of an n-gram's c tokens adds one c-th, so it counts once over all blocks.
             parts = [mass[learnt] / counts[level][learnt] for mass in (freed, taken)]
             sums = [groups.reduce(np.add, part) for part in parts]
-            parcels.append(pack(sender, shard_of(groups.keys, shards), "Qdd", [groups.keys, *sums]))
+            parcels.append(route.pack(sender, shard_of(groups.keys, shards), [groups.keys, *sums]))
         return pa.concat_tables(parcels)
 
     def weigh(shard, parcels):
-        keys, freed, taken = unpack(parcels, "Qdd")
+        keys, freed, taken, _ = route.unpack(parcels)
         groups = HashGroups(keys)
         weights = np.log10(groups.reduce(np.add, freed) / (1 - groups.reduce(np.add, taken)))
         return pack(shard, np.full(len(weights), shard), "Qd", [groups.keys, weights])
 
-    sums = Blocks(corpus, corpus.count()).meet(counted, report, PARCELS)
+    sums = route.carry(Blocks(corpus.rows, corpus.blocks).meet(counted.parcels, report, PARCELS))
     return ShardedTable(stage(Blocks(sums, shards).map(weigh, PARCELS), "backoffs"), shards, "d")
 
 
-def fit_katz(corpus: DataFrame, order: int = 2) -> KatzModel:
+def fit_katz(corpus: Corpus, order: int = 2) -> KatzModel:
     """Fit n-grams of up to ``order`` tokens on all training rows of an encoded corpus.
 
     A repeated row counts each time. Each further order adds about as much work and storage again.
     """
     if order < 2:
         raise ValueError(f"Backing off takes an order of 2 or more, not {order}")
-    learnt = corpus.select(F.inline(F.arrays_zip("training", "lengths"))).where("training")
+    learnt = corpus.rows.select(F.inline(F.arrays_zip("training", "lengths"))).where("training")
     texts, tokens = learnt.agg(F.count("*"), F.coalesce(F.sum("lengths"), F.lit(0))).first()
-    shards = block_count(corpus.sparkSession, tokens * order, SHARD_NGRAMS)
+    shards = block_count(corpus.rows.sparkSession, tokens * order, SHARD_NGRAMS)
     counts, spectrum = _count_ngrams(corpus, order, shards)
     losses = np.array([good_turing_losses(each) for each in spectrum])
     totals = Totals(texts, tokens, int(spectrum[0].sum()), losses)

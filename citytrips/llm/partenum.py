@@ -193,6 +193,7 @@ def _pivots(sets: DataFrame, block_bytes: int) -> DataFrame:
     weight = 8 * F.size("signatures").cast("long") + 64
     signed = sets.select("set_id", "signatures")
     blocks = Blocks.deal(signed, F.xxhash64("set_id"), weight, block_bytes)
+    count = blocks.count
 
     def holders(rows):
         signatures, offsets = list_values(rows["signatures"])
@@ -205,7 +206,7 @@ def _pivots(sets: DataFrame, block_bytes: int) -> DataFrame:
 
     def pair(_, rows, answers):
         groups, ids = holders(rows)
-        pivots = pooled(groups, answers)
+        pivots = pooled(groups, answers, count)
         pairs = pa.table({"set_id": ids, "pivot": pivots}).filter(ids != pivots)
         return pairs.group_by(["set_id", "pivot"], use_threads=False).aggregate([])
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,33 +30,14 @@ from citytrips.llm.arrays import (
     batches,
     matching,
     mix,
-    offsets_of,
     owners,
     ranges,
     run_starts,
 )
-from citytrips.llm.blocks import (
-    BLOCK_BYTES,
-    PARCELS,
-    Blocks,
-    Census,
-    compress,
-    decompress,
-    pack,
-    senders,
-    shard_of,
-    unpack,
-)
+from citytrips.llm.blocks import BLOCK_BYTES, Blocks, Census, shard_of
 from citytrips.llm.frames import stage
-from citytrips.llm.texts import (
-    BYTE_MASKS,
-    Words,
-    binary_column,
-    eight_bytes,
-    text_slices,
-    utf8,
-    window_hashes,
-)
+from citytrips.llm.parcels import PARCELS, Route
+from citytrips.llm.texts import BYTE_MASKS, Words, eight_bytes, text_slices, utf8, window_hashes
 
 LAST_ID = np.iinfo(np.int64).max
 CUT_BYTES = 128 * 1024
@@ -249,47 +229,47 @@ class PassageSearch:
 
         return sent, keys, lay_out
 
-    def _answer(self, shard: int, parcels: pa.Table) -> pa.Table:
-        """Examine a shard's fragments in batches of whole anchors, and reply to their senders."""
-        numbers, labels, lengths, copies, first_id = unpack(parcels, "QHIqq")
-        texts = binary_column(b"".join(decompress(parcels["texts"])), offsets_of(lengths))
+    def _answer(self, received: Fragments, labels: np.ndarray) -> Spans:
+        """Examine a shard's fragments, in batches that keep those of a label together."""
         labels = labels.astype(np.uint64) << 48
-        fragments, labels, used = _collapse(Fragments(texts, copies, first_id), labels)
+        fragments, labels, used = _collapse(received, labels)
         cuts, found = np.append(run_starts(labels), len(labels)), []
         for first, last in batches(utf8(fragments.texts)[1][cuts], self.sharding.index_bytes):
             spans = self.examine(Fragments(*(each[cuts[first] : cuts[last]] for each in fragments)))
             found.append(spans._replace(text=spans.text + cuts[first]))
         spans = Spans(*map(np.concatenate, zip(*found, strict=True)))
-        spans = spans.moved(used, np.arange(len(used)), np.zeros_like(used))
-        columns = [numbers[spans.text], spans.start, spans.length, *spans.facts.T]
-        return pack(shard, senders(parcels)[spans.text], "QII" + "q" * self.n_facts, columns)
+        return spans.moved(used, np.arange(len(used)), np.zeros_like(used))
 
     def run(self, docs: DataFrame, finish: Callable, schema: str) -> DataFrame:
         """Call ``finish(rows, spans)`` on every block of ids and texts, with the spans found."""
         blocks = Blocks.of_documents(docs, self.sharding.block_bytes)
         census, shards = Census(blocks), blocks.count
+        there, back = Route("QHSqq", shards), Route("QII" + "q" * self.n_facts, shards)
         in_order = [("doc_id", "ascending"), ("text", "ascending")]
 
         def send(block, rows, answers):
             rows = rows.sort_by(in_order)
             sent, keys, _ = self._outgoing(rows, lambda keys: census.counts(keys, answers))
-            data, offsets = utf8(sent.texts)
-            columns = [np.arange(len(keys)), keys & 0xFFFF, np.diff(offsets), *sent[1:]]
-            parcels = pack(block, shard_of(keys, shards), "QHIqq", columns)
-            cuts = offsets[offsets_of(parcels["size"].to_numpy())]
-            return parcels.append_column("texts", compress(data[a:b] for a, b in pairwise(cuts)))
+            columns = [np.arange(len(keys)), keys & 0xFFFF, *sent]
+            return there.pack(block, shard_of(keys, shards), columns)
+
+        def reply(shard, parcels):
+            numbers, labels, *received, senders = there.unpack(parcels.sort_by("sender"))
+            spans = self._answer(Fragments(*received), labels)
+            columns = [numbers[spans.text], spans.start, spans.length, *spans.facts.T]
+            return back.pack(shard, senders[spans.text], columns)
 
         def receive(_, rows, parcels):
             rows, is_count = rows.sort_by(in_order), parcels["is_count"].to_numpy()
             answers, replies = parcels.filter(is_count), parcels.filter(~is_count)
             *_, lay_out = self._outgoing(rows, lambda keys: census.counts(keys, answers))
-            found = np.array(unpack(replies, "QII" + "q" * self.n_facts), np.int64)
+            found = np.array(back.unpack(replies)[:-1], np.int64)
             return finish(rows, lay_out(Spans(*found[:3], found[3:].T)))
 
         counts = census.take(blocks, lambda rows: self._cut(rows["text"], self.anchor).key)
         counts = stage(counts, "anchor-counts")
-        fragments = blocks.meet(counts, send, f"{PARCELS}, texts binary")
-        replies = Blocks(fragments, shards).map(self._answer, PARCELS)
+        fragments = there.carry(blocks.meet(counts, send, PARCELS))
+        replies = back.carry(Blocks(fragments, shards).map(reply, PARCELS))
         marked = counts.withColumn("is_count", F.lit(True))
         marked = marked.union(replies.withColumn("is_count", F.lit(False)))
         return blocks.meet(marked, receive, schema)

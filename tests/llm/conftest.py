@@ -3,8 +3,16 @@ from pathlib import Path
 
 import pytest
 
+from citytrips.llm import parcels
+
 
 @pytest.fixture(scope="session")
 def smallest_dir():
     """Realistic tables with 200 documents and 50 pages."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture
+def relays(monkeypatch):
+    """Send parcels as among very many blocks."""
+    monkeypatch.setattr(parcels, "MOST_DIRECT_ADDRESSES", 1)

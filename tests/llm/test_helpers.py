@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from citytrips.llm.arrays import HashGroups
-from citytrips.llm.blocks import pack, unpack
 from citytrips.llm.components import connected_components
 from citytrips.llm.frames import SHUFFLE_RELEASE_SETTING, salted_join, stage
+from citytrips.llm.parcels import pack, unpack
 from citytrips.llm.texts import Words
 from tests.compare import column
 from tests.llm.corpora import words
@@ -33,9 +33,10 @@ def test_hash_groups_sort_stably_even_if_only_low_bits_differ(hashes):
 @given(HASHES)
 def test_parcels_return_what_was_packed(hashes):
     keys = np.array(hashes, np.uint64)
-    columns = [keys, -np.arange(len(keys)), keys / 3]
+    texts = pa.array([b"x" * (each % 7) for each in hashes], pa.binary())
+    columns = [keys, -np.arange(len(keys)), texts, keys / 3]
 
-    found = unpack(pack(7, np.arange(len(keys)) // 3, "Qqd", columns), "Qqd")
+    found = unpack(pack(7, np.arange(len(keys)) // 3, "QqSd", columns), "QqSd")
 
     assert [each.tolist() for each in found] == [each.tolist() for each in columns]
 

@@ -65,6 +65,7 @@ def test_the_discounts_free_the_mass_of_the_singletons():
 
 
 @pytest.mark.parametrize("order", [2, 3])
+@pytest.mark.usefixtures("relays")
 def test_scores_are_those_of_a_normalised_recursive_model(spark, order):
     rows, others = with_odd_rows(zipf_texts(120, 1)), list(enumerate(zipf_texts(20, 2)))
     plain = PlainKatz([text for i, text in rows if i is not None and i % 4], order)

@@ -59,6 +59,7 @@ def test_sets_right_at_the_threshold_join_on_a_common_signature(threshold):
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+@pytest.mark.usefixtures("relays")
 def test_components_match_all_pairs_on_odd_rows(spark, width, percent):
     texts = [text for size in (8, 60, 110) for text in drifting_copies(size, size, 70)]
     edge = prose(9 + width, "edge").split()

@@ -58,6 +58,7 @@ def test_the_scan_finds_exactly_the_maximal_repeats_with_all_occurrences(copies)
 
 
 @pytest.mark.parametrize("sharding", [DEFAULT_SHARDING, TINY], ids=["default", "hot_anchors"])
+@pytest.mark.usefixtures("relays")
 def test_removal_matches_brute_force_on_odd_rows(spark, sharding):
     passage, edge = prose(40, 0), "0123456789" * 5
     texts = [f"{prose(9, n)} {passage[n:]} {prose(9, -n)}" for n in range(1, 12)]

@@ -61,6 +61,7 @@ def test_matching_statistics_are_those_of_a_plain_search(indexed, others, needed
 
 
 @pytest.mark.parametrize("sharding", [DEFAULT_SHARDING, TINY], ids=["default", "hot_anchors"])
+@pytest.mark.usefixtures("relays")
 def test_removal_matches_brute_force_on_odd_rows(spark, sharding):
     passage, exact, short = prose(80, 0).split(), prose(35, "exact"), prose(34, "short")
     texts = [f"{prose(9, n)} {' '.join(passage[n:])} {prose(9, -n)}" for n in range(1, 12)]
