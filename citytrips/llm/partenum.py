@@ -16,6 +16,7 @@ Two exact refinements keep the work close to linear:
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -41,6 +42,7 @@ from citytrips.llm.arrays import (
 from citytrips.llm.blocks import BLOCK_BYTES, Blocks, Census, pooled
 from citytrips.llm.components import LINKS, connected_components, star_links
 from citytrips.llm.frames import salted_join, stage, wrapped
+from citytrips.llm.link_counts import count_partners
 from citytrips.llm.texts import Words, text_slices, window_hashes
 from citytrips.runtime import broadcast_if_small, shuffle_width
 
@@ -183,7 +185,8 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """One row for all copies of a set. The most central sets get the smallest ``set_id``."""
     same = [F.first(name).alias(name) for name in ("size", "spent", "signatures", "shingles")]
     joining = profiles.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    sets = joining.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same)
+    copies = F.count("*").alias("copies")
+    sets = joining.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), copies, *same)
     rank = F.shiftleft(F.least("spent", F.lit(255)), SET_ID_BITS)
     return stage(sets.withColumn("set_id", rank + F.monotonically_increasing_id()), "shingle-sets")
 
@@ -224,7 +227,7 @@ def _compare(sets: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFram
     )
     linked = is_similar(F.col("size") + F.col("pivot_size"), F.size("delta"), threshold)
     compared = both.withColumn("delta", delta).select(
-        "pivot", "pivot_doc_id", "doc_id", "size", "delta", linked.alias("linked")
+        "pivot", "pivot_doc_id", "set_id", "doc_id", "size", "delta", linked.alias("linked")
     )
     return stage(compared, "comparisons")
 
@@ -279,6 +282,50 @@ def _stray_links(compared: DataFrame, threshold: Fraction, block_bytes: int) ->
     return tiles.applyInArrow(lambda rows: _link_strays(rows, threshold), LINKS)
 
 
+class _SelfJoin:
+    """The stored steps of a join: all rows, their distinct sets, and those against their pivots."""
+
+    def __init__(self, docs: DataFrame, shingle_words: int, threshold: float, block_bytes: int):
+        if not 0 < threshold <= 1:
+            raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
+        self._threshold = Fraction(threshold).limit_denominator(10_000)
+        self._block_bytes = block_bytes
+        self._profiles = _profiles(docs, shingle_words, self._threshold, block_bytes)
+        self._sets = _distinct_sets(self._profiles)
+        self._compared = _compare(self._sets, _pivots(self._sets, block_bytes), self._threshold)
+
+    def components(self) -> DataFrame:
+        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and the ``digest`` it links by."""
+        rows = self._profiles.select("digest", "doc_id")
+        originals = self._sets.select("digest", F.col("doc_id").alias("original"))
+        links = (
+            salted_join(rows, originals, "digest", "doc_id")
+            .where("doc_id != original")
+            .select("doc_id", "original")
+            .union(self._compared.where("linked").select("doc_id", "pivot_doc_id"))
+            .union(_stray_links(self._compared, self._threshold, self._block_bytes))
+        )
+        roots = connected_components(links).toDF("doc_id", "root")
+        return self._profiles.join(roots, "doc_id", "left").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("root", "doc_id").alias("component_id"),
+            F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"),
+        )
+
+    def link_counts(self) -> DataFrame:
+        """Per ``digest``, the ``n_links`` of each row with that set."""
+        partners = count_partners(
+            self._sets.select("set_id", "size", "copies"),
+            self._compared.select("pivot", "set_id", "delta"),
+            partial(is_similar, threshold=self._threshold),
+            self._block_bytes,
+        )
+        n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
+        sets = self._sets.join(partners, "set_id", "left")
+        return sets.select("digest", n_links.alias("n_links"))
+
+
 def similarity_components(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -289,27 +336,21 @@ def similarity_components(
     words than a shingle is one shingle; one without words links with nothing. Rows with one id
     are one node. A row with a null id links with nothing, and its component is null.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    exact = Fraction(threshold).limit_denominator(10_000)
-    profiles = _profiles(docs, shingle_words, exact, block_bytes)
-    sets = _distinct_sets(profiles)
-    compared = _compare(sets, _pivots(sets, block_bytes), exact)
-
-    originals = sets.select("digest", F.col("doc_id").alias("original"))
-    copies = salted_join(profiles.select("digest", "doc_id"), originals, "digest", "doc_id")
-    links = (
-        copies.where("doc_id != original")
-        .select("doc_id", "original")
-        .union(compared.where("linked").select("doc_id", "pivot_doc_id"))
-        .union(_stray_links(compared, exact, block_bytes))
-    )
-    roots = connected_components(links).toDF("doc_id", "root")
-    return profiles.join(roots, "doc_id", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("root", "doc_id").alias("component_id"),
-    )
+    return _SelfJoin(docs, shingle_words, threshold, block_bytes).components().drop("digest")
+
+
+def similarity_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The ``similarity_components`` with ``n_links``: how many other rows are similar to each.
+
+    Exact copies and repeated rows count. Rows without words or with a null id have no links and
+    count for nobody. Copies cost nothing, but counting among the different texts of one group
+    takes time in the square of their number; use the components alone where they suffice.
+    """
+    join = _SelfJoin(docs, shingle_words, threshold, block_bytes)
+    counted = salted_join(join.components(), join.link_counts(), "digest", "doc_id", "left")
+    return counted.drop("digest").fillna({"n_links": 0})
 
 
 def drop_near_duplicates(

@@ -14,6 +14,7 @@ from citytrips.llm.partenum import (
     rarest_signatures,
     sign,
     similarity_components,
+    similarity_join,
 )
 from citytrips.llm.queries import near_duplicate_groups, read_table
 from tests.llm.corpora import bag, documents, folded_words, prose, windows, with_odd_rows
@@ -72,6 +73,19 @@ def test_components_match_all_pairs_on_odd_rows(spark, width, percent):
     assert bag(found.collect()) == bag(brute_force(rows, width, percent))
 
 
+@pytest.mark.parametrize("block_bytes", [4000, 1_000_000], ids=["many_tiles", "one_tile"])
+def test_link_counts_match_all_pairs_on_odd_rows(spark, block_bytes):
+    rows = with_odd_rows([text for size in (8, 90) for text in drifting_copies(size, size, 60)])
+    split = [folded_words(None if doc_id is None else text) for doc_id, text in rows]
+    sets = [set(windows(words, min(3, len(words)) or 1)) for words in split]
+    links = [sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+
+    found = similarity_join(documents(spark, rows), 3, 0.8, block_bytes).collect()
+
+    expected = zip(brute_force(rows, 3, 80), links, strict=True)
+    assert bag(found) == bag((*row, count) for row, count in expected)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(200, 1), prose(200, 2)
     rows = [(4, text), *[(2, f"{text} more")] * 2, (7, other), (None, other), (8, None)]
@@ -83,6 +97,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_rows_give_no_rows_and_a_senseless_threshold_fails(spark):
     assert similarity_components(documents(spark, [])).collect() == []
+    assert similarity_join(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         similarity_components(documents(spark, []), threshold=0)
 
