@@ -24,12 +24,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.llm.arrays import GOLDEN, HashGroups, mix, offsets_of, piece_sums, run_starts
 from citytrips.llm.blocks import BLOCK_BYTES, Blocks, block_count, shard_of
-from citytrips.llm.frames import ids_and_texts, stage
+from citytrips.llm.frames import STAGE_OPTIONS, ids_and_texts, stage
+from citytrips.llm.model_files import load_model, save_model
 from citytrips.llm.parcels import PARCELS, Route, compress, decompress, pack, unpack
 from citytrips.llm.texts import Words, text_slices
 from citytrips.runtime import spread
@@ -210,6 +211,15 @@ class Totals:
         return (counts[level] - lost) / np.maximum(context, 1), lost / np.maximum(context, 1)
 
 
+@dataclass(frozen=True)
+class _Header:
+    """What a saved model needs beside its totals and tables."""
+
+    order: int
+    unknown: float
+    shards: int
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """N-gram counts and log10 backoff weights in sharded tables; made by ``fit_katz``."""
@@ -219,8 +229,25 @@ class KatzModel:
     unknown: float
     counts: ShardedTable
     backoffs: ShardedTable
-    own_corpus: Corpus
-    own_counts: Answers
+    own_corpus: Corpus | None = None
+    own_counts: Answers | None = None
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. The header comes last, so half a model never loads."""
+        spark = self.counts.rows.sparkSession
+        for name, table in (("counts", self.counts), ("backoffs", self.backoffs)):
+            table.rows.write.options(**STAGE_OPTIONS).parquet(f"{path}/{name}")
+        save_model(spark, self.totals, f"{path}/totals")
+        save_model(spark, _Header(self.order, self.unknown, self.counts.shards), f"{path}/header")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> KatzModel:
+        """Open a saved model. Its tables stay where they are until texts are scored."""
+        header = load_model(spark, _Header, f"{path}/header")
+        totals = load_model(spark, Totals, f"{path}/totals")
+        counts = ShardedTable(spark.read.parquet(f"{path}/counts"), header.shards, "q")
+        backoffs = ShardedTable(spark.read.parquet(f"{path}/backoffs"), header.shards, "d")
+        return cls(header.order, totals, header.unknown, counts, backoffs)
 
     def score(self, corpus: Corpus) -> DataFrame:
         """Score every row of any encoded corpus, whatever its length or id.

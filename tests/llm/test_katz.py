@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citytrips.llm.katz import encode_corpus, fit_katz, good_turing_losses
+from citytrips.llm.katz import KatzModel, encode_corpus, fit_katz, good_turing_losses
 from citytrips.llm.queries import language_model_scores, read_table
 from tests.llm.corpora import documents, folded_words, windows, with_odd_rows
 
@@ -82,6 +82,17 @@ def test_scores_are_those_of_a_normalised_recursive_model(spark, order):
         assert known + plain.unseen * plain.probability(context, UNKNOWN) == pytest.approx(1)
 
 
+def test_a_saved_model_scores_new_texts_like_the_recursive_model(spark, tmp_path):
+    texts, others = zipf_texts(60, 1), list(enumerate(zipf_texts(10, 2)))
+    fit_katz(encode_corpus(documents(spark, list(enumerate(texts)))), 3).save(str(tmp_path))
+
+    scored = KatzModel.load(spark, str(tmp_path)).score(encode_corpus(documents(spark, others)))
+
+    plain = PlainKatz(texts, 3)
+    expected = {doc_id: plain.score(text) for doc_id, text in others}
+    assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing is learnt")]], ids=["no_rows", "no_training"])
 def test_a_model_of_nothing_gives_finite_scores(spark, rows):
     corpus = encode_corpus(documents(spark, rows), F.lit(False))

@@ -6,8 +6,10 @@ from dataclasses import replace
 import pyarrow as pa
 import pytest
 
+from citytrips.llm.boosting import BoostedTrees
+from citytrips.llm.model_files import load_model, save_model
 from citytrips.llm.queries import read_table, toxicity_scores
-from citytrips.llm.toxicity import DEFAULT_TOXICITY, counterfactuals, fit_toxicity
+from citytrips.llm.toxicity import DEFAULT_TOXICITY, ToxicityModel, counterfactuals, fit_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 LABELS = "doc_id long, toxic int"
@@ -54,6 +56,18 @@ def test_every_row_is_scored_by_its_whole_text(spark, biased):
     assert dict(scores)[0] == dict(scores)[1] < 0.9 < dict(scores)[9]
 
 
+def test_a_saved_model_scores_alike_and_loads_as_no_other_kind(spark, biased, tmp_path):
+    model, path = fit_toxicity(*biased), str(tmp_path / "model")
+    texts = pa.array(["the guests are idiots", "the guests are here", ""])
+
+    save_model(spark, model, path)
+
+    loaded = load_model(spark, ToxicityModel, path)
+    assert loaded.probabilities(texts).tolist() == model.probabilities(texts).tolist()
+    with pytest.raises(ValueError, match="holds no BoostedTrees"):
+        load_model(spark, BoostedTrees, path)
+
+
 def test_without_examples_every_score_is_a_half(spark):
     nothing = documents(spark, [])
 
