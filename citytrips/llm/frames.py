@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytrips.runtime import scratch_folder, shuffle_width
+from citytrips.runtime import broadcast_if_small, scratch_folder, shuffle_width
 from citytrips.sources.files import remove_at_exit
 
 SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -66,3 +66,11 @@ def salted_join(
     salted = rows.withColumn("salt", salt)
     copies = salted.select(key, "salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
+def look_up(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join to a stored table: a broadcast if its files are small, and salted if not."""
+    hinted = broadcast_if_small(stored)
+    if hinted is stored:
+        return salted_join(rows, stored, key, spread_by, "left")
+    return rows.join(hinted, key, "left")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytrips.llm.arrays import GOLDEN, HashGroups, owners, piece_sums
-from citytrips.llm.frames import stage
+from citytrips.llm.frames import look_up, stage
 from citytrips.llm.sketches import quantiles, sketch
 from citytrips.llm.texts import Words, text_slices, whole_windows, window_hashes
 from citytrips.runtime import broadcast_if_small, spread
@@ -149,8 +149,7 @@ def _judge(docs: DataFrame, limits: DataFrame | None) -> DataFrame:
     def outside(name, value):
         return ~value.between(F.col("fences")[name].low, F.col("fences")[name].high)
 
-    # Fences too many to broadcast meet in a plain shuffle join, whose hot groups Spark splits.
-    joined = _measure(docs).join(broadcast_if_small(limits), "group", "left")
+    joined = look_up(_measure(docs), limits, "group", spread_by="row.doc_id")
     judged = joined.withColumn("reasons", F.map_keys(F.map_filter(_signals(), outside)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("reasons") == 0))
 

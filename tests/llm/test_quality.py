@@ -9,6 +9,7 @@ import pytest
 from citytrips.llm.quality import filter_by_quality, judge_quality
 from citytrips.llm.queries import quality_verdicts, read_table
 from citytrips.llm.sketches import ACCURACY, quantiles, sketch
+from citytrips.runtime import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_BYTES
 from tests.llm.corpora import bag, documents, prose, windows, with_odd_rows, words
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -44,7 +45,10 @@ def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     assert found[1:3] == (5000, 0) and found[3:] == pytest.approx(exact, rel=ACCURACY)
 
 
-def test_what_is_usual_for_one_source_is_an_outlier_in_another(spark):
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_what_is_usual_for_one_source_is_an_outlier_in_another(spark, configure, limit):
+    configure({BROADCAST_LIMIT_SETTING: str(limit)})
+
     def formulas(seed):
         return prose(80, seed).replace(" ", " $ ")
 
