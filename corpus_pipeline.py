@@ -8,16 +8,21 @@ packing, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.llm.decontamination import drop_contaminated
 from citytrips.llm.frames import stage
 from citytrips.llm.line_templates import drop_template_lines
-from citytrips.llm.packing import pack_documents
+from citytrips.llm.packing import build_sequences, pack_documents
 from citytrips.llm.partenum import drop_near_duplicates
 from citytrips.llm.quality import filter_by_quality
 from citytrips.llm.queries import default_tokenizer, read_table
+from citytrips.llm.runs import RunFolder
+from citytrips.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def export(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
+    """Like ``run``, but keep every stage's result and add the token ids of the ``sequences``.
+
+    Returns the Parquet folder of each. Another call on the same files skips the finished stages.
+    """
+    inputs = [f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")]
+    folder, results = RunFolder(spark, output_dir, inputs), [read_table(spark, sf_dir, "documents")]
+    for name, apply in STAGES:
+        results.append(folder.step(name, partial(apply, spark, results[-1], sf_dir)))
+    *_, docs, plan = results
+    folder.step("sequences", partial(build_sequences, docs, plan, default_tokenizer()))
+    return {name: folder.path(name) for name in (*dict(STAGES), "sequences")}
+
+
+def main() -> None:
+    """Export the corpus named on the command line, and print where each result lies."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder that keeps the stages' results")
+    options = parser.parse_args()
+    for name, path in export(build_session("corpus"), options.data, options.output).items():
+        print(name, path)
+
+
+if __name__ == "__main__":
+    main()
