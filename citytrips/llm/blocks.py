@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from citytrips.llm.arrays import HashGroups
 from citytrips.llm.frames import ids_and_texts
 from citytrips.llm.parcels import PARCELS, Route
+from citytrips.operators.copies import count_copies, expand_copies
 from citytrips.runtime import shuffle_width, task_slots
 
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -57,9 +58,21 @@ class Blocks:
 
     @classmethod
     def of_documents(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """Ids and texts in blocks of about ``block_bytes``. Copies of a text are spread out."""
-        by, weight = F.xxhash64("doc_id", "text"), F.octet_length("text") + 64
-        return cls.deal(ids_and_texts(docs), by, weight, block_bytes)
+        """Ids and texts in blocks of about ``block_bytes``. Copies of a text are spread out.
+
+        Rows equal in id and text hash alike. If the repeats of one would fill a block, they are
+        told apart by a copy number, at the price of one more shuffle.
+        """
+        rows, weight = ids_and_texts(docs), F.octet_length("text") + 64
+        alike = rows.groupBy(F.xxhash64(*rows.columns)).agg(
+            F.sum(weight).alias("weight"), (F.sum(weight) - F.max(weight)).alias("repeated")
+        )
+        total, most_repeated = alike.agg(F.sum("weight"), F.max("repeated")).first()
+        if (most_repeated or 0) > block_bytes:
+            rows = expand_copies(count_copies(rows))
+        count = block_count(docs.sparkSession, total, block_bytes)
+        block = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
+        return cls(rows.select("doc_id", "text", block.alias("block")), count)
 
     def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(block, rows)`` for every block that has rows."""

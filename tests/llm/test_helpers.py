@@ -1,4 +1,4 @@
-"""Hash groups, words, parcels, salted joins and connected components."""
+"""Hash groups, words, parcels, blocks, salted joins and connected components."""
 
 import random
 
@@ -10,12 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from citytrips.llm.arrays import HashGroups
+from citytrips.llm.blocks import Blocks
 from citytrips.llm.components import connected_components
 from citytrips.llm.frames import SHUFFLE_RELEASE_SETTING, salted_join, stage
 from citytrips.llm.parcels import pack, unpack
 from citytrips.llm.texts import Words
 from tests.compare import column
-from tests.llm.corpora import words
+from tests.llm.corpora import bag, documents, words
 
 HASHES = st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1))
 
@@ -58,6 +59,17 @@ def test_a_step_is_stored_in_the_shared_folder_and_leaves_the_settings(spark):
     assert spark.conf.get(SHUFFLE_RELEASE_SETTING) == "false"
 
 
+def test_the_repeats_of_one_row_are_spread_over_all_blocks(spark):
+    rows = [(n, f"text {n}") for n in range(1000)] + [(None, "text again")] * 500
+    blocks = Blocks.of_documents(documents(spark, rows), block_bytes=5000)
+
+    columns, schema = ["doc_id", "text", "block"], "doc_id long, text string, block long"
+    dealt = blocks.map(lambda _, block: block.select(columns), schema).collect()
+
+    assert bag(row[:2] for row in dealt) == bag(rows)
+    assert np.bincount([row.block for row in dealt]).max() < 2 * len(rows) / blocks.count
+
+
 def test_a_salted_join_spreads_a_hot_key(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     configure({"spark.sql.shuffle.partitions": "16"})
