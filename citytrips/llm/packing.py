@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from citytrips.llm.arrays import list_column, owners, ranges
 from citytrips.llm.frames import ids_and_texts, stage
 from citytrips.llm.tokens import map_token_ids
+from citytrips.operators.copies import count_copies, expand_copies
 from citytrips.runtime import shuffle_width, spread
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -158,6 +159,15 @@ def _epoch(packings: DataFrame, epoch: int, capacity: int, settings: Evolution)
     return islands.groupBy("pool", "island").applyInArrow(breed, PACKINGS)
 
 
+def deal_pools(pieces: DataFrame, pool_pieces: int) -> DataFrame:
+    """Per ``pool`` its sorted ``members``. Equal pieces are numbered, so that they spread too."""
+    pieces = stage(pieces.select(*PIECE_COLUMNS), "pieces")
+    count = max(1, math.ceil(pieces.count() / pool_pieces))
+    pool = F.pmod(F.xxhash64(*PIECE_COLUMNS, "copy"), F.lit(count)).alias("pool")
+    members = F.sort_array(F.collect_list(F.struct(*PIECE_COLUMNS)))
+    return expand_copies(count_copies(pieces)).groupBy(pool).agg(members.alias("members"))
+
+
 def pack_pieces(
     pieces: DataFrame, capacity: int, settings: Evolution = DEFAULT_EVOLUTION
 ) -> DataFrame:
@@ -166,12 +176,7 @@ def pack_pieces(
     No pool takes more sequences than best fit decreasing would, and the same pieces are always
     packed alike, however they are partitioned.
     """
-    pieces = stage(pieces.select(*PIECE_COLUMNS), "pieces")
-    count = max(1, math.ceil(pieces.count() / settings.pool_pieces))
-    pool = F.pmod(F.xxhash64(*PIECE_COLUMNS), F.lit(count)).alias("pool")
-    members = F.sort_array(F.collect_list(F.struct(*PIECE_COLUMNS)))
-    pools = pieces.groupBy(pool).agg(members.alias("members"))
-
+    pools = deal_pools(pieces, settings.pool_pieces)
     packings = pools.select(
         "pool",
         F.explode(F.sequence(F.lit(0), F.lit(settings.islands - 1))).alias("island"),

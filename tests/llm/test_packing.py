@@ -10,11 +10,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from citytrips.llm.packing import (
+    PIECES,
     UNPLACED,
     Evolution,
     best_fit,
     build_sequences,
     cost,
+    deal_pools,
     evolve,
     pack_documents,
 )
@@ -82,6 +84,15 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, name):
         assert zlib.crc32(ids[piece.sequence_id][piece.offset :][: piece.length]) == piece.ids_crc32
 
 
+def test_equal_pieces_are_spread_over_all_pools(spark):
+    pieces = [(n, 0, 0, 5, n) for n in range(1000)] + [(None, 0, 0, 1, 7)] * 500
+
+    pools = deal_pools(spark.createDataFrame(pieces, PIECES), pool_pieces=100).collect()
+
+    assert bag(piece for pool in pools for piece in pool.members) == bag(pieces)
+    assert max(len(pool.members) for pool in pools) < 150
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(documents(spark, []), default_tokenizer()).collect() == []
 
