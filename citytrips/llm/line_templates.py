@@ -81,6 +81,19 @@ def _busy_forms(docs: DataFrame, routed: DataFrame, settings: TemplateSettings)
     return spelled.distinct().withColumn("tokens", _tokens(F.col("line"))).drop("line")
 
 
+def _generalized(tokens: Column, constant: Column) -> Column:
+    """The tokens at the sorted ``constant`` positions and wildcards between, in linear time."""
+
+    def wildcards(after, before):
+        return F.array_repeat(F.lit(WILDCARD), before - F.coalesce(after, F.lit(-1)) - 1)
+
+    def up_to(position, number):
+        return F.array_append(wildcards(F.get(constant, number - 1), position), tokens[position])
+
+    rest = wildcards(F.array_max(constant), F.size(tokens))
+    return F.concat(F.flatten(F.transform(constant, up_to)), rest)
+
+
 def _templates(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``template`` of each ``form``, unless it would consist of wildcards alone."""
     field = F.xxhash64("leaf", "position", "token").alias("field")
@@ -89,12 +102,10 @@ def _templates(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
     needed = F.greatest(F.max("voters") * settings.min_vote, F.lit(settings.min_documents))
     elected = fields.groupBy("field").agg((F.sum("votes") >= needed).alias("won")).where("won")
     constant = salted_join(fields.select("form", "position", "field"), elected, "field", "form")
-    positions = constant.groupBy("form").agg(F.collect_list("position").alias("constant"))
+    in_order = F.sort_array(F.collect_list("position"))
+    positions = constant.groupBy("form").agg(in_order.alias("constant"))
 
-    general = F.transform(
-        "tokens",
-        lambda token, at: F.when(F.array_contains("constant", at), token).otherwise(WILDCARD),
-    )
+    general = _generalized(F.col("tokens"), F.col("constant"))
     similar = F.size("constant") / F.size("tokens") >= settings.similarity
     chosen = forms.join(positions, "form", "left").select(
         "form", F.when(similar, general).otherwise(F.col("tokens")).alias("tokens")
@@ -137,12 +148,8 @@ def _strip(docs: DataFrame, settings: TemplateSettings, keep_first: bool) -> Dat
     joined = wrapped(docs).join(drops.hint("shuffle_hash"), "doc", "left")
     changed = F.col("dropped").isNotNull()
     split = joined.withColumn("lines", F.when(changed, _lines("row.text")))
-    between_drops = F.zip_with(
-        F.array_prepend("dropped", -1),
-        F.array_append("dropped", F.size("lines")),
-        lambda before, after: F.slice("lines", before + 2, after - before - 1),
-    )
-    remaining = F.array_join(F.flatten(between_drops), "\n")
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    remaining = F.array_join(F.transform(staying, lambda at: F.get("lines", at)), "\n")
     text = F.when(changed, remaining).otherwise(F.col("row.text"))
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     return split.select("row", text.alias("text"), dropped.alias("dropped_lines"))

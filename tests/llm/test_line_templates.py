@@ -52,6 +52,20 @@ def test_other_columns_pass_and_the_first_document_need_not_be_spared(spark):
     assert cleaned.columns == expected.columns and bag(cleaned.collect()) == bag(expected.collect())
 
 
+def test_a_very_long_line_and_a_text_of_very_many_lines(spark):
+    opening, middle = prose(20_000, "opening"), prose(20_000, "middle")
+    long_lines = [(n, f"{opening} {name} {middle} {name}") for n, name in enumerate(AUTHORS[:5])]
+    menus = [(10 + n, "Menu") for n in range(4)]
+    rows = [*long_lines, *menus, (20, "\n".join(["Menu", "own words"] * 30_000))]
+
+    stripped = strip_template_lines(documents(spark, rows)).collect()
+
+    expected = [(*long_lines[0], []), (*menus[0], [])]
+    expected += [(doc_id, "", [0]) for doc_id, _ in (*long_lines[1:], *menus[1:])]
+    expected.append((20, "\n".join(["own words"] * 30_000), list(range(0, 60_000, 2))))
+    assert bag(stripped) == bag(expected)
+
+
 @pytest.mark.parametrize("operator", [strip_template_lines, recurring_templates])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
