@@ -2,8 +2,9 @@
 
 A document leaks a test item if it holds enough of the item's words in runs, in whatever order.
 Short runs of words, the seeds, are joined to find the pairs worth tiling. Only a bitmap of bounded
-size is broadcast, so the benchmark may be of any size, and only those words of a document that lie
-in some seed ever leave the scan.
+size is broadcast, so the benchmark may be of any size, and only a document's seeds that pass it
+ever leave the scan. A pair is tiled on just the seeds it shares, so a page that quotes a whole
+benchmark costs no more than one page for each item.
 """
 
 from __future__ import annotations
@@ -147,7 +148,7 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
 
 
 def _excerpts(docs: DataFrame, bitmap: np.ndarray, width: int) -> DataFrame:
-    """For documents with seeds in the bitmap: those seeds, and their words with positions."""
+    """For documents with seeds in the bitmap: those seeds, and the positions they start at."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def is_set(values):
@@ -156,23 +157,19 @@ def _excerpts(docs: DataFrame, bitmap: np.ndarray, width: int) -> DataFrame:
 
     def excerpt(batches):
         for rows in (rows for batch in batches for rows in text_slices(batch)):
-            words, offsets, seeds, starts = _seeded(rows["text"], width)
+            _, offsets, seeds, starts = _seeded(rows["text"], width)
             hits = np.flatnonzero(is_set(seeds))
             hits = hits[is_set(seeds[hits] >> 32)]
-            positions = np.unique(starts[hits, None] + np.arange(width))
-            cuts = np.searchsorted(positions, offsets)
+            cuts = np.searchsorted(starts[hits], offsets)
+            positions = starts[hits] - np.repeat(offsets[:-1], np.diff(cuts))
             found = {
                 "doc": rows["doc"],
-                "seeds": list_column(seeds[hits], np.searchsorted(starts[hits], offsets)),
-                "words": list_column(words[positions], cuts),
-                "positions": list_column(positions - np.repeat(offsets[:-1], np.diff(cuts)), cuts),
+                "seeds": list_column(seeds[hits], cuts),
+                "positions": list_column(positions, cuts),
             }
             yield pa.record_batch(found).filter(np.diff(cuts) > 0)
 
-    schema = (
-        "doc struct<doc_id: long, digest: long>, seeds array<long>, "
-        "words array<long>, positions array<long>"
-    )
+    schema = "doc struct<doc_id: long, digest: long>, seeds array<long>, positions array<long>"
     found = spread(ids_and_texts(docs)).select(identity(), "text").mapInArrow(excerpt, schema)
     return stage(found.dropDuplicates(["doc"]), "excerpts")
 
@@ -196,20 +193,35 @@ def _telling_seeds(seeds: DataFrame, width: int) -> DataFrame:
     return telling.groupBy("seed", "item", "missing").agg(F.count("*").alias("supplies"))
 
 
+def _with_shared_seeds(pairs: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """Add the ``positions`` of an item's seeds in its document, and their ``starts`` in itself."""
+    wanted = pairs.select("doc", "item", F.posexplode("seeds").alias("start", "seed"))
+    wanted = wanted.repartition("doc", "seed").groupBy("doc", "seed", "item")
+    held = excerpts.select("doc", F.inline(F.arrays_zip("seeds", "positions")))
+    matches = wanted.agg(F.min("start").alias("start")).join(
+        held.toDF("doc", "seed", "position"), ["doc", "seed"]
+    )
+    shared = F.collect_list(F.struct("position", "start"))
+    listed = matches.groupBy("doc", "item").agg(
+        shared.position.alias("positions"), shared.start.alias("starts")
+    )
+    return pairs.drop("seeds").join(listed, ["doc", "item"])
+
+
 def _tile_pairs(pairs: DataFrame, min_match: int) -> DataFrame:
-    def tiles_of(item, words, positions):
-        text, places = [], []
-        for word, position in zip(words, positions, strict=True):
-            if places and position > places[-1] + 1:
-                text.append(None)
-                places.append(position - 1)
-            text.append(word)
-            places.append(position)
-        return [(i, places[t], length) for i, t, length in greedy_tiles(item, text, min_match)]
+    """Tile each item against the words under its shared seeds; no tile can lie elsewhere."""
+
+    def tiles_of(item, positions, starts):
+        words = {position + min_match: None for position in positions}
+        for position, start in zip(positions, starts, strict=True):
+            words.update(enumerate(item[start : start + min_match], position))
+        places = sorted(words)
+        tiles = greedy_tiles(item, [words[place] for place in places], min_match)
+        return [(i, places[t], length) for i, t, length in tiles]
 
     def tile(batches):
         for batch in batches:
-            lists = (batch[name].to_pylist() for name in ("item_words", "words", "positions"))
+            lists = (batch[name].to_pylist() for name in ("item_words", "positions", "starts"))
             tiles = pa.array(list(map(tiles_of, *lists)), pa.list_(TILE))
             yield batch.select(["doc", "item"]).append_column("tiles", tiles)
 
@@ -217,7 +229,7 @@ def _tile_pairs(pairs: DataFrame, min_match: int) -> DataFrame:
         "doc struct<doc_id: long, digest: long>, item long, "
         "tiles array<struct<item_start: int, doc_start: int, length: int>>"
     )
-    return pairs.select("doc", "item", "item_words", "words", "positions").mapInArrow(tile, schema)
+    return pairs.mapInArrow(tile, schema)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: TilingSettings) -> DataFrame:
@@ -231,8 +243,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: TilingSettings) -> D
     hits = salted_join(probes, _telling_seeds(seeds, settings.min_match), "seed", "doc")
     supplied = hits.groupBy("doc", "item", "missing").agg(F.sum("supplies").alias("supplied"))
     pairs = supplied.where("supplied >= missing").select("doc", "item")
-    pairs = salted_join(pairs, wordings.select("item", "item_words"), "item", "doc")
-    tiled = stage(_tile_pairs(pairs.join(excerpts, "doc"), settings.min_match), "tiles")
+    pairs = stage(salted_join(pairs, wordings.drop("needed"), "item", "doc"), "candidates")
+    tiled = stage(_tile_pairs(_with_shared_seeds(pairs, excerpts), settings.min_match), "tiles")
 
     sizes = items.select("item", "item_id", "needed", F.size("item_words").alias("n_words"))
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)

@@ -84,6 +84,16 @@ def test_a_reordered_passage_is_caught_deep_in_a_text_and_odd_rows_stay(spark):
     assert bag(kept.collect()) == bag(documents(spark, clean).collect())
 
 
+def test_a_page_that_quotes_a_whole_benchmark_leaks_every_item(spark):
+    items = [(n, prose(20, n)) for n in range(1500)] + [(1500, "la " * 20)]
+    page = documents(spark, [(1, " ".join(text for _, text in items))])
+
+    found = find_leaks(page, spark.createDataFrame(items, ITEMS)).collect()
+
+    expected = [(1, n, 1.0, [(0, 20 * n, 20)]) for n, _ in items]
+    assert bag((*row[:3], list(map(tuple, row.tiles))) for row in found) == bag(expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(20, 1))]], ids=["no_documents", "no_items"])
 def test_an_empty_table_leaks_nothing(spark, rows):
     benchmark = spark.createDataFrame([] if rows else [(1, prose(20, 1))], ITEMS)
