@@ -86,6 +86,15 @@ def test_link_counts_match_all_pairs_on_odd_rows(spark, block_bytes):
     assert bag(found) == bag((*row, count) for row, count in expected)
 
 
+def test_a_row_repeated_over_many_blocks_keeps_its_links(spark):
+    text = prose(60, 1)
+    rows = [(5, text)] * 100 + [(2, f"{text} more"), (1, prose(60, 2)), (None, None)]
+
+    found = similarity_components(documents(spark, rows), block_bytes=4000)
+
+    assert bag(found.collect()) == bag(brute_force(rows, 5, 80))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(200, 1), prose(200, 2)
     rows = [(4, text), *[(2, f"{text} more")] * 2, (7, other), (None, other), (8, None)]

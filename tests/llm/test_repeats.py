@@ -82,6 +82,16 @@ def test_a_group_lists_every_occurrence_even_if_tasks_are_lost(spark):
     assert sorted(row[4:] for row in found) == [(3, 2), (3, 53), (5, 1), (9, 0)]
 
 
+def test_a_row_repeated_over_many_blocks_takes_nothing_from_itself(spark):
+    passage = prose(30, 1)
+    rows = [(2, passage)] * 100 + [(1, passage[:60]), (3, f"{passage} more")]
+
+    found = remove_repeats(documents(spark, rows), 50, TINY).collect()
+
+    shown = [(i, n, list(map(tuple, runs)), bytes(kept)) for i, n, runs, kept in found]
+    assert bag(shown) == bag(brute_force(rows, 50))
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
