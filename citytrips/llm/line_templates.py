@@ -4,12 +4,14 @@ Boilerplate rarely repeats to the letter: "Posted by Ann on 3 May" and "Posted b
 one line. As in Drain (He et al., 2017), tokens with a digit are masked, and a tree of fixed depth
 routes each line by its token count and leading tokens to a leaf, within which variable fields
 become wildcards. Drain learns from one line after another. Here the lines of a leaf vote on every
-position instead, which needs only aggregates and does not depend on the order of the rows.
+position instead, which needs only aggregates and does not depend on the order of the rows. Lines
+that are outvoted split into sub-leaves and vote again, so a template needs no share of its leaf.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from citytrips.runtime import spread
 
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
+# What a line takes into a vote. Only a whole leaf has its ``voters`` counted beforehand.
+VOTER = ("form", "sub_leaf", "votes", "voters", "n_tokens", "last_turnout")
 
 
 @dataclass(frozen=True)
@@ -27,8 +31,10 @@ class TemplateSettings:
 
     A token is constant at its position if it stands there in ``min_documents`` documents and in
     ``min_vote`` of its leaf. A line takes wildcards for its other tokens if at least ``similarity``
-    of its tokens are constant; if not, it is its own template. A template recurs if it is found in
-    ``min_documents`` documents.
+    of its tokens are constant; if not, it votes again, by the same rules, among the lines that
+    share one of its outvoted tokens. A template recurs if it is found in ``min_documents``
+    documents; one with fewer votes than that sends its lines to vote again too. A line that is
+    given several templates goes by the one with the most documents.
     """
 
     leading_tokens: int = 2
@@ -94,24 +100,108 @@ def _generalized(tokens: Column, constant: Column) -> Column:
     return F.concat(F.flatten(F.transform(constant, up_to)), rest)
 
 
-def _templates(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The ``template`` of each ``form``, unless it would consist of wildcards alone."""
-    field = F.xxhash64("leaf", "position", "token").alias("field")
-    tokens = forms.select("*", F.posexplode("tokens").alias("position", "token"))
-    fields = tokens.select("form", "votes", "voters", "position", field)
-    needed = F.greatest(F.max("voters") * settings.min_vote, F.lit(settings.min_documents))
-    elected = fields.groupBy("field").agg((F.sum("votes") >= needed).alias("won")).where("won")
-    constant = salted_join(fields.select("form", "position", "field"), elected, "field", "form")
-    in_order = F.sort_array(F.collect_list("position"))
-    positions = constant.groupBy("form").agg(in_order.alias("constant"))
+def _vote(ballots: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Per ``form`` and ``sub_leaf``: its recurring ``fields``, and the ``quorum`` for a constant.
 
-    general = _generalized(F.col("tokens"), F.col("constant"))
-    similar = F.size("constant") / F.size("tokens") >= settings.similarity
-    chosen = forms.join(positions, "form", "left").select(
-        "form", F.when(similar, general).otherwise(F.col("tokens")).alias("tokens")
+    A field is a token at a position of a leaf or sub-leaf. Those still ``open`` to a split come
+    last, the rarest of them first. A line with too few recurring fields for a template is left out.
+    """
+    tally = ballots.groupBy("field").agg(
+        F.sum("votes").alias("support"), F.bit_xor("form").alias("members")
+    )
+    recurring = tally.where(F.col("support") >= settings.min_documents)
+    entry = F.struct("open", "support", "members", "position", "worded", "field")
+    lines = salted_join(ballots, recurring, "field", "form").groupBy(*VOTER)
+    voted = lines.agg(F.sort_array(F.collect_list(entry)).alias("fields"))
+    # All lines of a sub-leaf have the field that it was split off by, so none has more support.
+    voted = voted.withColumn("turnout", F.array_max("fields.support"))
+    quorum = F.coalesce("voters", "turnout") * min(settings.min_vote, 1)
+    possible = voted.where(F.size("fields") / F.col("n_tokens") >= settings.similarity)
+    return stage(possible.withColumn("quorum", quorum), "line-votes")
+
+
+def _split(outvoted: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each line once per ``sub_leaf`` that it goes to, with the number of fields it ``skipped``.
+
+    A line goes to the sub-leaf of every field that can be the rarest constant of a template. So the
+    lines of one template meet, however common their variable tokens are. Fields with the same
+    members share a sub-leaf, and skipped ones split no further, as they have their own.
+    """
+
+    def starts_sub_leaf(at):
+        field, before = F.get("fields", at), F.get("fields", at - 1)
+        same_lines = (at > 0) & before.open & (before.members == field.members)
+        enough_left = (F.size("fields") - at) / F.col("n_tokens") >= settings.similarity
+        return field.open & (field.support < F.col("quorum")) & ~same_lines & enough_left
+
+    starts = F.filter(F.sequence(F.lit(0), F.size("fields") - 1), starts_sub_leaf)
+    copies = outvoted.withColumn("skipped", F.explode(starts))
+    return copies.withColumn("sub_leaf", F.get("fields", F.col("skipped")).field)
+
+
+def _regroup(scattered: DataFrame) -> DataFrame:
+    """The given lines of each vote as one ``sub_leaf``, unless that vote repeated the last."""
+    fewer = F.col("last_turnout").isNull() | (F.col("turnout") < F.col("last_turnout"))
+    closed = F.size(F.filter("fields", lambda field: ~field.open))
+    together = {"sub_leaf": F.xxhash64("sub_leaf"), "skipped": closed}
+    return scattered.where(fewer).withColumns(together)
+
+
+def _first_ballots(forms: DataFrame) -> DataFrame:
+    """One row per token of each line, for the vote of its whole leaf."""
+    start = {"sub_leaf": F.lit(0), "last_turnout": F.lit(None).cast("long")}
+    lines = forms.withColumns(start).withColumn("n_tokens", F.size("tokens"))
+    return lines.select("*", F.posexplode("tokens").alias("position", "token")).select(
+        *VOTER,
+        "position",
+        (F.col("token") != WILDCARD).alias("worded"),
+        F.xxhash64("leaf", "position", "token").alias("field"),
+        F.lit(True).alias("open"),
+    )
+
+
+def _next_ballots(waiting: DataFrame) -> DataFrame:
+    """One row per recurring field of each line, for the vote of its new ``sub_leaf``."""
+    moved = {"voters": F.lit(None).cast("long"), "last_turnout": F.col("turnout")}
+    fields = waiting.withColumns(moved).select("*", F.posexplode("fields").alias("at", "old"))
+    return fields.select(
+        *VOTER,
+        "old.position",
+        "old.worded",
+        F.xxhash64("sub_leaf", "old.field").alias("field"),
+        (F.col("at") >= F.col("skipped")).alias("open"),
     )
-    worded = chosen.where(F.exists("tokens", lambda token: token != WILDCARD))
-    return worded.select("form", F.array_join("tokens", " ").alias("template"))
+
+
+def _constants(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each ``form`` with the ``constant`` positions of every template that a vote gives it.
+
+    Voting goes on until no line is left. It ends because a split leaves a sub-leaf less than
+    ``min_vote`` of the votes, and lines regroup only while they get fewer.
+    """
+    elected = F.filter("fields", lambda field: field.support >= F.col("quorum"))
+    similar = F.size(elected) / F.col("n_tokens") >= settings.similarity
+    has_template = similar & F.array_contains(elected.worded, True)
+    ballots, found = _first_ballots(forms), []
+    while True:
+        voted = _vote(ballots, settings)
+        matched = voted.where(has_template).withColumn("choice", F.xxhash64(elected.field))
+        found.append(matched.select("form", F.sort_array(elected.position).alias("constant")))
+        choices = matched.groupBy("choice").agg(F.sum("votes").alias("support"))
+        rare = choices.where(F.col("support") < settings.min_documents).select("choice")
+        scattered = salted_join(matched, rare, "choice", "form").drop("choice")
+        split = _split(voted.where(~has_template).unionByName(scattered), settings)
+        waiting = stage(split.unionByName(_regroup(scattered)), "sub-leaves")
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, found).distinct()
+        ballots = _next_ballots(waiting)
+
+
+def _templates(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Every ``template`` of each ``form``. None consists of wildcards alone."""
+    general = _generalized(F.col("tokens"), F.col("constant"))
+    matched = forms.join(_constants(forms, settings), "form")
+    return matched.select("form", F.array_join(general, " ").alias("template"))
 
 
 def _recurring(docs: DataFrame, settings: TemplateSettings) -> tuple[DataFrame, DataFrame]:
@@ -119,14 +209,17 @@ def _recurring(docs: DataFrame, settings: TemplateSettings) -> tuple[DataFrame,
     routed = _route(docs, settings)
     templates = _templates(stage(_busy_forms(docs, routed, settings), "line-forms"), settings)
     templates = stage(templates.withColumn("template_id", F.xxhash64("template")), "templates")
-    uses = salted_join(routed, templates.select("form", "template_id"), "form", "doc")
-    uses = stage(uses.select("doc", "line_no", "template_id"), "template-uses")
+    offers = templates.select("form", "template_id")
+    uses = salted_join(routed, offers, "form", "doc")
     earliest = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc")).doc
     spreads = uses.groupBy("template_id").agg(
         F.count_distinct("doc").alias("n_documents"), earliest.alias("first_doc")
     )
     recurring = spreads.where(F.col("n_documents") >= settings.min_documents)
-    return salted_join(uses, recurring, "template_id", "doc"), templates.drop("form").distinct()
+    widest = F.max(F.struct("n_documents", "template_id", "first_doc")).alias("widest")
+    chosen = salted_join(offers, recurring, "template_id", "form").groupBy("form").agg(widest)
+    chosen = stage(chosen.select("form", "widest.*"), "chosen-templates")
+    return salted_join(routed, chosen, "form", "doc"), templates.drop("form").distinct()
 
 
 def recurring_templates(

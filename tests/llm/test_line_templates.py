@@ -24,6 +24,14 @@ OTHERS = [*RARE, *RARE, *enumerate(ODD_TEXTS, start=20)]
 ROWS = [*POSTS, POSTS[0], (None, "All rights reserved."), (1, "All rights reserved"), *OTHERS]
 
 
+def word(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def templates_of(spark, lines):
+    return bag(recurring_templates(documents(spark, list(enumerate(lines)))).collect())
+
+
 def test_variable_fields_become_wildcards(spark):
     found = recurring_templates(documents(spark, ROWS)).collect()
 
@@ -66,6 +74,58 @@ def test_a_very_long_line_and_a_text_of_very_many_lines(spark):
     assert bag(stripped) == bag(expected)
 
 
+def test_a_hot_line_hides_no_template_of_its_leaf(spark):
+    # The bylines are made up for the test.
+    lines = [f"Posted by {word(n)} on 2024-01-11" for n in range(1000)]
+    lines += ["Posted by admin in News"] * 3000
+    lines += [f"Posted by {prose(3, n)}" for n in range(500)]
+
+    stripped = strip_template_lines(documents(spark, list(enumerate(lines)))).collect()
+
+    assert {row.doc_id for row in stripped if row.text} == {0, 1000, *range(4000, 4500)}
+
+
+def test_a_hot_line_does_not_break_up_a_template_with_which_it_shares_a_name(spark):
+    # The bylines are made up for the test.
+    lines = [f"Posted by {name} on 2024-01-11" for name in AUTHORS[:5]]
+    lines += ["Posted by Ann in News"] * 5
+
+    expected = [("Posted by <*> on <*>", 5, 0, 5), ("Posted by Ann in News", 5, 5, 5)]
+    assert templates_of(spark, lines) == bag(expected)
+
+
+def test_four_templates_in_one_leaf(spark):
+    # The log lines are made up for the test.
+    events = ("user {} has logged in", "job {} ran too long", "mail to {} is out", "no {} on a map")
+    lines = [f"2024-01-11 09:30 {events[n % 4].format(word(n))}" for n in range(4000)]
+
+    expected = [(f"<*> <*> {each.format('<*>')}", 1000, n, 1000) for n, each in enumerate(events)]
+    assert templates_of(spark, lines) == bag(expected)
+
+
+def test_variable_tokens_may_be_more_common_than_the_constants(spark):
+    # The log lines are made up for the test.
+    events = [prose(4, n) for n in range(40)]
+    lines = [f"2024-01-11 09:30 {name} {event}" for event in events for name in AUTHORS[:5]]
+
+    expected = [(f"<*> <*> <*> {event}", 5, 5 * n, 5) for n, event in enumerate(events)]
+    assert templates_of(spark, lines) == bag(expected)
+
+
+def test_splitting_goes_on_after_a_vote_that_finds_nothing(spark):
+    events = [f"Seen at {a} {b} {c}" for a in "ABCD" for b in "EFGH" for c in "IJKL"]
+    lines = [f"{events[n % 64]} {word(n)}" for n in range(320)]
+
+    expected = [(f"{event} <*>", 5, n, 5) for n, event in enumerate(events)]
+    assert templates_of(spark, lines) == bag(expected)
+
+
+def test_rows_of_numbers_hide_no_line_with_a_word(spark):
+    lines = [f"{n} 2 3 total" for n in range(5)] + [f"1 2 3 {word(n)}" for n in range(50)]
+
+    assert templates_of(spark, lines) == bag([("<*> <*> <*> total", 5, 0, 5)])
+
+
 @pytest.mark.parametrize("operator", [strip_template_lines, recurring_templates])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
