@@ -13,16 +13,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytrips.llm.frames import identity, ids_and_texts, salted_join, stage, wrapped
-from citytrips.runtime import spread
+from citytrips.runtime import shuffle_width, spread
 
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 # What a line takes into a vote. Only a whole leaf has its ``voters`` counted beforehand.
 VOTER = ("form", "sub_leaf", "votes", "voters", "n_tokens", "last_turnout")
+# A leaf with more tokens than this is too much for one task, so its vote is dealt out by field.
+CROWDED_LEAF_TOKENS = 500_000
 
 
 @dataclass(frozen=True)
@@ -77,9 +79,11 @@ def _busy_forms(docs: DataFrame, routed: DataFrame, settings: TemplateSettings)
     forms = routed.groupBy("leaf", "form").agg(
         F.count_distinct("doc").alias("votes"), F.min(F.struct("doc", "line_no")).alias("example")
     )
-    leaves = routed.groupBy("leaf").agg(F.count_distinct("doc").alias("voters"))
+    leaves = routed.groupBy("leaf").agg(
+        F.count_distinct("doc").alias("voters"), F.count("*").alias("leaf_lines")
+    )
     busy = salted_join(forms, leaves.where(leaves.voters >= settings.min_documents), "leaf", "form")
-    entry = F.struct("leaf", "form", "votes", "voters", "example.line_no")
+    entry = F.struct("leaf", "form", "votes", "voters", "leaf_lines", "example.line_no")
     wanted = busy.groupBy("example.doc").agg(F.collect_list(entry).alias("forms"))
     found = ids_and_texts(docs).select(identity(), "text").join(wanted.hint("shuffle_hash"), "doc")
     lines = found.select("forms", _lines("text").alias("lines")).select("lines", F.inline("forms"))
@@ -100,19 +104,39 @@ def _generalized(tokens: Column, constant: Column) -> Column:
     return F.concat(F.flatten(F.transform(constant, up_to)), rest)
 
 
-def _vote(ballots: DataFrame, settings: TemplateSettings) -> DataFrame:
+def _tally(ballots: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The ballots whose field recurs, with its ``support`` and a digest of its ``members``."""
+    tally = ballots.groupBy("field").agg(
+        F.sum("votes").alias("support"), F.bit_xor("form").alias("members")
+    )
+    recurring = tally.where(F.col("support") >= settings.min_documents)
+    return salted_join(ballots, recurring, "field", "form")
+
+
+def _first_tally(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The ``_tally`` of the whole leaves. Only crowded ones shuffle a row for every token.
+
+    The larger a corpus, the more of its prose shares a leaf by chance, and few of those tokens
+    recur. So the lines travel whole, and their tokens are counted in the task that has the leaf.
+    """
+    crowded = F.col("leaf_lines") * F.size("tokens") > CROWDED_LEAF_TOKENS
+    gathered = forms.where(~crowded).repartition(shuffle_width(forms.sparkSession), "leaf")
+    field = Window.partitionBy("field", "leaf")
+    counted = _first_ballots(gathered).withColumns(
+        {"support": F.sum("votes").over(field), "members": F.bit_xor("form").over(field)}
+    )
+    recurring = counted.where(F.col("support") >= settings.min_documents)
+    return recurring.unionByName(_tally(_first_ballots(forms.where(crowded)), settings))
+
+
+def _vote(tallied: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Per ``form`` and ``sub_leaf``: its recurring ``fields``, and the ``quorum`` for a constant.
 
     A field is a token at a position of a leaf or sub-leaf. Those still ``open`` to a split come
     last, the rarest of them first. A line with too few recurring fields for a template is left out.
     """
-    tally = ballots.groupBy("field").agg(
-        F.sum("votes").alias("support"), F.bit_xor("form").alias("members")
-    )
-    recurring = tally.where(F.col("support") >= settings.min_documents)
     entry = F.struct("open", "support", "members", "position", "worded", "field")
-    lines = salted_join(ballots, recurring, "field", "form").groupBy(*VOTER)
-    voted = lines.agg(F.sort_array(F.collect_list(entry)).alias("fields"))
+    voted = tallied.groupBy(*VOTER).agg(F.sort_array(F.collect_list(entry)).alias("fields"))
     # All lines of a sub-leaf have the field that it was split off by, so none has more support.
     voted = voted.withColumn("turnout", F.array_max("fields.support"))
     quorum = F.coalesce("voters", "turnout") * min(settings.min_vote, 1)
@@ -153,6 +177,7 @@ def _first_ballots(forms: DataFrame) -> DataFrame:
     lines = forms.withColumns(start).withColumn("n_tokens", F.size("tokens"))
     return lines.select("*", F.posexplode("tokens").alias("position", "token")).select(
         *VOTER,
+        "leaf",
         "position",
         (F.col("token") != WILDCARD).alias("worded"),
         F.xxhash64("leaf", "position", "token").alias("field"),
@@ -182,9 +207,9 @@ def _constants(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
     elected = F.filter("fields", lambda field: field.support >= F.col("quorum"))
     similar = F.size(elected) / F.col("n_tokens") >= settings.similarity
     has_template = similar & F.array_contains(elected.worded, True)
-    ballots, found = _first_ballots(forms), []
+    tallied, found = _first_tally(forms, settings), []
     while True:
-        voted = _vote(ballots, settings)
+        voted = _vote(tallied, settings)
         matched = voted.where(has_template).withColumn("choice", F.xxhash64(elected.field))
         found.append(matched.select("form", F.sort_array(elected.position).alias("constant")))
         choices = matched.groupBy("choice").agg(F.sum("votes").alias("support"))
@@ -194,7 +219,7 @@ def _constants(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
         waiting = stage(split.unionByName(_regroup(scattered)), "sub-leaves")
         if waiting.isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        ballots = _next_ballots(waiting)
+        tallied = _tally(_next_ballots(waiting), settings)
 
 
 def _templates(forms: DataFrame, settings: TemplateSettings) -> DataFrame:

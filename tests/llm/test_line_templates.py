@@ -126,6 +126,21 @@ def test_rows_of_numbers_hide_no_line_with_a_word(spark):
     assert templates_of(spark, lines) == bag([("<*> <*> <*> total", 5, 0, 5)])
 
 
+def test_only_crowded_leaves_shuffle_their_tokens_and_all_find_their_templates(spark, monkeypatch):
+    tally = mock.Mock(wraps=line_templates._tally)
+    monkeypatch.setattr(line_templates, "_tally", tally)
+    monkeypatch.setattr(line_templates, "CROWDED_LEAF_TOKENS", 400)
+    # The bylines and log lines are made up for the test.
+    lines = [f"Posted by {word(n)} on 2024-01-11" for n in range(100)]
+    lines += [f"Mail to {name} is out" for name in AUTHORS]
+    lines += [f"It was {prose(18, n)}" for n in range(20)]
+
+    found = templates_of(spark, lines)
+
+    assert found == bag([("Posted by <*> on <*>", 100, 0, 100), ("Mail to <*> is out", 6, 100, 6)])
+    assert sum(call.args[0].count() for call in tally.call_args_list) == 100 * 5
+
+
 @pytest.mark.parametrize("operator", [strip_template_lines, recurring_templates])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
