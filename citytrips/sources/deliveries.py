@@ -60,8 +60,11 @@ class DeliveryLedger:
         taken = self.table.read()
         if self.table.folders() and not whole.join(taken, TAKEN.names, "left_semi").isEmpty():
             return None
-        copy = F.row_number().over(Window.partitionBy(*SUMS).orderBy("_file"))
-        files = sums.select("_file", digest.alias("digest"), copy.alias("copy"))
+        # Files taken before keep the first copy numbers, so an equal new one gets an unused number.
+        noted = self.arrivals.read().selectExpr("file AS _file", "true AS noted")
+        marked = sums.join(noted, "_file", "left")
+        copy = F.row_number().over(Window.partitionBy(*SUMS).orderBy(F.isnull("noted"), "_file"))
+        files = marked.select("_file", digest.alias("digest"), copy.alias("copy"))
         unknown = files.join(taken, TAKEN.names, "left_anti").select("_file")
         steps = [
             partial(lookup_table, unknown.subtract(self.arrivals.read())),

@@ -9,6 +9,7 @@ import pytest
 
 from citytrips.plans import dashboard, incremental, ingest, quoting, warehouse
 from citytrips.schemas import ZONES
+from citytrips.sources import deliveries
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
 from tests import tables
@@ -152,6 +153,18 @@ def test_each_file_counts_once_wherever_it_lies_and_whenever_it_came(
     assert (counted(moved), counted(original)) == (5, 5)
 
 
+def test_a_second_equal_file_counts_even_if_its_key_sorts_first(
+    spark, tmp_path, lake_dir, monkeypatch
+):
+    monkeypatch.setattr(deliveries, "FILE_KEY", "-bigint(substr(_metadata.file_name, 6, 4))")
+    data_dir = tables.write(tmp_path / "data", raw_trips=[raw_trip()])
+    incremental.refresh_route_stats(spark, data_dir, lake_dir)
+
+    tables.add_file(data_dir, "raw_trips", [raw_trip()])
+
+    assert column(incremental.refresh_route_stats(spark, data_dir, lake_dir), "trips") == [2]
+
+
 def test_one_correction_leaves_the_files_of_other_days_untouched(spark, tmp_path, lake_dir):
     days = [{"tpep_pickup_datetime": datetime(2025, 8, day)} for day in (1, 2, 3)]
     history = frame(spark, "trip_history", [stored_trip(n, **day) for n, day in enumerate(days)])
