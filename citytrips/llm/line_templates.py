@@ -10,6 +10,7 @@ that are outvoted split into sub-leaves and vote again, so a template needs no s
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,9 +22,10 @@ from citytrips.runtime import shuffle_width, spread
 
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
-# What a line takes into a vote. Only a whole leaf has its ``voters`` counted beforehand.
-VOTER = ("form", "sub_leaf", "votes", "voters", "n_tokens", "last_turnout")
-# A leaf with more tokens than this is too much for one task, so its vote is dealt out by field.
+# What a line takes into a vote. Only a whole leaf has its ``voters`` counted beforehand. All lines
+# of a vote carry the same ``most_lines``, which their number does not exceed.
+VOTER = ("form", "sub_leaf", "votes", "voters", "n_tokens", "most_lines", "last_turnout")
+# A leaf or sub-leaf with more tokens is too much for one task, so its vote is dealt out by field.
 CROWDED_LEAF_TOKENS = 500_000
 
 
@@ -80,10 +82,10 @@ def _busy_forms(docs: DataFrame, routed: DataFrame, settings: TemplateSettings)
         F.count_distinct("doc").alias("votes"), F.min(F.struct("doc", "line_no")).alias("example")
     )
     leaves = routed.groupBy("leaf").agg(
-        F.count_distinct("doc").alias("voters"), F.count("*").alias("leaf_lines")
+        F.count_distinct("doc").alias("voters"), F.count("*").alias("most_lines")
     )
     busy = salted_join(forms, leaves.where(leaves.voters >= settings.min_documents), "leaf", "form")
-    entry = F.struct("leaf", "form", "votes", "voters", "leaf_lines", "example.line_no")
+    entry = F.struct("leaf", "form", "votes", "voters", "most_lines", "example.line_no")
     wanted = busy.groupBy("example.doc").agg(F.collect_list(entry).alias("forms"))
     found = ids_and_texts(docs).select(identity(), "text").join(wanted.hint("shuffle_hash"), "doc")
     lines = found.select("forms", _lines("text").alias("lines")).select("lines", F.inline("forms"))
@@ -113,20 +115,24 @@ def _tally(ballots: DataFrame, settings: TemplateSettings) -> DataFrame:
     return salted_join(ballots, recurring, "field", "form")
 
 
-def _first_tally(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The ``_tally`` of the whole leaves. Only crowded ones shuffle a row for every token.
+def _tally_lines(
+    lines: DataFrame, ballots: Callable[[DataFrame], DataFrame], settings: TemplateSettings
+) -> DataFrame:
+    """The ``_tally`` of the lines' ``ballots``. Only crowded votes shuffle a row for every token.
 
-    The larger a corpus, the more of its prose shares a leaf by chance, and few of those tokens
-    recur. So the lines travel whole, and their tokens are counted in the task that has the leaf.
+    The larger a corpus, the more of its lines share a leaf, and the more often they vote again. So
+    the lines travel whole, and their tokens are counted in the task that has their ``sub_leaf``.
     """
-    crowded = F.col("leaf_lines") * F.size("tokens") > CROWDED_LEAF_TOKENS
-    gathered = forms.where(~crowded).repartition(shuffle_width(forms.sparkSession), "leaf")
-    field = Window.partitionBy("field", "leaf")
-    counted = _first_ballots(gathered).withColumns(
+    crowded = F.col("most_lines") * F.col("n_tokens") > CROWDED_LEAF_TOKENS
+    gathered = lines.where(~crowded).repartition(shuffle_width(lines.sparkSession), "sub_leaf")
+    field = Window.partitionBy("field", "sub_leaf")
+    counted = ballots(gathered).withColumns(
         {"support": F.sum("votes").over(field), "members": F.bit_xor("form").over(field)}
     )
     recurring = counted.where(F.col("support") >= settings.min_documents)
-    return recurring.unionByName(_tally(_first_ballots(forms.where(crowded)), settings))
+    if lines.where(crowded).isEmpty():
+        return recurring
+    return recurring.unionByName(_tally(ballots(lines.where(crowded)), settings))
 
 
 def _vote(tallied: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -160,7 +166,9 @@ def _split(outvoted: DataFrame, settings: TemplateSettings) -> DataFrame:
 
     starts = F.filter(F.sequence(F.lit(0), F.size("fields") - 1), starts_sub_leaf)
     copies = outvoted.withColumn("skipped", F.explode(starts))
-    return copies.withColumn("sub_leaf", F.get("fields", F.col("skipped")).field)
+    shared = F.get("fields", F.col("skipped"))
+    most_lines = F.least("most_lines", shared.support)
+    return copies.withColumns({"sub_leaf": shared.field, "most_lines": most_lines})
 
 
 def _regroup(scattered: DataFrame) -> DataFrame:
@@ -171,16 +179,19 @@ def _regroup(scattered: DataFrame) -> DataFrame:
     return scattered.where(fewer).withColumns(together)
 
 
-def _first_ballots(forms: DataFrame) -> DataFrame:
+def _first_voters(forms: DataFrame) -> DataFrame:
+    """Each line with its whole leaf as its ``sub_leaf``."""
+    start = {"n_tokens": F.size("tokens"), "last_turnout": F.lit(None).cast("long")}
+    return forms.withColumnRenamed("leaf", "sub_leaf").withColumns(start)
+
+
+def _first_ballots(lines: DataFrame) -> DataFrame:
     """One row per token of each line, for the vote of its whole leaf."""
-    start = {"sub_leaf": F.lit(0), "last_turnout": F.lit(None).cast("long")}
-    lines = forms.withColumns(start).withColumn("n_tokens", F.size("tokens"))
     return lines.select("*", F.posexplode("tokens").alias("position", "token")).select(
         *VOTER,
-        "leaf",
         "position",
         (F.col("token") != WILDCARD).alias("worded"),
-        F.xxhash64("leaf", "position", "token").alias("field"),
+        F.xxhash64("sub_leaf", "position", "token").alias("field"),
         F.lit(True).alias("open"),
     )
 
@@ -207,7 +218,7 @@ def _constants(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
     elected = F.filter("fields", lambda field: field.support >= F.col("quorum"))
     similar = F.size(elected) / F.col("n_tokens") >= settings.similarity
     has_template = similar & F.array_contains(elected.worded, True)
-    tallied, found = _first_tally(forms, settings), []
+    tallied, found = _tally_lines(_first_voters(forms), _first_ballots, settings), []
     while True:
         voted = _vote(tallied, settings)
         matched = voted.where(has_template).withColumn("choice", F.xxhash64(elected.field))
@@ -219,7 +230,7 @@ def _constants(forms: DataFrame, settings: TemplateSettings) -> DataFrame:
         waiting = stage(split.unionByName(_regroup(scattered)), "sub-leaves")
         if waiting.isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        tallied = _tally(_next_ballots(waiting), settings)
+        tallied = _tally_lines(waiting, _next_ballots, settings)
 
 
 def _templates(forms: DataFrame, settings: TemplateSettings) -> DataFrame:

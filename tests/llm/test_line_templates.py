@@ -141,6 +141,26 @@ def test_only_crowded_leaves_shuffle_their_tokens_and_all_find_their_templates(s
     assert sum(call.args[0].count() for call in tally.call_args_list) == 100 * 5
 
 
+@pytest.mark.parametrize(("limit", "shuffled_lines"), [(500, 100), (150, 100 + 2 * 25)])
+def test_only_crowded_sub_leaves_shuffle_their_tokens_and_all_find_their_templates(
+    spark, monkeypatch, limit, shuffled_lines
+):
+    tally = mock.Mock(wraps=line_templates._tally)
+    monkeypatch.setattr(line_templates, "_tally", tally)
+    monkeypatch.setattr(line_templates, "CROWDED_LEAF_TOKENS", limit)
+    # The log lines are made up for the test.
+    sizes = {prose(4, n): size for n, size in enumerate((25, 25, 18, 17, 15))}
+    events = [event for event, size in sizes.items() for _ in range(size)]
+    lines = [f"2024-01-11 09:30 {word(n)} {event}" for n, event in enumerate(events)]
+
+    found = templates_of(spark, lines)
+
+    expected = [(f"<*> <*> <*> {each}", n, events.index(each), n) for each, n in sizes.items()]
+    assert found == bag(expected)
+    voters = [call.args[0].select("form", "sub_leaf").distinct() for call in tally.call_args_list]
+    assert sum(each.count() for each in voters) == shuffled_lines
+
+
 @pytest.mark.parametrize("operator", [strip_template_lines, recurring_templates])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
