@@ -1,18 +1,22 @@
-"""Fitting the random forest with Spark ML, and reading its saved trees back."""
+"""Fitting the random forest, saving it as a Spark ML model, and reading its trees back."""
 
 from __future__ import annotations
 
 import json
 import math
+import time
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytrips.ml.bagging import bin_borders, bin_features, store_bags
 from citytrips.ml.features import DISTANCE_RANGE
+from citytrips.ml.growing import Trees, grow, variance
 from citytrips.ml.splits import SEED
 from citytrips.operators.copies import expand_copies
 from citytrips.runtime import materialize
@@ -23,10 +27,9 @@ from citytrips.sources import files
 MAX_NODES = 2**22
 # Fewer rows are not worth a partition's statistics, and more crowd the memory of its task.
 ROWS_PER_PARTITION = (10_000, 500_000)
-# What one task may spend on the statistics of the nodes that a pass splits.
-STATISTICS_MEGABYTES = 128
 
 SAVED_CLASS = "org.apache.spark.ml.regression.RandomForestRegressionModel"
+SAVED_TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
 # The parts of Spark ML's saved nodes that scoring and the feature ranking need.
 SAVED_NODE = """
     treeID INT,
@@ -36,6 +39,17 @@ SAVED_NODE = """
         split STRUCT<featureIndex INT, leftCategoriesOrThreshold ARRAY<DOUBLE>>
     >
 """
+NODE_TO_SAVE = """
+    struct(
+        int(id) AS id, prediction, impurity, array(draws, total, squares) AS impurityStats,
+        bigint(draws) AS rawCount, gain, int(below) AS leftChild, int(above) AS rightChild,
+        struct(
+            int(feature) AS featureIndex,
+            if(feature < 0, array(), array(threshold)) AS leftCategoriesOrThreshold,
+            -1 AS numCategories
+        ) AS split
+    ) AS nodeData
+"""
 
 
 @dataclass(frozen=True)
@@ -50,6 +64,8 @@ class ForestSettings:
     def __post_init__(self):
         if not 0 < self.trees * 2 ** (self.max_depth + 1) <= MAX_NODES:
             raise ValueError(f"A forest needs a tree and has room for {MAX_NODES} nodes: {self}")
+        if self.max_depth < 0 or self.bins < 2:
+            raise ValueError(f"A forest needs two bins or more, and no negative depth: {self}")
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -104,20 +120,82 @@ def fitting_rows(counted: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
     return FittingRows(rows, partitions, trips, revenue / trips)
 
 
+def _listed_nodes(grown: Trees, tree: int, borders: list[np.ndarray]) -> dict[str, np.ndarray]:
+    """A tree's nodes, numbered depth first. Twin leaves with the same price become one."""
+    cut, gain, moments = grown.cut[tree], grown.gain[tree], grown.moments[:, tree]
+    draws, total, squares = moments
+    price, splits = total / draws.clip(1), gain > 0
+    levels = [np.arange(2**n, 2 ** (n + 1)) for n in range(len(cut).bit_length() - 2)]
+    size = np.ones(len(cut), int)
+    for level in reversed(levels):
+        node = level[splits[level]]
+        left, right = 2 * node, 2 * node + 1
+        idle = node[~splits[left] & ~splits[right] & (price[left] == price[right])]
+        splits[idle], price[idle] = False, price[2 * idle]
+        size[node] += splits[node] * (size[left] + size[right])
+    number, below, above = np.full((3, len(cut)), -1)
+    number[1] = 0
+    for level in levels:
+        node = level[splits[level]]
+        below[node] = number[2 * node] = number[node] + 1
+        above[node] = number[2 * node + 1] = below[node] + size[2 * node]
+    columns = {
+        "id": number,
+        "prediction": price,
+        "impurity": np.nan_to_num(variance(moments)),
+        "draws": draws,
+        "total": total,
+        "squares": squares,
+        "gain": np.where(splits, gain, -1),
+        "below": below,
+        "above": above,
+        "feature": np.where(splits, bin_features(borders)[cut], -1),
+        "threshold": np.concatenate(borders)[cut],
+    }
+    return {name: values[number >= 0] for name, values in columns.items()}
+
+
+def _save(
+    spark: SparkSession, trees: list[dict[str, np.ndarray]], path: str, settings: ForestSettings
+) -> None:
+    shape = {
+        "impurity": "variance",
+        "maxDepth": settings.max_depth,
+        "maxBins": settings.bins,
+        "seed": settings.seed,
+    }
+    stamp = {"timestamp": int(time.time() * 1000), "sparkVersion": spark.version}
+
+    def described(kind: str, uid: str, parameters: dict, **facts: int) -> str:
+        known = {"class": kind, "uid": uid, "paramMap": parameters, "defaultParamMap": {}}
+        return json.dumps(known | stamp | facts)
+
+    rows = [
+        nodes | {"tree": number, "metadata": described(SAVED_TREE_CLASS, f"tree_{number}", shape)}
+        for number, nodes in enumerate(trees)
+    ]
+    listed = spark.createDataFrame(pa.Table.from_pylist(rows))
+    nodes = listed.select("tree", F.inline(F.arrays_zip(*trees[0])))
+    nodes.selectExpr("int(tree) AS treeID", NODE_TO_SAVE).write.parquet(f"{path}/data")
+    weights = listed.selectExpr("int(tree) AS treeID", "metadata", "1D AS weights")
+    weights.coalesce(1).write.parquet(f"{path}/treesMetadata")
+    parameters = shape | {"numTrees": settings.trees, "featureSubsetStrategy": "all"}
+    sizes = {"numFeatures": len(FEATURES), "numTrees": settings.trees}
+    forest = described(SAVED_CLASS, "price_forest", parameters, **sizes)
+    files.create_text(spark, f"{path}/metadata/part-00000", forest)
+
+
 def fit_forest(fitted: FittingRows, path: str, settings: ForestSettings = DEFAULT_FOREST) -> None:
     """Fit the price on the six features as plain numbers, and save the forest in a new folder.
 
-    ``RandomForestRegressionModel.load`` can open it.
+    It is the forest of ``RandomForestRegressor``, which walks every tree trip by trip and so takes
+    several times as long. ``RandomForestRegressionModel.load`` can open it.
     """
-    regressor = RandomForestRegressor(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.bins,
-        seed=settings.seed,
-        featureSubsetStrategy="all",
-        maxMemoryInMB=STATISTICS_MEGABYTES,
-    )
-    regressor.fit(fitted.rows).write().session(fitted.rows.sparkSession).save(path)
+    borders = bin_borders(fitted.rows, fitted.trips, settings.bins, settings.seed)
+    bags = store_bags(fitted.rows, fitted.partitions, borders, settings.trees, settings.seed)
+    grown = grow(bags, bin_features(borders), settings.trees, settings.max_depth)
+    trees = [_listed_nodes(grown, tree, borders) for tree in range(settings.trees)]
+    _save(fitted.rows.sparkSession, trees, path, settings)
 
 
 def saved_tree_count(spark: SparkSession, path: str) -> int:
