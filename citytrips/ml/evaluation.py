@@ -22,7 +22,7 @@ from citytrips.ml.splits import Division, divide, held_out_copies, with_split
 from citytrips.operators.copies import count_copies
 from citytrips.operators.tallies import positions, stack
 from citytrips.operators.zones import with_borough
-from citytrips.runtime import concurrently, literal_table, materialize, scratch_folder, task_slots
+from citytrips.runtime import concurrently, literal_table, materialize, scratch_folder
 from citytrips.schemas import (
     BIGINT,
     BOOLEAN,
@@ -165,17 +165,15 @@ def compare_depths(
     A shallower forest is the top of the deepest one, so each fold takes a single fit.
     """
     spark, depths = counted.sparkSession, sorted(set(depths))
-    divisions = [divide(counted, fold, folds) for fold in range(folds)]
-    steps = [partial(fitting_rows, each.fitted, settings) for each in divisions]
-    fitted = concurrently(spark, steps)
+    deepest = replace(settings, max_depth=depths[-1])
 
     def trial(fold: int) -> tuple[int, list[float | None]]:
-        model = _fitted_model(fitted[fold], replace(settings, max_depth=depths[-1]))
-        return errors_on(divisions[fold].held_out, *map(model.prediction, depths))
+        rows = divide(counted, fold, folds)
+        model = _fitted_model(fitting_rows(rows.fitted, settings), deepest)
+        return errors_on(rows.held_out, *map(model.prediction, depths))
 
-    # Small fits leave the cluster idle between tree levels; large ones need all of its memory.
-    at_once = max(1, task_slots(spark) // fitted[0].partitions)
-    trials = concurrently(spark, [partial(trial, fold) for fold in range(folds)], at_once)
+    # One fit leaves the cluster idle between tree levels, and holds none of its memory.
+    trials = concurrently(spark, [partial(trial, fold) for fold in range(folds)])
     sizes, errors = zip(*trials, strict=True)
     if 0 in sizes:
         raise ValueError(f"There are too few trips for {folds} folds")

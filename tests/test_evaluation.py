@@ -1,10 +1,13 @@
 """Reports on the model's error, recomputed from its prediction for every trip."""
 
 from datetime import datetime
+from threading import Barrier
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
+from citytrips.ml import evaluation
 from citytrips.ml.baselines import linear_fit
 from citytrips.plans import stages, training, training_sql
 from citytrips.schemas import FEATURES
@@ -86,6 +89,23 @@ def test_cross_validation_chooses_the_depth_with_the_lowest_error(spark, metered
     assert trials[trials.chosen].mean_rmse.max() == trials.mean_rmse.min() < 2
 
 
+def test_folds_are_fitted_side_by_side_even_if_each_fills_the_cluster(
+    spark, metered_dir, small_forest, monkeypatch
+):
+    all_folds, fit = Barrier(3, timeout=60), evaluation.fit_forest
+
+    def fit_together(*arguments):
+        all_folds.wait()
+        fit(*arguments)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(evaluation, "fit_forest", fit_together)
+
+    trials = training.tune_price_model(spark, metered_dir, depths=(1,), settings=small_forest)
+
+    assert column(trials, "fold") == [0, 1, 2]
+
+
 def test_the_backtest_knows_nothing_of_a_later_price_rise(spark, tmp_path, small_forest):
     trips, cutoff = tables.metered_trips(2000), datetime(2025, 11, 1)
     later = [trip for trip in trips if trip["tpep_pickup_datetime"] >= cutoff]
