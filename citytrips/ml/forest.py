@@ -193,7 +193,7 @@ def fit_forest(fitted: FittingRows, path: str, settings: ForestSettings = DEFAUL
     """
     borders = bin_borders(fitted.rows, fitted.trips, settings.bins, settings.seed)
     bags = store_bags(fitted.rows, fitted.partitions, borders, settings.trees, settings.seed)
-    grown = grow(bags, bin_features(borders), settings.trees, settings.max_depth)
+    grown = grow(bags, bin_features(borders), fitted.trips, settings.trees, settings.max_depth)
     trees = [_listed_nodes(grown, tree, borders) for tree in range(settings.trees)]
     _save(fitted.rows.sparkSession, trees, path, settings)
 

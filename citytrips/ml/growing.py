@@ -3,6 +3,9 @@
 Tasks sum the prices of their trips per tree, node and bin. The sums are shuffled by tree, and only
 each node's best split reaches the application. The root is node 1, and the children of node n are
 2n and 2n + 1. *Moments* are the number of draws, the sum of their prices and that of the squares.
+
+In a large fit, tasks leave out the larger of two siblings, and so most of the trips. Its moments
+are *derived*: they are those of its parent less those of its sibling.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import iand, itemgetter
 from typing import NamedTuple
 
@@ -20,18 +23,23 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from citytrips.ml.bagging import Bag, read_bags
-from citytrips.runtime import task_slots
+from citytrips.runtime import materialize, task_slots
 
 # The helpers travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # So many trips at a time stay in the processor's cache.
-TRIPS_PER_STEP = 12_000
+TRIPS_PER_STEP = 16_000
+# So many trips in a row with the same distance bin are worth a step of their own.
+LONG_RUN = 2_000
 # The descendants that lie so many levels below a node fit the bits of one number.
 LEVELS_PER_JUMP = 6
+# With fewer draws in a tree or in a node, summing costs less than storing the parent's moments.
+LARGE_TREE = 4_000_000
+LARGE_NODE = 2_000
 
 BIN_SUMS = "tree long, bag long, occupied binary, counts binary, sums binary"
-SPLITS = "tree long, node long, cut long, gain double, moments array<double>"
+SPLITS = "tree long, node long, cut long, gain double, moments array<double>, by_bin binary"
 
 
 class Trees(NamedTuple):
@@ -54,6 +62,37 @@ class _Jump(NamedTuple):
     table: np.ndarray
 
 
+class _Step(NamedTuple):
+    """Neighbouring trips of a bag: ``bins`` has a row per feature and ``draws`` one per tree.
+
+    ``brief`` repeats the bins, with one number for a feature in which all trips agree. Bags are
+    sorted by distance, so most steps pass the cuts on distance as a whole.
+    """
+
+    bins: np.ndarray
+    brief: list[np.ndarray]
+    prices: np.ndarray
+    draws: np.ndarray
+
+
+def _steps(bags: Iterable[Bag]) -> Iterator[_Step]:
+    for bag in bags:
+        trips = bag.draws.shape[1]
+        changes = np.flatnonzero(np.diff(bag.bins[:trips, 0], prepend=-1, append=-1))
+        runs = [(first, end) for first, end in pairwise(changes) if end - first >= LONG_RUN]
+        for first, end in pairwise(sorted({0, trips}.union(*runs))):
+            for start in range(first, end, TRIPS_PER_STEP):
+                step = slice(start, min(end, start + TRIPS_PER_STEP))
+                bins = bag.bins[step].T.copy()
+                brief = [each if np.ptp(each) else each[0] for each in bins]
+                yield _Step(bins, brief, bag.prices[step], bag.draws[:, step])
+
+
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[..., places]`` for places known to exist. Checking them would double the time."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
 def variance(moments: np.ndarray) -> np.ndarray:
     """The variance of the prices whose moments lie along the first axis; NaN without any."""
     count, total, squares = moments
@@ -76,57 +115,75 @@ def _jumps(cuts: np.ndarray, features: np.ndarray, level: int) -> Iterator[_Jump
         yield _Jump(bottom - top, np.unique(features[cuts[2**top : 2**bottom]]), table.ravel())
 
 
-def _first_cells(bins: np.ndarray, jumps: list[_Jump], width: int) -> np.ndarray:
-    """For each trip, where the cells of its node begin. ``bins`` has a row per feature."""
-    node, first = np.uint32(0), np.intp(0)
+def _nodes(brief: list[np.ndarray], jumps: list[_Jump], width: int) -> np.ndarray:
+    """The place of each trip's node within its level, or one number for all trips of a step."""
+    node = np.intp(0)
     for levels, asked, table in jumps:
-        bit = reduce(iand, (table.take(first + bins[feature]) for feature in asked))
-        node = (node << levels) + np.bitwise_count(bit - 1)
-        first = node.astype(np.intp) * width
-    return first
+        first = node * width
+        if node.ndim:
+            bits = (pick(table, first + brief[feature]) for feature in asked)
+        else:
+            bits = (pick(table[first:], brief[feature]) for feature in asked)
+        node = (node << levels) + np.bitwise_count(reduce(iand, bits) - 1)
+    return node
 
 
 def _bin_sums(
-    bags: Iterable[Bag], tree: int, cuts: np.ndarray, features: np.ndarray, level: int
+    steps: list[_Step], tree: int, cuts: np.ndarray, features: np.ndarray, derived: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """One tree's moments for the occupied cells, which are pairs of a node of ``level`` and a bin.
+    """One tree's moments for the occupied cells, which are pairs of a level's node and a bin.
 
     Prices and their squares are the two parts of a complex number, so one addition does for both.
     """
+    level, summed = len(derived).bit_length() - 1, ~derived
     width, jumps = len(features), list(_jumps(cuts, features, level))
     counts, sums = np.zeros(width << level, np.uint32), np.zeros(width << level, complex)
-    for bag in bags:
-        draws = bag.draws[tree]
-        for start in range(0, len(draws), TRIPS_PER_STEP):
-            step = slice(start, start + TRIPS_PER_STEP)
-            (drawn,) = (draws[step] > 0).nonzero()
-            bins = bag.bins[step].take(drawn, axis=0).T.astype(np.intp, order="C")
-            times, prices = draws[step].take(drawn).astype(np.uint32), bag.prices[step].take(drawn)
-            amounts = np.empty(len(drawn), complex)
-            np.multiply(times, prices, out=amounts.real)
-            np.multiply(amounts.real, prices, out=amounts.imag)
-            first = _first_cells(bins, jumps, width)
-            for cells in bins:
-                cells += first
-                np.add.at(counts, cells, times)
-                np.add.at(sums, cells, amounts)
+    for step in steps:
+        node = _nodes(step.brief, jumps, width)
+        wanted, draws = pick(summed, node), step.draws[tree]
+        if not wanted.any():
+            continue
+        (drawn,) = (wanted & (draws > 0) if node.ndim else draws > 0).nonzero()
+        times, prices = pick(draws, drawn).astype(np.uint32), pick(step.prices, drawn)
+        amounts = np.empty(len(drawn), complex)
+        np.multiply(times, prices, out=amounts.real)
+        np.multiply(amounts.real, prices, out=amounts.imag)
+        first = (pick(node, drawn) if node.ndim else node) * width
+        for bins in pick(step.bins, drawn):
+            cells = first + bins
+            np.add.at(counts, cells, times)
+            np.add.at(sums, cells, amounts)
     occupied = counts > 0
-    return {"occupied": np.packbits(occupied), "counts": counts[occupied], "sums": sums[occupied]}
+    (cells,) = occupied.nonzero()
+    return {"occupied": np.packbits(occupied), "counts": counts[cells], "sums": sums[cells]}
 
 
-def _added_up(parts: Iterable[dict], width: int, level: int) -> np.ndarray:
-    counts, sums = np.zeros(width << level), np.zeros(width << level, complex)
+def _added_up(parts: Iterable[dict], derived: np.ndarray, width: int) -> np.ndarray:
+    """A tree's moments by node and bin, from the tasks' sums and the derived nodes' parents."""
+    counts, sums = np.zeros(len(derived) * width), np.zeros(len(derived) * width, complex)
+    parents = []
     for part in parts:
+        if stored := part.get("by_bin"):
+            parents.append(np.frombuffer(stored).reshape(3, width))
+            continue
         cells = np.flatnonzero(np.unpackbits(np.frombuffer(part["occupied"], np.uint8)).view(bool))
         np.add.at(counts, cells, np.frombuffer(part["counts"], np.uint32).astype(float))
         np.add.at(sums, cells, np.frombuffer(part["sums"], complex))
-    return np.stack([counts, sums.real, sums.imag]).reshape(3, -1, width)
+    moments = np.stack([counts, sums.real, sums.imag]).reshape(3, -1, width)
+    if (nodes := np.flatnonzero(derived)).size:
+        rest = np.stack(parents, axis=1) - moments[:, nodes ^ 1]
+        # Rounding must leave nothing in empty bins, or it would choose among the cuts around them.
+        moments[:, nodes] = rest * (rest[0] > 0)
+    return moments
 
 
-def _best_splits(moments: np.ndarray, spread: np.ndarray, features: np.ndarray) -> dict:
+def _best_splits(
+    moments: np.ndarray, spread: np.ndarray, features: np.ndarray, large: float
+) -> dict:
     """For each node of a level, the first of the cuts that remove most of its variance ``spread``.
 
-    Each comes with the moments of the node and of both sides.
+    Each comes with the moments of the node and of both sides, and with the node's moments by bin if
+    a side has ``large`` draws or more.
     """
     is_root = len(spread) == 1
     nodes = np.flatnonzero(is_root | (np.abs(spread) >= np.finfo(float).eps))
@@ -143,41 +200,71 @@ def _best_splits(moments: np.ndarray, spread: np.ndarray, features: np.ndarray)
     row, cut = np.arange(len(nodes)), gains.argmax(axis=1)
     found = np.vstack([whole, below[:, row, cut], above[:, row, cut]]).T
     listed = pa.array(found.tolist(), pa.list_(pa.float64()))
-    return {"node": len(spread) + nodes, "cut": cut, "gain": gains[row, cut], "moments": listed}
-
-
-def _split_level(bags: DataFrame, grown: Trees, features: np.ndarray, level: int) -> pa.Table:
+    gain = gains[row, cut]
+    is_parent = (gain > 0) & (np.maximum(below[0, row, cut], above[0, row, cut]) >= large)
+    by_bin = [moments[:, node].tobytes() if is_parent[n] else None for n, node in enumerate(nodes)]
+    best = {"node": len(spread) + nodes, "cut": cut, "gain": gain, "moments": listed}
+    return best | {"by_bin": pa.array(by_bin, pa.binary())}
+
+
+def _derived(draws: np.ndarray, large: float) -> np.ndarray:
+    """By tree and node of a level: whether it is large and outweighs its sibling. Ties go right."""
+    node = np.arange(draws.shape[1])
+    return (draws >= large) & (draws + node % 2 > draws.take(node ^ 1, axis=1, mode="clip"))
+
+
+def _split_level(
+    bags: DataFrame,
+    parents: DataFrame | None,
+    grown: Trees,
+    features: np.ndarray,
+    level: int,
+    keep_parents: bool,
+) -> tuple[pa.Table, DataFrame | None]:
+    """The level's splits and, with ``keep_parents``, the stored ``parents`` of the next level."""
     spark, trees, width = bags.sparkSession, len(grown.cut), len(features)
-    spreads = variance(grown.moments[..., 2**level : 2 ** (level + 1)])
-    shared = spark.sparkContext.broadcast((grown.cut[:, : 2**level], spreads))
+    known = grown.moments[..., 2**level : 2 ** (level + 1)]
+    left_out = _derived(known[0], np.inf if parents is None else LARGE_NODE)
+    large = LARGE_NODE if keep_parents else np.inf
+    state = zip(grown.cut[:, : 2**level], variance(known), left_out, strict=True)
+    shared = spark.sparkContext.broadcast(list(state))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if own := read_bags(batches, width, trees):
-            for tree, cuts in enumerate(shared.value[0]):
-                sums = _bin_sums(own.values(), tree, cuts, features, level)
+            steps = list(_steps(own.values()))
+            for tree, (cuts, _, derived) in enumerate(shared.value):
+                sums = _bin_sums(steps, tree, cuts, features, derived)
                 arrays = {name: [values.tobytes()] for name, values in sums.items()}
                 yield pa.record_batch({"tree": [tree], "bag": [min(own)]} | arrays)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for tree, parts in groupby(rows, itemgetter("tree")):
-            splits = _best_splits(_added_up(parts, width, level), shared.value[1][tree], features)
+            _, spread, derived = shared.value[tree]
+            splits = _best_splits(_added_up(parts, derived, width), spread, features, large)
             yield pa.record_batch({"tree": np.full_like(splits["node"], tree)} | splits)
 
-    sums = bags.mapInArrow(summed, BIN_SUMS)
-    by_tree = sums.repartitionById(min(trees, task_slots(spark)), sums.tree.cast("int"))
     # Adding in a fixed order keeps the rounding, and so the choice among equal cuts, the same.
-    splits = by_tree.sortWithinPartitions("tree", "bag").mapInArrow(chosen, SPLITS).toArrow()
-    shared.destroy()
-    return splits
+    sums, order = bags.mapInArrow(summed, BIN_SUMS), ["tree", "bag"]
+    if parents is not None:
+        sums, order = sums.unionByName(parents, allowMissingColumns=True), [*order, "node"]
+    by_tree = sums.repartitionById(min(trees, task_slots(spark)), sums.tree.cast("int"))
+    splits = by_tree.sortWithinPartitions(*order).mapInArrow(chosen, SPLITS)
+    if keep_parents:
+        splits = materialize(splits)
+    table = splits.drop("by_bin").toArrow()
+    shared.unpersist()
+    return table, splits.select("tree", "node", "by_bin").dropna() if keep_parents else None
 
 
-def grow(bags: DataFrame, features: np.ndarray, trees: int, max_depth: int) -> Trees:
-    """Grow all trees from stored bags. ``features`` names the feature of each bin."""
+def grow(bags: DataFrame, features: np.ndarray, trips: int, trees: int, max_depth: int) -> Trees:
+    """Grow all trees from the stored bags of ``trips``. ``features`` names the feature of each bin."""
     shape = (trees, 2 ** (max(max_depth, 1) + 1))
     grown = Trees(np.zeros(shape, np.int32), np.zeros(shape), np.zeros((3, *shape)))
+    parents = None
     for level in range(max(max_depth, 1)):
-        splits = _split_level(bags, grown, features, level)
+        keep_parents = trips >= LARGE_TREE and level + 1 < max_depth
+        splits, parents = _split_level(bags, parents, grown, features, level, keep_parents)
         tree, node, cut, gain = (each.to_numpy() for each in splits.columns[:4])
         moments = splits["moments"].combine_chunks().flatten().to_numpy()
         whole, below, above = moments.reshape(-1, 3, 3).transpose(1, 2, 0)

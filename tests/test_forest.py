@@ -1,13 +1,15 @@
 """The forest is Spark ML's, node for node, but is grown from compact bags in one pass a level."""
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from citytrips.ml import bagging
+from citytrips.ml import bagging, growing
 from citytrips.ml.forest import ForestSettings, fit_forest, fitting_rows, read_nodes
 from citytrips.operators.copies import count_copies
 from citytrips.runtime import materialize
+from citytrips.schemas import FEATURES
 from tests.compare import assert_same_rows
 
 
@@ -69,6 +71,26 @@ def test_tasks_with_several_bags_grow_the_same_forest(spark, tmp_path, small_for
     assert_forest_of_spark_ml(fitted, small_forest, tmp_path)
 
 
+def test_a_large_fit_sums_only_the_smaller_siblings_and_grows_the_same_forest(
+    spark, tmp_path, monkeypatch
+):
+    summed, bin_sums = spark.sparkContext.accumulator(0), growing._bin_sums
+
+    def counted_sums(*arguments):
+        sums = bin_sums(*arguments)
+        summed.add(int(np.sum(sums["counts"])) // len(FEATURES))
+        return sums
+
+    monkeypatch.setattr(growing, "_bin_sums", counted_sums)
+    monkeypatch.setattr(growing, "LARGE_TREE", 20_000, raising=False)
+    monkeypatch.setattr(growing, "LARGE_NODE", 20, raising=False)
+    fitted = fitting_rows(counted_trips(spark, 20_000, unit=4))
+    settings = ForestSettings(trees=3, max_depth=10)
+
+    assert_forest_of_spark_ml(fitted, settings, tmp_path)
+    assert 1 < summed.value / (fitted.trips * settings.trees) < 0.6 * settings.max_depth
+
+
 def test_a_stored_trip_takes_a_byte_per_tree_and_feature_beside_its_price(spark):
     fitted = fitting_rows(counted_trips(spark, 30_000))
     borders = bagging.bin_borders(fitted.rows, fitted.trips, bins=64, seed=42)
