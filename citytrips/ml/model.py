@@ -19,6 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.ml.forest import read_nodes, saved_tree_count
+from citytrips.ml.growing import pick
 from citytrips.schemas import FEATURES
 
 # ``_votes`` travels with the tasks, so executors need not have this package installed.
@@ -33,9 +34,9 @@ def _votes(forest: Broadcast, depth: int, features: np.ndarray) -> Iterator[np.n
     for root in roots:
         node = np.full(len(features), root)
         for _ in range(depth):
-            is_above = values.take(row_starts + feature.take(node)) > threshold.take(node)
-            node = children.take(2 * node + is_above)
-        yield price.take(node)
+            is_above = pick(values, row_starts + pick(feature, node)) > pick(threshold, node)
+            node = pick(children, 2 * node + is_above)
+        yield pick(price, node)
 
 
 class PriceModel:
@@ -53,6 +54,8 @@ class PriceModel:
         roots = own[node == 0]
         if len(roots) != self.trees or 2 * is_leaf.sum() - len(node) != self.trees:
             raise ValueError(f"{path} does not hold the {self.trees} whole trees that it names")
+        if (feature >= len(FEATURES)).any():
+            raise ValueError(f"{path} holds a split on a feature that trips do not have")
         self.depth, level = 0, roots
         while (level := children[level[~is_leaf[level]]].ravel()).size:
             self.depth += 1

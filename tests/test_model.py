@@ -144,6 +144,18 @@ def test_a_forest_in_another_layout_is_refused(spark, forest_path, tmp_path, dam
         PriceModel(spark, str(tmp_path))
 
 
+def test_a_split_on_an_unknown_feature_is_refused(spark, forest_path, tmp_path):
+    # The damage is made up for the test: splits on the last feature name the one after it.
+    moved = F.expr("if(nodeData.split.featureIndex = 5, 6, nodeData.split.featureIndex)")
+    damaged = F.col("nodeData").withField("split.featureIndex", moved)
+    nodes = spark.read.parquet(f"{forest_path}/data")
+    nodes.withColumn("nodeData", damaged).write.parquet(f"{tmp_path}/data")
+    shutil.copytree(f"{forest_path}/metadata", tmp_path / "metadata")
+
+    with pytest.raises(ValueError, match="a feature that trips do not have"):
+        PriceModel(spark, str(tmp_path))
+
+
 def test_a_missing_input_is_an_error_and_not_a_failed_check(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         training.check_price_model(spark, str(tmp_path / "absent"))
