@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citytrips.operators.tallies import stack
 from citytrips.runtime import materialize
 from citytrips.schemas import FEATURES
 
@@ -114,18 +115,23 @@ def _draw_counts(marks: bytes, trees: int) -> np.ndarray:
     return counts.T
 
 
-def _draws(rows: DataFrame, trees: int, seed: int) -> DataFrame:
+def _runs(rows: DataFrame) -> DataFrame:
+    """One row for every 256 trips of each partition, whose number is ``bag``."""
+    places = rows.selectExpr("spark_partition_id() bag", "monotonically_increasing_id() place")
+    return places.where("place % 256 = 0")
+
+
+def _draws(runs: DataFrame, trees: int, seed: int) -> DataFrame:
     """Number each partition's pairs of a trip and a tree, and sample them with replacement.
 
     A row per pair would cost five times as much as drawing it. So pairs are made for 256 trips at
     a time, and reach Python as one byte per draw.
     """
-    spark = rows.sparkSession
+    spark = runs.sparkSession
     encoders = spark._jvm.org.apache.spark.sql.Encoders
     marks = spark.range(256 * trees).selectExpr("tinyint((id + 128) % 256 - 128)")
     marks = _java_rdd(marks, encoders.scalaByte())
     marks = marks.wrapRDD(spark._jsc.parallelize(marks.collect(), 1).rdd())
-    runs = rows.select(F.monotonically_increasing_id().alias("place")).where("place % 256 = 0")
     pairs = _java_rdd(runs.selectExpr("true"), encoders.BOOLEAN()).cartesian(marks)
     drawn = pairs.sampleByKey(True, {True: 1.0}, seed + 1).values().rdd().glom()
 
@@ -135,17 +141,33 @@ def _draws(rows: DataFrame, trees: int, seed: int) -> DataFrame:
                 yield pa.record_batch({"draws": [_draw_counts(of_partition, trees).tobytes()]})
 
     listed = spark._jsparkSession.createDataset(drawn, encoders.BINARY()).toDF()
-    return DataFrame(listed, spark).mapInArrow(counted, "draws binary")
+    draws = DataFrame(listed, spark).mapInArrow(counted, "draws binary")
+    return draws.withColumn("bag", F.spark_partition_id())
+
+
+def store_draws(fits: Iterable[DataFrame], partitions: int, trees: int, seed: int) -> DataFrame:
+    """Draw once for the rows of several fits, of which the largest has so many ``partitions``.
+
+    Draws follow from partition and position alone, so the longest bag of each number serves all.
+    """
+    runs = stack(map(_runs, fits)).distinct().repartitionById(partitions, "bag")
+    return materialize(_draws(runs, trees, seed))
 
 
 def store_bags(
-    rows: DataFrame, partitions: int, borders: list[np.ndarray], trees: int, seed: int
+    rows: DataFrame,
+    partitions: int,
+    borders: list[np.ndarray],
+    trees: int,
+    seed: int,
+    stored_draws: DataFrame | None = None,
 ) -> DataFrame:
     """Bin and draw all trips once, for the passes that follow. Tasks open them by ``read_bags``."""
-    trips, draws = (
-        half.withColumn("bag", F.spark_partition_id())
-        for half in (_binned_trips(rows, borders), _draws(rows, trees, seed))
-    )
+    trips = _binned_trips(rows, borders).withColumn("bag", F.spark_partition_id())
+    if stored_draws is None:
+        draws = _draws(_runs(rows), trees, seed)
+    else:
+        draws = stored_draws.where(F.col("bag") < partitions)
     tasks = min(partitions, TASK_STEP * math.ceil(partitions / (TASK_STEP * BAGS_PER_TASK)))
     halves = draws.unionByName(trips, allowMissingColumns=True)
     return materialize(halves.repartitionById(tasks, "bag"))

@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytrips.functions.times import pickup_date
-from citytrips.ml.forest import FittingRows, ForestSettings, fit_forest, fitting_rows, read_nodes
+from citytrips.ml.forest import (
+    FittingRows,
+    ForestSettings,
+    drawn_together,
+    fit_forest,
+    fitting_rows,
+    read_nodes,
+)
 from citytrips.ml.model import PriceModel
 from citytrips.ml.splits import Division, divide, held_out_copies, with_split
 from citytrips.operators.copies import count_copies
@@ -166,11 +173,12 @@ def compare_depths(
     """
     spark, depths = counted.sparkSession, sorted(set(depths))
     deepest = replace(settings, max_depth=depths[-1])
+    divisions = [divide(counted, fold, folds) for fold in range(folds)]
+    fitted = drawn_together([each.fitted for each in divisions], settings)
 
     def trial(fold: int) -> tuple[int, list[float | None]]:
-        rows = divide(counted, fold, folds)
-        model = _fitted_model(fitting_rows(rows.fitted, settings), deepest)
-        return errors_on(rows.held_out, *map(model.prediction, depths))
+        model = _fitted_model(fitted[fold], deepest)
+        return errors_on(divisions[fold].held_out, *map(model.prediction, depths))
 
     # One fit leaves the cluster idle between tree levels, and holds none of its memory.
     trials = concurrently(spark, [partial(trial, fold) for fold in range(folds)])

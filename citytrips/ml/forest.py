@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import math
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +16,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytrips.ml.bagging import bin_borders, bin_features, store_bags
+from citytrips.ml.bagging import bin_borders, bin_features, store_bags, store_draws
 from citytrips.ml.features import DISTANCE_RANGE
 from citytrips.ml.growing import Trees, grow, variance
 from citytrips.ml.splits import SEED
 from citytrips.operators.copies import expand_copies
-from citytrips.runtime import materialize
+from citytrips.runtime import concurrently, materialize
 from citytrips.schemas import FEATURES, TARGET
 from citytrips.sources import files
 
@@ -76,12 +78,13 @@ class NothingToFit(ValueError):
 
 
 class FittingRows(NamedTuple):
-    """One stored row per trip, with the number of trips and their mean price."""
+    """One stored row per trip, with the number of trips, their mean price and any stored draws."""
 
     rows: DataFrame
     partitions: int
     trips: int
     mean_price: float
+    draws: DataFrame | None = None
 
 
 def _partitions_for(trips: int) -> int:
@@ -120,6 +123,18 @@ def fitting_rows(counted: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
     return FittingRows(rows, partitions, trips, revenue / trips)
 
 
+def drawn_together(counted: Sequence[DataFrame], settings: ForestSettings) -> list[FittingRows]:
+    """The ``fitting_rows`` of several fits with the trees and seed of ``settings``.
+
+    Each gives the forest that it would give alone, but the bootstrap is drawn only once.
+    """
+    steps = [partial(fitting_rows, each, settings) for each in counted]
+    fits = concurrently(counted[0].sparkSession, steps)
+    partitions = max(fit.partitions for fit in fits)
+    draws = store_draws([fit.rows for fit in fits], partitions, settings.trees, settings.seed)
+    return [fit._replace(draws=draws) for fit in fits]
+
+
 def _listed_nodes(grown: Trees, tree: int, borders: list[np.ndarray]) -> dict[str, np.ndarray]:
     """A tree's nodes, numbered depth first. Twin leaves with the same price become one."""
     cut, gain, moments = grown.cut[tree], grown.gain[tree], grown.moments[:, tree]
@@ -192,7 +207,9 @@ def fit_forest(fitted: FittingRows, path: str, settings: ForestSettings = DEFAUL
     several times as long. ``RandomForestRegressionModel.load`` can open it.
     """
     borders = bin_borders(fitted.rows, fitted.trips, settings.bins, settings.seed)
-    bags = store_bags(fitted.rows, fitted.partitions, borders, settings.trees, settings.seed)
+    bags = store_bags(
+        fitted.rows, fitted.partitions, borders, settings.trees, settings.seed, fitted.draws
+    )
     grown = grow(bags, bin_features(borders), fitted.trips, settings.trees, settings.max_depth)
     trees = [_listed_nodes(grown, tree, borders) for tree in range(settings.trees)]
     _save(fitted.rows.sparkSession, trees, path, settings)

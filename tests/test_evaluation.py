@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 
-from citytrips.ml import evaluation
+from citytrips.ml import bagging, evaluation
 from citytrips.ml.baselines import linear_fit
+from citytrips.ml.splits import divide
+from citytrips.operators.copies import count_copies
 from citytrips.plans import stages, training, training_sql
+from citytrips.runtime import scratch_folder
 from citytrips.schemas import FEATURES
 from citytrips.sources.lake import Lake
 from tests import tables
@@ -106,6 +109,20 @@ def test_folds_are_fitted_side_by_side_even_if_each_fills_the_cluster(
     assert column(trials, "fold") == [0, 1, 2]
 
 
+def test_folds_share_one_bootstrap_and_keep_their_errors(
+    spark, metered_dir, small_forest, monkeypatch
+):
+    drawn, draw = [], bagging._draws
+    monkeypatch.setattr(bagging, "_draws", lambda *given: drawn.append(given) or draw(*given))
+
+    trials = training.tune_price_model(spark, metered_dir, depths=(6,), settings=small_forest)
+
+    assert len(drawn) == 1
+    rows = divide(count_copies(training.training_set(spark, metered_dir)), fold=1, folds=3)
+    alone = evaluation.fit_and_measure(rows, scratch_folder(spark, "alone"), small_forest)
+    assert column(trials, "rmse")[1] == pytest.approx(alone.rmse, rel=1e-12)
+
+
 def test_the_backtest_knows_nothing_of_a_later_price_rise(spark, tmp_path, small_forest):
     trips, cutoff = tables.metered_trips(2000), datetime(2025, 11, 1)
     later = [trip for trip in trips if trip["tpep_pickup_datetime"] >= cutoff]

@@ -6,7 +6,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import functions as F
 
 from citytrips.ml import bagging, growing
-from citytrips.ml.forest import ForestSettings, fit_forest, fitting_rows, read_nodes
+from citytrips.ml.forest import ForestSettings, drawn_together, fit_forest, fitting_rows, read_nodes
 from citytrips.operators.copies import count_copies
 from citytrips.runtime import materialize
 from citytrips.schemas import FEATURES
@@ -91,6 +91,14 @@ def test_a_large_fit_sums_only_the_smaller_siblings_and_grows_the_same_forest(
     assert 1 < summed.value / (fitted.trips * settings.trees) < 0.6 * settings.max_depth
 
 
+def test_fits_of_different_sizes_can_be_drawn_together(spark, tmp_path, small_forest):
+    fits = drawn_together([counted_trips(spark, trips) for trips in (9_000, 12_000)], small_forest)
+
+    assert [fit.partitions for fit in fits] == [1, 2]
+    for fit in fits:
+        assert_forest_of_spark_ml(fit, small_forest, tmp_path / str(fit.trips))
+
+
 def test_a_stored_trip_takes_a_byte_per_tree_and_feature_beside_its_price(spark):
     fitted = fitting_rows(counted_trips(spark, 30_000))
     borders = bagging.bin_borders(fitted.rows, fitted.trips, bins=64, seed=42)
