@@ -8,6 +8,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,8 @@ from citytrips.sources import files
 MAX_NODES = 2**22
 # Fewer rows are not worth a partition's statistics, and more crowd the memory of its task.
 ROWS_PER_PARTITION = (10_000, 500_000)
+# Saving holds several copies of a forest in the application's memory, so fits take turns at it.
+_SAVING = Lock()
 
 SAVED_CLASS = "org.apache.spark.ml.regression.RandomForestRegressionModel"
 SAVED_TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
@@ -211,8 +214,9 @@ def fit_forest(fitted: FittingRows, path: str, settings: ForestSettings = DEFAUL
         fitted.rows, fitted.partitions, borders, settings.trees, settings.seed, fitted.draws
     )
     grown = grow(bags, bin_features(borders), fitted.trips, settings.trees, settings.max_depth)
-    trees = [_listed_nodes(grown, tree, borders) for tree in range(settings.trees)]
-    _save(fitted.rows.sparkSession, trees, path, settings)
+    with _SAVING:
+        trees = [_listed_nodes(grown, tree, borders) for tree in range(settings.trees)]
+        _save(fitted.rows.sparkSession, trees, path, settings)
 
 
 def saved_tree_count(spark: SparkSession, path: str) -> int:
