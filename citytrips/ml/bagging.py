@@ -2,7 +2,9 @@
 
 Spark's samplers make both random choices. They are seeded so that the forest is the one that
 ``RandomForestRegressor`` fits with the same seed. PySpark's own RDD samplers use other generators,
-so those of the Java API are called.
+so those of the JVM are called.
+
+The ``rows`` to fit come from ``pack_trips``, or are Spark ML's ``features`` and ``label``.
 """
 
 from __future__ import annotations
@@ -10,15 +12,17 @@ from __future__ import annotations
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrips.operators.tallies import stack
@@ -33,19 +37,102 @@ BORDER_SAMPLE = 10_000
 # Every task sends sums for every node, so further tasks are added only once these are full.
 TASK_STEP = 24
 BAGS_PER_TASK = 10
-DRAWS_PER_STEP = 2**16
+# Regrouped trips are sorted by these features. The two zones have too many bins to give long runs.
+SORTED_BY = [
+    FEATURES.index(name)
+    for name in ("trip_distance", "pickup_hour", "pickup_day_of_week", "passenger_count")
+]
+
+STORED_BAG = "bag long, bins binary, prices binary, draws binary"
 
 
 class Bag(NamedTuple):
-    """The trips of one partition: ``bins`` has a row per trip and ``draws`` one per tree."""
+    """The trips of one partition: ``bins`` has a row per feature and ``draws`` one per tree."""
 
     bins: np.ndarray
     prices: np.ndarray
     draws: np.ndarray
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    return table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES)).T
+def _compressed(values: np.ndarray) -> bytes:
+    return values.nbytes.to_bytes(8) + pa.compress(values.ravel(), "zstd", asbytes=True)
+
+
+def _decompressed(stored: bytes, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(pa.decompress(stored[8:], int.from_bytes(stored[:8]), "zstd"), kind)
+
+
+def _swap_half_bytes(draws: np.ndarray) -> np.ndarray:
+    """Swap in place the upper four bits of the first half with the lower four of the second.
+
+    Draws hardly ever reach 16, so the second half becomes zeros and decompresses in no time.
+    """
+    first, second = draws[: len(draws) // 2 * 2].reshape(2, -1)
+    differing = ((first >> 4) ^ second) & 15
+    second ^= differing
+    differing <<= 4
+    first ^= differing
+    return draws
+
+
+def _stored(**arrays: np.ndarray) -> dict[str, list[bytes]]:
+    """Arrays of a bag as the columns of one row. Every level reads them, so they are compressed."""
+    if "draws" in arrays:
+        arrays["draws"] = _swap_half_bytes(arrays["draws"].flatten())
+    return {name: [_compressed(values)] for name, values in arrays.items()}
+
+
+def _opened(row: dict, width: int, trees: int) -> Bag:
+    bins = _decompressed(row["bins"], np.min_scalar_type(width)).reshape(len(FEATURES), -1)
+    prices = _decompressed(row["prices"], np.float64)
+    draws = _swap_half_bytes(_decompressed(row["draws"], np.uint8)).reshape(trees, -1)
+    return Bag(bins, prices, draws[:, : len(prices)])
+
+
+def pack_trips(rows: DataFrame, values: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Each partition as one row, with the ``values`` of its trips: six features and the price.
+
+    The trips are sorted by the columns named in ``order``, if there are any.
+    """
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            trips = pa.concat_batches(batches)
+            if order:
+                trips = trips.sort_by([(name, "ascending") for name in order])
+            matrix = np.array([np.asarray(trips[name], float) for name in values])
+            if np.isnan(matrix).any():
+                raise ValueError("A trip to fit lacks a feature or its price")
+            yield pa.record_batch({"trips": [len(trips)], "matrix": [_compressed(matrix)]})
+
+    bags = rows.mapInArrow(packed, "trips long, matrix binary")
+    return bags.withColumn("bag", F.spark_partition_id())
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of each packed bag, and its values with a column per trip."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield row["bag"], _decompressed(row["matrix"], float).reshape(-1, row["trips"])
+
+
+def unpack_trips(packed: DataFrame) -> DataFrame:
+    """A row per trip as Spark ML takes it, with a vector of ``features`` and a ``label``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, matrix in _matrices(batches):
+            yield pa.record_batch(list(matrix), names)
+
+    names = [*FEATURES, "label"]
+    rows = packed.mapInArrow(listed, ", ".join(f"{name} double" for name in names))
+    return rows.select(array_to_vector(F.array(*FEATURES)).alias("features"), "label")
+
+
+def _as_packed(rows: DataFrame) -> DataFrame:
+    if "features" not in rows.columns:
+        return rows
+    features = [vector_to_array("features")[n].alias(name) for n, name in enumerate(FEATURES)]
+    return pack_trips(rows.select(*features, "label"), [*FEATURES, "label"])
 
 
 def _borders(sampled: np.ndarray, expected: float, bins: int) -> np.ndarray:
@@ -65,16 +152,31 @@ def _borders(sampled: np.ndarray, expected: float, bins: int) -> np.ndarray:
     return np.array(chosen)
 
 
-def bin_borders(rows: DataFrame, trips: int, bins: int, seed: int) -> list[np.ndarray]:
-    """For each feature, the highest value of each of its bins. The last one is infinite."""
-    spark = rows.sparkSession
-    share = min(1.0, max(BORDER_SAMPLE, bins**2) / trips)
+def _sampled_places(packed: DataFrame, share: float, seed: int) -> list[np.ndarray]:
+    """The bag of each trip in a random ``share`` of all, and its place there."""
+    spark = packed.sparkSession
+    places = packed.selectExpr("bag", "explode(sequence(0, trips - 1))")
     if share < 1:
         mixed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
-        sampled = rows._jdf.javaRDD().sample(False, share, mixed)
-        rows = DataFrame(spark._jsparkSession.createDataFrame(sampled, rows._jdf.schema()), spark)
-    sample = _matrix(rows.select(vector_to_array("features").alias("features")).toArrow())
-    return [np.append(_borders(each, share * trips, min(bins, trips)), np.inf) for each in sample]
+        sampled, schema = places._jdf.javaRDD().sample(False, share, mixed), places._jdf.schema()
+        places = DataFrame(spark._jsparkSession.createDataFrame(sampled, schema), spark)
+    return [column.to_numpy() for column in places.toArrow().columns]
+
+
+def bin_borders(rows: DataFrame, trips: int, bins: int, seed: int) -> list[np.ndarray]:
+    """For each feature, the highest value of each of its bins. The last one is infinite."""
+    packed, share = _as_packed(rows), min(1.0, max(BORDER_SAMPLE, bins**2) / trips)
+    bags, places = _sampled_places(packed, share, seed)
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bag, matrix in _matrices(batches):
+            yield pa.record_batch(list(matrix[:-1, places[bags == bag]]), list(FEATURES))
+
+    sample = packed.mapInArrow(sampled, ", ".join(f"{name} double" for name in FEATURES)).toArrow()
+    return [
+        np.append(_borders(each.to_numpy(), share * trips, min(bins, trips)), np.inf)
+        for each in sample.columns
+    ]
 
 
 def bin_features(borders: list[np.ndarray]) -> np.ndarray:
@@ -82,71 +184,60 @@ def bin_features(borders: list[np.ndarray]) -> np.ndarray:
     return np.repeat(np.arange(len(borders)), list(map(len, borders)))
 
 
-def _binned_trips(rows: DataFrame, borders: list[np.ndarray]) -> DataFrame:
+def _binned_trips(packed: DataFrame, borders: list[np.ndarray]) -> DataFrame:
     *firsts, width = np.cumsum([0, *map(len, borders)])
 
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            table = pa.Table.from_batches(batches)
-            features = zip(firsts, borders, _matrix(table), strict=True)
+        for _, (*matrix, prices) in _matrices(batches):
+            features = zip(firsts, borders, matrix, strict=True)
             bins = [first + highest.searchsorted(values) for first, highest, values in features]
-            bins, prices = np.array(bins, np.min_scalar_type(width)).T, table["label"].to_numpy()
-            yield pa.record_batch({"bins": [bins.tobytes()], "prices": [prices.tobytes()]})
+            bins = np.array(bins, np.min_scalar_type(width))
+            yield pa.record_batch(_stored(bins=bins, prices=prices))
 
-    numbers = rows.withColumn("features", vector_to_array("features"))
-    return numbers.mapInArrow(binned, "bins binary, prices binary")
+    return packed.mapInArrow(binned, "bins binary, prices binary")
 
 
-def _java_rdd(values: DataFrame, encoder: JavaObject) -> JavaObject:
-    return getattr(values._jdf, "as")(encoder).javaRDD()
-
-
-def _draw_counts(marks: bytes, trees: int) -> np.ndarray:
-    """Draws by tree and trip, from the lowest bytes of the drawn pairs' ascending numbers.
-
-    One byte is enough: the chance that 255 pairs in a row are not drawn is below 1e-110.
-    """
-    steps = np.diff(np.frombuffer(marks, np.uint8), prepend=np.uint8(0))
-    counts, last = np.zeros((int(steps.sum()) // trees + 1, trees), np.uint8), 0
-    for start in range(0, len(steps), DRAWS_PER_STEP):
-        pairs = last + steps[start : start + DRAWS_PER_STEP].cumsum(dtype=np.intp)
-        np.add.at(counts.ravel(), pairs, np.ones(len(pairs), np.uint8))
-        last = pairs[-1]
-    return counts.T
+def _runs(packed: DataFrame) -> DataFrame:
+    """One row for every 256 trips of each partition, whose number is ``bag``."""
+    return packed.selectExpr("bag", "explode(sequence(0, trips - 1, 256)) AS place")
 
 
-def _runs(rows: DataFrame) -> DataFrame:
-    """One row for every 256 trips of each partition, whose number is ``bag``."""
-    places = rows.selectExpr("spark_partition_id() bag", "monotonically_increasing_id() place")
-    return places.where("place % 256 = 0")
+def _counts_encoder(spark: SparkSession, bagged: JavaObject) -> JavaObject:
+    """What turns Spark ML's bagged points into rows with the array ``subsampleCounts``."""
+    sql, absent = spark._jvm.org.apache.spark.sql, spark._jvm.scala.Option.empty()
+    array, field, product = (
+        getattr(sql.catalyst.encoders, f"AgnosticEncoders${name}")
+        for name in ("ArrayEncoder", "EncoderField", "ProductEncoder")
+    )
+    numbers, no_metadata = array(sql.Encoders.scalaInt(), False), sql.types.Metadata.empty()
+    counts = field("subsampleCounts", numbers, False, no_metadata, absent, absent)
+    return product(bagged.elementClassTag(), spark._jvm.PythonUtils.toSeq([counts]), absent)
 
 
 def _draws(runs: DataFrame, trees: int, seed: int) -> DataFrame:
-    """Number each partition's pairs of a trip and a tree, and sample them with replacement.
+    """How often each tree draws each trip of a partition, from the bootstrap of Spark ML.
 
-    A row per pair would cost five times as much as drawing it. So pairs are made for 256 trips at
-    a time, and reach Python as one byte per draw.
+    That draws for a row's trees in turn, so one row with 256 times the trees stands for 256 trips.
     """
     spark = runs.sparkSession
-    encoders = spark._jvm.org.apache.spark.sql.Encoders
-    marks = spark.range(256 * trees).selectExpr("tinyint((id + 128) % 256 - 128)")
-    marks = _java_rdd(marks, encoders.scalaByte())
-    marks = marks.wrapRDD(spark._jsc.parallelize(marks.collect(), 1).rdd())
-    pairs = _java_rdd(runs.selectExpr("true"), encoders.BOOLEAN()).cartesian(marks)
-    drawn = pairs.sampleByKey(True, {True: 1.0}, seed + 1).values().rdd().glom()
+    sampler = spark._jvm.org.apache.spark.ml.tree.impl.BaggedPoint
+    equal_weights = getattr(sampler, "convertToBaggedRDD$default$5")()
+    bagged = sampler.convertToBaggedRDD(
+        runs._jdf.rdd(), 1.0, 256 * trees, True, equal_weights, seed
+    )
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for of_partition in batch[0].to_pylist():
-                yield pa.record_batch({"draws": [_draw_counts(of_partition, trees).tobytes()]})
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if counts := [batch[0].flatten().to_numpy() for batch in batches]:
+            draws = np.concatenate(counts).view(np.uint8).reshape(-1, trees).T
+            yield pa.record_batch(_stored(draws=draws))
 
-    listed = spark._jsparkSession.createDataset(drawn, encoders.BINARY()).toDF()
-    draws = DataFrame(listed, spark).mapInArrow(counted, "draws binary")
-    return draws.withColumn("bag", F.spark_partition_id())
+    listed = spark._jsparkSession.createDataset(bagged, _counts_encoder(spark, bagged)).toDF()
+    counts = DataFrame(listed, spark).select(F.col("subsampleCounts").cast("array<tinyint>"))
+    return counts.mapInArrow(gathered, "draws binary").withColumn("bag", F.spark_partition_id())
 
 
 def store_draws(fits: Iterable[DataFrame], partitions: int, trees: int, seed: int) -> DataFrame:
-    """Draw once for the rows of several fits, of which the largest has so many ``partitions``.
+    """Draw once for the packed trips of several fits. The largest has so many ``partitions``.
 
     Draws follow from partition and position alone, so the longest bag of each number serves all.
     """
@@ -154,6 +245,35 @@ def store_draws(fits: Iterable[DataFrame], partitions: int, trees: int, seed: in
     return materialize(_draws(runs, trees, seed))
 
 
+def _regrouped(bags: DataFrame, count: int, tasks: int, width: int, trees: int) -> DataFrame:
+    """The same trips with the same draws, in ``count`` bags that each hold alike trips, sorted.
+
+    Bags are random shares of the trips, so slices of the same rank cover about the same range.
+    Cutting by rank makes the new bags equally large even if most trips are the same.
+    """
+
+    def sorted_slices(bag: Bag, slices: int) -> Iterator[dict]:
+        order = np.lexsort(bag.bins[SORTED_BY[::-1]])
+        for trips in np.array_split(order, min(slices, len(order))):
+            yield _stored(**{n: values.take(trips, axis=-1) for n, values in bag._asdict().items()})
+
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for source, row in _whole_rows(batches).items():
+            for number, arrays in enumerate(sorted_slices(_opened(row, width, trees), count)):
+                yield pa.record_batch({"source": [source], "bag": [number]} | arrays)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for number, slices in groupby(rows, itemgetter("bag")):
+            parts = zip(*(_opened(row, width, trees) for row in slices), strict=True)
+            (arrays,) = sorted_slices(Bag(*map(np.hstack, parts)), 1)
+            yield pa.record_batch({"bag": [number]} | arrays)
+
+    slices = bags.mapInArrow(sliced, f"source long, {STORED_BAG}")
+    dealt = slices.repartitionById(tasks, F.col("bag").cast("int"))
+    return dealt.sortWithinPartitions("bag", "source").mapInArrow(merged, STORED_BAG)
+
+
 def store_bags(
     rows: DataFrame,
     partitions: int,
@@ -161,27 +281,35 @@ def store_bags(
     trees: int,
     seed: int,
     stored_draws: DataFrame | None = None,
+    regroup: bool = False,
 ) -> DataFrame:
-    """Bin and draw all trips once, for the passes that follow. Tasks open them by ``read_bags``."""
-    trips = _binned_trips(rows, borders).withColumn("bag", F.spark_partition_id())
+    """Bin and draw all trips once, for the passes that follow. Tasks open them by ``read_bags``.
+
+    With ``regroup``, alike trips are then brought together, so that a bag reaches few nodes.
+    """
+    packed = _as_packed(rows)
+    trips = _binned_trips(packed, borders).withColumn("bag", F.spark_partition_id())
     if stored_draws is None:
-        draws = _draws(_runs(rows), trees, seed)
+        draws = _draws(_runs(packed), trees, seed)
     else:
         draws = stored_draws.where(F.col("bag") < partitions)
     tasks = min(partitions, TASK_STEP * math.ceil(partitions / (TASK_STEP * BAGS_PER_TASK)))
-    halves = draws.unionByName(trips, allowMissingColumns=True)
-    return materialize(halves.repartitionById(tasks, "bag"))
+    bags = draws.unionByName(trips, allowMissingColumns=True).repartitionById(tasks, "bag")
+    if regroup:
+        count = tasks * math.ceil(partitions / tasks)
+        bags = _regrouped(bags, count, tasks, sum(map(len, borders)), trees)
+    return materialize(bags)
 
 
-def read_bags(batches: Iterator[pa.RecordBatch], width: int, trees: int) -> dict[int, Bag]:
-    """A task's bags in the order of their numbers. ``width`` counts the bins of all features."""
-    types = {"bins": np.min_scalar_type(width), "prices": np.float64, "draws": np.uint8}
-    found = defaultdict(lambda: {name: np.empty(0, kind) for name, kind in types.items()})
+def _whole_rows(batches: Iterator[pa.RecordBatch]) -> dict[int, dict]:
+    """Join the trips of each bag with its draws, which may come in a row of their own."""
+    found = defaultdict(dict)
     for batch in batches:
         for row in batch.to_pylist():
-            found[row["bag"]] |= {n: np.frombuffer(row[n], t) for n, t in types.items() if row[n]}
-    bags = {}
-    for number, bag in sorted(found.items()):
-        bins = bag["bins"].reshape(-1, len(FEATURES))
-        bags[number] = Bag(bins, bag["prices"], bag["draws"].reshape(trees, -1)[:, : len(bins)])
-    return bags
+            found[row["bag"]] |= {name: row[name] for name in Bag._fields if row[name]}
+    return {number: row for number, row in sorted(found.items()) if "prices" in row}
+
+
+def read_bags(batches: Iterator[pa.RecordBatch], width: int, trees: int) -> dict[int, Bag]:
+    """A task's bags in the order of their numbers. ``width`` counts the bins of all features."""
+    return {number: _opened(row, width, trees) for number, row in _whole_rows(batches).items()}

@@ -77,7 +77,7 @@ def errors_on(counted: DataFrame, *predictions: Column) -> tuple[int, list[float
 
 
 def _fitted_model(fitted: FittingRows, settings: ForestSettings, path: str = "") -> PriceModel:
-    spark = fitted.rows.sparkSession
+    spark = fitted.packed.sparkSession
     path = path or scratch_folder(spark, "forest")
     fit_forest(fitted, path, settings)
     return PriceModel(spark, path)

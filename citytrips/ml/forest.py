@@ -13,13 +13,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytrips.ml.bagging import bin_borders, bin_features, store_bags, store_draws
+from citytrips.ml.bagging import (
+    bin_borders,
+    bin_features,
+    pack_trips,
+    store_bags,
+    store_draws,
+    unpack_trips,
+)
 from citytrips.ml.features import DISTANCE_RANGE
-from citytrips.ml.growing import Trees, grow, variance
+from citytrips.ml.growing import Trees, grow, is_large, variance
 from citytrips.ml.splits import SEED
 from citytrips.operators.copies import expand_copies
 from citytrips.runtime import concurrently, materialize
@@ -81,14 +87,19 @@ class NothingToFit(ValueError):
 
 
 class FittingRows(NamedTuple):
-    """One stored row per trip, with the number of trips, their mean price and any stored draws."""
+    """All trips, stored by ``pack_trips``, with their number, mean price and any stored draws."""
 
-    rows: DataFrame
+    packed: DataFrame
     partitions: int
     trips: int
     mean_price: float
     draws: DataFrame | None = None
 
+    @property
+    def rows(self) -> DataFrame:
+        """One row per trip, from which ``RandomForestRegressor`` would fit the same forest."""
+        return unpack_trips(self.packed)
+
 
 def _partitions_for(trips: int) -> int:
     """Every partition sends statistics for every node, so their number grows slowly at first."""
@@ -107,7 +118,7 @@ def _distance_class(bins: int) -> Column:
 
 
 def fitting_rows(counted: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> FittingRows:
-    """Every copy of the counted rows as a row of its own, with its own price.
+    """Every copy of the counted rows as a trip of its own, with its own price.
 
     The bootstrap follows partition and position, so both are made a function of the rows alone:
     the same trips and seed give the same forest on any cluster. ``counted`` is read twice, so it
@@ -119,11 +130,10 @@ def fitting_rows(counted: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
         raise NothingToFit("There are no trips to fit the price model on")
     partitions = _partitions_for(trips)
     dealt = expand_copies(counted).repartition(partitions, *FEATURES, TARGET, "copy")
-    ordered = dealt.sortWithinPartitions(*FEATURES, TARGET)
-    binned = ordered.withColumn("trip_distance", _distance_class(settings.bins))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(binned)
-    rows = materialize(vectors.select("features", F.col(TARGET).alias("label")))
-    return FittingRows(rows, partitions, trips, revenue / trips)
+    classed = dealt.select(*FEATURES, TARGET, _distance_class(settings.bins).alias("classed"))
+    values = ["classed" if name == "trip_distance" else name for name in (*FEATURES, TARGET)]
+    packed = materialize(pack_trips(classed, values, order=(*FEATURES, TARGET)))
+    return FittingRows(packed, partitions, trips, revenue / trips)
 
 
 def drawn_together(counted: Sequence[DataFrame], settings: ForestSettings) -> list[FittingRows]:
@@ -134,7 +144,7 @@ def drawn_together(counted: Sequence[DataFrame], settings: ForestSettings) -> li
     steps = [partial(fitting_rows, each, settings) for each in counted]
     fits = concurrently(counted[0].sparkSession, steps)
     partitions = max(fit.partitions for fit in fits)
-    draws = store_draws([fit.rows for fit in fits], partitions, settings.trees, settings.seed)
+    draws = store_draws([fit.packed for fit in fits], partitions, settings.trees, settings.seed)
     return [fit._replace(draws=draws) for fit in fits]
 
 
@@ -209,14 +219,15 @@ def fit_forest(fitted: FittingRows, path: str, settings: ForestSettings = DEFAUL
     It is the forest of ``RandomForestRegressor``, which walks every tree trip by trip and so takes
     several times as long. ``RandomForestRegressionModel.load`` can open it.
     """
-    borders = bin_borders(fitted.rows, fitted.trips, settings.bins, settings.seed)
+    packed, partitions, trips, _, draws = fitted
+    borders = bin_borders(packed, trips, settings.bins, settings.seed)
     bags = store_bags(
-        fitted.rows, fitted.partitions, borders, settings.trees, settings.seed, fitted.draws
+        packed, partitions, borders, settings.trees, settings.seed, draws, regroup=is_large(trips)
     )
-    grown = grow(bags, bin_features(borders), fitted.trips, settings.trees, settings.max_depth)
+    grown = grow(bags, bin_features(borders), trips, settings.trees, settings.max_depth)
     with _SAVING:
         trees = [_listed_nodes(grown, tree, borders) for tree in range(settings.trees)]
-        _save(fitted.rows.sparkSession, trees, path, settings)
+        _save(packed.sparkSession, trees, path, settings)
 
 
 def saved_tree_count(spark: SparkSession, path: str) -> int:

@@ -5,16 +5,18 @@ each node's best split reaches the application. The root is node 1, and the chil
 2n and 2n + 1. *Moments* are the number of draws, the sum of their prices and that of the squares.
 
 In a large fit, tasks leave out the larger of two siblings, and so most of the trips. Its moments
-are *derived*: they are those of its parent less those of its sibling.
+are *derived*: they are those of its parent less those of its sibling. Its bags hold alike
+trips, so neighbours share their nodes and are summed for all trees at once, by matrix products.
+Both round differently from adding trip by trip, which can decide a tie between equally good cuts.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import groupby, pairwise
-from operator import iand, itemgetter
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,18 +24,18 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from citytrips.ml.bagging import Bag, read_bags
+from citytrips.ml.bagging import SORTED_BY, Bag, read_bags
 from citytrips.runtime import materialize, task_slots
 
 # The helpers travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# So many trips at a time stay in the processor's cache.
-TRIPS_PER_STEP = 16_000
-# So many trips in a row with the same distance bin are worth a step of their own.
-LONG_RUN = 2_000
-# The descendants that lie so many levels below a node fit the bits of one number.
-LEVELS_PER_JUMP = 6
+# So many trips at a time stay in the processor's cache. They fill whole numbers of 64 bits.
+TRIPS_PER_STEP = 2**13
+# A matrix product over a whole step costs about as much as adding this share of its trips singly.
+DENSE_SHARE = 1 / 12
+# A task sums as many trees together as have so many cells, of 20 bytes each.
+CELLS_AT_ONCE = 2**22
 # With fewer draws in a tree or in a node, summing costs less than storing the parent's moments.
 LARGE_TREE = 4_000_000
 LARGE_NODE = 2_000
@@ -50,42 +52,26 @@ class Trees(NamedTuple):
     moments: np.ndarray
 
 
-class _Jump(NamedTuple):
-    """Several levels of a tree, and the features that their nodes ask about.
+class _TripSets(NamedTuple):
+    """A bag with sets of its trips, as one bit per trip, so that 64 trips pass a node at once.
 
-    For a node at the top and a bin, the table has one bit for each descendant at the bottom that
-    trips of that bin can reach. The bins of one trip have exactly one bit in common.
+    ``drawn`` has a set for each tree. ``above`` has one for each cut: the trips that go right.
     """
 
-    levels: int
-    asked: np.ndarray
-    table: np.ndarray
+    bag: Bag
+    drawn: np.ndarray
+    above: np.ndarray
 
 
-class _Step(NamedTuple):
-    """Neighbouring trips of a bag: ``bins`` has a row per feature and ``draws`` one per tree.
-
-    ``brief`` repeats the bins, with one number for a feature in which all trips agree. Bags are
-    sorted by distance, so most steps pass the cuts on distance as a whole.
-    """
-
-    bins: np.ndarray
-    brief: list[np.ndarray]
-    prices: np.ndarray
-    draws: np.ndarray
-
-
-def _steps(bags: Iterable[Bag]) -> Iterator[_Step]:
-    for bag in bags:
-        trips = bag.draws.shape[1]
-        changes = np.flatnonzero(np.diff(bag.bins[:trips, 0], prepend=-1, append=-1))
-        runs = [(first, end) for first, end in pairwise(changes) if end - first >= LONG_RUN]
-        for first, end in pairwise(sorted({0, trips}.union(*runs))):
-            for start in range(first, end, TRIPS_PER_STEP):
-                step = slice(start, min(end, start + TRIPS_PER_STEP))
-                bins = bag.bins[step].T.copy()
-                brief = [each if np.ptp(each) else each[0] for each in bins]
-                yield _Step(bins, brief, bag.prices[step], bag.draws[:, step])
+def _trip_sets(bag: Bag, cuts: np.ndarray, features: np.ndarray) -> _TripSets:
+    """The sets of all trees, and of those cuts that occur in ``cuts``."""
+    size = math.ceil(len(bag.prices) / 8)
+    drawn, above = (np.zeros((len(of), size + -size % 8), np.uint8) for of in (bag.draws, features))
+    for tree, draws in enumerate(bag.draws):
+        drawn[tree, :size] = np.packbits(draws)
+    for cut in np.unique(cuts):
+        above[cut, :size] = np.packbits(bag.bins[features[cut]] > int(cut))
+    return _TripSets(bag, drawn.view(np.uint64), above.view(np.uint64))
 
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -100,62 +86,127 @@ def variance(moments: np.ndarray) -> np.ndarray:
         return (squares - total * total / count) / count
 
 
-def _jumps(cuts: np.ndarray, features: np.ndarray, level: int) -> Iterator[_Jump]:
-    """The way from a tree's root to ``level``. The shortest jump is the first."""
-    width = len(features)
-    for bottom in reversed(range(level, 0, -LEVELS_PER_JUMP)):
-        top = max(0, bottom - LEVELS_PER_JUMP)
-        reach = np.ones((2**top, width), bool)
-        for depth in range(top, bottom):
-            cut = cuts[2**depth : 2 ** (depth + 1), None]
-            free, above = features != features[cut], np.arange(width) > cut
-            reach = np.hstack([reach & (free | ~above), reach & (free | above)]).reshape(-1, width)
-        bits = 1 << np.arange(2 ** (bottom - top), dtype=np.uint64)
-        table = (reach.reshape(2**top, -1, width) * bits[:, None]).sum(axis=1)
-        yield _Jump(bottom - top, np.unique(features[cuts[2**top : 2**bottom]]), table.ravel())
-
-
-def _nodes(brief: list[np.ndarray], jumps: list[_Jump], width: int) -> np.ndarray:
-    """The place of each trip's node within its level, or one number for all trips of a step."""
-    node = np.intp(0)
-    for levels, asked, table in jumps:
-        first = node * width
-        if node.ndim:
-            bits = (pick(table, first + brief[feature]) for feature in asked)
-        else:
-            bits = (pick(table[first:], brief[feature]) for feature in asked)
-        node = (node << levels) + np.bitwise_count(reduce(iand, bits) - 1)
-    return node
+def _descend(
+    sets: np.ndarray, above: np.ndarray, cuts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split each tree's set of trips by all its ``cuts``: the nodes reached, and the set of each.
+
+    Nodes are numbered through that level of all trees. Bags are sorted by distance, so
+    neighbouring trips reach few of them.
+    """
+    nodes = np.arange(len(cuts))
+    for level in range(cuts.shape[1].bit_length() - 1):
+        tree, place = np.divmod(nodes, 2**level)
+        sides = np.empty((2, *sets.shape), sets.dtype)
+        np.bitwise_and(sets, above[cuts[tree, 2**level + place]], out=sides[1])
+        np.bitwise_xor(sets, sides[1], out=sides[0])
+        parent, side = np.bitwise_or.reduce(sides, axis=2).T.nonzero()
+        nodes, sets = 2 * nodes[parent] + side, sides[side, parent]
+    return nodes, sets
+
+
+def _sizes(sets: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(sets).sum(axis=1, dtype=np.intp)
+
+
+def _members(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a set and a trip in it, ordered by both."""
+    octets = sets.view(np.uint8).ravel()
+    (filled,) = (octets > 0).nonzero()
+    (ones,) = np.unpackbits(pick(octets, filled)).view(bool).nonzero()
+    ones += pick((filled - np.arange(len(filled))) << 3, ones >> 3)
+    owners = np.repeat(np.arange(len(sets)), _sizes(sets))
+    return owners, ones - owners * (64 * sets.shape[1])
+
+
+def _add_singly(
+    counts: np.ndarray, sums: np.ndarray, step: Bag, nodes: np.ndarray, sets: np.ndarray
+) -> None:
+    """Add the trips of each node's set to its cells one by one, in their stored order."""
+    _, per_tree, width = counts.shape
+    owners, trips = _members(sets)
+    pairs = pick(nodes // per_tree * len(step.prices), owners) + trips
+    times, prices = pick(step.draws.ravel(), pairs).astype(np.uint32), pick(step.prices, trips)
+    amounts = np.empty(len(trips), complex)
+    np.multiply(times, prices, out=amounts.real)
+    np.multiply(amounts.real, prices, out=amounts.imag)
+    first = pick(nodes * width, owners)
+    for bins in pick(step.bins, trips):
+        cells = first + bins
+        np.add.at(counts.ravel(), cells, times)
+        np.add.at(sums.ravel(), cells, amounts)
+
+
+def _run_moments(
+    bins: np.ndarray, powers: np.ndarray, times: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of trips that agree in all rows of ``bins``: these, and its moments by node."""
+    starts = [0, *(np.flatnonzero(np.diff(bins).any(axis=0)) + 1).tolist()]
+    runs = [powers[first:end].T.dot(times[first:end]) for first, end in pairwise([*starts, None])]
+    return bins[:, starts], np.array(runs)
+
+
+def _add_by_products(
+    counts: np.ndarray, sums: np.ndarray, step: Bag, nodes: np.ndarray, sets: np.ndarray
+) -> None:
+    """Add the trips that share a bin to all nodes at once, as a product of draws and prices."""
+    _, per_tree, width = counts.shape
+    inside = np.unpackbits(sets.view(np.uint8), axis=1, count=len(step.prices))
+    times = (inside * step.draws[nodes // per_tree]).T.copy()
+    powers = np.stack([np.ones_like(step.prices), step.prices, step.prices**2], axis=1)
+    moments = np.zeros((width, 3, len(nodes)))
+    of_runs, runs = _run_moments(step.bins[SORTED_BY], powers, times)
+    for each in np.unique(of_runs):
+        moments[each] = runs[(of_runs == each).any(axis=0)].sum(axis=0)
+    for bins in np.delete(step.bins, SORTED_BY, axis=0):
+        order = bins.argsort(kind="stable")
+        (of_runs,), runs = _run_moments(
+            bins[None, order], powers.take(order, axis=0), times.take(order, axis=0)
+        )
+        moments[of_runs] = runs
+    drawn, total, squares = moments.transpose(1, 2, 0)
+    counts.reshape(-1, width)[nodes] += drawn.astype(np.uint32)
+    sums.reshape(-1, width)[nodes] += total + 1j * squares
 
 
 def _bin_sums(
-    steps: list[_Step], tree: int, cuts: np.ndarray, features: np.ndarray, derived: np.ndarray
+    bags: list[_TripSets],
+    trees: slice,
+    cuts: np.ndarray,
+    derived: np.ndarray,
+    width: int,
+    dense_share: float,
 ) -> dict[str, np.ndarray]:
-    """One tree's moments for the occupied cells, which are pairs of a level's node and a bin.
+    """The moments of some ``trees`` in each *cell*: by tree, node of a level and bin.
 
     Prices and their squares are the two parts of a complex number, so one addition does for both.
+    A node with more than ``dense_share`` of a step's trips gets them by matrix products.
     """
-    level, summed = len(derived).bit_length() - 1, ~derived
-    width, jumps = len(features), list(_jumps(cuts, features, level))
-    counts, sums = np.zeros(width << level, np.uint32), np.zeros(width << level, complex)
-    for step in steps:
-        node = _nodes(step.brief, jumps, width)
-        wanted, draws = pick(summed, node), step.draws[tree]
-        if not wanted.any():
-            continue
-        (drawn,) = (wanted & (draws > 0) if node.ndim else draws > 0).nonzero()
-        times, prices = pick(draws, drawn).astype(np.uint32), pick(step.prices, drawn)
-        amounts = np.empty(len(drawn), complex)
-        np.multiply(times, prices, out=amounts.real)
-        np.multiply(amounts.real, prices, out=amounts.imag)
-        first = (pick(node, drawn) if node.ndim else node) * width
-        for bins in pick(step.bins, drawn):
-            cells = first + bins
-            np.add.at(counts, cells, times)
-            np.add.at(sums, cells, amounts)
-    occupied = counts > 0
-    (cells,) = occupied.nonzero()
-    return {"occupied": np.packbits(occupied), "counts": counts[cells], "sums": sums[cells]}
+    counts, sums = (np.zeros((*derived.shape, width), kind) for kind in (np.uint32, complex))
+    for bag, drawn, above in bags:
+        for start in range(0, len(bag.prices), TRIPS_PER_STEP):
+            end = start + TRIPS_PER_STEP
+            step = Bag(bag.bins[:, start:end], bag.prices[start:end], bag.draws[trees, start:end])
+            words = slice(start // 64, end // 64)
+            nodes, sets = _descend(drawn[trees, words], above[:, words], cuts)
+            wanted, is_dense = ~derived.take(nodes), _sizes(sets) > dense_share * len(step.prices)
+            for add, suits in ((_add_by_products, is_dense), (_add_singly, ~is_dense)):
+                if (chosen := wanted & suits).any():
+                    add(counts, sums, step, nodes[chosen], sets[chosen])
+    return {"counts": counts.reshape(len(cuts), -1), "sums": sums.reshape(len(cuts), -1)}
+
+
+def _occupied(first_tree: int, bag: int, counts: np.ndarray, sums: np.ndarray) -> Iterator[dict]:
+    """A row of ``BIN_SUMS`` for each tree, with only the cells that hold trips."""
+    for number, occupied in enumerate(counts > 0):
+        (cells,) = occupied.nonzero()
+        yield {
+            "tree": [first_tree + number],
+            "bag": [bag],
+            "occupied": [np.packbits(occupied).tobytes()],
+            "counts": [pick(counts[number], cells).tobytes()],
+            "sums": [pick(sums[number], cells).tobytes()],
+        }
 
 
 def _added_up(parts: Iterable[dict], derived: np.ndarray, width: int) -> np.ndarray:
@@ -220,27 +271,29 @@ def _split_level(
     features: np.ndarray,
     level: int,
     keep_parents: bool,
+    dense_share: float,
 ) -> tuple[pa.Table, DataFrame | None]:
     """The level's splits and, with ``keep_parents``, the stored ``parents`` of the next level."""
     spark, trees, width = bags.sparkSession, len(grown.cut), len(features)
     known = grown.moments[..., 2**level : 2 ** (level + 1)]
     left_out = _derived(known[0], np.inf if parents is None else LARGE_NODE)
     large = LARGE_NODE if keep_parents else np.inf
-    state = zip(grown.cut[:, : 2**level], variance(known), left_out, strict=True)
-    shared = spark.sparkContext.broadcast(list(state))
+    shared = spark.sparkContext.broadcast((grown.cut[:, : 2**level], variance(known), left_out))
+    together = max(1, CELLS_AT_ONCE // (width << level))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if own := read_bags(batches, width, trees):
-            steps = list(_steps(own.values()))
-            for tree, (cuts, _, derived) in enumerate(shared.value):
-                sums = _bin_sums(steps, tree, cuts, features, derived)
-                arrays = {name: [values.tobytes()] for name, values in sums.items()}
-                yield pa.record_batch({"tree": [tree], "bag": [min(own)]} | arrays)
+            cuts, _, derived = shared.value
+            sets = [_trip_sets(bag, cuts, features) for bag in own.values()]
+            for first in range(0, trees, together):
+                some = slice(first, first + together)
+                sums = _bin_sums(sets, some, cuts[some], derived[some], width, dense_share)
+                yield from map(pa.record_batch, _occupied(first, min(own), **sums))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for tree, parts in groupby(rows, itemgetter("tree")):
-            _, spread, derived = shared.value[tree]
+            _, spread, derived = (each[tree] for each in shared.value)
             splits = _best_splits(_added_up(parts, derived, width), spread, features, large)
             yield pa.record_batch({"tree": np.full_like(splits["node"], tree)} | splits)
 
@@ -257,14 +310,21 @@ def _split_level(
     return table, splits.select("tree", "node", "by_bin").dropna() if keep_parents else None
 
 
+def is_large(trips: int) -> bool:
+    """Whether a fit repays regrouping its bags and deriving moments."""
+    return trips >= LARGE_TREE
+
+
 def grow(bags: DataFrame, features: np.ndarray, trips: int, trees: int, max_depth: int) -> Trees:
     """Grow all trees from the stored bags of ``trips``. ``features`` names the feature of each bin."""
     shape = (trees, 2 ** (max(max_depth, 1) + 1))
     grown = Trees(np.zeros(shape, np.int32), np.zeros(shape), np.zeros((3, *shape)))
-    parents = None
+    parents, dense_share = None, DENSE_SHARE if is_large(trips) else np.inf
     for level in range(max(max_depth, 1)):
-        keep_parents = trips >= LARGE_TREE and level + 1 < max_depth
-        splits, parents = _split_level(bags, parents, grown, features, level, keep_parents)
+        keep_parents = is_large(trips) and level + 1 < max_depth
+        splits, parents = _split_level(
+            bags, parents, grown, features, level, keep_parents, dense_share
+        )
         tree, node, cut, gain = (each.to_numpy() for each in splits.columns[:4])
         moments = splits["moments"].combine_chunks().flatten().to_numpy()
         whole, below, above = moments.reshape(-1, 3, 3).transpose(1, 2, 0)

@@ -1,7 +1,9 @@
 """The forest is Spark ML's, node for node, but is grown from compact bags in one pass a level."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -91,6 +93,63 @@ def test_a_large_fit_sums_only_the_smaller_siblings_and_grows_the_same_forest(
     assert 1 < summed.value / (fitted.trips * settings.trees) < 0.6 * settings.max_depth
 
 
+@pytest.fixture
+def large_fit(monkeypatch):
+    """Make a few thousand trips take the way of many millions."""
+    monkeypatch.setattr(growing, "LARGE_TREE", 1)
+    monkeypatch.setattr(growing, "LARGE_NODE", 20)
+    monkeypatch.setattr(growing, "TRIPS_PER_STEP", 1024)
+
+
+def test_a_large_fit_sends_the_sums_of_a_node_from_few_tasks(
+    spark, tmp_path, large_fit, monkeypatch
+):
+    sent, bin_sums = spark.sparkContext.accumulator(0), growing._bin_sums
+
+    def counted_cells(*arguments):
+        sums = bin_sums(*arguments)
+        sent.add(int(np.count_nonzero(sums["counts"])))
+        return sums
+
+    monkeypatch.setattr(growing, "_bin_sums", counted_cells)
+    monkeypatch.setattr(bagging, "TASK_STEP", 3)
+    fitted = fitting_rows(counted_trips(spark, 100_000, unit=4))
+    settings = ForestSettings(trees=3, max_depth=6)
+    width = sum(map(len, bagging.bin_borders(fitted.rows, fitted.trips, bins=64, seed=42)))
+
+    assert_forest_of_spark_ml(fitted, settings, tmp_path)
+    summed_nodes = settings.trees * 2 ** (settings.max_depth - 1)
+    assert 0.5 < sent.value / (summed_nodes * width) < 1.5
+
+
+@pytest.mark.parametrize(("trips", "copies"), [(1, 1), (1, 50_000), (3, 7_001)])
+def test_a_large_fit_keeps_every_copy_of_a_few_trips(spark, tmp_path, large_fit, trips, copies):
+    repeated = counted_trips(spark, trips, unit=4).withColumn("copies", F.lit(copies))
+
+    assert_forest_of_spark_ml(fitting_rows(repeated), ForestSettings(3, max_depth=2), tmp_path)
+
+
+def test_stored_bags_are_compressed_and_keep_any_number_of_draws(spark):
+    fitted = fitting_rows(counted_trips(spark, 30_000))
+    borders = bagging.bin_borders(fitted.rows, fitted.trips, bins=64, seed=42)
+
+    stored = bagging.store_bags(fitted.rows, fitted.partitions, borders, trees=50, seed=42)
+
+    assert stored.toArrow().nbytes < 25 * fitted.trips
+    draws = np.arange(1, 256, dtype=np.uint8).reshape(3, 85)
+    row = bagging._stored(bins=np.zeros((6, 85), np.uint8), prices=np.ones(85), draws=draws)
+    opened = bagging.read_bags([pa.record_batch({"bag": [0]} | row)], width=6, trees=3)
+    assert opened[0].draws.tolist() == draws.tolist()
+
+
+@pytest.mark.parametrize(
+    ("feature", "value"), [("trip_distance", "double('NaN')"), ("pickup_hour", "int(NULL)")]
+)
+def test_a_trip_without_a_feature_is_refused(spark, feature, value):
+    with pytest.raises(PythonException, match="lacks a feature"):
+        fitting_rows(counted_trips(spark, 3).withColumn(feature, F.expr(value)))
+
+
 def test_fits_of_different_sizes_can_be_drawn_together(spark, tmp_path, small_forest):
     fits = drawn_together([counted_trips(spark, trips) for trips in (9_000, 12_000)], small_forest)
 
