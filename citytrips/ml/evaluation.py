@@ -83,12 +83,15 @@ def _fitted_model(fitted: FittingRows, settings: ForestSettings, path: str = "")
     return PriceModel(spark, path)
 
 
-def fit_and_measure(rows: Division, path: str, settings: ForestSettings) -> Metrics:
+def fit_and_measure(
+    rows: Division, path: str, settings: ForestSettings, prepared: FittingRows | None = None
+) -> Metrics:
     """Save a forest of the fitted rows at ``path``, and measure it as loaded from there.
 
-    The baseline is the error of always quoting the fitted rows' mean price.
+    The baseline is the error of always quoting the fitted rows' mean price. ``prepared`` are their
+    ``fitting_rows``, if the caller has these already.
     """
-    fitted = fitting_rows(rows.fitted, settings)
+    fitted = prepared or fitting_rows(rows.fitted, settings)
     model = _fitted_model(fitted, settings, path)
     tested, errors = errors_on(rows.held_out, model.prediction(), F.lit(fitted.mean_price))
     return Metrics(fitted.trips + tested, fitted.trips, tested, model.trees, *errors)

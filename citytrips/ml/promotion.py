@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -31,19 +32,26 @@ class _Assessment(NamedTuple):
     checks: list[bool]
 
 
-def _assess(saved: SavedModel, held_out: DataFrame) -> _Assessment:
-    model = PriceModel(saved.spark, saved.forest_path)
-    tested, (error,) = errors_on(held_out, model.prediction())
+def _assess(saved: SavedModel, held_out: DataFrame, measured: Collection[str]) -> _Assessment:
+    model, metrics = PriceModel(saved.spark, saved.forest_path), saved.metrics().first()
+    if saved.name in measured:
+        tested, error = metrics.test_rows, metrics.rmse
+    else:
+        tested, (error,) = errors_on(held_out, model.prediction())
     checks = [row.passed for row in check_model(saved.spark, model).collect()]
-    return _Assessment(saved.metrics().first().dataset_rows, tested, error, checks)
+    return _Assessment(metrics.dataset_rows, tested, error, checks)
 
 
-def promote_if_better(store: ModelStore, candidate: SavedModel, held_out: DataFrame) -> DataFrame:
+def promote_if_better(
+    store: ModelStore, candidate: SavedModel, held_out: DataFrame, measured: Collection[str] = ()
+) -> DataFrame:
     """Judge the serving model and a draft on the same counted rows, and report on both.
 
     The draft is published only if it passes every check and has a strictly lower error.
+    ``measured`` names the models whose stored metrics come from these very rows.
     """
-    actions = [partial(_assess, saved, held_out) for saved in (store.serving(), candidate)]
+    rivals = (store.serving(), candidate)
+    actions = [partial(_assess, saved, held_out, measured) for saved in rivals]
     old, new = concurrently(store.spark, actions)
     promoted = all(new.checks) and new.test_rows > 0 and new.rmse < old.rmse
     if promoted:

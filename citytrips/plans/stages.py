@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citytrips.ml.checks import check_model
 from citytrips.ml.evaluation import fit_and_measure
 from citytrips.ml.features import training_rows
-from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings
+from citytrips.ml.forest import DEFAULT_FOREST, FittingRows, ForestSettings
 from citytrips.ml.model import PriceModel
 from citytrips.ml.splits import Division, divide
 from citytrips.operators import charts
@@ -90,10 +90,12 @@ def counted_training_rows(trips: DataFrame) -> DataFrame:
     return materialize(count_copies(training_rows(trips)))
 
 
-def write_draft(store: ModelStore, rows: Division, settings: ForestSettings) -> SavedModel:
+def write_draft(
+    store: ModelStore, rows: Division, settings: ForestSettings, prepared: FittingRows | None = None
+) -> SavedModel:
     """Fit and measure a model and save it with its metrics, without publishing it."""
     draft = store.draft()
-    draft.write_metrics(fit_and_measure(rows, draft.forest_path, settings))
+    draft.write_metrics(fit_and_measure(rows, draft.forest_path, settings, prepared))
     return draft
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from citytrips.ml import baselines, evaluation
 from citytrips.ml.checks import check_model
 from citytrips.ml.drift import distribution_shift
 from citytrips.ml.features import training_rows
-from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings
+from citytrips.ml.forest import DEFAULT_FOREST, ForestSettings, NothingToFit, drawn_together
 from citytrips.ml.model import PriceModel
 from citytrips.ml.promotion import promote_if_better
 from citytrips.ml.splits import Division, divide, with_split
@@ -24,6 +25,7 @@ from citytrips.plans import stages
 from citytrips.runtime import concurrently
 from citytrips.sources.inputs import Inputs
 from citytrips.sources.lake import Lake
+from citytrips.sources.model_store import SavedModel
 
 logger = logging.getLogger(__name__)
 
@@ -144,18 +146,26 @@ def promote_price_model(
     """
     inputs, store = Inputs(spark, data_dir), Lake(spark, lake_dir).models()
     delivered = divide(stages.counted_training_rows(clean(inputs.raw_trips())))
-
-    def serve_history_model() -> None:
-        history = stages.counted_training_rows(inputs.table("trip_history"))
-        rows = Division(history, delivered.held_out)
-        first = store.draft()
-        metrics = evaluation.fit_and_measure(rows, first.forest_path, settings)
+    if store.exists:
+        candidate = stages.write_draft(store, delivered, settings)
+        return promote_if_better(store, candidate, delivered.held_out, [candidate.name])
+
+    history = stages.counted_training_rows(inputs.table("trip_history"))
+    of_delivery = of_history = None
+    # A fit without trips fails on its own below, so that the other one is still saved.
+    with suppress(NothingToFit):
+        of_delivery, of_history = drawn_together([delivered.fitted, history], settings)
+
+    def serve_history_model() -> SavedModel:
+        rows, first = Division(history, delivered.held_out), store.draft()
+        metrics = evaluation.fit_and_measure(rows, first.forest_path, settings, of_history)
         first.write_metrics(metrics._replace(dataset_rows=metrics.train_rows))
         store.publish(first)
+        return first
 
-    steps = [lambda: stages.write_draft(store, delivered, settings)]
-    candidate, *_ = concurrently(spark, steps if store.exists else [*steps, serve_history_model])
-    return promote_if_better(store, candidate, delivered.held_out)
+    steps = [lambda: stages.write_draft(store, delivered, settings, of_delivery)]
+    candidate, first = concurrently(spark, [*steps, serve_history_model])
+    return promote_if_better(store, candidate, delivered.held_out, [candidate.name, first.name])
 
 
 def linear_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
+from citytrips.ml import bagging, evaluation, promotion
 from citytrips.ml.checks import check_model
 from citytrips.ml.evaluation import feature_importances, fit_and_measure
-from citytrips.ml.forest import ForestSettings, fit_forest, fitting_rows, read_nodes
+from citytrips.ml.forest import ForestSettings, NothingToFit, fit_forest, fitting_rows, read_nodes
 from citytrips.ml.model import PriceModel
 from citytrips.ml.splits import Division, divide
 from citytrips.operators.copies import count_copies
@@ -262,3 +263,34 @@ def test_promotion_is_the_same_before_and_after_the_delivery_is_loaded(
 
     after = training.promote_price_model(spark, metered_dir, lake_dir, small_forest)
     assert_same_rows(after, before)
+
+
+def test_promotion_draws_once_and_scores_each_model_once(
+    spark, metered_dir, small_forest, tmp_path, monkeypatch
+):
+    drawn, draw = [], bagging._draws
+    monkeypatch.setattr(bagging, "_draws", lambda *given: drawn.append(given) or draw(*given))
+    scored, score = [], evaluation.errors_on
+    for module in (evaluation, promotion):
+        monkeypatch.setattr(module, "errors_on", lambda *given: scored.append(1) or score(*given))
+
+    result = training.promote_price_model(spark, metered_dir, settings=small_forest)
+
+    assert (len(drawn), len(scored)) == (1, 2)
+    delivered = divide(count_copies(training.training_set(spark, metered_dir)))
+    stored = spark.read.parquet(f"{metered_dir}/trip_history.parquet")
+    history = Division(stages.counted_training_rows(stored), delivered.held_out)
+    for row, rows in zip(result.collect(), (history, delivered), strict=True):
+        alone = fit_and_measure(rows, f"{tmp_path}/{row.model}", small_forest)
+        assert (row.test_rows, row.rmse) == (alone.test_rows, pytest.approx(alone.rmse, rel=1e-12))
+
+
+def test_an_empty_delivery_fails_promotion_but_leaves_the_history_model_serving(
+    spark, tmp_path, lake_dir, small_forest
+):
+    data_dir = tables.write(tmp_path / "data", trip_history=[tables.stored_trip(1)])
+
+    with pytest.raises(NothingToFit):
+        training.promote_price_model(spark, data_dir, lake_dir, small_forest)
+
+    assert Lake(spark, lake_dir).models().serving().metrics().first().dataset_rows == 1
